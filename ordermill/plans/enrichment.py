@@ -79,4 +79,4 @@ def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def attach_orders(items: DataFrame, orders: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Pair every line with each ``attach_customers`` row of its order. Repeated ids multiply."""
     joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner")
-    return with_line_amount(joined).select(*LINE_TYPES)
+    return with_line_amount(joined).select(*orders.columns, *ITEM_TYPES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import is_finite, to_cents
+from ordermill.operators.frames import union_all
 from ordermill.operators.validation import ROW_ID, Screening
 from ordermill.plans.feeds import ORDERS
 from ordermill.plans.outputs import Output
@@ -41,12 +42,12 @@ def ingest_order_files(files: DeliveredFiles, output_dir: str) -> DataFrame:
 
 
 def _ledger(names: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    entries = (
-        accepted.select("file_name", F.lit(True).alias("accepted"), "total_amount")
-        .unionByName(
-            rejected.select("file_name", F.lit(False).alias("accepted")), allowMissingColumns=True
-        )
-        .unionByName(names, allowMissingColumns=True)
+    entries = union_all(
+        [
+            accepted.select("file_name", F.lit(True).alias("accepted"), "total_amount"),
+            rejected.select("file_name", F.lit(False).alias("accepted")),
+            names,
+        ]
     )
     finite_total = F.sum(F.when(is_finite("total_amount"), F.col("total_amount")))
     return entries.groupBy("file_name").agg(

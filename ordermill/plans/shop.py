@@ -50,6 +50,10 @@ class Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
         return Shop(self._cleaned, **(self._given | views))
 
+    def cleaned(self, feed: Feed) -> DataFrame:
+        """The cleaned rows of any of the four feeds."""
+        return getattr(self, "items" if feed == ORDER_ITEMS else feed.name)
+
     @cached_property
     def orders(self) -> DataFrame:
         return self._cleaned(ORDERS)
@@ -89,19 +93,21 @@ class Shop:
         """All cleaned order rows whose net amount is not negative, with or without lines."""
         return with_net_amount(self.orders).where(PUBLISHABLE)
 
+    @cached_property
+    def settled_orders(self) -> DataFrame:
+        """One publishable row per order id. Of conflicting rows the smallest wins."""
+        settled = smallest_per_key(self.publishable_orders, ["order_id"], ORDERS.columns[1:])
+        return with_month(settled).select(*ORDER_TYPES)
+
     @cached_property
     def published_orders(self) -> DataFrame:
         """One row per order in the line table, without customer details.
 
-        Of conflicting rows the smallest wins. The line table is not built for this: the lines are
-        reduced to their distinct order ids before the shuffle, so a huge order costs one row.
+        The line table is not built for this: the lines are reduced to their distinct order ids
+        before the shuffle, so even a huge order costs one row per task.
         """
-        candidates = self.publishable_orders.select(
-            *ORDERS.columns, "net_amount", "is_negative_amount"
-        )
-        settled = smallest_per_key(candidates, ["order_id"], ORDERS.columns[1:])
-        with_lines = settled.join(self.items.select("order_id").distinct(), "order_id", "left_semi")
-        return with_month(with_lines).select(*ORDER_TYPES)
+        with_lines = self.items.select("order_id").distinct()
+        return self.settled_orders.join(with_lines, "order_id", "left_semi")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -121,10 +127,19 @@ class Shop:
 
     def with_returned(self, orders: DataFrame) -> DataFrame:
         """Add ``returned`` to one row per order: any return marks the whole order."""
-        marks = self.returns.select("order_id").distinct().withColumn("returned", F.lit(True))
-        joined = orders.join(marks, "order_id", "left")
+        joined = orders.join(self._return_marks(), "order_id", "left")
         return joined.withColumn("returned", F.isnotnull("returned"))
 
+    @cached_property
+    def lines_with_returned(self) -> DataFrame:
+        """The published lines with ``returned``, which is looked up per order and not per line."""
+        orders = self.orders_with_customers.where(PUBLISHABLE)
+        marked = skew_join(orders, self._return_marks(), "order_id", "left")
+        return attach_orders(self.items, marked.withColumn("returned", F.isnotnull("returned")))
+
+    def _return_marks(self) -> DataFrame:
+        return self.returns.select("order_id").distinct().withColumn("returned", F.lit(True))
+
     def with_refunds(self, orders: DataFrame) -> DataFrame:
         """Add ``return_count``, ``refunded`` and ``largest_refund`` to one row per order.
 

@@ -63,45 +63,46 @@ ITEM_FIELDS = "item_id, order_id, product_id, quantity, unit_price, category"
 CUSTOMER_FIELDS = "customer_id, signup_date, country, customer_tier, email"
 RETURN_FIELDS = "return_id, order_id, return_date, reason, refund_amount"
 
+ORDER_FAULTS = {
+    "missing_required_order_id": blank("order_id"),
+    "missing_required_customer_id": blank("customer_id"),
+    "invalid_order_date": _unreadable("order_date", date("order_date")),
+    "invalid_numeric_total_amount": _unreadable("total_amount", number("total_amount")),
+    "invalid_numeric_discount_pct": _unreadable("discount_pct", number("discount_pct")),
+    "missing_total_amount": blank("total_amount"),
+}
+ITEM_FAULTS = {
+    "missing_required_item_id": blank("item_id"),
+    "missing_required_order_id": blank("order_id"),
+    "invalid_numeric_quantity": _unreadable("quantity", quantity("quantity")),
+    "invalid_numeric_unit_price": _unreadable("unit_price", number("unit_price")),
+}
+CUSTOMER_FAULTS = {
+    "missing_required_customer_id": blank("customer_id"),
+    "invalid_signup_date": _unreadable("signup_date", date("signup_date")),
+}
+RETURN_FAULTS = {
+    "missing_required_return_id": blank("return_id"),
+    "missing_required_order_id": blank("order_id"),
+    "invalid_return_date": _unreadable("return_date", date("return_date")),
+    "invalid_numeric_refund_amount": _unreadable("refund_amount", number("refund_amount")),
+}
+
 
 def judged_orders(source: str = "raw_orders") -> str:
-    faults = {
-        "missing_required_order_id": blank("order_id"),
-        "missing_required_customer_id": blank("customer_id"),
-        "invalid_order_date": _unreadable("order_date", date("order_date")),
-        "invalid_numeric_total_amount": _unreadable("total_amount", number("total_amount")),
-        "invalid_numeric_discount_pct": _unreadable("discount_pct", number("discount_pct")),
-        "missing_total_amount": blank("total_amount"),
-    }
-    return _judged(source, ORDER_FIELDS, faults)
+    return _judged(source, ORDER_FIELDS, ORDER_FAULTS)
 
 
 def judged_items(source: str = "raw_order_items") -> str:
-    faults = {
-        "missing_required_item_id": blank("item_id"),
-        "missing_required_order_id": blank("order_id"),
-        "invalid_numeric_quantity": _unreadable("quantity", quantity("quantity")),
-        "invalid_numeric_unit_price": _unreadable("unit_price", number("unit_price")),
-    }
-    return _judged(source, ITEM_FIELDS, faults)
+    return _judged(source, ITEM_FIELDS, ITEM_FAULTS)
 
 
 def judged_customers(source: str = "raw_customers") -> str:
-    faults = {
-        "missing_required_customer_id": blank("customer_id"),
-        "invalid_signup_date": _unreadable("signup_date", date("signup_date")),
-    }
-    return _judged(source, CUSTOMER_FIELDS, faults)
+    return _judged(source, CUSTOMER_FIELDS, CUSTOMER_FAULTS)
 
 
 def judged_returns(source: str = "raw_returns") -> str:
-    faults = {
-        "missing_required_return_id": blank("return_id"),
-        "missing_required_order_id": blank("order_id"),
-        "invalid_return_date": _unreadable("return_date", date("return_date")),
-        "invalid_numeric_refund_amount": _unreadable("refund_amount", number("refund_amount")),
-    }
-    return _judged(source, RETURN_FIELDS, faults)
+    return _judged(source, RETURN_FIELDS, RETURN_FAULTS)
 
 
 def accepted(judged: str) -> str:
