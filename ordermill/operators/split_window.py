@@ -53,14 +53,14 @@ class SplitWindow:
         """Add one column per measure."""
         return self.over(self.slice(rows), **measures).drop(SLICE)
 
-    def slice(self, rows: DataFrame) -> DataFrame:
+    def slice(self, rows: DataFrame, scratch: str | None = None) -> DataFrame:
         """Add each row's slice number.
 
         The bounds come from a sample and could differ if computed again, so the sliced rows are
         written once and every later step, retried or not, sees the same slices.
         """
         ranged = rows.repartitionByRange(*self.groups, *self.order)
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), scratch)
 
     def over(self, sliced: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure to sliced rows, or to any subset of them."""

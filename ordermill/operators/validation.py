@@ -22,20 +22,21 @@ REASON_SEPARATOR = "; "
 
 @dataclass(frozen=True)
 class Kind:
-    """How a column's text is read.
+    """How a column's text is read, and its type in accepted and in cleaned rows.
 
-    ``accepted_type`` is the column's type in accepted rows. Dates stay text there, because copies
-    are found before dates are read: one day in two formats is two deliveries, not one.
+    Dates are still text in accepted rows, because copies are found before dates are read: one day
+    in two formats counts as two rows.
     """
 
     accepted_type: str
+    cleaned_type: str
     parse: Callable[[Column], Column] | None = None
 
 
-TEXT = Kind("string")
-DATE = Kind("string", parse_date)
-NUMBER = Kind("double", parse_number)
-QUANTITY = Kind("int", parse_quantity)
+TEXT = Kind("string", "string")
+DATE = Kind("string", "date", parse_date)
+NUMBER = Kind("double", "double", parse_number)
+QUANTITY = Kind("int", "int", parse_quantity)
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,11 @@ class Feed:
     def typed_schema(self) -> str:
         return ", ".join(f"{field.name} {field.kind.accepted_type}" for field in self.fields)
 
+    @property
+    def cleaned_schema(self) -> str:
+        fields = [f"{field.name} {field.kind.cleaned_type}" for field in self.fields]
+        return ", ".join([*fields, *(f"{name} boolean" for name, _ in self.flags)])
+
     @property
     def rejected_schema(self) -> str:
         return f"{self.text_schema}, {ROW_ID} bigint, {REASON} string"

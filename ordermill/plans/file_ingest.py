@@ -7,14 +7,15 @@ from ordermill.functions.money import is_finite, to_cents
 from ordermill.operators.frames import union_all
 from ordermill.operators.validation import ROW_ID, Screening
 from ordermill.plans.feeds import ORDERS
-from ordermill.plans.outputs import Output
+from ordermill.plans.outputs import Output, ParquetOutput
 from ordermill.session import run_together
 from ordermill.sources.files import DeliveredFiles
 
-ACCEPTED_FOLDER = "accepted/orders"
-ACCEPTED_SCHEMA = f"file_name string, {ORDERS.typed_schema}"
+ACCEPTED_RECORDS = ParquetOutput(
+    "accepted_records", "accepted/order_records", f"file_name string, {ORDERS.typed_schema}"
+)
 REJECTED_RECORDS = Output(
-    "rejected_order_records", "rejected/order_records", f"file_name string, {ORDERS.rejected_schema}"
+    "rejected_records", "rejected/order_records", f"file_name string, {ORDERS.rejected_schema}"
 )
 
 
@@ -24,21 +25,15 @@ def ingest_order_files(files: DeliveredFiles, output_dir: str) -> DataFrame:
     The ledger has one row per file, also for a file without records. It is counted from the stored
     outputs, so it vouches for what was written rather than for what was read.
     """
-    spark, accepted_path = files.spark, f"{output_dir}/{ACCEPTED_FOLDER}"
     screening = Screening(files.records(ORDERS), ORDERS)
-    accepted, rejected = screening.accepted().drop(ROW_ID), screening.rejected()
-    run_together(
-        spark,
+    accepted, rejected = run_together(
+        files.spark,
         [
-            lambda: accepted.write.parquet(accepted_path, mode="overwrite"),
-            lambda: REJECTED_RECORDS.write(rejected, output_dir),
+            lambda: ACCEPTED_RECORDS.publish(screening.accepted().drop(ROW_ID), output_dir),
+            lambda: REJECTED_RECORDS.publish(screening.rejected(), output_dir),
         ],
     )
-    return _ledger(
-        files.names(),
-        spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_path),
-        REJECTED_RECORDS.read(spark, output_dir),
-    )
+    return _ledger(files.names(), accepted, rejected)
 
 
 def _ledger(names: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -42,6 +42,16 @@ class Output:
         return self.read(rows.sparkSession, output_dir)
 
 
+class ParquetOutput(Output):
+    """An unpartitioned Parquet table."""
+
+    def write(self, rows: DataFrame, output_dir: str) -> None:
+        rows.write.parquet(self.path(output_dir), mode="overwrite")
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(output_dir))
+
+
 class MonthlyOutput(Output):
     """Parquet partitioned by order year and month. Undated rows have a partition of their own."""
 

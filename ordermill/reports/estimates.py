@@ -1,10 +1,11 @@
 """Estimates from small mergeable sketches, where exact figures would shuffle every id."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import is_finite
 from ordermill.plans.enrichment import MONTH
+from ordermill.plans.outputs import ParquetOutput
 from ordermill.plans.shop import Shop
 
 # 2**13 HyperLogLog registers: a standard error of about 1.2% in at most 8 KB.
@@ -13,22 +14,20 @@ SKETCH_PRECISION = 13
 QUANTILE_ACCURACY = 2000
 
 _SKETCHES = ("buyers", "orders", "returned_orders")
-_SKETCH_SCHEMA = "order_year int, order_month int, category string, " + ", ".join(
-    f"{name} binary" for name in _SKETCHES
+CATEGORY_SKETCHES = ParquetOutput(
+    "category_sketches",
+    "sketches/category_months",
+    "order_year int, order_month int, category string, "
+    "buyers binary, orders binary, returned_orders binary",
 )
 
 
-def store_category_sketches(shop: Shop, path: str) -> None:
-    """Replace the stored sketches of buyers, orders and returned orders per month and category."""
+def category_sketches(shop: Shop) -> DataFrame:
+    """Sketches of the buyers, orders and returned orders of each month and category."""
     ids = ("customer_id", "order_id", F.when(F.col("returned"), F.col("order_id")))
-    sketches = shop.lines_with_returned.groupBy(*MONTH, "category").agg(
+    return shop.lines_with_returned.groupBy(*MONTH, "category").agg(
         *(F.hll_sketch_agg(id_, SKETCH_PRECISION).alias(name) for name, id_ in zip(_SKETCHES, ids))
     )
-    sketches.write.parquet(path, mode="overwrite")
-
-
-def read_category_sketches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SKETCH_SCHEMA).parquet(path)
 
 
 def category_reach(sketches: DataFrame) -> DataFrame:

@@ -79,9 +79,8 @@ def approx_category_buyers(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly sketches, and estimate each category's buyers and orders from them."""
-    path = f"{output_dir or new_folder(spark, 'outputs')}/sketches/category_months"
-    estimates.store_category_sketches(Shop.from_tables(spark, tables_dir), path)
-    return estimates.category_reach(estimates.read_category_sketches(spark, path))
+    sketches = estimates.category_sketches(Shop.from_tables(spark, tables_dir))
+    return estimates.category_reach(estimates.CATEGORY_SKETCHES.publish(sketches, output_dir))
 
 
 def approx_rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

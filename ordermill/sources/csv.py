@@ -28,6 +28,11 @@ def read_text(spark: SparkSession, path: str, feed: Feed, multiline: bool = Fals
     return spark.read.options(**DELIVERY_OPTIONS, **line_options).csv(path, feed.text_schema)
 
 
+def watch_text(spark: SparkSession, folder: str, feed: Feed, **options: str) -> DataFrame:
+    """Stream the files that land in a folder as text. ``maxBytesPerTrigger`` bounds a batch."""
+    return spark.readStream.options(**DELIVERY_OPTIONS, **options).csv(folder, feed.text_schema)
+
+
 def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read a delivery with typed numbers and no validation: an unreadable number is null."""
     return spark.read.options(**DELIVERY_OPTIONS).csv(path, feed.typed_schema)

@@ -9,9 +9,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import having_match, without_match
+from ordermill.operators.frames import no_rows
+from ordermill.operators.joins import skew_join, without_match
 from ordermill.sources.workspace import exists
 
 Partition = tuple[int | None, ...]
@@ -53,14 +55,21 @@ class PartitionedTable:
         ``keys`` and ``rows`` are read several times and must not depend on this table, so pass
         materialized frames.
         """
-        entered = self.partitions_of(rows)
-        left = self.partitions_of(having_match(self.read(), keys, key)) - entered
-        emptied = left and left - self.partitions_of(without_match(self.read(left), keys, key))
-        kept = without_match(self.read(left | entered), keys, key)
-        self.write_partitions(kept.unionByName(rows))
-        for partition in emptied:
-            self._overwrite_with_nothing(partition)
-        return left | entered
+        marks = keys.select(key).distinct().withColumn("changes", F.lit(True))
+        stored = skew_join(self.read(), marks, key, "left").withColumn("stays", F.isnull("changes"))
+        arriving = rows.withColumns({"changes": F.lit(True), "stays": F.lit(True)})
+        touched = (
+            stored.unionByName(arriving)
+            .groupBy(*self.partition_by)
+            .agg(F.bool_or("changes").alias("changes"), F.bool_or("stays").alias("stays"))
+            .where("changes")
+        )
+        keeps_rows = {row[: len(self.partition_by)]: row.stays for row in touched.collect()}
+        self.write_partitions(without_match(self.read(keeps_rows), keys, key).unionByName(rows))
+        for partition, has_rows in keeps_rows.items():
+            if not has_rows:
+                self._overwrite_with_nothing(partition)
+        return set(keeps_rows)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows fall in: one small tuple per folder, however many rows."""
@@ -88,7 +97,7 @@ class PartitionedTable:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({', '.join(self._terms(partition, '='))}) "
                 f"SELECT {values} FROM {{nothing}}",
-                nothing=self.spark.createDataFrame([], self.schema).limit(0),
+                nothing=no_rows(self.spark, self.schema),
             )
         finally:
             self.spark.catalog.dropTempView(view)
