@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import is_finite, sum_cents, to_cents
 from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import having_match, skew_join, with_match_flag
 from ordermill.operators.outliers import clipped_values
 from ordermill.operators.validation import Feed
 from ordermill.plans.enrichment import with_line_amount
@@ -14,14 +14,17 @@ from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
 
-def key_conflicts(cleaned: DataFrame, feed: Feed) -> DataFrame:
+def key_conflicts(shop: Shop, feed: Feed) -> DataFrame:
     """The ids with several cleaned rows, which multiply in joins, and where those rows disagree."""
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
-    versions = cleaned.groupBy(*feed.columns).count()
+    def of_repeated_ids(rows: DataFrame) -> DataFrame:
+        return having_match(rows, rows.groupBy(feed.key).count().where("count > 1"), feed.key)
+
+    versions = shop.narrowed(feed, of_repeated_ids).cleaned(feed).groupBy(*feed.columns).count()
     return (
         versions.groupBy(F.col(feed.key).alias("record_id"))
         .agg(
@@ -35,37 +38,29 @@ def key_conflicts(cleaned: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def dangling_ids(
-    children: DataFrame, parents: DataFrame, raw_parents: DataFrame, key: str
-) -> DataFrame:
+def dangling_ids(shop: Shop, child: Feed, parent: Feed) -> DataFrame:
     """The ids that cleaned children name but no cleaned parent has, each with its likely cause."""
-
-    def marks(ids: Column, source: DataFrame, name: str) -> DataFrame:
-        return source.select(ids).distinct().withColumn(name, F.lit(True))
-
-    dangling = (
-        children.groupBy(key)
-        .agg(F.count("*").alias("child_rows"))
-        .join(parents.select(key).distinct(), key, "left_anti")
-        .join(marks(F.col(key), raw_parents, "delivered"), key, "left")
-        .withColumn("folded", fold(key))
+    key = parent.key
+    dangling = shop.unmatched(child, parent).groupBy(key).agg(F.count("*").alias("child_rows"))
+    flagged = with_match_flag(
+        with_match_flag(dangling, shop.raw(parent), key, "delivered").withColumn("folded", fold(key)),
+        shop.valid(parent).withColumn("folded", fold(key)),
+        "folded",
+        "spelt_otherwise",
     )
-    spellings = marks(fold(key).alias("folded"), parents, "spelt_otherwise")
     # An id that was delivered and yet has no cleaned row can only have been rejected.
     cause = (
         F.when(F.col("delivered"), "parent_rejected")
         .when(F.col("spelt_otherwise"), "spelling")
         .otherwise("never_delivered")
     )
-    return skew_join(dangling, spellings, "folded", "left").select(
-        F.col(key).alias("parent_id"), "child_rows", cause.alias("cause")
-    )
+    return flagged.select(F.col(key).alias("parent_id"), "child_rows", cause.alias("cause"))
 
 
 def total_mismatches(shop: Shop) -> DataFrame:
     """Published orders whose gross total is not the sum of their lines."""
     line_totals = (
-        with_line_amount(shop.items)
+        with_line_amount(shop.order_items)
         .groupBy("order_id")
         .agg(
             F.zeroifnull(sum_cents("line_item_amount")).alias("lines_amount"),

@@ -46,11 +46,11 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every delivered row as rejected, duplicate, used in the line table or unused."""
     shop = Shop.from_tables(spark, tables_dir)
     buyers = shop.publishable_orders.select("order_id", "customer_id").distinct()
-    published = materialize(having_match(buyers, shop.items, "order_id"))
+    published = materialize(having_match(buyers, shop.valid(ORDER_ITEMS), "order_id"))
     return by_source_table(
         {
             feed: delivery.row_balance(
-                read_raw(spark, tables_dir, feed),
+                shop.raw(feed),
                 feed,
                 published.select("customer_id" if feed == CUSTOMERS else "order_id").distinct(),
             )
@@ -84,21 +84,14 @@ def rejected_orders_audit_sample(spark: SparkSession, tables_dir: str, seed: int
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids of all four tables that still repeat after cleaning, and how their rows differ."""
     shop = Shop.from_tables(spark, tables_dir)
-    return by_source_table(
-        {feed: integrity.key_conflicts(shop.cleaned(feed), feed) for feed in FEEDS}
-    )
+    return by_source_table({feed: integrity.key_conflicts(shop, feed) for feed in FEEDS})
 
 
 def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain the lines and returns without an order, and the orders without a customer."""
     shop = Shop.from_tables(spark, tables_dir)
     return union_all(
-        integrity.dangling_ids(
-            shop.cleaned(child),
-            shop.cleaned(parent),
-            read_raw(spark, tables_dir, parent),
-            parent.key,
-        ).select(F.lit(link).alias("link"), "*")
+        integrity.dangling_ids(shop, child, parent).select(F.lit(link).alias("link"), "*")
         for link, (child, parent) in LINKS.items()
     )
 
@@ -120,7 +113,7 @@ def date_sequence_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose unit price is probably mistyped, with the product's typical price."""
-    return integrity.price_outliers(Shop.from_tables(spark, tables_dir).items)
+    return integrity.price_outliers(Shop.from_tables(spark, tables_dir).order_items)
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +125,7 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 
 def category_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Propose a category for each uncategorised line from the same product's other lines."""
-    return repairs.backfill_categories(Shop.from_tables(spark, tables_dir).items)
+    return repairs.backfill_categories(Shop.from_tables(spark, tables_dir).order_items)
 
 
 def rejected_orders_replay(

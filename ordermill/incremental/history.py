@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import share, sum_cents
-from ordermill.incremental.messages import accepted_changes
+from ordermill.functions.money import sum_cents
 from ordermill.operators.frames import union_all
 from ordermill.operators.picking import greatest_per_key
+from ordermill.operators.validation import valid_rows
 from ordermill.operators.versions import as_of_midnight, dated_versions
 from ordermill.plans.feeds import CUSTOMERS
 from ordermill.plans.outputs import ParquetOutput
 from ordermill.plans.shop import Shop
+from ordermill.plans.summaries import order_counts, summed_order_counts, with_return_rate
 
 TRACKED = ("country", "customer_tier")
 HISTORY = ParquetOutput(
@@ -23,7 +24,7 @@ HISTORY = ParquetOutput(
 
 def profile_versions(shop: Shop, messages: DataFrame) -> DataFrame:
     """The delivered profile, valid since always, followed by each change of country or tier."""
-    changes = accepted_changes(messages, CUSTOMERS).select(
+    changes = valid_rows(messages, CUSTOMERS).select(
         "customer_id", *TRACKED, F.col("changed_at").alias("valid_from"), "update_id"
     )
     decisive = greatest_per_key(changes, ["customer_id", "valid_from"], ["update_id"])
@@ -36,21 +37,13 @@ def return_rates_by_past_tier(shop: Shop, versions: DataFrame) -> DataFrame:
     daily = (
         shop.with_returned(shop.published_orders.where(F.isnotnull("order_date")))
         .groupBy("customer_id", "order_date")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("returned").alias("returned"),
-            sum_cents("net_amount").alias("net"),
-        )
+        .agg(*order_counts(), sum_cents("net_amount").alias("net"))
     )
-    return (
+    tiers = (
         as_of_midnight(daily, versions, "customer_id", "order_date", ["customer_tier"])
         .groupBy(
             F.year("order_date").alias("order_year"), F.col("customer_tier").alias("tier_at_order")
         )
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.sum("returned").alias("returned_orders"),
-            share(F.sum("returned"), F.sum("orders")).alias("return_rate"),
-            sum_cents("net").alias("net_revenue"),
-        )
+        .agg(*summed_order_counts(), sum_cents("net").alias("net_revenue"))
     )
+    return with_return_rate(tiers).select(*tiers.columns[:-1], "return_rate", "net_revenue")

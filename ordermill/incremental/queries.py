@@ -13,7 +13,7 @@ from ordermill.operators.frames import union_all
 from ordermill.operators.validation import Feed
 from ordermill.plans.enrichment import MONTH
 from ordermill.plans.feeds import CUSTOMERS, ORDERS, read_messages
-from ordermill.plans.outputs import LINE_TABLE, RANKINGS
+from ordermill.plans.outputs import LINE_TABLE
 from ordermill.plans.shop import Shop
 from ordermill.sources.batches import in_turns
 from ordermill.sources.workspace import materialize, new_folder
@@ -71,7 +71,7 @@ def lifetime_rankings_refresh(
 ) -> DataFrame:
     """Store the spend rankings, apply order and profile changes, and show who moved."""
     shop, output_dir = Shop.from_tables(spark, tables_dir), output_dir or new_folder(spark, "outputs")
-    RANKINGS.write(RANKINGS.compute(shop), output_dir)
+    refresh.store_rankings(shop, output_dir)
     return refresh.refresh_rankings(
         shop,
         read_messages(spark, tables_dir, ORDERS),
@@ -84,8 +84,8 @@ def published_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published orders that the order and profile changes add, remove or alter."""
     shop = Shop.from_tables(spark, tables_dir)
     updated = shop.replacing(
-        orders=_updated(spark, tables_dir, shop, ORDERS),
-        customers=_updated(spark, tables_dir, shop, CUSTOMERS),
+        orders=_updated(shop.valid(ORDERS), tables_dir, ORDERS),
+        customers=_updated(shop.valid(CUSTOMERS), tables_dir, CUSTOMERS),
     )
     return publications.order_differences(shop.order_grain, updated.order_grain)
 
@@ -95,16 +95,16 @@ def gate_violations(
 ) -> DataFrame:
     """After profile changes, quarantine the lines that would fail the gate and publish the rest."""
     shop = Shop.from_tables(spark, tables_dir)
-    updated = shop.replacing(customers=_updated(spark, tables_dir, shop, CUSTOMERS))
+    updated = shop.replacing(customers=_updated(shop.customers, tables_dir, CUSTOMERS))
     held_back = publications.publish_what_passes(updated, output_dir or new_folder(spark, "outputs"))
     return held_back.select(
         "order_id", "item_id", "customer_id", "line_item_amount", "missing_fields", "customer_known"
     )
 
 
-def _updated(spark: SparkSession, tables_dir: str, shop: Shop, feed: Feed) -> DataFrame:
-    latest = latest_changes(read_messages(spark, tables_dir, feed), feed)
-    return with_changes(shop.cleaned(feed), latest, feed)
+def _updated(rows: DataFrame, tables_dir: str, feed: Feed) -> DataFrame:
+    latest = latest_changes(read_messages(rows.sparkSession, tables_dir, feed), feed)
+    return with_changes(rows, latest, feed)
 
 
 def _upsert(

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import sum_cents
 from ordermill.incremental.messages import latest_changes, with_changes
-from ordermill.operators.frames import union_all
-from ordermill.operators.joins import having_match, without_match
+from ordermill.operators.joins import without_match
 from ordermill.plans.enrichment import MONTH
 from ordermill.plans.feeds import CUSTOMERS, ORDERS
-from ordermill.plans.outputs import RANKINGS
+from ordermill.plans.outputs import RANKINGS, ParquetOutput
 from ordermill.plans.shop import Shop
-from ordermill.plans.summaries import lifetime_spend, rank_by_spend
+from ordermill.plans.summaries import lifetime_rankings
 from ordermill.session import run_together
 from ordermill.sources.partitioned import Partition, PartitionedTable
 from ordermill.sources.workspace import materialize, scratch_folder
 
+_NET_COLUMNS = ("order_id", "customer_id", "net_amount")
+ORDER_NETS = ParquetOutput(
+    "order_nets", "state/order_nets", "order_id string, customer_id string, net_amount double"
+)
+
 
 def refresh_line_table(
     table: PartitionedTable, shop: Shop, order_messages: DataFrame
@@ -27,7 +31,7 @@ def refresh_line_table(
     """
     with scratch_folder(table.spark, "refresh") as scratch:
         changed = materialize(latest_changes(order_messages, ORDERS), scratch)
-        lines = materialize(shop.replacing(orders=changed).lines, scratch)
+        lines = materialize(_changed_part(shop, changed).lines, scratch)
         return table.replace_keys("order_id", changed, lines)
 
 
@@ -40,45 +44,39 @@ def month_contents(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_rankings(shop: Shop, output_dir: str) -> None:
+    """Write the spend rankings, with the net amount of each order so that they can be refreshed."""
+    nets = ORDER_NETS.publish(shop.published_orders.select(*_NET_COLUMNS), output_dir)
+    RANKINGS.write(lifetime_rankings(shop.replacing(published_orders=nets)), output_dir)
+
+
 def refresh_rankings(
     shop: Shop, order_messages: DataFrame, customer_messages: DataFrame, output_dir: str
 ) -> DataFrame:
     """Replace the stored rankings, and return each customer's old and new place.
 
-    ``shop`` is the delivery that was first ranked, and the messages are all those received since.
-    Spend is recomputed only for customers that a message concerns; the others keep the stored
-    figure and are ranked around them.
+    ``shop`` is the delivery given to ``store_rankings``, and the messages are all those received
+    since. Only the changed orders are priced again, and only their lines are validated.
     """
     spark = order_messages.sparkSession
-    stored = RANKINGS.read(spark, output_dir)
-    order_changes, profile_changes = run_together(
-        spark,
-        [
-            lambda: materialize(latest_changes(order_messages, ORDERS)),
-            lambda: materialize(latest_changes(customer_messages, CUSTOMERS)),
-        ],
+    changed = materialize(latest_changes(order_messages, ORDERS))
+    repriced = _changed_part(shop, changed).published_orders.select(*_NET_COLUMNS)
+    untouched = without_match(ORDER_NETS.read(spark, output_dir), changed, "order_id")
+    profile_changes = latest_changes(customer_messages, CUSTOMERS)
+    updated = shop.replacing(
+        published_orders=untouched.unionByName(repriced),
+        customers=with_changes(shop.valid(CUSTOMERS), profile_changes, CUSTOMERS),
     )
-    owners = shop.orders.select("order_id", "customer_id").distinct()
-    former_owners = having_match(owners, order_changes, "order_id")
-    concerned = materialize(
-        union_all([former_owners, order_changes, profile_changes]).select("customer_id").distinct()
+    old, new = run_together(
+        spark,
+        [lambda: materialize(RANKINGS.read(spark, output_dir)), lambda: lifetime_rankings(updated)],
     )
+    stored = RANKINGS.publish(new, output_dir)
+    return _place(old, "old").join(_place(stored, "new"), "customer_id", "full")
 
-    # Conflicting rows of one order may name different customers, so all of them are needed.
-    their_orders = having_match(
-        shop.orders, having_match(owners, concerned, "customer_id"), "order_id"
-    )
-    updated = shop.replacing(
-        orders=with_changes(their_orders, order_changes, ORDERS),
-        customers=with_changes(shop.customers, profile_changes, CUSTOMERS),
-    )
-    recomputed = having_match(lifetime_spend(updated), concerned, "customer_id")
-    untouched = without_match(stored.drop("country_rank"), concerned, "customer_id")
-    ranked = rank_by_spend(untouched.unionByName(recomputed)).select(*stored.columns)
 
-    moves = materialize(_place(stored, "old").join(_place(ranked, "new"), "customer_id", "full"))
-    RANKINGS.write(ranked, output_dir)
-    return moves
+def _changed_part(shop: Shop, changed_orders: DataFrame) -> Shop:
+    return shop.replacing(orders=changed_orders, order_items=shop.items_of(changed_orders))
 
 
 def _place(rankings: DataFrame, side: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ordermill.operators.frames import union_all
 from ordermill.operators.joins import skew_join
 from ordermill.operators.picking import top_per_group
 from ordermill.operators.split_window import SplitWindow
+from ordermill.plans.feeds import ORDER_ITEMS
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
@@ -31,7 +32,7 @@ _POSITIONS_PER_ROW = 1000
 def recommend(shop: Shop, before: date, count: int = 10) -> DataFrame:
     """For each buyer, the best products they had not bought, judging by purchases before a day."""
     orders = shop.publishable_orders.where(F.col("order_date") < before)
-    items = shop.items.where(~is_blank("product_id")).select("order_id", "product_id", "category")
+    items = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))
     purchases = materialize(
         skew_join(items, orders.select("order_id", "customer_id").distinct(), "order_id")
         .select("customer_id", "product_id", "category")

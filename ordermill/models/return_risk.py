@@ -50,7 +50,7 @@ def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
             spark,
             [
                 lambda: materialize(dated, scratch),
-                lambda: materialize(shop.items.select("order_id", "category").distinct(), scratch),
+                lambda: materialize(shop.order_categories, scratch),
             ],
         )
         past = orders.where(is_past)

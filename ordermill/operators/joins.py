@@ -36,3 +36,9 @@ def having_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``others``. The key may be hot on either side."""
     return skew_join(rows, others.select(key).distinct(), key, "left_anti")
+
+
+def with_match_flag(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a boolean that says whether the key occurs in ``others``. It may be hot on either side."""
+    marks = others.select(key).distinct().withColumn(flag, F.lit(True))
+    return skew_join(rows, marks, key, "left").withColumn(flag, F.isnotnull(flag))

@@ -22,7 +22,7 @@ def _one_per_key(
     """The remaining columns break ties, so the choice never depends on row order."""
     remaining = [name for name in rows.columns if name not in {*keys, *by}]
     picked = rows.groupBy(*keys).agg(extreme(F.struct(*by, *remaining)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def top_per_group(

@@ -7,7 +7,7 @@ and rejected rows are two filters on that one frame.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,56 +95,60 @@ class Feed:
         return f"{self.text_schema}, {ROW_ID} bigint, {REASON} string"
 
 
-class Screening:
-    """The rows of an all-text frame, batch or streaming, judged by the rules of a feed.
+class _Expressions:
+    """The column expressions that a feed implies.
 
-    Columns that the feed does not declare, such as a file name or a message id, pass through.
+    Building them takes hundreds of calls into the JVM, so each feed's are built once and shared.
     """
 
-    def __init__(self, raw: DataFrame, feed: Feed):
-        self.feed = feed
-        self._columns = raw.columns
-        self.rows = raw.withColumns({name: empty_to_null(name) for name in feed.columns})
-        parsed = [
-            field.kind.parse(F.col(field.name)).alias(_parsed(field))
-            for field in feed.fields
-            if field.kind.parse
-        ]
-        if parsed:
-            # A plain projection would be copied into every filter pushed below it. Filters stop at
-            # a generator, so each value is parsed once.
-            self.rows = self.rows.select("*", F.inline(F.array(F.struct(*parsed))))
-
-    @cached_property
-    def faults(self) -> dict[str, Column]:
-        """Each possible reason with its condition on ``rows``, in the order they are reported."""
-        fields = self.feed.fields
+    def __init__(self, feed: Feed):
+        fields = feed.fields
+        self.nulled = {name: empty_to_null(name) for name in feed.columns}
+        self.numbers = {f.name: F.col(_parsed(f)).alias(f.name) for f in fields if f.numeric}
+
+        # A plain projection would be copied into every filter pushed below it. Filters stop at a
+        # generator, so each value is parsed once.
+        parsed = [f.kind.parse(F.col(f.name)).alias(_parsed(f)) for f in fields if f.kind.parse]
+        self.parsed = [F.inline(F.array(F.struct(*parsed)))] if parsed else []
+
         checks = [
             ("missing_required_{}", _missing, [f for f in fields if f.required and not f.numeric]),
             ("invalid_{}", _unreadable, [f for f in fields if f.kind == DATE]),
             ("invalid_numeric_{}", _unreadable, [f for f in fields if f.numeric]),
             ("missing_{}", _missing, [f for f in fields if f.required and f.numeric]),
         ]
-        return {
+        self.faults = {
             label.format(field.name): test(field)
             for label, test, checked in checks
             for field in checked
         }
+        self.is_rejected = reduce(operator.or_, self.faults.values(), F.lit(False))
+        self.reason = F.when(self.is_rejected, names_where(self.faults, REASON_SEPARATOR))
 
-    @cached_property
-    def is_rejected(self) -> Column:
-        return reduce(operator.or_, self.faults.values(), F.lit(False))
+        changing = [f for f in fields if f.kind == DATE or f.folded or f.default is not None]
+        self.normalised = {field.name: _normalised(field) for field in changing}
+        self.flags = {name: F.expr(condition) for name, condition in feed.flags}
 
-    @property
-    def reason(self) -> Column:
-        """All of a row's reasons in one text; null for an accepted row."""
-        return F.when(self.is_rejected, names_where(self.faults, REASON_SEPARATOR))
 
-    @property
-    def typed_columns(self) -> list[Column]:
-        """The input's columns with the numbers read."""
-        numbers = {field.name: _parsed(field) for field in self.feed.fields if field.numeric}
-        return [F.col(numbers.get(name, name)).alias(name) for name in self._columns]
+_expressions = cache(_Expressions)
+
+
+class Screening:
+    """The rows of an all-text frame, batch or streaming, judged by the rules of a feed.
+
+    Columns that the feed does not declare, such as a file name or a message id, pass through. These
+    expressions apply to ``rows``: ``faults`` maps each possible reason to its condition, in the
+    order they are reported; ``is_rejected`` says whether any holds; ``reason`` joins those that do.
+    """
+
+    def __init__(self, raw: DataFrame, feed: Feed):
+        implied = _expressions(feed)
+        self._columns = raw.columns
+        self.rows = raw.withColumns(implied.nulled).select("*", *implied.parsed)
+        self.typed_columns = [implied.numbers.get(name, name) for name in self._columns]
+        self.faults = implied.faults
+        self.is_rejected = implied.is_rejected
+        self.reason = implied.reason
 
     def accepted(self) -> DataFrame:
         """Rows that break no rule, with numbers read and repeats kept."""
@@ -167,6 +171,13 @@ def _unreadable(field: Field) -> Column:
     return F.isnull(_parsed(field)) & ~is_blank(field.name)
 
 
+def _normalised(field: Field) -> Column:
+    value = parse_date(F.col(field.name)) if field.kind == DATE else F.col(field.name)
+    if field.folded:
+        value = fold(value)
+    return value if field.default is None else F.coalesce(value, F.lit(field.default))
+
+
 def with_row_ids(raw: DataFrame) -> DataFrame:
     """Number the rows of a scan: the split in the high bits, the position in it in the low 33.
 
@@ -183,19 +194,14 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def normalise(accepted: DataFrame, feed: Feed) -> DataFrame:
     """Read dates, fold labels, fill defaults and add the feed's flags, row by row."""
-    changes = {}
-    for field in feed.fields:
-        value = original = F.col(field.name)
-        if field.kind == DATE:
-            value = parse_date(value)
-        if field.folded:
-            value = fold(value)
-        if field.default is not None:
-            value = F.coalesce(value, F.lit(field.default))
-        if value is not original:
-            changes[field.name] = value
-    flags = [F.expr(condition).alias(name) for name, condition in feed.flags]
-    return accepted.withColumns(changes).select("*", *flags)
+    implied = _expressions(feed)
+    normalised = accepted.withColumns(implied.normalised)
+    return normalised.withColumns(implied.flags) if implied.flags else normalised
+
+
+def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Accepted rows, normalised, with their copies. Unlike ``clean`` this needs no shuffle."""
+    return normalise(Screening(raw, feed).accepted(), feed)
 
 
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -73,10 +73,11 @@ def with_line_amount(items: DataFrame) -> DataFrame:
 def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its net amount, its month and each row of its customer, or nulls."""
     priced = with_month(with_net_amount(orders))
-    return skew_join(priced, customers, "customer_id", "left").select(*ORDER_TYPES, *PROFILE_TYPES)
+    joined = skew_join(priced, customers, "customer_id", "left")
+    return joined.selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
 
 
 def attach_orders(items: DataFrame, orders: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Pair every line with each ``attach_customers`` row of its order. Repeated ids multiply."""
     joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner")
-    return with_line_amount(joined).select(*orders.columns, *ITEM_TYPES)
+    return with_line_amount(joined).selectExpr(*orders.columns, *ITEM_TYPES)

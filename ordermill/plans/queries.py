@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.gate import GateError
+from ordermill.operators.joins import skew_join
 from ordermill.operators.validation import Feed, rejected_rows
 from ordermill.plans import outputs
-from ordermill.plans.enrichment import NEGATIVE, PUBLICATION_GATE, PUBLISHABLE, attach_orders
+from ordermill.plans.enrichment import NEGATIVE, PUBLICATION_GATE, PUBLISHABLE
 from ordermill.plans.etl import Milestone, count_outputs, export_delivery, log_milestone, run_etl
 from ordermill.plans.feeds import (
     CUSTOMERS,
@@ -84,7 +85,7 @@ def orders_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_items_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted order lines without copies, in one spelling per category."""
-    return Shop.from_tables(spark, tables_dir).items
+    return Shop.from_tables(spark, tables_dir).order_items
 
 
 def customers_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +133,11 @@ def order_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines break each gate rule, before and after negative nets are set aside."""
     shop = Shop.from_tables(spark, tables_dir)
+    # The rules look at order columns only, so each order row is weighed by its number of lines.
+    line_counts = shop.order_items.groupBy("order_id").count()
+    orders = skew_join(shop.orders_with_customers, line_counts, "order_id")
     stages = {"joined": F.expr(PUBLISHABLE) | F.expr(NEGATIVE), "published": F.expr(PUBLISHABLE)}
-    return PUBLICATION_GATE.report(attach_orders(shop.items, shop.orders_with_customers), stages)
+    return PUBLICATION_GATE.report(orders, stages, weight=F.col("count"))
 
 
 def customer_lifetime_rankings(

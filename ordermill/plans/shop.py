@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join, without_match
+from ordermill.operators.joins import having_match, skew_join, with_match_flag, without_match
 from ordermill.operators.picking import smallest_per_key
-from ordermill.operators.validation import Feed, clean
+from ordermill.operators.validation import Feed, clean, valid_rows
 from ordermill.plans.enrichment import (
     NEGATIVE,
     ORDER_TYPES,
@@ -32,43 +32,70 @@ class Shop:
     all their combinations; the order-level views settle on one row per order and per customer.
     """
 
-    def __init__(self, cleaned: Callable[[Feed], DataFrame], **given: DataFrame):
-        """``cleaned`` opens a feed's cleaned rows. ``given`` frames stand in for the named views."""
+    def __init__(self, open_raw: Callable[[Feed], DataFrame], **given: DataFrame):
+        """``open_raw`` reads a feed as text. ``given`` frames stand in for the views they name."""
         unknown = [name for name in given if not isinstance(vars(Shop).get(name), cached_property)]
         if unknown:
             raise TypeError(f"Shop has no view named {', '.join(unknown)}")
-        self._cleaned = cleaned
+        self.raw = open_raw
         self._given = given
         vars(self).update(given)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> Shop:
-        """Validate and clean the raw Parquet tables of a folder."""
-        return cls(lambda feed: clean(read_raw(spark, tables_dir, feed), feed))
+        """The delivery held in a folder of raw Parquet tables."""
+        return cls(partial(read_raw, spark, tables_dir))
 
     def replacing(self, **views: DataFrame) -> Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
-        return Shop(self._cleaned, **(self._given | views))
+        return Shop(self.raw, **(self._given | views))
+
+    def narrowed(self, feed: Feed, keep: Callable[[DataFrame], DataFrame]) -> Shop:
+        """A shop with only those rows of a feed that ``keep`` selects by their ids.
+
+        Cleaning leaves ids as they are, so the selection is made on the raw rows, and the others
+        are never parsed or de-duplicated.
+        """
+        if feed.name in self._given:
+            return self.replacing(**{feed.name: keep(self._given[feed.name])})
+        return Shop(lambda f: keep(self.raw(f)) if f == feed else self.raw(f), **self._given)
+
+    def items_of(self, orders: DataFrame) -> DataFrame:
+        """The cleaned lines of a few orders."""
+        narrowed = self.narrowed(ORDER_ITEMS, lambda items: having_match(items, orders, "order_id"))
+        return narrowed.order_items
+
+    def unmatched(self, child: Feed, parent: Feed) -> DataFrame:
+        """The cleaned rows of one feed that name no cleaned row of another."""
+        parents = self.valid(parent)
+        narrowed = self.narrowed(child, lambda rows: without_match(rows, parents, parent.key))
+        return narrowed.cleaned(child)
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """The cleaned rows of any of the four feeds."""
-        return getattr(self, "items" if feed == ORDER_ITEMS else feed.name)
+        return getattr(self, feed.name)
+
+    def valid(self, feed: Feed) -> DataFrame:
+        """The cleaned rows, perhaps with their copies: a shuffle less where copies do no harm."""
+        if feed.name in self._given:
+            return self._given[feed.name]
+        return valid_rows(self.raw(feed), feed)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._cleaned(ORDERS)
+        return clean(self.raw(ORDERS), ORDERS)
 
     @cached_property
-    def items(self) -> DataFrame:
-        return self._cleaned(ORDER_ITEMS)
+    def order_items(self) -> DataFrame:
+        return clean(self.raw(ORDER_ITEMS), ORDER_ITEMS)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._cleaned(CUSTOMERS)
+        return clean(self.raw(CUSTOMERS), CUSTOMERS)
 
     @cached_property
     def returns(self) -> DataFrame:
-        return self._cleaned(RETURNS)
+        return clean(self.raw(RETURNS), RETURNS)
 
     @cached_property
     def orders_with_customers(self) -> DataFrame:
@@ -77,27 +104,40 @@ class Shop:
     @cached_property
     def lines(self) -> DataFrame:
         """The published lines: those of orders whose net amount is not negative."""
-        return attach_orders(self.items, self.orders_with_customers.where(PUBLISHABLE))
+        return attach_orders(self.order_items, self.orders_with_customers.where(PUBLISHABLE))
+
+    @cached_property
+    def lines_with_returned(self) -> DataFrame:
+        """The published lines with ``returned``, which is looked up per order and not per line."""
+        orders = self.orders_with_customers.where(PUBLISHABLE)
+        marked = with_match_flag(orders, self.valid(RETURNS), "order_id", "returned")
+        return attach_orders(self.order_items, marked)
 
     @cached_property
     def negative_lines(self) -> DataFrame:
-        return attach_orders(self.items, self.orders_with_customers.where(NEGATIVE))
+        items = self.items_of(with_net_amount(self.valid(ORDERS)).where(NEGATIVE))
+        return attach_orders(items, self.orders_with_customers.where(NEGATIVE))
 
     @cached_property
     def orphaned_items(self) -> DataFrame:
         """Lines whose order was never delivered or was rejected."""
-        return without_match(self.items, self.orders, "order_id").select(*ORPHAN_COLUMNS)
+        return self.unmatched(ORDER_ITEMS, ORDERS).select(*ORPHAN_COLUMNS)
+
+    @cached_property
+    def order_categories(self) -> DataFrame:
+        """The distinct (order_id, category) pairs of all cleaned lines."""
+        return self.valid(ORDER_ITEMS).select("order_id", "category").distinct()
 
     @cached_property
     def publishable_orders(self) -> DataFrame:
-        """All cleaned order rows whose net amount is not negative, with or without lines."""
-        return with_net_amount(self.orders).where(PUBLISHABLE)
+        """The ``valid`` order rows whose net amount is not negative, with or without lines."""
+        return with_net_amount(self.valid(ORDERS)).where(PUBLISHABLE)
 
     @cached_property
     def settled_orders(self) -> DataFrame:
         """One publishable row per order id. Of conflicting rows the smallest wins."""
         settled = smallest_per_key(self.publishable_orders, ["order_id"], ORDERS.columns[1:])
-        return with_month(settled).select(*ORDER_TYPES)
+        return with_month(settled)
 
     @cached_property
     def published_orders(self) -> DataFrame:
@@ -106,39 +146,32 @@ class Shop:
         The line table is not built for this: the lines are reduced to their distinct order ids
         before the shuffle, so even a huge order costs one row per task.
         """
-        with_lines = self.items.select("order_id").distinct()
+        with_lines = self.valid(ORDER_ITEMS).select("order_id").distinct()
         return self.settled_orders.join(with_lines, "order_id", "left_semi")
 
+    @cached_property
+    def published_returns(self) -> DataFrame:
+        """Every return of a published order, with that order's columns."""
+        return skew_join(self.returns, self.published_orders, "order_id")
+
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per customer. Of conflicting rows the smallest wins."""
-        rows = self.customers.select("customer_id", *PROFILE_TYPES)
-        return smallest_per_key(rows, ["customer_id"], list(PROFILE_TYPES))
+        return smallest_per_key(self.valid(CUSTOMERS), ["customer_id"], list(PROFILE_TYPES))
 
     @cached_property
     def order_grain(self) -> DataFrame:
         """The published orders with their customer's details."""
-        return self.with_profile(self.published_orders)
+        return self.with_profile(self.published_orders).selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
 
     def with_profile(self, rows: DataFrame) -> DataFrame:
         """Add the details of each row's customer, or nulls. No row is multiplied."""
-        joined = skew_join(rows, self.profiles, "customer_id", "left")
-        return joined.select(*rows.columns, *PROFILE_TYPES)
+        return skew_join(rows, self.profiles, "customer_id", "left")
 
     def with_returned(self, orders: DataFrame) -> DataFrame:
         """Add ``returned`` to one row per order: any return marks the whole order."""
-        joined = orders.join(self._return_marks(), "order_id", "left")
-        return joined.withColumn("returned", F.isnotnull("returned"))
-
-    @cached_property
-    def lines_with_returned(self) -> DataFrame:
-        """The published lines with ``returned``, which is looked up per order and not per line."""
-        orders = self.orders_with_customers.where(PUBLISHABLE)
-        marked = skew_join(orders, self._return_marks(), "order_id", "left")
-        return attach_orders(self.items, marked.withColumn("returned", F.isnotnull("returned")))
-
-    def _return_marks(self) -> DataFrame:
-        return self.returns.select("order_id").distinct().withColumn("returned", F.lit(True))
+        marks = self.valid(RETURNS).select("order_id").distinct().withColumn("returned", F.lit(True))
+        return orders.join(marks, "order_id", "left").withColumn("returned", F.isnotnull("returned"))
 
     def with_refunds(self, orders: DataFrame) -> DataFrame:
         """Add ``return_count``, ``refunded`` and ``largest_refund`` to one row per order.
@@ -152,8 +185,3 @@ class Shop:
         )
         joined = orders.join(refunds, "order_id", "left")
         return joined.withColumn("return_count", F.zeroifnull("return_count"))
-
-    @cached_property
-    def published_returns(self) -> DataFrame:
-        """Every return of a published order, with that order's columns."""
-        return skew_join(self.returns, self.published_orders, "order_id")

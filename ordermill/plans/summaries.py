@@ -14,28 +14,22 @@ from ordermill.plans.shop import Shop
 ROLLING_DAYS_BACK = 7
 
 
-def lifetime_spend(shop: Shop) -> DataFrame:
-    """Each buyer's net spend over all published orders, before refunds."""
-    spend = shop.published_orders.groupBy("customer_id").agg(
-        sum_cents("net_amount").alias("lifetime_net_spend")
-    )
-    return spend.join(shop.profiles, "customer_id", "left").select(
-        "country", "customer_id", "customer_tier", "lifetime_net_spend"
+def lifetime_rankings(shop: Shop) -> DataFrame:
+    """Buyers ranked within their country by net spend before refunds, then by id.
+
+    No two share a rank. A large country is ranked in slices rather than in one task.
+    """
+    spend = (
+        shop.published_orders.groupBy("customer_id")
+        .agg(sum_cents("net_amount").alias("lifetime_net_spend"))
+        .join(shop.profiles, "customer_id", "left")
+        .select("country", "customer_id", "customer_tier", "lifetime_net_spend")
     )
-
-
-def rank_by_spend(spend: DataFrame) -> DataFrame:
-    """Number each country's customers by spend, then id. A large country is ranked in slices."""
     by_spend = SplitWindow(["country"], [F.desc("lifetime_net_spend"), "customer_id"])
     ranked = by_spend.row_number(spend, "country_rank")
     return ranked.withColumn("country_rank", F.col("country_rank").cast("int"))
 
 
-def lifetime_rankings(shop: Shop) -> DataFrame:
-    """Buyers ranked within their country by lifetime net spend; no two share a rank."""
-    return rank_by_spend(lifetime_spend(shop))
-
-
 def rolling_order_counts(shop: Shop) -> DataFrame:
     """For each published order, how many orders its customer placed in the trailing week."""
     orders = shop.published_orders.select("customer_id", "order_id", "order_date")
@@ -64,27 +58,32 @@ def category_shares(shop: Shop) -> DataFrame:
     return with_monthly_shares(category_revenue(shop.lines))
 
 
-def return_rate_columns() -> list[Column]:
+def order_counts() -> list[Column]:
     """Aggregates over rows that each stand for one order and carry ``returned``."""
-    orders, returned = F.count("*"), F.count_if("returned")
-    return [
-        orders.alias("total_orders"),
-        returned.alias("returned_orders"),
-        share(returned, orders).alias("return_rate"),
-    ]
+    return [F.count("*").alias("total_orders"), F.count_if("returned").alias("returned_orders")]
+
+
+def summed_order_counts() -> list[Column]:
+    """Aggregates that roll ``order_counts`` up into larger groups."""
+    return [F.sum(name).alias(name) for name in ("total_orders", "returned_orders")]
+
+
+def with_return_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("return_rate", share("returned_orders", "total_orders"))
 
 
 def category_return_rates(shop: Shop) -> DataFrame:
     """The share of orders with a return, an order counting once in each category it contains."""
     orders = shop.with_returned(shop.publishable_orders.select("order_id").distinct())
-    categories = shop.items.select("order_id", "category").distinct()
-    return skew_join(categories, orders, "order_id").groupBy("category").agg(*return_rate_columns())
+    contents = skew_join(shop.order_categories, orders, "order_id")
+    return with_return_rate(contents.groupBy("category").agg(*order_counts()))
 
 
 def tier_return_rates(shop: Shop) -> DataFrame:
     """The share of orders with a return per customer tier."""
-    orders = shop.with_profile(shop.with_returned(shop.published_orders))
-    return orders.groupBy("customer_tier").agg(*return_rate_columns())
+    buyers = shop.with_returned(shop.published_orders).groupBy("customer_id").agg(*order_counts())
+    tiers = buyers.join(shop.profiles, "customer_id", "left").groupBy("customer_tier")
+    return with_return_rate(tiers.agg(*summed_order_counts()))
 
 
 def top_refunded_customers(shop: Shop, count: int = 10) -> DataFrame:

@@ -28,7 +28,7 @@ def value_summary(shop: Shop) -> DataFrame:
         )
     )
     favourites = (
-        skew_join(shop.items.select("order_id", "category").distinct(), shop.settled_orders, "order_id")
+        skew_join(shop.order_categories, shop.settled_orders, "order_id")
         .groupBy("customer_id", "category")
         .count()
         .groupBy("customer_id")

@@ -12,8 +12,9 @@ from ordermill.operators.cooccurrence import top_companions
 from ordermill.operators.itemsets import frequent_sets
 from ordermill.operators.joins import having_match
 from ordermill.operators.picking import top_per_group
+from ordermill.plans.feeds import ORDER_ITEMS
 from ordermill.plans.shop import Shop
-from ordermill.plans.summaries import return_rate_columns
+from ordermill.plans.summaries import order_counts, with_return_rate
 from ordermill.sources.workspace import materialize
 
 
@@ -25,16 +26,17 @@ def best_sellers(shop: Shop, count: int = 10) -> DataFrame:
         .groupBy(*shelf, "product_id", "order_id", "returned")
         .agg(F.sum("line_item_amount").alias("amount"))
         .groupBy(*shelf, "product_id")
-        .agg(sum_cents("amount").alias("revenue"), *return_rate_columns())
+        .agg(sum_cents("amount").alias("revenue"), *order_counts())
     )
     by_revenue = [F.desc_nulls_last("revenue"), "product_id"]
     ranked = top_per_group(products, shelf, by_revenue, count, "product_rank")
-    return ranked.select(*shelf, "product_rank", *products.columns[len(shelf) :])
+    return with_return_rate(ranked.select(*shelf, "product_rank", *products.columns[len(shelf) :]))
 
 
 def baskets(shop: Shop) -> DataFrame:
     """One (basket, item) row for each distinct product of each published order."""
-    products = shop.items.where(~is_blank("product_id")).select("order_id", "product_id").distinct()
+    named = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))
+    products = named.select("order_id", "product_id").distinct()
     return having_match(products, shop.publishable_orders, "order_id").toDF("basket", "item")
 
 

@@ -69,7 +69,7 @@ def allocate_to_categories(shop: Shop) -> DataFrame:
     amount = F.col("line_item_amount")
     weighing = F.when(is_finite(amount) & (amount > 0), amount)
     parts = (
-        with_line_amount(shop.items)
+        with_line_amount(shop.order_items)
         .groupBy(
             "order_id",
             F.when(weighing.isNotNull(), F.col("category")).otherwise(UNKNOWN).alias("category"),

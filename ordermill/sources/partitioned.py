@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.frames import no_rows
-from ordermill.operators.joins import skew_join, without_match
+from ordermill.operators.frames import no_rows, union_all
+from ordermill.operators.joins import with_match_flag, without_match
 from ordermill.sources.workspace import exists
 
 Partition = tuple[int | None, ...]
@@ -55,11 +55,11 @@ class PartitionedTable:
         ``keys`` and ``rows`` are read several times and must not depend on this table, so pass
         materialized frames.
         """
-        marks = keys.select(key).distinct().withColumn("changes", F.lit(True))
-        stored = skew_join(self.read(), marks, key, "left").withColumn("stays", F.isnull("changes"))
+        placements = self.read().select(key, *self.partition_by).distinct()
+        stored = with_match_flag(placements, keys, key, "changes")
         arriving = rows.withColumns({"changes": F.lit(True), "stays": F.lit(True)})
         touched = (
-            stored.unionByName(arriving)
+            union_all([stored.withColumn("stays", ~F.col("changes")), arriving])
             .groupBy(*self.partition_by)
             .agg(F.bool_or("changes").alias("changes"), F.bool_or("stays").alias("stays"))
             .where("changes")

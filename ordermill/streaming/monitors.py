@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import skew_join
 from ordermill.operators.split_window import SplitWindow, max_before
-from ordermill.operators.validation import Screening, normalise
+from ordermill.operators.validation import Screening, valid_rows
 from ordermill.plans.enrichment import PUBLISHABLE, with_net_amount
 from ordermill.plans.feeds import ORDERS, RETURNS, message_schema
 from ordermill.plans.outputs import ParquetOutput
@@ -47,8 +47,8 @@ class RefundAlerts:
         self.alerts = AppendedTable(spark, f"{output_dir}/alerts/refunds", self._SCHEMA)
 
     def job(self, raw_orders: DataFrame, raw_returns: DataFrame) -> Job:
-        orders = with_net_amount(normalise(Screening(raw_orders, ORDERS).accepted(), ORDERS))
-        refunds = Screening(raw_returns, RETURNS).accepted().where("refund_amount > 0")
+        orders = with_net_amount(valid_rows(raw_orders, ORDERS))
+        refunds = valid_rows(raw_returns, RETURNS).where("refund_amount > 0")
         both = union_all(
             [orders.where(PUBLISHABLE).select(*self._ORDER), refunds.select(*self._REFUND)]
         )

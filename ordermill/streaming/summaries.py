@@ -8,7 +8,7 @@ from ordermill.functions.money import sum_cents
 from ordermill.functions.text import label_or_unknown
 from ordermill.incremental.upsert import MergedTable
 from ordermill.operators.trailing import trailing_distinct_count
-from ordermill.operators.validation import Screening, normalise
+from ordermill.operators.validation import valid_rows
 from ordermill.plans.enrichment import MONTH, PUBLISHABLE, attach_orders, with_month, with_net_amount
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.plans.outputs import CATEGORY_SHARES, MonthlyOutput, ParquetOutput
@@ -80,7 +80,7 @@ class LiveRollingOrders:
         )
 
     def job(self, raw_orders: DataFrame) -> Job:
-        orders = normalise(Screening(raw_orders, ORDERS).accepted(), ORDERS)
+        orders = valid_rows(raw_orders, ORDERS)
         dated = orders.select("customer_id", "order_id", "order_date").dropna()
         return [each_batch(with_month(dated), self.output_dir, "rolling_orders", self.handle)]
 
