@@ -11,12 +11,25 @@ def to_cents(amount: Column) -> Column:
 
 def net_amount(gross: Column, discount_pct: Column) -> Column:
     """What is left of a gross amount after a percentage discount."""
-    return to_cents(gross * (1 - discount_pct / 100))
+    return _row_to_cents(gross * (1 - discount_pct / 100))
 
 
 def line_amount(quantity: Column, unit_price: Column) -> Column:
     """The value of an order line; null if either factor is."""
-    return to_cents(quantity * unit_price)
+    return _row_to_cents(quantity * unit_price)
+
+
+def _row_to_cents(amount: Column) -> Column:
+    """``to_cents`` for every row of a large table.
+
+    Spark rounds a double by way of its decimal text, which is slow and matters only near a half
+    cent. All other amounts of ordinary size go to the nearest cent by arithmetic, with the same
+    result. Adding zero turns -0.0 into 0.0.
+    """
+    cents = amount * 100
+    nearest = F.rint(cents)
+    is_clear = (F.abs(cents - nearest) < 0.49) & (F.abs(cents) < 1e12)
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(to_cents(amount))
 
 
 def sum_cents(amount: Column | str) -> Column:

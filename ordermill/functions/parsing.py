@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 # The accepted spellings. Dates are yyyy-MM-dd or dd/MM/yyyy exactly; numbers may be padded.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 DAY_FIRST_DATE = r"^\d{2}/\d{2}/\d{4}\z"
-NUMBER = r"^\s*([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|NaN|[+-]?Infinity)\s*\z"
-WHOLE_WITH_FRACTION = r"^\s*[+-]?\d+(\.\d*)?\s*\z"
-BARE_FRACTION = r"^\s*[+-]?\.\d+\s*\z"
+NUMBER = r"^\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity)\s*+\z"
+WHOLE_WITH_FRACTION = r"^\s*+[+-]?\d++\.?\d*+\s*+\z"
+BARE_FRACTION = r"^\s*+[+-]?\.\d++\s*+\z"
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -23,7 +23,7 @@ def skew_join(
     have one row per key, use a plain join, which reuses their partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 

@@ -105,6 +105,7 @@ class _Expressions:
         fields = feed.fields
         self.nulled = {name: empty_to_null(name) for name in feed.columns}
         self.numbers = {f.name: F.col(_parsed(f)).alias(f.name) for f in fields if f.numeric}
+        self.dates = [_parsed(field) for field in fields if field.kind == DATE]
 
         # A plain projection would be copied into every filter pushed below it. Filters stop at a
         # generator, so each value is parsed once.
@@ -133,6 +134,14 @@ class _Expressions:
 _expressions = cache(_Expressions)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What became of a delivered table."""
+
+    cleaned: DataFrame
+    rejected: DataFrame
+
+
 class Screening:
     """The rows of an all-text frame, batch or streaming, judged by the rules of a feed.
 
@@ -142,7 +151,7 @@ class Screening:
     """
 
     def __init__(self, raw: DataFrame, feed: Feed):
-        implied = _expressions(feed)
+        implied = self._implied = _expressions(feed)
         self._columns = raw.columns
         self.rows = raw.withColumns(implied.nulled).select("*", *implied.parsed)
         self.typed_columns = [implied.numbers.get(name, name) for name in self._columns]
@@ -158,6 +167,36 @@ class Screening:
         """Rows that break a rule, as delivered, with all their reasons."""
         return self.rows.where(self.is_rejected).select(*self._columns, self.reason.alias(REASON))
 
+    def cleaned(self, drop_copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The accepted rows that ``drop_copies`` leaves, normalised."""
+        typed = self.rows.where(~self.is_rejected).select(*self.typed_columns, *self._implied.dates)
+        return self._normalise(drop_copies(typed))
+
+    def cleaned_and_rejected(self, store: Callable[[DataFrame], DataFrame]) -> Outcome:
+        """Both sides from a single scan, by way of one table that ``store`` writes and reopens.
+
+        A rejected row carries its delivered text and its unique row id through the de-duplication,
+        which therefore removes copies of accepted rows only.
+        """
+        evidence = F.struct(*self._columns, ROW_ID, self.reason.alias(REASON))
+        judged = with_row_ids(self.rows).select(
+            *self.typed_columns,
+            *self._implied.dates,
+            F.when(self.is_rejected, evidence).alias("_rejection"),
+        )
+        stored = store(self._normalise(judged.distinct()))
+        was_rejected = F.isnotnull(f"_rejection.{REASON}")
+        return Outcome(
+            cleaned=stored.where(~was_rejected).drop("_rejection"),
+            rejected=stored.where(was_rejected).select("_rejection.*"),
+        )
+
+    def _normalise(self, typed: DataFrame) -> DataFrame:
+        """Put dates in the place of their text, fold labels, fill defaults and add the flags."""
+        implied = self._implied
+        normalised = typed.withColumns(implied.normalised).drop(*implied.dates)
+        return normalised.withColumns(implied.flags) if implied.flags else normalised
+
 
 def _parsed(field: Field) -> str:
     return f"_parsed_{field.name}"
@@ -172,7 +211,7 @@ def _unreadable(field: Field) -> Column:
 
 
 def _normalised(field: Field) -> Column:
-    value = parse_date(F.col(field.name)) if field.kind == DATE else F.col(field.name)
+    value = F.col(_parsed(field) if field.kind == DATE else field.name)
     if field.folded:
         value = fold(value)
     return value if field.default is None else F.coalesce(value, F.lit(field.default))
@@ -192,16 +231,9 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return Screening(with_row_ids(raw), feed).rejected()
 
 
-def normalise(accepted: DataFrame, feed: Feed) -> DataFrame:
-    """Read dates, fold labels, fill defaults and add the feed's flags, row by row."""
-    implied = _expressions(feed)
-    normalised = accepted.withColumns(implied.normalised)
-    return normalised.withColumns(implied.flags) if implied.flags else normalised
-
-
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Accepted rows, normalised, with their copies. Unlike ``clean`` this needs no shuffle."""
-    return normalise(Screening(raw, feed).accepted(), feed)
+    return Screening(raw, feed).cleaned(lambda rows: rows)
 
 
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -210,4 +242,4 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     Copies collapse before the shuffle, which is keyed by the whole row, so neither a heavily
     repeated row nor a hot id loads one task.
     """
-    return normalise(Screening(raw, feed).accepted().distinct(), feed)
+    return Screening(raw, feed).cleaned(lambda rows: rows.distinct())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import line_amount, net_amount
 from ordermill.operators.gate import Gate, Rule
 from ordermill.operators.joins import skew_join
+from ordermill.operators.picking import smallest_per_key
 
 ORDER_TYPES = {
     "order_id": "string",
@@ -39,6 +40,9 @@ ORPHAN_COLUMNS = ("order_id", "item_id", "product_id", "quantity", "unit_price",
 ORPHAN_SCHEMA = ", ".join(f"{name} {LINE_TYPES[name]}" for name in ORPHAN_COLUMNS)
 MONTH = ("order_year", "order_month")
 
+# What tells two rows of one order apart, in order of precedence. All else follows from these.
+ORDER_FACTS = ("customer_id", "order_date", "status", "total_amount", "discount_pct", *PROFILE_TYPES)
+
 # Where a line goes. The rounded net decides, not the gross flag, and NaN counts as publishable.
 # Every cleaned order has a customer id, so only a line that found no order lacks one.
 PUBLISHABLE = "net_amount >= 0"
@@ -81,3 +85,8 @@ def attach_orders(items: DataFrame, orders: DataFrame, keep_orphans: bool = Fals
     """Pair every line with each ``attach_customers`` row of its order. Repeated ids multiply."""
     joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner")
     return with_line_amount(joined).selectExpr(*orders.columns, *ITEM_TYPES)
+
+
+def collapse_to_orders(lines: DataFrame) -> DataFrame:
+    """One row per order of a line table. Of conflicting rows the smallest wins, and none is mixed."""
+    return smallest_per_key(lines.select(*ORDER_TYPES, *PROFILE_TYPES), ["order_id"], ORDER_FACTS)

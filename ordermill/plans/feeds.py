@@ -1,9 +1,10 @@
-"""The shop's four delivered tables, and where their raw copies lie in a folder of Parquet tables."""
+"""The shop's four delivered tables, and how to read them from CSV exports or Parquet copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.text import UNKNOWN
 from ordermill.operators.validation import DATE, NUMBER, QUANTITY, Feed, Field
+from ordermill.sources.csv import read_text
 
 ORDERS = Feed(
     "orders",
@@ -59,6 +60,18 @@ MESSAGE_HEADER = "update_id bigint, changed_at timestamp_ntz"
 MESSAGE_TABLES = {ORDERS: "order_updates", CUSTOMERS: "customer_updates"}
 
 
+def input_path(input_dir: str, feed: Feed) -> str:
+    """Where a feed's export is expected: one CSV file of this name, or a folder of them."""
+    return f"{input_dir}/{feed.name}.csv"
+
+
+def read_delivered(
+    spark: SparkSession, input_dir: str, feed: Feed, multiline: bool = False
+) -> DataFrame:
+    """A feed's CSV export with every field as text. A missing export is an error."""
+    return read_text(spark, input_path(input_dir, feed), feed, multiline)
+
+
 def raw_table_name(feed: Feed) -> str:
     return f"raw_{feed.name}"
 
@@ -68,7 +81,7 @@ def message_schema(feed: Feed) -> str:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """A feed's export with every field as text."""
+    """The Parquet copy of a feed's export, with every field as text."""
     return _read(spark, tables_dir, raw_table_name(feed), feed.text_schema)
 
 

@@ -71,6 +71,9 @@ class Summary(Output):
 
     compute: Callable[[Shop], DataFrame]
 
+    def refresh(self, shop: Shop, output_dir: str) -> None:
+        self.write(self.compute(shop), output_dir)
+
 
 REJECTED = {
     feed: Output(f"rejected_{feed.name}", f"rejected/{feed.name}", feed.rejected_schema)

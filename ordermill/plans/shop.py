@@ -22,7 +22,7 @@ from ordermill.plans.enrichment import (
     with_month,
     with_net_amount,
 )
-from ordermill.plans.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, read_raw
+from ordermill.plans.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, read_delivered, read_raw
 
 
 class Shop:
@@ -41,6 +41,11 @@ class Shop:
         self._given = given
         vars(self).update(given)
 
+    @classmethod
+    def from_delivery(cls, spark: SparkSession, input_dir: str, multiline: bool = False) -> Shop:
+        """The delivery held in a folder of CSV exports, as the batch job reads it."""
+        return cls(partial(read_delivered, spark, input_dir, multiline=multiline))
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> Shop:
         """The delivery held in a folder of raw Parquet tables."""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import is_finite
-from ordermill.plans.enrichment import MONTH
+from ordermill.operators.joins import skew_join, with_match_flag
+from ordermill.plans.enrichment import MONTH, with_month
+from ordermill.plans.feeds import RETURNS
 from ordermill.plans.outputs import ParquetOutput
 from ordermill.plans.shop import Shop
 
@@ -23,9 +25,14 @@ CATEGORY_SKETCHES = ParquetOutput(
 
 
 def category_sketches(shop: Shop) -> DataFrame:
-    """Sketches of the buyers, orders and returned orders of each month and category."""
+    """Sketches of the buyers, orders and returned orders of each month and category.
+
+    Repeats do not change a sketch, so neither the line table nor its de-duplication is needed.
+    """
+    orders = shop.publishable_orders.select("order_id", "customer_id", "order_date").distinct()
+    marked = with_match_flag(with_month(orders), shop.valid(RETURNS), "order_id", "returned")
     ids = ("customer_id", "order_id", F.when(F.col("returned"), F.col("order_id")))
-    return shop.lines_with_returned.groupBy(*MONTH, "category").agg(
+    return skew_join(shop.order_categories, marked, "order_id").groupBy(*MONTH, "category").agg(
         *(F.hll_sketch_agg(id_, SKETCH_PRECISION).alias(name) for name, id_ in zip(_SKETCHES, ids))
     )
 

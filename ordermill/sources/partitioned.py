@@ -55,7 +55,7 @@ class PartitionedTable:
         ``keys`` and ``rows`` are read several times and must not depend on this table, so pass
         materialized frames.
         """
-        placements = self.read().select(key, *self.partition_by).distinct()
+        placements = self.read().select(key, *self.partition_by)
         stored = with_match_flag(placements, keys, key, "changes")
         arriving = rows.withColumns({"changes": F.lit(True), "stays": F.lit(True)})
         touched = (

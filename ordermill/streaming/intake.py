@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.operators.validation import REASON, Feed, Screening, normalise
+from ordermill.operators.validation import REASON, Feed, Screening
 from ordermill.plans import outputs
 from ordermill.plans.enrichment import (
     MONTH,
@@ -24,7 +24,7 @@ from ordermill.streaming.state import AppendedTable, first_arrivals
 
 def cleaned_arrivals(raw_stream: DataFrame, feed: Feed) -> DataFrame:
     """A feed's cleaned rows, each once, whichever batches its copies come in."""
-    return normalise(first_arrivals(Screening(raw_stream, feed).accepted()), feed)
+    return Screening(raw_stream, feed).cleaned(first_arrivals)
 
 
 @dataclass(frozen=True)
