@@ -1,31 +1,60 @@
-"""Run the batch job: ``python -m ordermill --input DIR --output DIR``."""
+"""Validate, clean, publish and analyse a web shop's exports."""
 
 import argparse
 import logging
 import sys
 
-from ordermill import GateError, build_session, run_etl
+from ordermill import GateError, build_session, catalog, run_etl
+
+log = logging.getLogger("ordermill")
 
 
 def main(arguments: list[str] | None = None) -> int:
-    """Return 0 if everything was published and 1 if the gate held the publication back."""
-    parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    parser.add_argument("--input", required=True, help="folder with the four CSV exports")
-    parser.add_argument("--output", required=True, help="folder whose outputs are replaced")
-    parser.add_argument(
-        "--multiline", action="store_true", help="allow line breaks inside quoted fields"
-    )
-    options = parser.parse_args(arguments)
+    """Return 0 on success and 1 if the quality gate held a publication back."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    log = logging.getLogger("ordermill")
     log.setLevel(logging.INFO)
     try:
-        run_etl(build_session(), options.input, options.output, multiline=options.multiline)
+        options.action(options)
     except GateError as error:
         log.error(error)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    etl = commands.add_parser("etl", help="run the batch job on four CSV exports")
+    etl.add_argument("--input", required=True, help="folder with the four exports")
+    etl.add_argument("--output", required=True, help="folder whose outputs are replaced")
+    etl.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
+    etl.set_defaults(action=_etl)
+
+    query = commands.add_parser("query", help="run one audit, report, merge, stream or model")
+    query.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="as shown by 'list'")
+    query.add_argument("--tables", required=True, help="folder with the raw Parquet tables")
+    query.add_argument("--output", required=True, help="folder that receives results/NAME")
+    query.set_defaults(action=_query)
+
+    commands.add_parser("list", help="show what 'query' can run").set_defaults(action=_list)
+    return parser
+
+
+def _etl(options: argparse.Namespace) -> None:
+    run_etl(build_session(), options.input, options.output, multiline=options.multiline)
+
+
+def _query(options: argparse.Namespace) -> None:
+    path = catalog.run_query(build_session(), options.name, options.tables, options.output)
+    log.info("result written to %s", path)
+
+
+def _list(options: argparse.Namespace) -> None:
+    for name in catalog.QUERIES:
+        print(f"{name}: {catalog.purpose(name)}")
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,5 +1,7 @@
 """Checks that no single row reveals: they compare rows and tables with each other."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
 from ordermill.operators.joins import having_match, skew_join, with_match_flag
 from ordermill.operators.outliers import clipped_values
-from ordermill.operators.validation import Feed
-from ordermill.plans.enrichment import with_line_amount
+from ordermill.operators.validation import Feed, Screening
+from ordermill.plans.enrichment import NEGATIVE, with_line_amount, with_net_amount
+from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
@@ -42,8 +45,9 @@ def dangling_ids(shop: Shop, child: Feed, parent: Feed) -> DataFrame:
     """The ids that cleaned children name but no cleaned parent has, each with its likely cause."""
     key = parent.key
     dangling = shop.unmatched(child, parent).groupBy(key).agg(F.count("*").alias("child_rows"))
+    looked_up = with_match_flag(dangling, shop.raw(parent), key, "delivered")
     flagged = with_match_flag(
-        with_match_flag(dangling, shop.raw(parent), key, "delivered").withColumn("folded", fold(key)),
+        looked_up.withColumn("folded", fold(key)),
         shop.valid(parent).withColumn("folded", fold(key)),
         "folded",
         "spelt_otherwise",
@@ -57,6 +61,71 @@ def dangling_ids(shop: Shop, child: Feed, parent: Feed) -> DataFrame:
     return flagged.select(F.col(key).alias("parent_id"), "child_rows", cause.alias("cause"))
 
 
+def orders_left_out(shop: Shop) -> DataFrame:
+    """The cleaned orders that have no line in the line table, each with the reason.
+
+    An order without an accepted line is in none of the batch job's outputs, so its revenue would
+    otherwise vanish unnoticed. ``net_amount`` is the greatest among the order's rows.
+    """
+    screening = Screening(shop.raw(ORDER_ITEMS), ORDER_ITEMS)
+    lines = screening.rows.groupBy("order_id").agg(
+        F.count_if(~screening.is_rejected).alias("accepted_lines"),
+        F.count_if(screening.is_rejected).alias("rejected_lines"),
+    )
+    orders = (
+        with_net_amount(shop.valid(ORDERS))
+        .groupBy("order_id")
+        .agg(F.max("net_amount").alias("net_amount"))
+    )
+    cause = (
+        F.when(F.col("accepted_lines") + F.col("rejected_lines") == 0, "no_lines")
+        .when(F.col("accepted_lines") == 0, "lines_rejected")
+        .when(F.expr(NEGATIVE), "negative_net")
+    )
+    return (
+        orders.join(lines, "order_id", "left")
+        .fillna(0, ["accepted_lines", "rejected_lines"])
+        .withColumn("cause", cause)
+        .where(F.isnotnull("cause"))
+    )
+
+
+def daily_volumes(shop: Shop, last_day: date, factor: float = 2, sigmas: float = 4) -> DataFrame:
+    """Each day's orders against the median of the same weekday in the seven weeks before.
+
+    A lost export or a wrong default date passes every row-level rule and shows only here. A day is
+    a ``surge`` or a ``drop`` if it is off by ``factor``, and by more than chance explains in a
+    small shop. A day without orders has a row too, if some were expected.
+    """
+    weeks = 7
+    dated = shop.valid(ORDERS).select("order_id", "order_date").dropna().distinct()
+    weeks_later = F.col("weeks_later")
+    days = (
+        dated.groupBy("order_date")
+        .count()
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(F.date_add("order_date", 7 * weeks_later).alias("order_date"))
+        .agg(
+            F.zeroifnull(F.sum(F.when(weeks_later == 0, F.col("count")))).alias("order_count"),
+            F.collect_list(F.when(weeks_later > 0, F.col("count"))).alias("earlier"),
+        )
+    )
+    median = F.zeroifnull(F.get(F.sort_array("earlier", asc=False), weeks // 2))
+    seen, usual = F.col("order_count"), F.col("usual_count")
+    # The square root of a count that varies by chance has a standard deviation of one half.
+    beyond_chance = 2 * F.abs(F.sqrt(seen) - F.sqrt(usual)) > sigmas
+    verdict = (
+        F.when(beyond_chance & (seen >= usual * factor), "surge")
+        .when(beyond_chance & (seen * factor <= usual), "drop")
+        .otherwise("usual")
+    )
+    return (
+        days.withColumn("usual_count", median)
+        .where((F.col("order_date") <= last_day) & (seen + usual > 0))
+        .select("order_date", seen, usual, verdict.alias("verdict"))
+    )
+
+
 def total_mismatches(shop: Shop) -> DataFrame:
     """Published orders whose gross total is not the sum of their lines."""
     line_totals = (

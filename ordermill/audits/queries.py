@@ -1,5 +1,7 @@
 """Entry points that audit a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +98,18 @@ def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unpublished_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted orders that are missing from the line table, and why."""
+    return integrity.orders_left_out(Shop.from_tables(spark, tables_dir))
+
+
+def daily_order_volumes(
+    spark: SparkSession, tables_dir: str, last_day: date = date(2025, 12, 31)
+) -> DataFrame:
+    """Each day's orders beside the usual number, to reveal lost exports and placeholder dates."""
+    return integrity.daily_volumes(Shop.from_tables(spark, tables_dir), last_day)
+
+
 def order_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published orders whose gross total disagrees with the sum of their lines."""
     return integrity.total_mismatches(Shop.from_tables(spark, tables_dir))
@@ -128,6 +142,11 @@ def category_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.backfill_categories(Shop.from_tables(spark, tables_dir).order_items)
 
 
+def orphaned_items_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose an order for each orphaned line whose order id is merely misspelt."""
+    return repairs.relink_orphans(Shop.from_tables(spark, tables_dir))
+
+
 def rejected_orders_replay(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

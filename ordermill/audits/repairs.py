@@ -1,4 +1,4 @@
-"""Recover data without guessing: plain formatting faults, and categories that other lines state."""
+"""Recover data without guessing: formatting faults, missing categories and misspelt order ids."""
 
 from collections.abc import Callable
 
@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import parse_date
-from ordermill.functions.text import UNKNOWN, is_blank
+from ordermill.functions.text import UNKNOWN, fold, is_blank
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import skew_join, without_match
 from ordermill.operators.validation import REASON, ROW_ID, Screening
-from ordermill.plans.feeds import ORDERS
+from ordermill.plans.enrichment import with_line_amount
+from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.plans.outputs import REJECTED, Output
+from ordermill.plans.shop import Shop
 from ordermill.session import run_together
 
 # Recovered orders have the layout of a delivery, so they can be added to the next one as they are.
@@ -94,3 +96,23 @@ def backfill_categories(items: DataFrame) -> DataFrame:
         .select(*gaps.columns, "filled_category", "supporting_lines", "evidence_lines")
         .fillna({"filled_category": UNKNOWN, "supporting_lines": 0, "evidence_lines": 0})
     )
+
+
+def relink_orphans(shop: Shop) -> DataFrame:
+    """Orphaned lines whose order id differs from one cleaned order's only in case or outer spaces.
+
+    A line is left alone if several orders fit, or if an order with its very id was rejected.
+    """
+    spellings = (
+        shop.valid(ORDERS)
+        .groupBy(fold("order_id").alias("folded"))
+        .agg(F.min("order_id").alias("matched_order_id"), F.max("order_id").alias("last_match"))
+        .where("matched_order_id = last_match")
+    )
+    strays = shop.narrowed(
+        ORDER_ITEMS, lambda items: without_match(items, shop.raw(ORDERS), "order_id")
+    )
+    lines = with_line_amount(strays.order_items).withColumn("folded", fold("order_id"))
+    return skew_join(lines, spellings, "folded").select(
+        "item_id", "order_id", "matched_order_id", "line_item_amount"
+    )

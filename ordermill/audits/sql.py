@@ -188,3 +188,41 @@ reached (customer_id, origin) AS (
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT customer_id, min(origin) AS cluster_id FROM reached GROUP BY customer_id)
 """
+
+UNPUBLISHED_ORDERS = f"""{SHOP},
+delivered_lines AS (
+    SELECT order_id, count(*) - count(rejection_reason) AS ok, count(rejection_reason) AS bad
+    FROM ({batch.judged_items()}) GROUP BY order_id)
+SELECT order_id, net_amount, coalesce(ok, 0) AS accepted_lines, coalesce(bad, 0) AS rejected_lines,
+    CASE WHEN ok IS NULL THEN 'no_lines' WHEN ok = 0 THEN 'lines_rejected' ELSE 'negative_net' END
+        AS cause
+FROM (SELECT order_id, max(net_amount) AS net_amount FROM priced GROUP BY order_id)
+ANTI JOIN lines USING (order_id) LEFT JOIN delivered_lines USING (order_id)
+"""
+
+DAILY_ORDER_VOLUMES = f"""{SHOP},
+counted AS (
+    SELECT order_date, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY order_date),
+calendar AS (
+    SELECT unnest(generate_series(
+        min(order_date) - 49, DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS order_date
+    FROM counted),
+days AS (
+    SELECT order_date, coalesce(n, 0) AS order_count,
+        median(coalesce(n, 0)) OVER (PARTITION BY weekday(order_date) ORDER BY order_date
+            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)::BIGINT AS usual_count
+    FROM calendar LEFT JOIN counted USING (order_date))
+SELECT *, CASE WHEN abs(sqrt(order_count) - sqrt(usual_count)) <= 2 THEN 'usual'
+    WHEN order_count >= 2 * usual_count THEN 'surge'
+    WHEN 2 * order_count <= usual_count THEN 'drop' ELSE 'usual' END AS verdict
+FROM days WHERE order_count > 0 OR usual_count > 0
+"""
+
+ORPHANED_ITEMS_RELINK = f"""{SHOP},
+spellings AS (
+    SELECT lower({stripped("order_id")}) AS folded, min(order_id) AS matched_order_id
+    FROM shop_orders GROUP BY folded HAVING count(DISTINCT order_id) = 1)
+SELECT item_id, order_id, matched_order_id, {batch.LINE_AMOUNT} AS line_item_amount
+FROM shop_items ANTI JOIN raw_orders USING (order_id)
+JOIN spellings ON folded = lower({stripped("order_id")})
+"""

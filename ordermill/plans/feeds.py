@@ -85,6 +85,10 @@ def read_raw(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return _read(spark, tables_dir, raw_table_name(feed), feed.text_schema)
 
 
+def read_raw_tables(spark: SparkSession, tables_dir: str) -> dict[Feed, DataFrame]:
+    return {feed: read_raw(spark, tables_dir, feed) for feed in FEEDS}
+
+
 def read_messages(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The change messages for orders or customers."""
     return _read(spark, tables_dir, MESSAGE_TABLES[feed], message_schema(feed))

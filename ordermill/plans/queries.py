@@ -4,7 +4,6 @@ Those that store something take an ``output_dir`` and return the rows as stored.
 write to a new folder under ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +14,15 @@ from ordermill.operators.joins import skew_join
 from ordermill.operators.validation import Feed, rejected_rows
 from ordermill.plans import outputs
 from ordermill.plans.enrichment import NEGATIVE, PUBLICATION_GATE, PUBLISHABLE
-from ordermill.plans.etl import Milestone, count_outputs, export_delivery, log_milestone, run_etl
+from ordermill.plans.etl import Milestone, count_outputs, export_delivery, run_etl, run_on_tables
 from ordermill.plans.feeds import (
     CUSTOMERS,
-    FEEDS,
     ORDER_ITEMS,
     ORDERS,
     RETURNS,
     read_order_archive,
     read_raw,
+    read_raw_tables,
 )
 from ordermill.plans.file_ingest import ingest_order_files
 from ordermill.plans.shop import Shop
@@ -192,7 +191,7 @@ def refund_anomalies(
 def etl_full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, run the whole job on them, and report what each output holds."""
     output_dir = output_dir or new_folder(spark, "outputs")
-    run_on_tables(spark, raw_tables(spark, tables_dir), output_dir)
+    run_on_tables(spark, read_raw_tables(spark, tables_dir), output_dir)
     counts = count_outputs(spark, output_dir)
     return spark.createDataFrame(
         [(name, rows is not None, rows) for name, rows in counts.items()],
@@ -209,42 +208,18 @@ def etl_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     output_dir = new_folder(spark, "outputs")
     with scratch_folder(spark, "delivery") as input_dir:
-        export_delivery(spark, raw_tables(spark, tables_dir), input_dir)
-        with suppress(InterruptedError):
-            _passes_gate(spark, input_dir, output_dir, break_off)
+        export_delivery(spark, read_raw_tables(spark, tables_dir), input_dir)
+        with suppress(InterruptedError, GateError):
+            run_etl(spark, input_dir, output_dir, multiline=True, on_milestone=break_off)
         at_stop = {output.name: output.is_complete(spark, output_dir) for output in outputs.OUTPUTS}
-        _passes_gate(spark, input_dir, output_dir)
+        with suppress(GateError):
+            run_etl(spark, input_dir, output_dir, multiline=True)
     return spark.createDataFrame(
         [(name, at_stop[name], rows) for name, rows in count_outputs(spark, output_dir).items()],
         "output_name string, present_at_stop boolean, row_count bigint",
     )
 
 
-def raw_tables(spark: SparkSession, tables_dir: str) -> dict[Feed, DataFrame]:
-    """The four raw tables of a folder."""
-    return {feed: read_raw(spark, tables_dir, feed) for feed in FEEDS}
-
-
-def run_on_tables(spark: SparkSession, tables: Mapping[Feed, DataFrame], output_dir: str) -> bool:
-    """Deliver raw tables to the job as CSV files, and say whether the run passed the gate."""
-    with scratch_folder(spark, "delivery") as input_dir:
-        export_delivery(spark, tables, input_dir)
-        return _passes_gate(spark, input_dir, output_dir)
-
-
-def _passes_gate(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    on_milestone: Callable[[Milestone], None] = log_milestone,
-) -> bool:
-    try:
-        run_etl(spark, input_dir, output_dir, multiline=True, on_milestone=on_milestone)
-    except GateError:
-        return False
-    return True
-
-
 def _order_files(spark: SparkSession, tables_dir: str) -> RestoredFiles:
     return restore_files(read_order_archive(spark, tables_dir), new_folder(spark, "order-files"))
 

@@ -6,12 +6,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import sum_cents
+from ordermill.functions.money import is_finite, share, sum_cents
 from ordermill.functions.text import is_blank, label_or_unknown
 from ordermill.operators.cooccurrence import top_companions
 from ordermill.operators.itemsets import frequent_sets
-from ordermill.operators.joins import having_match
+from ordermill.operators.joins import having_match, skew_join
 from ordermill.operators.picking import top_per_group
+from ordermill.operators.split_window import SplitWindow, sum_before
 from ordermill.plans.feeds import ORDER_ITEMS
 from ordermill.plans.shop import Shop
 from ordermill.plans.summaries import order_counts, with_return_rate
@@ -33,6 +34,34 @@ def best_sellers(shop: Shop, count: int = 10) -> DataFrame:
     return with_return_rate(ranked.select(*shelf, "product_rank", *products.columns[len(shelf) :]))
 
 
+def revenue_classes(shop: Shop, core: float = 0.8, regular: float = 0.95) -> DataFrame:
+    """Sort each category's products into classes A, B and C by their part in its revenue.
+
+    Going down from the best seller, a product is in A until the ``core`` share is reached, and in B
+    until the ``regular`` share is. One that earned nothing is in C. Only finite amounts count.
+    """
+    products = (
+        shop.lines.where(~is_blank("product_id") & is_finite("line_item_amount"))
+        .groupBy("category", "product_id")
+        .agg(sum_cents("line_item_amount").alias("revenue"))
+    )
+    cents = F.rint(F.greatest("revenue", F.lit(0.0)) * 100)
+    by_revenue = SplitWindow(["category"], [F.desc("revenue"), "product_id"])
+    sliced = by_revenue.slice(products)
+    totals = sliced.groupBy("category").agg(F.sum(cents).alias("total"))
+    running = by_revenue.over(sliced, ahead=sum_before(cents), rank=sum_before(F.lit(1)))
+    share_ahead = F.when(cents > 0, F.col("ahead") / F.col("total"))
+    revenue_class = F.when(share_ahead < core, "A").when(share_ahead < regular, "B").otherwise("C")
+    return skew_join(running, totals, "category").select(
+        "category",
+        (F.col("rank") + 1).alias("product_rank"),
+        "product_id",
+        "revenue",
+        share(F.col("ahead") + cents, "total").alias("cumulative_share"),
+        revenue_class.alias("revenue_class"),
+    )
+
+
 def baskets(shop: Shop) -> DataFrame:
     """One (basket, item) row for each distinct product of each published order."""
     named = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))

@@ -60,6 +60,11 @@ def top_products_with_return_rates(spark: SparkSession, tables_dir: str) -> Data
     return products.best_sellers(Shop.from_tables(spark, tables_dir))
 
 
+def product_revenue_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class each category's products as A, B or C: 80% of its revenue, the next 15%, the tail."""
+    return products.revenue_classes(Shop.from_tables(spark, tables_dir))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each product, the five products most often in the same order."""
     return products.bought_together(Shop.from_tables(spark, tables_dir))

@@ -164,3 +164,19 @@ SORTED_ORDER_VALUES = f"""{SHOP}
 SELECT country, customer_tier, list(net_amount ORDER BY net_amount)
 FROM grain WHERE isfinite(net_amount) GROUP BY country, customer_tier
 """
+
+PRODUCT_REVENUE_CLASSES = f"""{SHOP},
+products AS (
+    SELECT category, product_id, {rounded("sum(line_item_amount)")} AS revenue,
+        round(greatest(revenue, 0) * 100) AS cents
+    FROM lines WHERE isfinite(line_item_amount) AND NOT {blank("product_id")} GROUP BY 1, 2),
+ranked AS (
+    SELECT *, row_number() OVER best AS product_rank, sum(cents) OVER best AS reached,
+        nullif(sum(cents) OVER (PARTITION BY category), 0) AS total
+    FROM products WINDOW best AS (PARTITION BY category ORDER BY revenue DESC, product_id))
+SELECT category, product_rank, product_id, revenue,
+    {rounded("reached / total", 6)} AS cumulative_share,
+    CASE WHEN cents = 0 THEN 'C' WHEN (reached - cents) / total < 0.8 THEN 'A'
+        WHEN (reached - cents) / total < 0.95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM ranked
+"""

@@ -11,6 +11,9 @@ EXPECTED = {
     queries.raw_column_profile: sql.RAW_COLUMN_PROFILE,
     queries.conflicting_keys: sql.CONFLICTING_KEYS,
     queries.unmatched_references: sql.UNMATCHED_REFERENCES,
+    queries.unpublished_orders: sql.UNPUBLISHED_ORDERS,
+    queries.daily_order_volumes: sql.DAILY_ORDER_VOLUMES,
+    queries.orphaned_items_relink: sql.ORPHANED_ITEMS_RELINK,
     queries.order_total_mismatches: sql.ORDER_TOTAL_MISMATCHES,
     queries.cumulative_refund_overruns: sql.CUMULATIVE_REFUND_OVERRUNS,
     queries.date_sequence_violations: sql.DATE_SEQUENCE_VIOLATIONS,

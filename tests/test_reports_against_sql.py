@@ -14,6 +14,7 @@ EXPECTED = {
     queries.signup_cohort_retention: sql.SIGNUP_COHORT_RETENTION,
     queries.customer_rfm_scores: sql.CUSTOMER_RFM_SCORES,
     queries.top_products_with_return_rates: sql.TOP_PRODUCTS_WITH_RETURN_RATES,
+    queries.product_revenue_classes: sql.PRODUCT_REVENUE_CLASSES,
     queries.products_bought_together: sql.PRODUCTS_BOUGHT_TOGETHER,
     queries.return_lag_by_reason: sql.RETURN_LAG_BY_REASON,
 }
