@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default of 5 overlooks a key with a tenth of all rows in a shuffle of a few dozen tasks.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

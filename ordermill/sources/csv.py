@@ -16,6 +16,11 @@ DELIVERY_OPTIONS = {
     "mode": "PERMISSIVE",
     "recursiveFileLookup": True,
 }
+_WRITTEN_OPTIONS = {
+    "header": True,
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def read_text(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
@@ -40,20 +45,13 @@ def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files. Spaces are kept, since they are often why a row is bad."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = rows.write.options(**_WRITTEN_OPTIONS)
+    writer.csv(path, "overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote, line breaks and empty text included."""
     # Spark reads a quoted empty field as null unless the null marker is some other text.
     unused_marker = uuid.uuid4().hex
-    return spark.read.csv(
-        path, schema, header=True, multiLine=True, lineSep="\n", nullValue=unused_marker
-    )
+    reader = spark.read.options(**_WRITTEN_OPTIONS, recursiveFileLookup=True)
+    return reader.csv(path, schema, multiLine=True, nullValue=unused_marker)

@@ -34,7 +34,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All stored rows, or those of some partitions without opening the others' files."""
-        rows = self._scan().select(*self.columns)
+        rows = self._scan(self.schema).select(*self.columns)
         return rows if partitions is None else rows.where(self._condition(partitions))
 
     def write(self, rows: DataFrame) -> None:
@@ -78,8 +78,8 @@ class PartitionedTable:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+    def _scan(self, schema: StructType | str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("partitionOverwriteMode", "static")
         return reader.parquet(self.path)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -89,35 +89,28 @@ class PartitionedTable:
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
     def _overwrite_with_nothing(self, partition: Partition) -> None:
-        """A dynamic overwrite cannot name a partition without rows; ``INSERT OVERWRITE`` can."""
+        """A dynamic overwrite cannot name a partition without rows; ``INSERT OVERWRITE`` can.
+
+        It accepts a null partition only if the column is text, so the view declares it as that.
+        """
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        as_text = nothing.withColumns({name: F.lit("") for name in self.partition_by}).schema
+        pairs = zip(self.partition_by, partition, strict=True)
+        which = ", ".join(f"{name} = {_literal(value)}" for name, value in pairs)
         view = f"table_{uuid.uuid4().hex}"
-        values = ", ".join(name for name in self.columns if name not in self.partition_by)
-        self._scan().createTempView(view)
+        self._scan(as_text).createTempView(view)
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({', '.join(self._terms(partition, '='))}) "
-                f"SELECT {values} FROM {{nothing}}",
-                nothing=no_rows(self.spark, self.schema),
-            )
+            statement = f"INSERT OVERWRITE {view} PARTITION ({which}) SELECT * FROM {{nothing}}"
+            self.spark.sql(statement, nothing=nothing)
         finally:
             self.spark.catalog.dropTempView(view)
 
     def _condition(self, partitions: Collection[Partition]) -> str:
+        """One list test, which stays flat however many partitions there are and matches nulls."""
         if not partitions:
             return "false"
-        names = ", ".join(f"'{name}', {name}" for name in self.partition_by)
-        listed = (
-            ", ".join(
-                f"'{name}', CAST({_literal(value)} AS int)"
-                for name, value in zip(self.partition_by, partition, strict=True)
-            )
-            for partition in partitions
-        )
-        return f"named_struct({names}) IN ({', '.join(f'named_struct({p})' for p in listed)})"
-
-    def _terms(self, partition: Partition, relation: str) -> list[str]:
-        pairs = zip(self.partition_by, partition, strict=True)
-        return [f"{name} {relation} {_literal(value)}" for name, value in pairs]
+        listed = (", ".join(f"int({_literal(value)})" for value in values) for values in partitions)
+        return f"array({', '.join(self.partition_by)}) IN ({', '.join(f'array({p})' for p in listed)})"
 
 
 def _literal(value: int | None) -> str:

@@ -35,6 +35,23 @@ TABLES = {
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+# Raw rows made up for the tests, the email addresses included. Only what matters need be given.
+def order(order_id, customer_id="C1", *, day="2024-01-01", total="100", discount=None) -> tuple:
+    return order_id, customer_id, day, "paid", total, discount
+
+
+def item(order_id, category="toys", quantity="1", price="100") -> tuple:
+    return f"line of {order_id}", order_id, "P1", quantity, price, category
+
+
+def customer(customer_id, country="Aland", tier="gold") -> tuple:
+    return customer_id, "2020-01-01", country, tier, f"{customer_id}@shop.example"
+
+
+def refund(order_id, amount) -> tuple:
+    return f"return of {order_id}", order_id, "2024-03-01", "broken", amount
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all seven tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -45,6 +62,11 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """The files in a folder with their change times, to tell whether any was written again."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
