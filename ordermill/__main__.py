@@ -5,17 +5,22 @@ import logging
 import sys
 
 from ordermill import GateError, build_session, catalog, run_etl
+from ordermill.plans.feeds import load_raw_tables
+from ordermill.streaming import jobs, runner
 
 log = logging.getLogger("ordermill")
 
 
 def main(arguments: list[str] | None = None) -> int:
     """Return 0 on success and 1 if the quality gate held a publication back."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
         options.action(options)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
     except GateError as error:
         log.error(error)
         return 1
@@ -26,19 +31,33 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    etl = commands.add_parser("etl", help="run the batch job on four CSV exports")
-    etl.add_argument("--input", required=True, help="folder with the four exports")
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("--input", required=True, help="folder with the four CSV exports")
+    exports.add_argument("--multiline", action="store_true", help="allow line breaks in fields")
+
+    etl = commands.add_parser("etl", parents=[exports], help="run the batch job")
     etl.add_argument("--output", required=True, help="folder whose outputs are replaced")
-    etl.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
     etl.set_defaults(action=_etl)
 
-    query = commands.add_parser("query", help="run one audit, report, merge, stream or model")
+    load = commands.add_parser("load", parents=[exports], help="store exports as raw tables")
+    load.add_argument("--tables", required=True, help="folder whose raw tables are replaced")
+    load.set_defaults(action=_load)
+
+    query = commands.add_parser("query", help="run one stage, audit, report, merge or model")
     query.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="as shown by 'list'")
     query.add_argument("--tables", required=True, help="folder with the raw Parquet tables")
     query.add_argument("--output", required=True, help="folder that receives results/NAME")
+    query.add_argument("--set", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"))
     query.set_defaults(action=_query)
 
-    commands.add_parser("list", help="show what 'query' can run").set_defaults(action=_list)
+    stream = commands.add_parser("stream", help="process the files that land in a folder")
+    stream.add_argument("name", choices=jobs.JOBS, metavar="NAME", help="as shown by 'list'")
+    stream.add_argument("--input", required=True, help="folder in which the files land")
+    stream.add_argument("--output", required=True, help="folder for outputs and checkpoints")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.set_defaults(action=_stream)
+
+    commands.add_parser("list", help="show the queries and streams").set_defaults(action=_list)
     return parser
 
 
@@ -46,14 +65,35 @@ def _etl(options: argparse.Namespace) -> None:
     run_etl(build_session(), options.input, options.output, multiline=options.multiline)
 
 
+def _load(options: argparse.Namespace) -> None:
+    load_raw_tables(build_session(), options.input, options.tables, options.multiline)
+
+
 def _query(options: argparse.Namespace) -> None:
-    path = catalog.run_query(build_session(), options.name, options.tables, options.output)
+    try:
+        parameters = catalog.parse_parameters(options.name, dict(options.set))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    spark = build_session()
+    path = catalog.run_query(spark, options.name, options.tables, options.output, **parameters)
     log.info("result written to %s", path)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark = build_session()
+    job = jobs.JOBS[options.name](jobs.Inbox(spark, options.input), options.output)
+    if options.every:
+        runner.run(spark, job, processingTime=options.every)
+    else:
+        runner.drain(spark, job)
+
+
 def _list(options: argparse.Namespace) -> None:
-    for name in catalog.QUERIES:
-        print(f"{name}: {catalog.purpose(name)}")
+    for name, query in catalog.QUERIES.items():
+        settable = "".join(f" [{key} {value}]" for key, value in catalog.defaults(name).items())
+        print(f"query {name}: {catalog.purpose(query)}{settable}")
+    for name, job in jobs.JOBS.items():
+        print(f"stream {name}: {catalog.purpose(job)}")
 
 
 if __name__ == "__main__":

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import parse_day_first_date, parse_iso_date
 from ordermill.functions.text import empty_to_null, is_blank
 from ordermill.operators.frames import union_all
+from ordermill.operators.picking import top_per_group
 from ordermill.operators.sampling import sample_per_group
 from ordermill.operators.validation import DATE, REASON, Feed, Screening
 from ordermill.plans.feeds import raw_table_name
@@ -97,29 +98,37 @@ def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def hot_keys(raw: DataFrame, columns: list[str], share: float = 0.01) -> DataFrame:
+def dominant_values(raw: DataFrame, columns: list[str], share: float = 0.01) -> DataFrame:
     """The values that fill at least ``share`` of a column's non-blank rows, with estimated counts.
 
-    A frequent-items sketch per column stands in for a shuffle of all keys. Its error is below a
-    tenth of ``share``, and the cut is at three quarters of it: every value at ``share`` is reported
-    and none below half of it.
+    Each split of the table is summed up in a frequent-items sketch, and only the sketches' leading
+    values are shuffled and added. An estimate is off by less than a quarter of ``share`` and the
+    cut is at three quarters of it, so every value at ``share`` is reported and none below half.
     """
-    reported, tracked = ceil(2 / share), ceil(30 / share)
+    leading, tracked = ceil(10 / share), ceil(30 / share)
     keys = raw.select(*(F.when(~is_blank(name), F.col(name)).alias(name) for name in columns))
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({name}, {reported}, {tracked})").alias("top"),
-            F.count(name).alias("total_rows"),
-        )
-        for name in columns
+
+    def counts(name: str) -> Column:
+        """The leading values of a split, and its number of rows as the count of a null value."""
+        top = F.expr(f"filter(approx_top_k({name}, {leading}, {tracked}), e -> e.item IS NOT NULL)")
+        total = F.struct(F.lit(None).cast("string").alias("item"), F.count(name).alias("count"))
+        return F.struct(F.lit(name), F.concat(top, F.array(total)))
+
+    summed = (
+        keys.groupBy(F.spark_partition_id())
+        .agg(F.array(*map(counts, columns)).alias("columns"))
+        .select(F.inline("columns").alias("column_name", "counts"))
+        .select("column_name", F.inline("counts").alias("key_value", "rows"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("rows").alias("approx_rows"))
     )
+    largest = top_per_group(summed, ["column_name"], [F.desc("approx_rows")], ceil(2 / share), "n")
+    total = F.max(F.when(F.isnull("key_value"), F.col("approx_rows")))
     return (
-        keys.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
+        largest.withColumn("total_rows", total.over(Window.partitionBy("column_name")))
         .where(F.isnotnull("key_value"))
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+        .drop("n")
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import is_finite, sum_cents, to_cents
 from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
-from ordermill.operators.joins import having_match, skew_join, with_match_flag
+from ordermill.operators.joins import find_hot_keys, having_match, skew_join, with_match_flag
 from ordermill.operators.outliers import clipped_values
 from ordermill.operators.validation import Feed, Screening
 from ordermill.plans.enrichment import NEGATIVE, with_line_amount, with_net_amount
-from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
+from ordermill.plans.feeds import ORDER_ITEMS, ORDERS, PARENTS
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
@@ -25,9 +25,10 @@ def key_conflicts(shop: Shop, feed: Feed) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     def of_repeated_ids(rows: DataFrame) -> DataFrame:
-        return having_match(rows, rows.groupBy(feed.key).count().where("count > 1"), feed.key)
+        repeated = rows.groupBy(feed.key).count().where("count > 1")
+        return having_match(rows, repeated, feed.key, find_hot_keys(rows, feed.key))
 
-    versions = shop.narrowed(feed, of_repeated_ids).cleaned(feed).groupBy(*feed.columns).count()
+    versions = shop.cleaned_where(feed, of_repeated_ids).groupBy(*feed.columns).count()
     return (
         versions.groupBy(F.col(feed.key).alias("record_id"))
         .agg(
@@ -41,10 +42,11 @@ def key_conflicts(shop: Shop, feed: Feed) -> DataFrame:
     )
 
 
-def dangling_ids(shop: Shop, child: Feed, parent: Feed) -> DataFrame:
+def dangling_ids(shop: Shop, child: Feed) -> DataFrame:
     """The ids that cleaned children name but no cleaned parent has, each with its likely cause."""
+    parent = PARENTS[child]
     key = parent.key
-    dangling = shop.unmatched(child, parent).groupBy(key).agg(F.count("*").alias("child_rows"))
+    dangling = shop.unmatched(child).groupBy(key).agg(F.count("*").alias("child_rows"))
     looked_up = with_match_flag(dangling, shop.raw(parent), key, "delivered")
     flagged = with_match_flag(
         looked_up.withColumn("folded", fold(key)),
@@ -195,7 +197,8 @@ def price_outliers(items: DataFrame, sigmas: float = 4.0, slack: float = 0.01) -
         )
     )
     removed = clipped_values(priced, "product_id", "unit_price", sigmas, slack)
-    return skew_join(priced, removed, ["product_id", "unit_price"]).select(
+    best_sellers = find_hot_keys(priced, "product_id")
+    return skew_join(priced, removed, ["product_id", "unit_price"], hot=best_sellers).select(
         *priced.columns,
         F.col("removed_in_pass").alias("removed_in_round"),
         F.col("final_mean").alias("typical_price"),
@@ -211,7 +214,8 @@ def linked_accounts(profiles: DataFrame) -> DataFrame:
     address = F.when(F.col("email").contains("@"), fold("email")).alias("address")
     used = materialize(profiles.select("customer_id", address).distinct())
     first_users = used.groupBy("address").agg(F.min("customer_id").alias("first_user"))
-    links = skew_join(used, first_users, "address").select("customer_id", "first_user")
+    sharers = skew_join(used, first_users, "address", hot=find_hot_keys(used, "address"))
+    links = sharers.select("customer_id", "first_user")
     roots = component_roots(links).toDF("customer_id", "cluster_id")
 
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))

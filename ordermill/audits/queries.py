@@ -29,12 +29,8 @@ JOIN_KEYS = {
     RETURNS: ["order_id"],
 }
 
-# Each link leads from a child feed to the id of a parent feed.
-LINKS = {
-    "item_order": (ORDER_ITEMS, ORDERS),
-    "return_order": (RETURNS, ORDERS),
-    "order_customer": (ORDERS, CUSTOMERS),
-}
+# Each link leads from a feed to the id of its parent.
+LINKS = {"item_order": ORDER_ITEMS, "return_order": RETURNS, "order_customer": ORDERS}
 
 
 def rejection_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile every delivered column: gaps, padding, variety, length and the mix of date formats."""
+    """Profile every delivered column: gaps, padding, variety, length and date formats."""
     return by_source_table(
         {feed: delivery.column_profile(read_raw(spark, tables_dir, feed), feed) for feed in FEEDS}
     )
@@ -72,7 +68,7 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids that fill a hundredth or more of a join column, such as a catch-all order."""
     return by_source_table(
         {
-            feed: delivery.hot_keys(read_raw(spark, tables_dir, feed), columns)
+            feed: delivery.dominant_values(read_raw(spark, tables_dir, feed), columns)
             for feed, columns in JOIN_KEYS.items()
         }
     )
@@ -93,8 +89,8 @@ def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain the lines and returns without an order, and the orders without a customer."""
     shop = Shop.from_tables(spark, tables_dir)
     return union_all(
-        integrity.dangling_ids(shop, child, parent).select(F.lit(link).alias("link"), "*")
-        for link, (child, parent) in LINKS.items()
+        integrity.dangling_ids(shop, child).select(F.lit(link).alias("link"), "*")
+        for link, child in LINKS.items()
     )
 
 
@@ -150,7 +146,7 @@ def orphaned_items_relink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_orders_replay(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the bad orders, repair their formatting faults and release those that then pass."""
+    """Quarantine the bad orders, repair formatting faults and release those that then pass."""
     output_dir = output_dir or new_folder(spark, "replay")
     REJECTED[ORDERS].write(rejected_rows(read_raw(spark, tables_dir, ORDERS), ORDERS), output_dir)
     return repairs.replay_rejected_orders(spark, output_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.parsing import parse_date
 from ordermill.functions.text import UNKNOWN, fold, is_blank
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join, without_match
+from ordermill.operators.joins import skew_join
 from ordermill.operators.validation import REASON, ROW_ID, Screening
 from ordermill.plans.enrichment import with_line_amount
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
@@ -59,7 +59,7 @@ def repair_orders(orders: DataFrame) -> DataFrame:
 
 
 def replay_rejected_orders(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Repair and judge again the orders in a job's quarantine, and store both outcomes beside it."""
+    """Repair and judge again the orders in a job's quarantine, and store both outcomes."""
     quarantined = REJECTED[ORDERS].read(spark, output_dir).drop(REASON)
     screening = Screening(repair_orders(quarantined), ORDERS)
     passing = screening.rows.where(~screening.is_rejected).select(*ORDERS.columns)
@@ -109,10 +109,8 @@ def relink_orphans(shop: Shop) -> DataFrame:
         .agg(F.min("order_id").alias("matched_order_id"), F.max("order_id").alias("last_match"))
         .where("matched_order_id = last_match")
     )
-    strays = shop.narrowed(
-        ORDER_ITEMS, lambda items: without_match(items, shop.raw(ORDERS), "order_id")
-    )
-    lines = with_line_amount(strays.order_items).withColumn("folded", fold("order_id"))
+    strays = shop.unmatched(ORDER_ITEMS, parents=shop.raw(ORDERS))
+    lines = with_line_amount(strays).withColumn("folded", fold("order_id"))
     return skew_join(lines, spellings, "folded").select(
         "item_id", "order_id", "matched_order_id", "line_item_amount"
     )

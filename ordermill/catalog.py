@@ -1,7 +1,8 @@
 """Every job that runs on a folder of raw tables, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +23,37 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
 }
 
+_FROM_TEXT = {date: date.fromisoformat, int: int}
 
-def purpose(name: str) -> str:
-    return inspect.getdoc(QUERIES[name]).splitlines()[0]
 
+def purpose(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
 
-def run_query(spark: SparkSession, name: str, tables_dir: str, output_dir: str) -> str:
+
+def defaults(name: str) -> dict[str, date | int]:
+    """The parameters of a query that can be set, such as a reporting day, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in _FROM_TEXT}
+
+
+def parse_parameters(name: str, texts: Mapping[str, str]) -> dict[str, date | int]:
+    """Read a query's parameters from text. An unknown name or a bad value is a ``ValueError``."""
+    known = defaults(name)
+    if unknown := texts.keys() - known.keys():
+        raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
+    return {key: _FROM_TEXT[type(known[key])](text) for key, text in texts.items()}
+
+
+def run_query(
+    spark: SparkSession, name: str, tables_dir: str, output_dir: str, **parameters: date | int
+) -> str:
     """Run a job and store the rows it returns as Parquet, whose path is the result.
 
     A job that maintains tables or quarantines of its own keeps them in the same output folder.
     """
     query = QUERIES[name]
     keeps_outputs = "output_dir" in inspect.signature(query).parameters
-    rows = query(spark, tables_dir, **({"output_dir": output_dir} if keeps_outputs else {}))
+    outputs = {"output_dir": output_dir} if keeps_outputs else {}
     path = f"{output_dir}/results/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    query(spark, tables_dir, **outputs, **parameters).write.parquet(path, mode="overwrite")
     return path

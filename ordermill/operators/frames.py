@@ -1,9 +1,12 @@
-"""Small conveniences for combining frames."""
+"""Small conveniences for making, combining and sizing frames."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +14,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A job's own short report as a frame. Unlike ``createDataFrame`` it starts no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(row_type))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that it costs no tasks."""
-    return spark.createDataFrame([], schema).limit(0)
+    return few_rows(spark, [], schema).limit(0)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files behind a frame are within the size that the session would broadcast."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,44 +1,105 @@
-"""Joins for keys that may be hot, such as a guest account or a catch-all order."""
+"""Joins for keys that may be hot, such as a guest account or a catch-all order.
+
+There are two lines of defence. Keys that a sample has shown to be hot are salted, whatever the
+session's settings. Any other heavy partition is left in a shape that adaptive execution can split.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from ordermill.operators.frames import is_small
+
+SAMPLE_SETTING = "spark.ordermill.hotKeys.sampleFraction"
+DEFAULT_SAMPLE = "0.01"
+MAX_HOT_KEYS = 100
+MIN_SIGHTINGS = 20
+# Lanes reach partitions by hash, so it takes many of them for each partition to get its share.
+LANES_PER_PARTITION = 16
+
+_LANE = "_lane"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``values`` of the column ``key`` whose rows are to be dealt into several ``lanes``."""
+
+    key: str
+    values: tuple
+    lanes: int
+
+
+def find_hot_keys(stored: DataFrame, key: str) -> HotKeys | None:
+    """The values that would each fill a quarter of a shuffle partition or more, if there are any.
+
+    This samples one column of a stored table. The answer affects a join's speed, never its rows.
+    """
+    if is_small(stored):
+        return None
+    conf = stored.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    sample = stored.select(key).dropna().sample(float(conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE)), 0)
+    counted = sample.rollup(key).count().orderBy(F.desc("count"), key)
+    sightings = dict(counted.take(MAX_HOT_KEYS + 1))
+    needed = max(MIN_SIGHTINGS, sightings.pop(None, 0) / partitions / 4)
+    values = tuple(value for value, count in sightings.items() if count >= needed)
+    if not values:
+        return None
+    return HotKeys(key, values, min(LANES_PER_PARTITION * partitions, max(sightings.values())))
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
+    """An inner or left equi-join that shares a heavy key of ``left`` among many tasks.
+
+    The join is on a lane as well as the key. A left row with a ``hot`` key is dealt into one of
+    many lanes, and the right rows of that key are copied into all of them. The lane follows from
+    the row's text and its partition, so copies part ways and a retried task deals as before.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. A ``groupBy`` on the join key before or after the
-    join silently turns that off. Adding a hash of the key to the join condition gives the join a
-    partitioning of its own, which nothing else can share.
+    For any other row the lane is a hash of the key, which gives the join a partitioning of its own.
+    Adaptive execution splits a skewed partition only if no step before or after the join relies on
+    its partitioning, as a ``groupBy`` on the same key otherwise would.
 
     Nothing is hinted: Spark broadcasts a side that it measures to be small and shuffles otherwise.
-    For any join but an inner one, the side that may be skewed must be ``left``. Where both sides
-    have one row per key, use a plain join, which reuses their partitioning.
+    Where both sides have one row per key, use a plain join, which reuses their partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    left_lane = right_lane = usual_lane = F.hash(*keys)
+    if hot:
+        is_hot = F.col(hot.key).isin(*hot.values)
+        texts = [name for name, kind in left.dtypes if kind == "string"]
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(hot.lanes))
+        all_lanes = F.sequence(F.lit(0), F.lit(hot.lanes - 1))
+        left_lane = F.when(is_hot, dealt).otherwise(usual_lane)
+        right_lane = F.explode(F.when(is_hot, all_lanes).otherwise(F.array(usual_lane)))
+    left, right = left.withColumn(_LANE, left_lane), right.withColumn(_LANE, right_lane)
+    return left.join(right, [_LANE, *keys], how).drop(_LANE)
 
 
-def having_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``others``. The key may be hot on either side."""
-    return skew_join(rows, others.select(key).distinct(), key, "left_semi")
+def having_match(
+    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows whose key occurs in ``others``. The key may be heavy on either side."""
+    return skew_join(rows, others.select(key).distinct(), key, "left_semi", hot)
 
 
-def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key does not occur in ``others``. The key may be hot on either side."""
-    return skew_join(rows, others.select(key).distinct(), key, "left_anti")
+def without_match(
+    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows whose key does not occur in ``others``. The key may be heavy on either side."""
+    return skew_join(rows, others.select(key).distinct(), key, "left_anti", hot)
 
 
-def with_match_flag(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean that says whether the key occurs in ``others``. It may be hot on either side."""
+def with_match_flag(
+    rows: DataFrame, others: DataFrame, key: str, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add whether each row's key occurs in ``others``. The key may be heavy on either side."""
     marks = others.select(key).distinct().withColumn(flag, F.lit(True))
-    return skew_join(rows, marks, key, "left").withColumn(flag, F.isnotnull(flag))
+    return skew_join(rows, marks, key, "left", hot).withColumn(flag, F.isnotnull(flag))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_amount, net_amount
 from ordermill.operators.gate import Gate, Rule
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import HotKeys, skew_join
 from ordermill.operators.picking import smallest_per_key
+from ordermill.plans.feeds import ORDERS
 
 ORDER_TYPES = {
     "order_id": "string",
@@ -41,7 +42,7 @@ ORPHAN_SCHEMA = ", ".join(f"{name} {LINE_TYPES[name]}" for name in ORPHAN_COLUMN
 MONTH = ("order_year", "order_month")
 
 # What tells two rows of one order apart, in order of precedence. All else follows from these.
-ORDER_FACTS = ("customer_id", "order_date", "status", "total_amount", "discount_pct", *PROFILE_TYPES)
+ORDER_FACTS = (*ORDERS.columns[1:], *PROFILE_TYPES)
 
 # Where a line goes. The rounded net decides, not the gross flag, and NaN counts as publishable.
 # Every cleaned order has a customer id, so only a line that found no order lacks one.
@@ -74,19 +75,23 @@ def with_line_amount(items: DataFrame) -> DataFrame:
     return items.withColumn("line_item_amount", line_amount(F.col("quantity"), F.col("unit_price")))
 
 
-def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def attach_customers(
+    orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every order with its net amount, its month and each row of its customer, or nulls."""
     priced = with_month(with_net_amount(orders))
-    joined = skew_join(priced, customers, "customer_id", "left")
+    joined = skew_join(priced, customers, "customer_id", "left", hot)
     return joined.selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
 
 
-def attach_orders(items: DataFrame, orders: DataFrame, keep_orphans: bool = False) -> DataFrame:
+def attach_orders(
+    items: DataFrame, orders: DataFrame, hot: HotKeys | None = None, keep_orphans: bool = False
+) -> DataFrame:
     """Pair every line with each ``attach_customers`` row of its order. Repeated ids multiply."""
-    joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner")
+    joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner", hot)
     return with_line_amount(joined).selectExpr(*orders.columns, *ITEM_TYPES)
 
 
 def collapse_to_orders(lines: DataFrame) -> DataFrame:
-    """One row per order of a line table. Of conflicting rows the smallest wins, and none is mixed."""
+    """One row per order of a line table. Of conflicting rows the smallest wins whole."""
     return smallest_per_key(lines.select(*ORDER_TYPES, *PROFILE_TYPES), ["order_id"], ORDER_FACTS)

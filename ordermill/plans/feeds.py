@@ -55,6 +55,9 @@ RETURNS = Feed(
 
 FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, RETURNS)
 
+# The rows of these feeds name a row of another feed by its id.
+PARENTS = {ORDER_ITEMS: ORDERS, RETURNS: ORDERS, ORDERS: CUSTOMERS}
+
 # A change message is a whole row of its feed behind these two columns.
 MESSAGE_HEADER = "update_id bigint, changed_at timestamp_ntz"
 MESSAGE_TABLES = {ORDERS: "order_updates", CUSTOMERS: "customer_updates"}
@@ -76,10 +79,23 @@ def raw_table_name(feed: Feed) -> str:
     return f"raw_{feed.name}"
 
 
+def table_path(tables_dir: str, table: str) -> str:
+    return f"{tables_dir}/{table}.parquet"
+
+
 def message_schema(feed: Feed) -> str:
     return f"{MESSAGE_HEADER}, {feed.text_schema}"
 
 
+def load_raw_tables(
+    spark: SparkSession, input_dir: str, tables_dir: str, multiline: bool = False
+) -> None:
+    """Store the four CSV exports unchanged as Parquet, so that many jobs share one parsing."""
+    delivered = {feed: read_delivered(spark, input_dir, feed, multiline) for feed in FEEDS}
+    for feed, rows in delivered.items():
+        rows.write.parquet(table_path(tables_dir, raw_table_name(feed)), mode="overwrite")
+
+
 def read_raw(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The Parquet copy of a feed's export, with every field as text."""
     return _read(spark, tables_dir, raw_table_name(feed), feed.text_schema)
@@ -101,4 +117,4 @@ def read_order_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
+    return spark.read.schema(schema).parquet(table_path(tables_dir, table))

@@ -11,7 +11,7 @@ from ordermill.plans.feeds import FEEDS
 from ordermill.plans.shop import Shop
 from ordermill.sources.csv import read_written, write_csv
 from ordermill.sources.partitioned import PartitionedTable
-from ordermill.sources.workspace import exists, new_folder
+from ordermill.sources.workspace import changed_at, new_folder
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,12 @@ class Output:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return read_written(spark, self.path(output_dir), self.schema)
 
+    def completed_at(self, spark: SparkSession, output_dir: str) -> int | None:
+        """When the last write was committed; ``None`` if there was none or it was broken off."""
+        return changed_at(spark, f"{self.path(output_dir)}/_SUCCESS")
+
     def is_complete(self, spark: SparkSession, output_dir: str) -> bool:
-        """Whether a write has been committed, as opposed to absent or broken off."""
-        return exists(spark, f"{self.path(output_dir)}/_SUCCESS")
+        return self.completed_at(spark, output_dir) is not None
 
     def publish(self, rows: DataFrame, output_dir: str | None = None) -> DataFrame:
         """Write the rows and return them as stored; by default in a new working folder."""

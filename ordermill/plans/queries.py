@@ -9,6 +9,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import few_rows
 from ordermill.operators.gate import GateError
 from ordermill.operators.joins import skew_join
 from ordermill.operators.validation import Feed, rejected_rows
@@ -44,7 +45,7 @@ def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_validated_ingest(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the archived order files into accepted and rejected records; one ledger row per file."""
+    """Split the archived order files into accepted and rejected records, and list each file."""
     output_dir = output_dir or new_folder(spark, "ingest")
     return ingest_order_files(_order_files(spark, tables_dir), output_dir)
 
@@ -189,11 +190,12 @@ def refund_anomalies(
 
 
 def etl_full_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the raw tables as CSV, run the whole job on them, and report what each output holds."""
+    """Export the raw tables as CSV, run the whole job on them, and count each output's rows."""
     output_dir = output_dir or new_folder(spark, "outputs")
     run_on_tables(spark, read_raw_tables(spark, tables_dir), output_dir)
     counts = count_outputs(spark, output_dir)
-    return spark.createDataFrame(
+    return few_rows(
+        spark,
         [(name, rows is not None, rows) for name, rows in counts.items()],
         "output_name string, written boolean, row_count bigint",
     )
@@ -214,7 +216,8 @@ def etl_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
         at_stop = {output.name: output.is_complete(spark, output_dir) for output in outputs.OUTPUTS}
         with suppress(GateError):
             run_etl(spark, input_dir, output_dir, multiline=True)
-    return spark.createDataFrame(
+    return few_rows(
+        spark,
         [(name, at_stop[name], rows) for name, rows in count_outputs(spark, output_dir).items()],
         "output_name string, present_at_stop boolean, row_count bigint",
     )

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import having_match, skew_join, with_match_flag, without_match
+from ordermill.operators.joins import (
+    HotKeys,
+    find_hot_keys,
+    having_match,
+    skew_join,
+    with_match_flag,
+    without_match,
+)
 from ordermill.operators.picking import smallest_per_key
 from ordermill.operators.validation import Feed, clean, valid_rows
 from ordermill.plans.enrichment import (
@@ -22,7 +29,15 @@ from ordermill.plans.enrichment import (
     with_month,
     with_net_amount,
 )
-from ordermill.plans.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, read_delivered, read_raw
+from ordermill.plans.feeds import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PARENTS,
+    RETURNS,
+    read_delivered,
+    read_raw,
+)
 
 
 class Shop:
@@ -32,12 +47,22 @@ class Shop:
     all their combinations; the order-level views settle on one row per order and per customer.
     """
 
-    def __init__(self, open_raw: Callable[[Feed], DataFrame], **given: DataFrame):
-        """``open_raw`` reads a feed as text. ``given`` frames stand in for the views they name."""
+    def __init__(
+        self,
+        open_raw: Callable[[Feed], DataFrame],
+        hot_keys: Callable[[Feed], HotKeys | None] | None = None,
+        **given: DataFrame,
+    ):
+        """``open_raw`` reads a feed as text. ``given`` frames stand in for the views they name.
+
+        ``hot_keys`` gives the parent ids that very many of a feed's rows name. By default they are
+        found in a sample, once per feed and only when a join needs them.
+        """
         unknown = [name for name in given if not isinstance(vars(Shop).get(name), cached_property)]
         if unknown:
             raise TypeError(f"Shop has no view named {', '.join(unknown)}")
-        self.raw = open_raw
+        self.raw = cache(open_raw)
+        self.hot_keys = hot_keys or cache(self._sample_hot_keys)
         self._given = given
         vars(self).update(given)
 
@@ -53,28 +78,38 @@ class Shop:
 
     def replacing(self, **views: DataFrame) -> Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
-        return Shop(self.raw, **(self._given | views))
+        return Shop(self.raw, self.hot_keys, **(self._given | views))
 
-    def narrowed(self, feed: Feed, keep: Callable[[DataFrame], DataFrame]) -> Shop:
-        """A shop with only those rows of a feed that ``keep`` selects by their ids.
+    def cleaned_where(self, feed: Feed, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Those cleaned rows of a feed that ``keep`` selects by their ids.
 
         Cleaning leaves ids as they are, so the selection is made on the raw rows, and the others
         are never parsed or de-duplicated.
         """
         if feed.name in self._given:
-            return self.replacing(**{feed.name: keep(self._given[feed.name])})
-        return Shop(lambda f: keep(self.raw(f)) if f == feed else self.raw(f), **self._given)
+            return keep(self._given[feed.name])
+        return clean(keep(self.raw(feed)), feed)
 
     def items_of(self, orders: DataFrame) -> DataFrame:
         """The cleaned lines of a few orders."""
-        narrowed = self.narrowed(ORDER_ITEMS, lambda items: having_match(items, orders, "order_id"))
-        return narrowed.order_items
+        hot = self.hot_keys(ORDER_ITEMS)
+        return self.cleaned_where(
+            ORDER_ITEMS, lambda items: having_match(items, orders, "order_id", hot)
+        )
 
-    def unmatched(self, child: Feed, parent: Feed) -> DataFrame:
-        """The cleaned rows of one feed that name no cleaned row of another."""
-        parents = self.valid(parent)
-        narrowed = self.narrowed(child, lambda rows: without_match(rows, parents, parent.key))
-        return narrowed.cleaned(child)
+    def unmatched(self, child: Feed, parents: DataFrame | None = None) -> DataFrame:
+        """A feed's cleaned rows that name none of the ``parents``; by default, no cleaned one."""
+        parent, hot = PARENTS[child], self.hot_keys(child)
+        known = self.valid(parent) if parents is None else parents
+        return self.cleaned_where(child, lambda rows: without_match(rows, known, parent.key, hot))
+
+    def lines_of(self, orders: DataFrame, few: bool = False) -> DataFrame:
+        """The line table of some ``orders_with_customers``.
+
+        If they are ``few``, it pays to pick out their lines before cleaning any.
+        """
+        items = self.items_of(orders) if few else self.order_items
+        return attach_orders(items, orders, self.hot_keys(ORDER_ITEMS))
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """The cleaned rows of any of the four feeds."""
@@ -104,29 +139,28 @@ class Shop:
 
     @cached_property
     def orders_with_customers(self) -> DataFrame:
-        return attach_customers(self.orders, self.customers)
+        return attach_customers(self.orders, self.customers, self.hot_keys(ORDERS))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The published lines: those of orders whose net amount is not negative."""
-        return attach_orders(self.order_items, self.orders_with_customers.where(PUBLISHABLE))
+        return self.lines_of(self.orders_with_customers.where(PUBLISHABLE))
 
     @cached_property
     def lines_with_returned(self) -> DataFrame:
         """The published lines with ``returned``, which is looked up per order and not per line."""
         orders = self.orders_with_customers.where(PUBLISHABLE)
-        marked = with_match_flag(orders, self.valid(RETURNS), "order_id", "returned")
-        return attach_orders(self.order_items, marked)
+        return self.lines_of(with_match_flag(orders, self.valid(RETURNS), "order_id", "returned"))
 
     @cached_property
     def negative_lines(self) -> DataFrame:
-        items = self.items_of(with_net_amount(self.valid(ORDERS)).where(NEGATIVE))
-        return attach_orders(items, self.orders_with_customers.where(NEGATIVE))
+        """The lines that are set aside because their order's net amount is negative."""
+        return self.lines_of(self.orders_with_customers.where(NEGATIVE), few=True)
 
     @cached_property
     def orphaned_items(self) -> DataFrame:
         """Lines whose order was never delivered or was rejected."""
-        return self.unmatched(ORDER_ITEMS, ORDERS).select(*ORPHAN_COLUMNS)
+        return self.unmatched(ORDER_ITEMS).select(*ORPHAN_COLUMNS)
 
     @cached_property
     def order_categories(self) -> DataFrame:
@@ -157,7 +191,8 @@ class Shop:
     @cached_property
     def published_returns(self) -> DataFrame:
         """Every return of a published order, with that order's columns."""
-        return skew_join(self.returns, self.published_orders, "order_id")
+        hot = self.hot_keys(RETURNS)
+        return skew_join(self.returns, self.published_orders, "order_id", hot=hot)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -171,12 +206,13 @@ class Shop:
 
     def with_profile(self, rows: DataFrame) -> DataFrame:
         """Add the details of each row's customer, or nulls. No row is multiplied."""
-        return skew_join(rows, self.profiles, "customer_id", "left")
+        return skew_join(rows, self.profiles, "customer_id", "left", self.hot_keys(ORDERS))
 
     def with_returned(self, orders: DataFrame) -> DataFrame:
         """Add ``returned`` to one row per order: any return marks the whole order."""
-        marks = self.valid(RETURNS).select("order_id").distinct().withColumn("returned", F.lit(True))
-        return orders.join(marks, "order_id", "left").withColumn("returned", F.isnotnull("returned"))
+        returned = self.valid(RETURNS).select("order_id").distinct()
+        marked = orders.join(returned.withColumn("returned", F.lit(True)), "order_id", "left")
+        return marked.withColumn("returned", F.isnotnull("returned"))
 
     def with_refunds(self, orders: DataFrame) -> DataFrame:
         """Add ``return_count``, ``refunded`` and ``largest_refund`` to one row per order.
@@ -190,3 +226,7 @@ class Shop:
         )
         joined = orders.join(refunds, "order_id", "left")
         return joined.withColumn("return_count", F.zeroifnull("return_count"))
+
+    def _sample_hot_keys(self, feed: Feed) -> HotKeys | None:
+        rows = self._given[feed.name] if feed.name in self._given else self.raw(feed)
+        return find_hot_keys(rows, PARENTS[feed].key)

@@ -88,9 +88,10 @@ def tier_return_rates(shop: Shop) -> DataFrame:
 
 def top_refunded_customers(shop: Shop, count: int = 10) -> DataFrame:
     """The customers with the largest total refunds, largest first; ties go to the smaller id."""
-    refunds = shop.published_returns.groupBy("customer_id").agg(
-        to_cents(F.sum("refund_amount")).alias("total_refund_amount"),
-        F.count("*").alias("refund_count"),
+    returned_orders = shop.with_refunds(shop.published_orders).where("return_count > 0")
+    refunds = returned_orders.groupBy("customer_id").agg(
+        to_cents(F.sum("refunded")).alias("total_refund_amount"),
+        F.sum("return_count").alias("refund_count"),
     )
     return (
         refunds.join(shop.profiles, "customer_id", "left")

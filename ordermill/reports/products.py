@@ -66,7 +66,8 @@ def baskets(shop: Shop) -> DataFrame:
     """One (basket, item) row for each distinct product of each published order."""
     named = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))
     products = named.select("order_id", "product_id").distinct()
-    return having_match(products, shop.publishable_orders, "order_id").toDF("basket", "item")
+    hot = shop.hot_keys(ORDER_ITEMS)
+    return having_match(products, shop.publishable_orders, "order_id", hot).toDF("basket", "item")
 
 
 def bought_together(shop: Shop, count: int = 5, min_orders: int = 3) -> DataFrame:

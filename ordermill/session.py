@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default of 5 overlooks a key with a tenth of all rows in a shuffle of a few dozen tasks.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2,000 partitions Spark reports average block sizes, in which no skew shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Join by hashing instead of sorting wherever every partition of a side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

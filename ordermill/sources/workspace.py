@@ -64,6 +64,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def changed_at(spark: SparkSession, location: str) -> int | None:
+    """When a file was last written, in milliseconds since 1970; ``None`` if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

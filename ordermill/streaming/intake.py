@@ -6,18 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermill.operators.joins import find_hot_keys, having_match, without_match
 from ordermill.operators.validation import REASON, Feed, Screening
 from ordermill.plans import outputs
-from ordermill.plans.enrichment import (
-    MONTH,
-    NEGATIVE,
-    ORPHAN_COLUMNS,
-    ORPHANED,
-    PUBLISHABLE,
-    attach_orders,
-)
+from ordermill.plans.enrichment import MONTH, NEGATIVE, ORPHAN_COLUMNS, PUBLISHABLE, attach_orders
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.session import run_together
+from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.runner import Job, checkpoint_path, each_batch
 from ordermill.streaming.state import AppendedTable, first_arrivals
 
@@ -68,7 +63,8 @@ class OrderIntake:
 class LineRouter:
     """Joins arriving lines to known orders and appends each to one of four tables.
 
-    ``orders`` are the orders with their customers. Every batch reads them, so they should be stored.
+    ``orders`` are the stored orders with their customers. A batch first picks out those that it
+    names, so a small batch scans them once and never shuffles them.
     """
 
     def __init__(self, orders: DataFrame, output_dir: str):
@@ -91,14 +87,13 @@ class LineRouter:
         ]
 
     def handle(self, items: DataFrame, batch_id: int) -> None:
-        lines = attach_orders(items, self.orders, keep_orphans=True).persist()
-        routes = [
-            (self.published, lines.where(PUBLISHABLE)),
-            (self.negative, lines.where(NEGATIVE)),
-            (self.orphans, lines.where(ORPHANED).select(*ORPHAN_COLUMNS)),
-        ]
-        try:
-            appends = [partial(table.append, rows, batch_id) for table, rows in routes]
-            run_together(items.sparkSession, appends)
-        finally:
-            lines.unpersist()
+        spark, hot = items.sparkSession, find_hot_keys(items, "order_id")
+        with scratch_folder(spark, "routing") as scratch:
+            orders = materialize(having_match(self.orders, items, "order_id"), scratch)
+            routes = {
+                self.published: attach_orders(items, orders.where(PUBLISHABLE), hot),
+                self.negative: attach_orders(items, orders.where(NEGATIVE), hot),
+                self.orphans: without_match(items, orders, "order_id", hot).select(*ORPHAN_COLUMNS),
+            }
+            appends = [partial(table.append, rows, batch_id) for table, rows in routes.items()]
+            run_together(spark, appends)

@@ -1,11 +1,12 @@
 """Start the queries of a streaming job, and backfill a job from stored rows.
 
-A job is a list of stream writers with their checkpoints set. ``start`` keeps it running; ``drain``
+A job is a list of stream writers with their checkpoints set. ``run`` keeps it going; ``drain``
 processes what has arrived and stops, which suits a scheduler. Both resume where the job left off.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def each_batch(
@@ -51,21 +53,26 @@ def checkpoint_path(output_dir: str, name: str) -> str:
 
 def start(spark: SparkSession, job: Job, **trigger) -> list[StreamingQuery]:
     """Start a job with a trigger such as ``processingTime="1 minute"``."""
-    with _defaults(spark, STATE_SETTINGS):
+    with _STARTING, _defaults(spark, STATE_SETTINGS):
         return [writer.trigger(**trigger).start() for writer in job]
 
 
-def drain(spark: SparkSession, job: Job) -> None:
-    """Process everything that has arrived, then stop."""
-    queries = start(spark, job, availableNow=True)
+def run(spark: SparkSession, job: Job, **trigger) -> None:
+    """Start a job and wait for its end. If one of its queries fails, the others are stopped."""
+    running = start(spark, job, **trigger)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
+def drain(spark: SparkSession, job: Job) -> None:
+    """Process everything that has arrived, then stop."""
+    run(spark, job, availableNow=True)
+
+
 def backfill(spark: SparkSession, job: Callable[..., Job], *sources: Sequence[DataFrame]) -> None:
     """Feed a job with one stream per source, landing the deliveries of each source in turn.
 

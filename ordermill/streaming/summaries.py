@@ -7,9 +7,16 @@ from ordermill.functions.dates import month_number
 from ordermill.functions.money import sum_cents
 from ordermill.functions.text import label_or_unknown
 from ordermill.incremental.upsert import MergedTable
+from ordermill.operators.joins import find_hot_keys
 from ordermill.operators.trailing import trailing_distinct_count
 from ordermill.operators.validation import valid_rows
-from ordermill.plans.enrichment import MONTH, PUBLISHABLE, attach_orders, with_month, with_net_amount
+from ordermill.plans.enrichment import (
+    MONTH,
+    PUBLISHABLE,
+    attach_orders,
+    with_month,
+    with_net_amount,
+)
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.plans.outputs import CATEGORY_SHARES, MonthlyOutput, ParquetOutput
 from ordermill.plans.summaries import ROLLING_DAYS_BACK, category_revenue, with_monthly_shares
@@ -25,14 +32,16 @@ DAILY_ORDER_COUNTS = MonthlyOutput(
     "rolling_7_day_order_count bigint, order_year int, order_month int",
 )
 STATUS_TOTALS = ParquetOutput(
-    "status_totals", "summaries/status_totals", "status string, order_count bigint, net_total double"
+    "status_totals",
+    "summaries/status_totals",
+    "status string, order_count bigint, net_total double",
 )
 
 
 class LiveCategoryShares:
     """The monthly category shares over all lines so far. No month ever closes.
 
-    ``orders`` are the orders with their customers. Every batch reads them, so they should be stored.
+    ``orders`` are the stored orders with their customers, which every batch scans once.
     """
 
     def __init__(self, orders: DataFrame, output_dir: str):
@@ -50,7 +59,7 @@ class LiveCategoryShares:
 
     def handle(self, items: DataFrame, batch_id: int) -> None:
         revenue = (
-            category_revenue(attach_orders(items, self.orders))
+            category_revenue(attach_orders(items, self.orders, find_hot_keys(items, "order_id")))
             .unionByName(self.revenue.before(batch_id))
             .groupBy(*MONTH, "category")
             .agg(sum_cents("category_revenue").alias("category_revenue"))
@@ -93,7 +102,7 @@ class LiveRollingOrders:
         )
         counts = trailing_distinct_count(
             orders.unionByName(earlier), "customer_id", "order_date", "order_id", ROLLING_DAYS_BACK
-        ).withColumnsRenamed({"that_day": "orders_that_day", "in_window": "rolling_7_day_order_count"})
+        ).toDF("customer_id", "order_date", "orders_that_day", "rolling_7_day_order_count")
         recounted = with_month(counts.where(month_number("order_date").isin(months)))
         run_together(
             self.spark,

@@ -1,17 +1,26 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ordermill import build_session
+from ordermill.operators.joins import SAMPLE_SETTING
 from tests.awkward import Maker
-from tests.support import settings, write_tables
+from tests.support import assert_matches_sql, settings, write_tables
 
-# Small data behaves like large data: nothing is broadcast and no partitions are merged.
+# Small data behaves like large data: no broadcasts, no merged partitions, and hot keys are salted.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    SAMPLE_SETTING: "1",
 }
 
+# The kinds of input, each with its settings. The awkward one is shuffled widely in a far time zone.
+INPUTS = {
+    "sample_tables": {},
+    "awkward_tables": AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty_tables": {},
+}
 
 # The tests run thousands of tiny jobs. These settings spare them an optimising compiler, and the
 # checksum files and helper processes of Hadoop's local file system.
@@ -78,9 +87,27 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(params=INPUTS)
 def tables(request, spark):
-    """Each kind of input in turn; the awkward one is also shuffled widely in a far time zone."""
-    far_away = AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "Pacific/Chatham"}
-    with settings(spark, far_away if request.param == "awkward_tables" else {}):
+    """Each kind of input in turn."""
+    with settings(spark, INPUTS[request.param]):
         yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(request, spark):
+    """For each kind of input, a future per ``query`` that fails unless it gives what is EXPECTED.
+
+    The module's selected queries run several at a time, since a small job leaves most cores idle.
+    """
+    tables = request.getfixturevalue(request.param)
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, tables), tables, request.module.EXPECTED[query])
+
+    with settings(spark, INPUTS[request.param]):
+        pool = ThreadPoolExecutor(6)
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)

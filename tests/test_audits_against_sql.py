@@ -3,7 +3,6 @@
 import pytest
 
 from ordermill.audits import queries, sql
-from tests.support import assert_matches_sql
 
 EXPECTED = {
     queries.rejection_reason_summary: sql.REJECTION_REASON_SUMMARY,
@@ -24,5 +23,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_matches_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, EXPECTED[query])
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
