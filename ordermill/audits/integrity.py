@@ -50,7 +50,7 @@ def dangling_ids(shop: Shop, child: Feed) -> DataFrame:
     looked_up = with_match_flag(dangling, shop.raw(parent), key, "delivered")
     flagged = with_match_flag(
         looked_up.withColumn("folded", fold(key)),
-        shop.valid(parent).withColumn("folded", fold(key)),
+        shop.valid_text(parent).withColumn("folded", fold(key)),
         "folded",
         "spelt_otherwise",
     )
@@ -225,6 +225,7 @@ def linked_accounts(profiles: DataFrame) -> DataFrame:
         .join(roots, "customer_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     )
-    return skew_join(clustered, sizes, "cluster_id", "left").select(
+    giants = find_hot_keys(roots, "cluster_id")
+    return skew_join(clustered, sizes, "cluster_id", "left", giants).select(
         "customer_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )

@@ -44,7 +44,7 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every delivered row as rejected, duplicate, used in the line table or unused."""
     shop = Shop.from_tables(spark, tables_dir)
     buyers = shop.publishable_orders.select("order_id", "customer_id").distinct()
-    published = materialize(having_match(buyers, shop.valid(ORDER_ITEMS), "order_id"))
+    published = materialize(having_match(buyers, shop.valid_text(ORDER_ITEMS), "order_id"))
     return by_source_table(
         {
             feed: delivery.row_balance(
@@ -135,7 +135,7 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 
 def category_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Propose a category for each uncategorised line from the same product's other lines."""
-    return repairs.backfill_categories(Shop.from_tables(spark, tables_dir).order_items)
+    return repairs.backfill_categories(Shop.from_tables(spark, tables_dir))
 
 
 def orphaned_items_relink(spark: SparkSession, tables_dir: str) -> DataFrame:

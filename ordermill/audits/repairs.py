@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.parsing import parse_date
 from ordermill.functions.text import UNKNOWN, fold, is_blank
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
+from ordermill.operators.picking import most_counted
 from ordermill.operators.validation import REASON, ROW_ID, Screening
 from ordermill.plans.enrichment import with_line_amount
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
@@ -77,22 +78,23 @@ def replay_rejected_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def backfill_categories(items: DataFrame) -> DataFrame:
+def backfill_categories(shop: Shop) -> DataFrame:
     """Give each uncategorised line the category that most other lines of its product have."""
+    items, best_sellers = shop.order_items, find_hot_keys(shop.raw(ORDER_ITEMS), "product_id")
     uncategorised = F.col("category").isin(UNKNOWN, "")
     votes = items.where(~uncategorised & ~is_blank("product_id")).groupBy("product_id", "category")
     verdicts = (
         votes.count()
         .groupBy("product_id")
         .agg(
-            F.min_by("category", F.struct(-F.col("count"), "category")).alias("filled_category"),
+            most_counted("category").alias("filled_category"),
             F.max("count").alias("supporting_lines"),
             F.sum("count").alias("evidence_lines"),
         )
     )
     gaps = items.where(uncategorised).select("item_id", "order_id", "product_id")
     return (
-        skew_join(gaps, verdicts, "product_id", "left")
+        skew_join(gaps, verdicts, "product_id", "left", best_sellers)
         .select(*gaps.columns, "filled_category", "supporting_lines", "evidence_lines")
         .fillna({"filled_category": UNKNOWN, "supporting_lines": 0, "evidence_lines": 0})
     )
@@ -104,7 +106,7 @@ def relink_orphans(shop: Shop) -> DataFrame:
     A line is left alone if several orders fit, or if an order with its very id was rejected.
     """
     spellings = (
-        shop.valid(ORDERS)
+        shop.valid_text(ORDERS)
         .groupBy(fold("order_id").alias("folded"))
         .agg(F.min("order_id").alias("matched_order_id"), F.max("order_id").alias("last_match"))
         .where("matched_order_id = last_match")

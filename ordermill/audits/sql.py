@@ -92,7 +92,13 @@ UNMATCHED_REFERENCES = SHOP + " UNION ALL ".join(
     for link, children, parents, key, rejected in [
         ("item_order", "shop_items", "shop_orders", "order_id", batch.REJECTED_ORDERS),
         ("return_order", "shop_returns", "shop_orders", "order_id", batch.REJECTED_ORDERS),
-        ("order_customer", "shop_orders", "shop_customers", "customer_id", batch.REJECTED_CUSTOMERS),
+        (
+            "order_customer",
+            "shop_orders",
+            "shop_customers",
+            "customer_id",
+            batch.REJECTED_CUSTOMERS,
+        ),
     ]
 )
 

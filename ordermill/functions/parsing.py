@@ -40,4 +40,10 @@ def parse_number(text: Column) -> Column:
 def parse_quantity(text: Column) -> Column:
     """A 32-bit integer. A fraction is cut off toward zero; an exponent is not allowed."""
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(WHOLE_WITH_FRACTION), whole_part).when(text.rlike(BARE_FRACTION), 0)
+    # Nearly every quantity is one digit, which needs no pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return (
+        F.when(is_digit, text.try_cast("int"))
+        .when(text.rlike(WHOLE_WITH_FRACTION), whole_part)
+        .when(text.rlike(BARE_FRACTION), 0)
+    )

@@ -35,14 +35,16 @@ def customer_history(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every customer's country and tier as dated versions."""
-    shop, messages = Shop.from_tables(spark, tables_dir), read_messages(spark, tables_dir, CUSTOMERS)
-    return history.HISTORY.publish(history.profile_versions(shop, messages), output_dir)
+    shop = Shop.from_tables(spark, tables_dir)
+    versions = history.profile_versions(shop, read_messages(spark, tables_dir, CUSTOMERS))
+    return history.HISTORY.publish(versions, output_dir)
 
 
 def return_rate_by_tier_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and return rate by the tier that the customer held when ordering."""
-    shop, messages = Shop.from_tables(spark, tables_dir), read_messages(spark, tables_dir, CUSTOMERS)
-    return history.return_rates_by_past_tier(shop, history.profile_versions(shop, messages))
+    shop = Shop.from_tables(spark, tables_dir)
+    versions = history.profile_versions(shop, read_messages(spark, tables_dir, CUSTOMERS))
+    return history.return_rates_by_past_tier(shop, versions)
 
 
 def enriched_orders_refresh(
@@ -70,7 +72,8 @@ def lifetime_rankings_refresh(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the spend rankings, apply order and profile changes, and show who moved."""
-    shop, output_dir = Shop.from_tables(spark, tables_dir), output_dir or new_folder(spark, "outputs")
+    shop = Shop.from_tables(spark, tables_dir)
+    output_dir = output_dir or new_folder(spark, "outputs")
     refresh.store_rankings(shop, output_dir)
     return refresh.refresh_rankings(
         shop,
@@ -96,8 +99,8 @@ def gate_violations(
     """After profile changes, quarantine the lines that would fail the gate and publish the rest."""
     shop = Shop.from_tables(spark, tables_dir)
     updated = shop.replacing(customers=_updated(shop.customers, tables_dir, CUSTOMERS))
-    held_back = publications.publish_what_passes(updated, output_dir or new_folder(spark, "outputs"))
-    return held_back.select(
+    output_dir = output_dir or new_folder(spark, "outputs")
+    return publications.publish_what_passes(updated, output_dir).select(
         "order_id", "item_id", "customer_id", "line_item_amount", "missing_fields", "customer_known"
     )
 

@@ -33,7 +33,8 @@ WITH states AS (
 changes AS (
     SELECT * FROM states
     QUALIFY [country, customer_tier] IS DISTINCT FROM
-        lag([country, customer_tier]) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+        lag([country, customer_tier]) OVER (
+            PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
 SELECT customer_id, (row_number() OVER timeline)::INTEGER AS version_no, country, customer_tier,
     valid_from, lead(valid_from) OVER timeline AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW timeline AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)

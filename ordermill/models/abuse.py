@@ -18,9 +18,9 @@ SIGNALS = {
 def abuse_scores(shop: Shop) -> DataFrame:
     """One row per buyer with the evidence, an ``abuse_score`` and the ``main_signal`` behind it.
 
-    The score is about the number of standard deviations by which the buyer exceeds the shop's rates.
-    It grows with the evidence: one return of one order scores far below twenty of twenty, and a busy
-    account with ordinary rates scores near 0.
+    The score is about the number of standard deviations by which the buyer exceeds the shop's
+    rates. It grows with the evidence: one return of one order scores far below twenty of twenty,
+    and a busy account with ordinary rates scores near 0.
     """
     buyers = materialize(_return_records(shop))
     counts = sorted({name for pair in SIGNALS.values() for name in pair})

@@ -26,8 +26,11 @@ def forecast_revenue(
     """
     grid = _monthly_grid(revenue, first_month, last_month, months_ahead)
     known = F.when(F.col("step") <= 0, F.greatest("actual_revenue", F.lit(0.0)))
-    years = grid.withColumns(
-        {"known": known, "years_back": F.floor(-F.col("step") / 12), "season": F.month("month_start")}
+    years = grid.select(
+        "*",
+        known.alias("known"),
+        F.floor(-F.col("step") / 12).alias("years_back"),
+        F.month("month_start").alias("season"),
     ).withColumn("level", F.avg("known").over(Window.partitionBy("category", "years_back")))
     shop_seasons = years.groupBy("season").agg(
         F.coalesce(F.try_divide(F.sum("known"), F.sum("level")), F.lit(1.0)).alias("shop_season")

@@ -4,52 +4,55 @@ The model has a buyer first choose a category, by their own taste blended with t
 a product by its popularity within that category. A score is proportional to that choice's chance.
 
 No buyer is scored against the whole catalogue. Within a category the order of products is the same
-for everyone, so the best new products lie near the top of the buyer's own categories or of the
-overall list: as far down as the number wanted, plus the number already bought there.
+for everyone, so the best new products are among the first few that the buyer lacks, on the chart of
+one of their own categories or on the overall chart.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import is_blank
-from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
-from ordermill.operators.picking import top_per_group
-from ordermill.operators.split_window import SplitWindow
+from ordermill.operators.joins import find_hot_keys, skew_join
+from ordermill.operators.picking import most_counted, top_per_group
+from ordermill.operators.split_window import SplitWindow, sum_before
 from ordermill.plans.feeds import ORDER_ITEMS
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
 # The shop's taste counts as this many of a buyer's own purchases.
 PRIOR_PURCHASES = 5
+# At most this many chart positions are gathered in one row.
+BLOCK_SIZE = 10_000
 
 _OVERALL = "overall"
-_POSITIONS_PER_ROW = 1000
 
 
 def recommend(shop: Shop, before: date, count: int = 10) -> DataFrame:
     """For each buyer, the best products they had not bought, judging by purchases before a day."""
     orders = shop.publishable_orders.where(F.col("order_date") < before)
-    items = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))
+    buyers = orders.select("order_id", "customer_id").distinct()
+    items = shop.valid_text(ORDER_ITEMS).where(~is_blank("product_id"))
     purchases = materialize(
-        skew_join(items, orders.select("order_id", "customer_id").distinct(), "order_id")
+        skew_join(items, buyers, "order_id", hot=shop.hot_keys(ORDER_ITEMS))
         .select("customer_id", "product_id", "category")
         .distinct()
     )
     owned = purchases.select("customer_id", "product_id").distinct()
     charts = materialize(_charts(purchases, owned))
 
-    offers = skew_join(_positions_to_try(owned, charts, count), charts, ["chart", "position"])
+    held = skew_join(owned, charts, "product_id", hot=find_hot_keys(purchases, "product_id"))
+    offers = skew_join(_open_positions(held, count), charts, ["chart", "position"])
     scored = offers.select("customer_id", "product_id", _affinity().alias("score"))
-    new = (
-        union_all([scored, owned])
+    by_score = [F.desc("score"), "product_id"]
+    # A product is on two charts, so twice the number of offers holds enough different ones.
+    shortlist = (
+        top_per_group(scored, ["customer_id"], by_score, 2 * count, "offer")
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
-        .where("is_new")
+        .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], count, "rank")
+    best = top_per_group(shortlist, ["customer_id"], by_score, count, "rank")
     return best.select(
         "customer_id", F.col("rank").alias("recommendation_rank"), "product_id", "score"
     )
@@ -62,12 +65,12 @@ def _affinity() -> Column:
 
 
 def _charts(purchases: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's position by buyers, overall and in the category it is usually sold under."""
+    """Each product's position by buyers, from 0, overall and in its usual category."""
     usual_categories = (
         purchases.groupBy("product_id", "category")
         .count()
         .groupBy("product_id")
-        .agg(F.min_by("category", F.struct(-F.col("count"), "category")).alias("category"))
+        .agg(most_counted("category").alias("category"))
     )
     charts = F.array(F.lit(_OVERALL), F.concat(F.lit("category "), "category"))
     entries = (
@@ -76,20 +79,36 @@ def _charts(purchases: DataFrame, owned: DataFrame) -> DataFrame:
         .join(usual_categories, "product_id")
         .select("product_id", "buyers", F.explode(charts).alias("chart"))
     )
-    ranked = SplitWindow(["chart"], [F.desc("buyers"), "product_id"]).row_number(entries, "position")
-    totals = ranked.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
-    (all_buyers,) = ranked.where(F.col("chart") == _OVERALL).agg(F.sum("buyers")).first()
-    return skew_join(ranked, totals, "chart").withColumn("all_buyers", F.lit(all_buyers or 0))
-
-
-def _positions_to_try(owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """The top positions of each chart that a buyer has bought from, listed in bounded steps."""
-    depth = F.col("bought") + count
-    last = F.least(depth, F.col("first") + _POSITIONS_PER_ROW - 1)
-    return (
-        skew_join(owned, charts, "product_id")
-        .groupBy("customer_id", "chart")
-        .agg(F.count("*").alias("bought"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
-        .withColumn("position", F.explode(F.sequence("first", last)))
+    by_buyers = SplitWindow(["chart"], [F.desc("buyers"), "product_id"])
+    sliced = by_buyers.slice(entries)
+    totals = sliced.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
+    (all_buyers,) = sliced.where(F.col("chart") == _OVERALL).agg(F.sum("buyers")).first()
+    ranked = by_buyers.over(sliced, position=sum_before(F.lit(1)))
+    with_totals = skew_join(ranked, totals, "chart", hot=find_hot_keys(sliced, "chart"))
+    return with_totals.withColumn("all_buyers", F.lit(all_buyers or 0))
+
+
+def _open_positions(held: DataFrame, count: int) -> DataFrame:
+    """On each chart that a buyer has bought from, at least the first ``count`` positions not held.
+
+    Held positions are gathered in blocks, so an account that has bought the whole catalogue makes
+    many rows of bounded size. Each row offers what is open up to the buyer's next block.
+    """
+    block = F.col("position") - F.col("position") % BLOCK_SIZE
+    blocks = held.groupBy("customer_id", "chart", block.alias("block")).agg(
+        F.collect_list("position").alias("held")
+    )
+    chart = Window.partitionBy("customer_id", "chart").orderBy("block")
+    whole_chart = chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Bringing a buyer's few blocks together here can spare a shuffle of the many offers later.
+    spans = blocks.repartition("customer_id").select(
+        "*",
+        F.sum(F.size("held")).over(whole_chart).alias("bought"),
+        F.when(F.row_number().over(chart) > 1, F.col("block")).otherwise(0).alias("start"),
+        F.lead("block").over(chart).alias("next_block"),
+    )
+    end = F.least("next_block", F.col("bought") + count, F.col("start") + F.size("held") + count)
+    positions = F.slice(F.array_except(F.sequence("start", end - 1), "held"), 1, count)
+    return spans.where(F.col("start") < end).select(
+        "customer_id", "chart", "bought", F.explode(positions).alias("position")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.models.logistic import fit_probability
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.plans.shop import Shop
 from ordermill.session import run_together
 from ordermill.sources.workspace import materialize, scratch_folder
@@ -40,11 +40,11 @@ def predict_returns(shop: Shop, first_scored_day: date) -> DataFrame:
 
 def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
     """Dated orders with the log ratios of their buyer's and categories' rates to the shop's."""
-    spark = shop.orders.sparkSession
     dated = shop.with_returned(shop.published_orders.where(F.isnotnull("order_date")))
     dated = dated.select(
         "order_id", "customer_id", "order_date", "discount_pct", "net_amount", "returned"
     )
+    spark = dated.sparkSession
     with scratch_folder(spark, "return-risk") as scratch:
         orders, contents = run_together(
             spark,
@@ -64,7 +64,7 @@ def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
         categories = skew_join(contents, past, "order_id").groupBy("category").agg(*record)
         category_lift = lift(F.col("seen"), F.col("came_back"), CATEGORY_PRIOR_ORDERS)
         mixes = (
-            skew_join(contents, categories, "category", "left")
+            skew_join(contents, categories, "category", "left", find_hot_keys(contents, "category"))
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("categories"),
@@ -79,5 +79,6 @@ def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
             CUSTOMER_PRIOR_ORDERS,
         )
         buyers = past.groupBy("customer_id").agg(*record)
-        joined = skew_join(orders.join(mixes, "order_id"), buyers, "customer_id", "left")
+        busiest = find_hot_keys(orders, "customer_id")
+        joined = skew_join(orders.join(mixes, "order_id"), buyers, "customer_id", "left", busiest)
         return materialize(joined.withColumn("buyer_lift", buyer_lift).drop("seen", "came_back"))

@@ -28,14 +28,15 @@ def segment_customers(shop: Shop, segments: int = 5, seed: int = 0) -> DataFrame
             (F.count_if("returned") / F.count("*")).alias("return_share"),
         )
     )
-    point = _standardised(buyers, [F.log1p("net_spend"), F.log("order_count"), F.col("return_share")])
+    behaviour = [F.log1p("net_spend"), F.log("order_count"), F.col("return_share")]
+    point = _standardised(buyers, behaviour)
     distances = F.array(
         *(
             sum((value - middle) ** 2 for value, middle in zip(point, centre))
             for centre in sorted(_centres(buyers, point, segments, seed))
         )
-    )
-    nearest = F.array_position(distances.cast("array<double>"), F.array_min(distances).cast("double"))
+    ).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances))
     return buyers.withColumn("segment", (nearest - 1).cast("int"))
 
 

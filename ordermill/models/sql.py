@@ -1,4 +1,4 @@
-"""The exact columns of the models' results in plain DuckDB SQL; the scores are tested by accuracy."""
+"""The exact columns of the models' results in plain DuckDB SQL. Scores are tested by accuracy."""
 
 from ordermill.plans.sql import CATEGORY_MONTHLY_REVENUE_SHARE, RETURNED, SHOP, blank, rounded
 

@@ -2,19 +2,19 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a component's size rather than with its longest chain,
-and the number of edges never grows. Each step is a pre-aggregated minimum and a splittable join, so
+and the number of edges never grows. Each step is a pre-aggregated minimum and a salted join, so
 a node with very many neighbours is never gathered in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import HotKeys, find_hot_keys, skew_join
 from ordermill.sources.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Given two columns of linked nodes, return each ``node`` with its component's smallest, ``root``.
+    """From two columns of linked nodes, each ``node`` with its component's smallest, ``root``.
 
     The roots themselves, and so unlinked nodes too, have no row.
     """
@@ -22,7 +22,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where("node <> root").distinct())
     while True:
-        stepped = _small_star(_large_star(links))
+        handed_over = _large_star(links, find_hot_keys(links, "root"))
+        stepped = _small_star(handed_over, find_hot_keys(links, "node"))
         stepped = materialize(stepped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
         links = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
@@ -33,18 +34,18 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return skew_join(links, onward, "root", "left").select(
+    return skew_join(links, onward, "root", "left", hubs).select(
         "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Link each node's smaller neighbours, and the node itself, to the smallest of them."""
     redirected = F.col("root") != F.col("lowest")
-    return skew_join(links, _lowest_neighbours(links), "node").select(
+    return skew_join(links, _lowest_neighbours(links), "node", hot=hubs).select(
         F.when(redirected, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("root"),
         (F.col("moved") | redirected).alias("moved"),

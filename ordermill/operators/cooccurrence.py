@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
 from ordermill.operators.picking import top_per_group
-from ordermill.session import run_together
 from ordermill.sources.workspace import materialize
 
 TILE_SIZE = 128
@@ -27,17 +26,15 @@ def top_companions(
     then by id. The columns are item, rank, companion, together, confidence and lift.
     """
     members = materialize(members)
-    sizes = members.groupBy("basket").count()
-    largest = sizes.where(F.col("count") > tile_size).orderBy(F.desc("count"), "basket")
-    basket_count, masked = run_together(
-        members.sparkSession, [sizes.count, lambda: largest.take(MASK_BITS)]
-    )
+    census = materialize(_census(members, tile_size))
+    (basket_count,) = census.agg(F.zeroifnull(F.sum("baskets"))).first()
+    masked = census.dropna().orderBy(F.desc("size"), "basket").take(MASK_BITS)
     bit = _mask_bit([row.basket for row in masked])
 
     items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
     items = materialize(items.where(F.col("baskets") >= min_together))
 
-    sightings = _pairs(members.where(bit == 0), tile_size).withColumn("seen", F.lit(1))
+    sightings = _pairs(members.where(bit == 0), census, tile_size).withColumn("seen", F.lit(1))
     if len(masked) >= min_together:
         unseen = _best_pairs_by_mask(items, count, min_together, tile_size)
         sightings = sightings.unionByName(unseen.withColumn("seen", F.lit(0)))
@@ -63,6 +60,17 @@ def top_companions(
     )
 
 
+def _census(members: DataFrame, tile_size: int) -> DataFrame:
+    """The ``size`` of each basket larger than a tile. One more row counts the other ``baskets``."""
+    oversized = F.when(F.col("count") > tile_size, F.col("basket"))
+    return (
+        members.groupBy("basket")
+        .count()
+        .groupBy(oversized.alias("basket"))
+        .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+    )
+
+
 def _mask_bit(masked_baskets: list) -> Column:
     """The bit of a row's basket, or 0 if the basket has none."""
     if not masked_baskets:
@@ -75,14 +83,13 @@ def _shared_bits(first: str, second: str) -> Column:
     return F.bit_count(F.col(first).bitwiseAND(F.col(second)))
 
 
-def _pairs(members: DataFrame, tile_size: int) -> DataFrame:
+def _pairs(members: DataFrame, census: DataFrame, tile_size: int) -> DataFrame:
     """One (a, b) row with a < b for each basket that holds both.
 
     A basket larger than a tile is cut into several, and each pair of tiles is its own join key.
     """
-    oversized = members.groupBy("basket").count().where(F.col("count") > tile_size)
-    tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
-    tiled = skew_join(members, oversized, "basket", "left").select(
+    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
+    tiled = skew_join(members, census, "basket", "left").select(
         "basket",
         "item",
         F.pmod(F.xxhash64("item"), tiles).alias("own"),
@@ -107,7 +114,7 @@ def _best_pairs_by_mask(
         F.col("mask").alias("item"),
     ).where(F.bit_get("item", "basket") == 1)
     related = (
-        _pairs(mask_members, tile_size)
+        _pairs(mask_members, _census(mask_members, tile_size), tile_size)
         .where(_shared_bits("a", "b") >= min_together)
         .distinct()
         .selectExpr("stack(2, a, b, b, a) AS (mask, other_mask)")

@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A job's own short report as a frame. Unlike ``createDataFrame`` it starts no Python workers."""
+    """A job's short report as a frame. Unlike ``createDataFrame`` it starts no Python workers."""
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     parsed = F.from_json(F.lit(text), ArrayType(row_type))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.sources.workspace import materialize
 
 
@@ -18,11 +18,11 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     Baskets are gathered only after rare items are dropped. At most rows / ``min_baskets`` items are
     frequent, so with a threshold that is a share of all baskets, the size of a gathered basket does
-    not grow with the data. ``members`` is read twice.
+    not grow with the data. ``members`` is read several times, so it should be stored.
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     candidates = (
-        skew_join(members, frequent_items, "item", "left_semi")
+        skew_join(members, frequent_items, "item", "left_semi", find_hot_keys(members, "item"))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .where(F.size("later") > 1)

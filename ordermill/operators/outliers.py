@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.sources.workspace import materialize
 
 
-def clipped_values(rows: DataFrame, group: str, value: str, sigmas: float, slack: float) -> DataFrame:
+def clipped_values(
+    rows: DataFrame, group: str, value: str, sigmas: float, slack: float
+) -> DataFrame:
     """The distinct (group, value) pairs that clipping removes. Values must be finite.
 
     Each pass removes the values further from their group's mean than ``sigmas`` population standard
@@ -39,10 +41,11 @@ def _judge(counts: DataFrame, group: str, value: str, sigmas: float, slack: floa
     def weighted_mean(term: Column) -> Column:
         return F.sum(term * F.col("weight")) / F.sum("weight")
 
+    hot = find_hot_keys(counts, group)
     distance = F.abs(F.col(value) - F.col("mean"))
     means = counts.groupBy(group).agg(weighted_mean(F.col(value)).alias("mean"))
     limits = (
-        skew_join(counts, means, group)
+        skew_join(counts, means, group, hot=hot)
         .groupBy(group)
         .agg(
             F.min("mean").alias("mean"),
@@ -50,7 +53,7 @@ def _judge(counts: DataFrame, group: str, value: str, sigmas: float, slack: floa
             F.max(distance).alias("furthest"),
         )
     )
-    return skew_join(counts, limits, group).select(
+    return skew_join(counts, limits, group, hot=hot).select(
         *counts.columns,
         "mean",
         (distance > F.col("reach")).alias("removed"),

@@ -25,6 +25,11 @@ def _one_per_key(
     return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def most_counted(value: str) -> Column:
+    """An aggregate over rows with a ``count``: the most frequent value, the smallest on a tie."""
+    return F.min_by(value, F.struct(-F.col("count"), value))
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

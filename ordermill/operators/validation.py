@@ -106,11 +106,12 @@ class _Expressions:
         self.nulled = {name: empty_to_null(name) for name in feed.columns}
         self.numbers = {f.name: F.col(_parsed(f)).alias(f.name) for f in fields if f.numeric}
         self.dates = [_parsed(field) for field in fields if field.kind == DATE]
+        typed = [field for field in fields if field.kind != TEXT]
+        self.parsed = [f.kind.parse(F.col(f.name)).alias(_parsed(f)) for f in typed]
 
         # A plain projection would be copied into every filter pushed below it. Filters stop at a
         # generator, so each value is parsed once.
-        parsed = [f.kind.parse(F.col(f.name)).alias(_parsed(f)) for f in fields if f.kind.parse]
-        self.parsed = [F.inline(F.array(F.struct(*parsed)))] if parsed else []
+        self.parsed_once = [F.inline(F.array(F.struct(*self.parsed)))] if self.parsed else []
 
         checks = [
             ("missing_required_{}", _missing, [f for f in fields if f.required and not f.numeric]),
@@ -153,7 +154,7 @@ class Screening:
     def __init__(self, raw: DataFrame, feed: Feed):
         implied = self._implied = _expressions(feed)
         self._columns = raw.columns
-        self.rows = raw.withColumns(implied.nulled).select("*", *implied.parsed)
+        self.rows = raw.withColumns(implied.nulled).select("*", *implied.parsed_once)
         self.typed_columns = [implied.numbers.get(name, name) for name in self._columns]
         self.faults = implied.faults
         self.is_rejected = implied.is_rejected
@@ -236,6 +237,14 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return Screening(raw, feed).cleaned(lambda rows: rows)
 
 
+def valid_text(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The text fields of ``valid_rows``. Dates and numbers are checked in the scan and dropped."""
+    implied = _expressions(feed)
+    judged = raw.withColumns(implied.nulled).select("*", *implied.parsed)
+    normalised = judged.where(~implied.is_rejected).withColumns(implied.normalised)
+    return normalised.selectExpr(*(field.name for field in feed.fields if field.kind == TEXT))
+
+
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """Accepted rows without exact copies, normalised. Different rows of one id all stay.
 

@@ -17,7 +17,7 @@ from ordermill.operators.joins import (
     without_match,
 )
 from ordermill.operators.picking import smallest_per_key
-from ordermill.operators.validation import Feed, clean, valid_rows
+from ordermill.operators.validation import Feed, clean, valid_rows, valid_text
 from ordermill.plans.enrichment import (
     NEGATIVE,
     ORDER_TYPES,
@@ -100,7 +100,7 @@ class Shop:
     def unmatched(self, child: Feed, parents: DataFrame | None = None) -> DataFrame:
         """A feed's cleaned rows that name none of the ``parents``; by default, no cleaned one."""
         parent, hot = PARENTS[child], self.hot_keys(child)
-        known = self.valid(parent) if parents is None else parents
+        known = self.valid_text(parent) if parents is None else parents
         return self.cleaned_where(child, lambda rows: without_match(rows, known, parent.key, hot))
 
     def lines_of(self, orders: DataFrame, few: bool = False) -> DataFrame:
@@ -121,6 +121,12 @@ class Shop:
             return self._given[feed.name]
         return valid_rows(self.raw(feed), feed)
 
+    def valid_text(self, feed: Feed) -> DataFrame:
+        """``valid`` for a step that reads only ids and labels, which is cheaper again."""
+        if feed.name in self._given:
+            return self._given[feed.name]
+        return valid_text(self.raw(feed), feed)
+
     @cached_property
     def orders(self) -> DataFrame:
         return clean(self.raw(ORDERS), ORDERS)
@@ -150,7 +156,8 @@ class Shop:
     def lines_with_returned(self) -> DataFrame:
         """The published lines with ``returned``, which is looked up per order and not per line."""
         orders = self.orders_with_customers.where(PUBLISHABLE)
-        return self.lines_of(with_match_flag(orders, self.valid(RETURNS), "order_id", "returned"))
+        marked = with_match_flag(orders, self.valid_text(RETURNS), "order_id", "returned")
+        return self.lines_of(marked)
 
     @cached_property
     def negative_lines(self) -> DataFrame:
@@ -165,7 +172,7 @@ class Shop:
     @cached_property
     def order_categories(self) -> DataFrame:
         """The distinct (order_id, category) pairs of all cleaned lines."""
-        return self.valid(ORDER_ITEMS).select("order_id", "category").distinct()
+        return self.valid_text(ORDER_ITEMS).select("order_id", "category").distinct()
 
     @cached_property
     def publishable_orders(self) -> DataFrame:
@@ -185,7 +192,7 @@ class Shop:
         The line table is not built for this: the lines are reduced to their distinct order ids
         before the shuffle, so even a huge order costs one row per task.
         """
-        with_lines = self.valid(ORDER_ITEMS).select("order_id").distinct()
+        with_lines = self.valid_text(ORDER_ITEMS).select("order_id").distinct()
         return self.settled_orders.join(with_lines, "order_id", "left_semi")
 
     @cached_property
@@ -210,7 +217,7 @@ class Shop:
 
     def with_returned(self, orders: DataFrame) -> DataFrame:
         """Add ``returned`` to one row per order: any return marks the whole order."""
-        returned = self.valid(RETURNS).select("order_id").distinct()
+        returned = self.valid_text(RETURNS).select("order_id").distinct()
         marked = orders.join(returned.withColumn("returned", F.lit(True)), "order_id", "left")
         return marked.withColumn("returned", F.isnotnull("returned"))
 

@@ -47,7 +47,7 @@ def quantity(text: str) -> str:
 
 
 def _judged(source: str, columns: str, faults: dict[str, str]) -> str:
-    """The source's rows, empty text as null, with a ``rejection_reason`` that is null if accepted."""
+    """The source's rows, empty text as null, with a ``rejection_reason`` unless accepted."""
     nulled = ", ".join(f"nullif({name}, '') AS {name}" for name in columns.split(", "))
     reasons = ", ".join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in faults.items())
     return f"""SELECT *, nullif(concat_ws('; ', {reasons}), '') AS rejection_reason
@@ -115,7 +115,8 @@ def rejected(judged: str) -> str:
 
 def cleaned_orders(source: str) -> str:
     return f"""
-    SELECT * REPLACE ({date("order_date")} AS order_date, coalesce(discount_pct, 0) AS discount_pct),
+    SELECT * REPLACE (
+            {date("order_date")} AS order_date, coalesce(discount_pct, 0) AS discount_pct),
         total_amount < 0 AS is_negative_amount
     FROM (SELECT DISTINCT * REPLACE (
             {number("total_amount")} AS total_amount, {number("discount_pct")} AS discount_pct)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_number, month_start
 from ordermill.functions.money import sum_cents, to_cents
 from ordermill.operators.joins import skew_join
+from ordermill.operators.picking import most_counted
 from ordermill.operators.quantiles import quantile_scores
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
@@ -32,7 +33,7 @@ def value_summary(shop: Shop) -> DataFrame:
         .groupBy("customer_id", "category")
         .count()
         .groupBy("customer_id")
-        .agg(F.min_by("category", F.struct(-F.col("count"), "category")).alias("favourite_category"))
+        .agg(most_counted("category").alias("favourite_category"))
     )
     zero_without_orders = ["order_count", "net_spend", "returned_orders", "refund_total"]
     return (
@@ -45,7 +46,7 @@ def value_summary(shop: Shop) -> DataFrame:
 
 
 def cohort_retention(shop: Shop) -> DataFrame:
-    """For each signup month, how many of its customers order in each later month, and for how much."""
+    """Per signup month, how many of its customers order in each later month, and for how much."""
     cohorts = (
         shop.customers.where(F.isnotnull("signup_date"))
         .groupBy("customer_id")

@@ -30,7 +30,7 @@ def category_sketches(shop: Shop) -> DataFrame:
     Repeats do not change a sketch, so neither the line table nor its de-duplication is needed.
     """
     orders = shop.publishable_orders.select("order_id", "customer_id", "order_date").distinct()
-    marked = with_match_flag(with_month(orders), shop.valid(RETURNS), "order_id", "returned")
+    marked = with_match_flag(with_month(orders), shop.valid_text(RETURNS), "order_id", "returned")
     ids = ("customer_id", "order_id", F.when(F.col("returned"), F.col("order_id")))
     return skew_join(shop.order_categories, marked, "order_id").groupBy(*MONTH, "category").agg(
         *(F.hll_sketch_agg(id_, SKETCH_PRECISION).alias(name) for name, id_ in zip(_SKETCHES, ids))
@@ -46,9 +46,10 @@ def category_reach(sketches: DataFrame) -> DataFrame:
         F.format_string("%04d-%02d", *MONTH)
     )
     periods = sketches.withColumn("period", F.explode(F.array(month, F.lit("all"))))
-    return periods.groupBy("category", "period").agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _SKETCHES)
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _SKETCHES
     )
+    return periods.groupBy("category", "period").agg(*estimates)
 
 
 def rolling_active_customers(shop: Shop, days: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ from ordermill.functions.money import is_finite, share, sum_cents
 from ordermill.functions.text import is_blank, label_or_unknown
 from ordermill.operators.cooccurrence import top_companions
 from ordermill.operators.itemsets import frequent_sets
-from ordermill.operators.joins import having_match, skew_join
+from ordermill.operators.joins import find_hot_keys, having_match, skew_join
 from ordermill.operators.picking import top_per_group
 from ordermill.operators.split_window import SplitWindow, sum_before
 from ordermill.plans.feeds import ORDER_ITEMS
@@ -52,7 +52,7 @@ def revenue_classes(shop: Shop, core: float = 0.8, regular: float = 0.95) -> Dat
     running = by_revenue.over(sliced, ahead=sum_before(cents), rank=sum_before(F.lit(1)))
     share_ahead = F.when(cents > 0, F.col("ahead") / F.col("total"))
     revenue_class = F.when(share_ahead < core, "A").when(share_ahead < regular, "B").otherwise("C")
-    return skew_join(running, totals, "category").select(
+    return skew_join(running, totals, "category", hot=find_hot_keys(sliced, "category")).select(
         "category",
         (F.col("rank") + 1).alias("product_rank"),
         "product_id",
@@ -64,7 +64,7 @@ def revenue_classes(shop: Shop, core: float = 0.8, regular: float = 0.95) -> Dat
 
 def baskets(shop: Shop) -> DataFrame:
     """One (basket, item) row for each distinct product of each published order."""
-    named = shop.valid(ORDER_ITEMS).where(~is_blank("product_id"))
+    named = shop.valid_text(ORDER_ITEMS).where(~is_blank("product_id"))
     products = named.select("order_id", "product_id").distinct()
     hot = shop.hot_keys(ORDER_ITEMS)
     return having_match(products, shop.publishable_orders, "order_id", hot).toDF("basket", "item")

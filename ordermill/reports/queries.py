@@ -24,7 +24,7 @@ def daily_revenue_for_period(
 
 
 def monthly_revenue_after_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Close each month per country: revenue booked, refunds paid, the rest and its running total."""
+    """Close each month per country: revenue, refunds, what is left and its running total."""
     return revenue.monthly_close(Shop.from_tables(spark, tables_dir))
 
 

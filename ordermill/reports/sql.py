@@ -4,7 +4,8 @@ from ordermill.plans.sql import LINE_AMOUNT, RETURN_RATE, RETURNED, SHOP, blank,
 
 DAILY_REVENUE_FOR_PERIOD = f"""{SHOP}
 SELECT order_date, country, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
-    count(DISTINCT customer_id) AS customer_count, {rounded("sum(line_item_amount)")} AS line_revenue
+    count(DISTINCT customer_id) AS customer_count,
+    {rounded("sum(line_item_amount)")} AS line_revenue
 FROM lines WHERE order_date BETWEEN '2025-10-15' AND '2025-12-31' GROUP BY order_date, country
 """
 

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.operators.validation import Feed, with_row_ids
 from ordermill.sources.csv import read_text
 
@@ -46,8 +46,9 @@ class RestoredFiles(DeliveredFiles):
         by_path = super().records(feed)
         digest = F.substring(F.split_part("file_name", F.lit("/file="), F.lit(-1)), 1, 64)
         by_digest = by_path.withColumn("digest", digest).drop("file_name")
-        names = self.names().withColumn("digest", F.sha2("file_name", 256))
-        return skew_join(by_digest, names, "digest").select(*by_path.columns)
+        names = self.names().withColumn("digest", _name_digest())
+        largest = find_hot_keys(self.archive.withColumn("digest", _name_digest()), "digest")
+        return skew_join(by_digest, names, "digest", hot=largest).select(*by_path.columns)
 
 
 def restore_files(
@@ -72,7 +73,7 @@ def restore_files(
     ).where(F.isnotnull("line_text"))
     (
         lines.unionByName(repeated_headers, allowMissingColumns=True)
-        .withColumn("file", F.concat_ws("-", F.sha2("file_name", 256), "part"))
+        .withColumn("file", F.concat_ws("-", _name_digest(), "part"))
         .repartition("file")
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .select("file", "line_text")
@@ -81,3 +82,7 @@ def restore_files(
         .text(folder)
     )
     return RestoredFiles(archive.sparkSession, folder, archive)
+
+
+def _name_digest() -> Column:
+    return F.sha2("file_name", 256)

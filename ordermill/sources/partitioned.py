@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.frames import no_rows, union_all
-from ordermill.operators.joins import with_match_flag, without_match
+from ordermill.operators.frames import is_small, no_rows, union_all
+from ordermill.operators.joins import find_hot_keys, with_match_flag, without_match
 from ordermill.sources.workspace import exists
 
 Partition = tuple[int | None, ...]
@@ -56,7 +56,8 @@ class PartitionedTable:
         materialized frames.
         """
         placements = self.read().select(key, *self.partition_by)
-        stored = with_match_flag(placements, keys, key, "changes")
+        hot = None if is_small(keys.select(key)) else find_hot_keys(self.read(), key)
+        stored = with_match_flag(placements, keys, key, "changes", hot)
         arriving = rows.withColumns({"changes": F.lit(True), "stays": F.lit(True)})
         touched = (
             union_all([stored.withColumn("stays", ~F.col("changes")), arriving])
@@ -65,7 +66,8 @@ class PartitionedTable:
             .where("changes")
         )
         keeps_rows = {row[: len(self.partition_by)]: row.stays for row in touched.collect()}
-        self.write_partitions(without_match(self.read(keeps_rows), keys, key).unionByName(rows))
+        staying = without_match(self.read(keeps_rows), keys, key, hot)
+        self.write_partitions(staying.unionByName(rows))
         for partition, has_rows in keeps_rows.items():
             if not has_rows:
                 self._overwrite_with_nothing(partition)
@@ -110,7 +112,8 @@ class PartitionedTable:
         if not partitions:
             return "false"
         listed = (", ".join(f"int({_literal(value)})" for value in values) for values in partitions)
-        return f"array({', '.join(self.partition_by)}) IN ({', '.join(f'array({p})' for p in listed)})"
+        wanted = ", ".join(f"array({values})" for values in listed)
+        return f"array({', '.join(self.partition_by)}) IN ({wanted})"
 
 
 def _literal(value: int | None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import HotKeys, find_hot_keys, skew_join
 from ordermill.operators.split_window import SplitWindow, max_before
 from ordermill.operators.validation import Screening, valid_rows
 from ordermill.plans.enrichment import PUBLISHABLE, with_net_amount
@@ -31,7 +31,7 @@ class RefundAlerts:
 
     A stream-stream join would keep all returns of a catch-all order in one task's state. Here the
     first arrivals of both sides are stored, and each batch joins its new rows to the stored ones
-    with a splittable join. A pair is found in the batch of its later half only, and so just once.
+    with a salted join. A pair is found in the batch of its later half only, and so just once.
     """
 
     _ORDER = ("order_id", "customer_id", "net_amount")
@@ -55,17 +55,20 @@ class RefundAlerts:
         return [each_batch(first_arrivals(both), self.output_dir, "refund_alerts", self.handle)]
 
     def handle(self, new: DataFrame, batch_id: int) -> None:
-        old = self.seen.read_before(batch_id)
-        alerts = self._excesses(new, old.unionByName(new)).unionByName(self._excesses(old, new))
+        old, hot = self.seen.read_before(batch_id), find_hot_keys(new, "order_id")
+        of_new_refunds = self._excesses(new, old.unionByName(new), hot)
+        alerts = of_new_refunds.unionByName(self._excesses(old, new, hot))
         run_together(
             self.spark,
             [lambda: self.alerts.append(alerts, batch_id), lambda: self.seen.append(new, batch_id)],
         )
 
-    def _excesses(self, refunds_in: DataFrame, orders_in: DataFrame) -> DataFrame:
+    def _excesses(
+        self, refunds_in: DataFrame, orders_in: DataFrame, hot: HotKeys | None
+    ) -> DataFrame:
         refunds = refunds_in.where(F.isnotnull("return_id")).select(*self._REFUND)
         orders = orders_in.where(F.isnull("return_id")).select(*self._ORDER)
-        return skew_join(refunds, orders, "order_id").where("refund_amount > net_amount")
+        return skew_join(refunds, orders, "order_id", hot=hot).where("refund_amount > net_amount")
 
 
 class RejectRateMonitor:
@@ -112,7 +115,9 @@ class LateMessageRouter:
     and not batch by batch, so the batches' boundaries do not show in the result.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, allowed: timedelta = timedelta(days=1)):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, allowed: timedelta = timedelta(days=1)
+    ):
         self.spark, self.output_dir, self.allowed = spark, output_dir, allowed
         schema = message_schema(ORDERS)
         self.timely = AppendedTable(spark, f"{output_dir}/messages/timely", schema)

@@ -29,7 +29,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A Parquet table in which each batch owns its folders, so a retry replaces rather than adds."""
+    """A Parquet table in which each batch owns its folders, so that a retry adds nothing."""
 
     spark: SparkSession
     path: str

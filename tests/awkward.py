@@ -55,7 +55,9 @@ class Maker:
     def odd(self, usual, unusual: list, rate: float = 0.08):
         return self.random.choice(unusual) if self.random.random() < rate else usual
 
-    def id(self, prefix: str, count: int, hot_share: float = 0.3, known: bool = False) -> str | None:
+    def id(
+        self, prefix: str, count: int, hot_share: float = 0.3, known: bool = False
+    ) -> str | None:
         number = 0 if self.random.random() < hot_share else self.random.randrange(count)
         text = f"{prefix}{number}"
         unknown = [] if known else [text.lower(), f"{text} ", f"{prefix}-lost"]

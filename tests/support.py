@@ -52,6 +52,27 @@ def refund(order_id, amount) -> tuple:
     return f"return of {order_id}", order_id, "2024-03-01", "broken", amount
 
 
+# A delivery made up for the tests, the email address included.
+DELIVERY = {
+    "orders": ["O1,C1,2024-01-05,paid,100,10", "O2,C1,06/02/2024,paid,50,", "O3,C1,never,paid,5,"],
+    "order_items": ["L1,O1,P1,2,50,Toys", "L2,O2,P2,1,50,", "L3,O3,P1,1,5,toys"],
+    "customers": ["C1,2020-01-01,Aland,Gold,ada@shop.example"],
+    "returns": ["R1,O1,2024-01-20,broken,95"],
+}
+
+
+def write_export(path: Path, records: list[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(["any header will do", *records]))
+
+
+def deliver(folder: Path, **changed: list[str]) -> str:
+    """Write the four CSV exports, with other records for some."""
+    for name, records in (DELIVERY | changed).items():
+        write_export(folder / f"{name}.csv", records)
+    return str(folder)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all seven tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -102,7 +123,8 @@ def assert_matches_sql(frame: DataFrame, tables_dir: str, statement: str) -> Non
     with connect(tables_dir) as connection:
         result = connection.sql(statement)
         kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert compared == list(zip(result.columns, kinds)), f"{compared} != {result.columns, kinds}"
+        expected = list(zip(result.columns, kinds))
+        assert compared == expected, f"{compared} != {expected}"
         assert_same_rows(([row[name] for name, _ in compared] for row in rows), result.fetchall())
 
 

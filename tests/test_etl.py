@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from ordermill import GateError, Shop, catalog, run_etl
+from ordermill import GateError, Shop, run_etl
 from ordermill.__main__ import main
 from ordermill.plans import outputs, sql
 from ordermill.plans.etl import Milestone, count_outputs, export_delivery
 from ordermill.plans.feeds import CUSTOMERS, read_raw_tables
-from tests.support import assert_matches_sql, files_under, rows_of
+from tests.support import assert_matches_sql, deliver, files_under, rows_of
 
 EXPECTED = {
     "rejected_orders": sql.REJECTED_ORDERS,
@@ -29,21 +29,6 @@ EXPECTED = {
     "refund_anomalies": sql.REFUND_ANOMALIES,
 }
 
-# A delivery made up for the tests, the email address included.
-DELIVERY = {
-    "orders": ["O1,C1,2024-01-05,paid,100,10", "O2,C1,06/02/2024,paid,50,", "O3,C1,never,paid,5,"],
-    "order_items": ["L1,O1,P1,2,50,Toys", "L2,O2,P2,1,50,", "L3,O3,P1,1,5,toys"],
-    "customers": ["C1,2020-01-01,Aland,Gold,ada@shop.example"],
-    "returns": ["R1,O1,2024-01-20,broken,95"],
-}
-
-
-def deliver(folder: Path, **changed: list[str]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, records in (DELIVERY | changed).items():
-        (folder / f"{name}.csv").write_text("\n".join(["any header will do", *records]))
-    return str(folder)
-
 
 def stop_at(last: Milestone):
     def stop(milestone: Milestone) -> None:
@@ -123,13 +108,3 @@ def test_a_missing_input_is_an_error_before_anything_is_written(spark, tmp_path,
 def test_reports_can_start_from_the_csv_exports(spark, tmp_path):
     shop = Shop.from_delivery(spark, deliver(tmp_path))
     assert rows_of(shop.order_grain, "order_id", "net_amount") == [("O1", 90.0), ("O2", 50.0)]
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_tables, out, capsys):
-    assert main(["list"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(catalog.QUERIES)
-
-    assert main(["query", "rejected_returns", "--tables", awkward_tables, "--output", out]) == 0
-    result = spark.read.parquet(f"{out}/results/rejected_returns")
-    assert_matches_sql(result, awkward_tables, sql.REJECTED_RETURNS)
-    assert Path(out, "rejected", "returns", "_SUCCESS").exists()

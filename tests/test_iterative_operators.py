@@ -73,14 +73,15 @@ def companions_from_all_pairs(baskets: list[set[str]], count: int, needed: int)
     ]
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+def test_components_of_chains_stars_and_tangles(spark, as_on_a_cluster):
     generator = random.Random(3)
     chain = generator.sample(range(300), 300)
     edges = list(zip(chain, chain[1:]))
     edges += [(n, n + 1) for n in range(1000, 1100)]
     edges += [(2500, leaf) for leaf in range(2000, 3000)]
     edges += [tuple(generator.choices(range(5000, 5400), k=2)) for _ in range(250)]
-    found = component_roots(spark.createDataFrame(edges + [(None, 1), (7000, 7000)], "a int, b int"))
+    linking_nothing = [(None, 1), (7000, 7000)]
+    found = component_roots(spark.createDataFrame(edges + linking_nothing, "a int, b int"))
     assert_same_rows(found.collect(), roots_by_flooding(edges))
 
 

@@ -133,7 +133,11 @@ def test_recommendations_are_ten_ranked_new_products(spark, tables):
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
 
 
-def test_recommendations_equal_scoring_the_whole_catalogue(spark, awkward_tables):
+@pytest.mark.parametrize("block_size", [3, 1000])
+def test_recommendations_equal_scoring_the_whole_catalogue(
+    spark, awkward_tables, monkeypatch, block_size
+):
+    monkeypatch.setattr("ordermill.models.recommendations.BLOCK_SIZE", block_size)
     earlier, _ = purchases(awkward_tables)
     buyers = Counter(product for bought in earlier.values() for product in bought)
     votes = run_sql(
@@ -200,7 +204,12 @@ def test_abuse_scores_are_finite_for_every_buyer(spark, tables):
 
 def test_abuse_scores_weigh_the_evidence(spark, tmp_path):
     # Made-up buyers: (orders, of which returned, refund on a total of 100).
-    buyers = {"busy": (900, 90, 50), "serial": (20, 20, 50), "once": (1, 1, 50), "greedy": (50, 5, 150)}
+    buyers = {
+        "busy": (900, 90, 50),
+        "serial": (20, 20, 50),
+        "once": (1, 1, 50),
+        "greedy": (50, 5, 150),
+    }
     orders, items, returns = [], [], []
     for buyer, (placed, returned, refund) in buyers.items():
         for n in range(placed):
@@ -211,6 +220,5 @@ def test_abuse_scores_weigh_the_evidence(spark, tmp_path):
     found = {row.customer_id: row for row in queries.refund_abuse_scores(spark, tables).collect()}
     ranking = sorted(found, key=lambda buyer: -found[buyer].abuse_score)
     assert ranking == ["serial", "greedy", "once", "busy"]
-    assert [found[buyer].main_signal for buyer in ranking] == [
-        *("frequent_returns", "excess_refunds", "frequent_returns", None)
-    ]
+    signals = [found[buyer].main_signal for buyer in ranking]
+    assert signals == ["frequent_returns", "excess_refunds", "frequent_returns", None]

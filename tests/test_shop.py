@@ -39,8 +39,14 @@ def test_an_order_gets_its_net_amount_month_and_customer(shop_of):
 
 
 def test_the_net_amount_and_not_the_flag_decides_where_a_line_goes(shop_of):
-    amounts = {"O1": ("100", "120"), "O2": ("-100", "120"), "O3": ("-100", "100"), "O4": ("NaN", "")}
-    shop = shop_of([order(id_, total=total, discount=off) for id_, (total, off) in amounts.items()])
+    shop = shop_of(
+        [
+            order("O1", total="100", discount="120"),
+            order("O2", total="-100", discount="120"),
+            order("O3", total="-100", discount="100"),
+            order("O4", total="NaN", discount=""),
+        ]
+    )
     columns = ("order_id", "net_amount", "is_negative_amount")
     assert rows_of(shop.negative_lines, *columns) == [("O1", -20.0, False)]
     assert_same_rows(

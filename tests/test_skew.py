@@ -1,15 +1,19 @@
 """A key with a third of all rows is shared among tasks, and the results stay whole."""
 
+from collections import Counter
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill import Shop
-from ordermill.operators.joins import having_match, skew_join, without_match
+from ordermill.operators.joins import find_hot_keys, having_match, skew_join, without_match
 from ordermill.operators.picking import top_per_group
 from ordermill.operators.split_window import SLICE, SplitWindow, max_before, sum_before
 from ordermill.operators.trailing import trailing_count, trailing_distinct_count
 from ordermill.plans import summaries
+from ordermill.plans.feeds import read_raw
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 # Spark splits partitions of hundreds of megabytes. These settings scale that down to the tests.
@@ -26,6 +30,17 @@ def small_partitions(spark, as_on_a_cluster):
         yield
 
 
+@pytest.fixture
+def without_adaptive_help(spark, small_partitions):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def hot_rows(spark):
     return spark.range(60_000, numPartitions=8).selectExpr(
@@ -50,7 +65,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(small_partitions,
     def totals(joined):
         return joined.groupBy("key", "count").agg(F.max("value"))
 
-    split, plain = totals(skew_join(hot_rows, sizes, "key", how)), totals(hot_rows.join(sizes, "key"))
+    split = totals(skew_join(hot_rows, sizes, "key", how))
+    plain = totals(hot_rows.join(sizes, "key"))
     assert "skew=true" in final_plan(split) and "skew=true" not in final_plan(plain)
     assert rows_of(split) == rows_of(plain)
 
@@ -62,11 +78,45 @@ def test_existence_joins_split_a_hot_key(small_partitions, hot_rows, select, cou
     assert selected.count() == count
 
 
-def test_the_line_table_splits_the_catch_all_order(spark, small_partitions, large_tables):
-    lines = Shop.from_tables(spark, large_tables).lines
+def test_the_line_table_splits_a_catch_all_order_that_no_sample_found(
+    spark, small_partitions, large_tables
+):
+    lines = Shop(partial(read_raw, spark, large_tables), hot_keys=lambda feed: None).lines
     assert "skew=true" in final_plan(lines.agg(F.max("item_id"), F.max("email")))
 
 
+def test_only_hot_keys_of_large_tables_are_found(spark, hot_rows):
+    assert find_hot_keys(hot_rows, "key") is None
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert find_hot_keys(hot_rows, "key").values == (0,)
+        assert find_hot_keys(hot_rows, "value") is None
+        assert find_hot_keys(hot_rows.where("value = 0"), "key") is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("first_key", [0, 1], ids=["hot key matched", "hot key unmatched"])
+def test_a_salted_join_is_whole_and_even(spark, without_adaptive_help, hot_rows, how, first_key):
+    left = hot_rows.selectExpr("nullif(key, 7) AS key", "string(value) AS value")
+    right = spark.range(first_key, 2500).selectExpr("id AS key", "explode(array(1, 2)) AS version")
+    salted = skew_join(left, right, "key", how, find_hot_keys(left, "key"))
+    assert Counter(salted.collect()) == Counter(left.join(right, "key", how).collect())
+    assert largest_task_share(salted) < 0.1
+
+
+def test_copies_of_one_row_are_salted_apart(spark, without_adaptive_help):
+    copies = spark.range(30_000, numPartitions=30).selectExpr("string(id DIV 30000) AS key")
+    salted = having_match(copies, copies, "key", find_hot_keys(copies, "key"))
+    assert salted.count() == 30_000
+    assert largest_task_share(salted) < 0.25
+
+
+@pytest.mark.parametrize("view", ["orders_with_customers", "order_grain", "lines"])
+def test_no_task_gets_the_guest_account_or_the_catch_all_order(
+    spark, without_adaptive_help, large_tables, view
+):
+    assert largest_task_share(getattr(Shop.from_tables(spark, large_tables), view)) < 0.05
+
+
 def test_a_split_window_equals_a_plain_one_without_its_large_task(as_on_a_cluster, hot_rows):
     rows = hot_rows.withColumn("key", F.nullif(F.col("key") % 7, F.lit(3)))
     split = SplitWindow(["key"], [F.desc("value"), "id"])

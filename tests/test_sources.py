@@ -27,7 +27,8 @@ def ragged_file(tmp_path) -> str:
 
 @pytest.fixture
 def table(spark, tmp_path) -> PartitionedTable:
-    table = PartitionedTable(spark, str(tmp_path), "id string, year int, month int", ["year", "month"])
+    schema = "id string, year int, month int"
+    table = PartitionedTable(spark, str(tmp_path), schema, ["year", "month"])
     rows = [("a", 2024, 1), ("b", 2024, 1), ("c", 2024, 2), ("d", None, None), ("e", 2025, 1)]
     table.write(spark.createDataFrame(rows, table.schema))
     return table
@@ -52,14 +53,16 @@ def test_the_row_id_of_a_small_file_is_the_position_of_the_record(spark, ragged_
 
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):
-    texts = [*ODD_TEXT, "#remark", '"', '""', "\\", '\\"', "\r", "\n", "\r\n", "a\x00b", "x" * 50_000]
+    texts = [*ODD_TEXT, "#remark", '"', '""', "\\", '\\"', "\r", "\n", "\r\n", "a\x00b"]
+    texts.append("x" * 50_000)
     rows, schema = [(first, second) for first in texts for second in texts], "a string, b string"
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
     assert_same_rows(read_written(spark, str(tmp_path), schema).collect(), rows)
 
 
 def test_long_files_are_restored_in_parts(spark, awkward_tables, tmp_path):
-    files = restore_files(read_order_archive(spark, awkward_tables), str(tmp_path), lines_per_part=20)
+    archive = read_order_archive(spark, awkward_tables)
+    files = restore_files(archive, str(tmp_path), lines_per_part=20)
     assert len(files_under(tmp_path)) > 2 * files.names().count()
     assert_matches_sql(files.records(ORDERS), awkward_tables, sql.ORDER_FILE_RECORDS)
 
@@ -80,7 +83,8 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, table):
     assert table.replace_keys("id", keys, rows) == {(2024, 1), (2024, 2), (2024, 3), (None, None)}
     table.replace_keys("id", keys, rows)
 
-    assert rows_of(table.read()) == [("b", 2024, 1), ("c", 2024, 3), ("e", 2025, 1), ("new", 2024, 1)]
+    stored = rows_of(table.read())
+    assert stored == [("b", 2024, 1), ("c", 2024, 3), ("e", 2025, 1), ("new", 2024, 1)]
     assert files_under(f"{table.path}/year=2025") == untouched
     assert len(list(Path(table.path).glob("year=*/month=*"))) == 3
 

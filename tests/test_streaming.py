@@ -25,7 +25,7 @@ def stored_orders(spark, awkward_tables):
 
 @pytest.fixture
 def feed_with_a_crash(spark, tmp_path):
-    """Feed a job two deliveries per source. It dies just before committing the second, and resumes."""
+    """Feed a job two deliveries per source. It dies before committing the second, and resumes."""
 
     def feed(stream, *sources) -> None:
         handle = stream.handle
@@ -108,7 +108,8 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     intake = OrderIntake(spark, str(tmp_path / "out"))
-    queries = start(spark, intake.job(watch_text(spark, str(inbox), ORDERS)), processingTime="0 seconds")
+    job = intake.job(watch_text(spark, str(inbox), ORDERS))
+    queries = start(spark, job, processingTime="0 seconds")
 
     def land(name: str, *records: str) -> list[tuple]:
         (tmp_path / name).write_text("\n".join(["header", *records]))
@@ -119,9 +120,8 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
 
     try:
         assert land("first.csv", "O1,C1,,paid,10", "O2,C1") == [("O1", 10.0)]
-        assert land("second.csv", "O1,C1,,paid,10.0", "O1,C1,,paid,11", "O2,C1") == [
-            *(("O1", 10.0), ("O1", 11.0))
-        ]
+        stored = land("second.csv", "O1,C1,,paid,10.0", "O1,C1,,paid,11", "O2,C1")
+        assert stored == [("O1", 10.0), ("O1", 11.0)]
     finally:
         for query in queries:
             query.stop()

@@ -77,9 +77,8 @@ def test_only_a_missing_category_becomes_unknown(spark):
     categories = {"L1": None, "L2": "", "L3": "  ", "L4": " Toys "}
     items = [(item, "O1", None, None, None, category) for item, category in categories.items()]
     cleaned = clean(raw(spark, ORDER_ITEMS, *items), ORDER_ITEMS)
-    assert dict(rows_of(cleaned, "item_id", "category")) == {
-        **{"L1": "unknown", "L2": "unknown", "L3": "", "L4": "toys"}
-    }
+    found = dict(rows_of(cleaned, "item_id", "category"))
+    assert found == {"L1": "unknown", "L2": "unknown", "L3": "", "L4": "toys"}
 
 
 def test_any_feed_can_be_declared(spark):
