@@ -103,7 +103,7 @@ class _Expressions:
 
     def __init__(self, feed: Feed):
         fields = feed.fields
-        self.nulled = {name: empty_to_null(name) for name in feed.columns}
+        self.nulled = {name: empty_to_null(F.col(name).cast("string")) for name in feed.columns}
         self.numbers = {f.name: F.col(_parsed(f)).alias(f.name) for f in fields if f.numeric}
         self.dates = [_parsed(field) for field in fields if field.kind == DATE]
         typed = [field for field in fields if field.kind != TEXT]
@@ -144,7 +144,7 @@ class Outcome:
 
 
 class Screening:
-    """The rows of an all-text frame, batch or streaming, judged by the rules of a feed.
+    """The rows of a frame, batch or streaming, judged as text by the rules of a feed.
 
     Columns that the feed does not declare, such as a file name or a message id, pass through. These
     expressions apply to ``rows``: ``faults`` maps each possible reason to its condition, in the

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_number
 from ordermill.functions.money import sum_cents
 from ordermill.functions.text import label_or_unknown
-from ordermill.incremental.upsert import MergedTable
-from ordermill.operators.joins import find_hot_keys
+from ordermill.incremental.messages import VERSION
+from ordermill.operators.frames import union_all
+from ordermill.operators.joins import find_hot_keys, having_match
 from ordermill.operators.trailing import trailing_distinct_count
 from ordermill.operators.validation import valid_rows
 from ordermill.plans.enrichment import (
@@ -17,10 +18,11 @@ from ordermill.plans.enrichment import (
     with_month,
     with_net_amount,
 )
-from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
+from ordermill.plans.feeds import MESSAGE_HEADER, ORDER_ITEMS, ORDERS
 from ordermill.plans.outputs import CATEGORY_SHARES, MonthlyOutput, ParquetOutput
 from ordermill.plans.summaries import ROLLING_DAYS_BACK, category_revenue, with_monthly_shares
 from ordermill.session import run_together
+from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.intake import cleaned_arrivals
 from ordermill.streaming.runner import Job, each_batch
 from ordermill.streaming.state import AppendedTable, CarriedTotals
@@ -117,24 +119,79 @@ class LiveRollingOrders:
 
 
 class LiveStatusTotals:
-    """The number and net value of orders per status, by each order's latest valid message."""
+    """The number and net value of orders per status, by each order's latest valid message.
+
+    A batch looks up the last state of the orders it names, takes that out of the totals and adds
+    the new one. Nothing is shuffled or rewritten for the other orders.
+    """
+
+    # Adding NaN, an infinity or an absurd amount to a sum cannot be undone. Orders beyond this
+    # amount are therefore tallied apart, by their exact value.
+    _ORDINARY_LIMIT = 1e9
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
-        self.orders = MergedTable(spark, ORDERS, output_dir)
+        self.states = AppendedTable(
+            spark,
+            f"{output_dir}/state/order_states",
+            f"order_id string, {MESSAGE_HEADER}, status string, net_amount double",
+        )
+        self.tallies = CarriedTotals(
+            spark,
+            f"{output_dir}/state/status_tallies",
+            "status string, outsized double, order_count bigint, ordinary_total double",
+        )
 
     def job(self, messages: DataFrame) -> Job:
-        return [each_batch(messages, self.output_dir, "status_totals", self.handle)]
-
-    def handle(self, messages: DataFrame, batch_id: int) -> None:
-        self.orders.merge(messages, f"batch-{batch_id}")
-        # Summed afresh, because a NaN or infinite amount cannot be taken back out of a total.
-        totals = (
-            with_net_amount(self.orders.read())
-            .groupBy(label_or_unknown("status").alias("status"))
-            .agg(F.count("*").alias("order_count"), sum_cents("net_amount").alias("net_total"))
+        changes = with_net_amount(valid_rows(messages, ORDERS)).select(
+            "order_id", *VERSION, label_or_unknown("status").alias("status"), "net_amount"
         )
-        STATUS_TOTALS.write(totals, self.output_dir)
+        return [each_batch(changes, self.output_dir, "status_totals", self.handle)]
+
+    def handle(self, changes: DataFrame, batch_id: int) -> None:
+        with scratch_folder(self.spark, "moves") as scratch:
+            moves = materialize(self._moves(changes, batch_id), scratch)
+            run_together(
+                self.spark,
+                [
+                    lambda: self.states.append(moves.select("order_id", "new.*"), batch_id),
+                    lambda: self._book(moves, batch_id),
+                ],
+            )
 
     def read(self) -> DataFrame:
         return STATUS_TOTALS.read(self.spark, self.output_dir)
+
+    def _moves(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The ``old`` and ``new`` state of each order whose latest message is in this batch."""
+        earlier = having_match(self.states.read_before(batch_id), changes, "order_id")
+        state = F.struct(*VERSION, "status", "net_amount")
+        return (
+            union_all([changes, earlier.withColumn("stored", state)])
+            .groupBy("order_id")
+            .agg(F.max("stored").alias("old"), F.max(state).alias("new"))
+            .where("NOT old <=> new")
+        )
+
+    def _book(self, moves: DataFrame, batch_id: int) -> None:
+        net, sign = F.col("state.net_amount"), F.col("sign")
+        is_ordinary = F.abs(net) < self._ORDINARY_LIMIT
+        order_count = F.sum("order_count").alias("order_count")
+        tallies = (
+            moves.selectExpr("stack(2, new, 1, old, -1) AS (state, sign)")
+            .where(F.isnotnull("state"))
+            .select(
+                "state.status",
+                F.when(~is_ordinary, net).alias("outsized"),
+                sign.alias("order_count"),
+                F.when(is_ordinary, sign * net).alias("ordinary_total"),
+            )
+            .unionByName(self.tallies.before(batch_id))
+            .groupBy("status", "outsized")
+            .agg(order_count, sum_cents("ordinary_total").alias("ordinary_total"))
+            .where("order_count > 0")
+        )
+        value = F.coalesce("ordinary_total", F.col("outsized") * F.col("order_count"))
+        by_status = self.tallies.store(tallies, batch_id).groupBy("status")
+        totals = by_status.agg(order_count, sum_cents(value).alias("net_total"))
+        STATUS_TOTALS.write(totals, self.output_dir)

@@ -1,21 +1,30 @@
 """Streams fill their side outputs, and a batch that fails after its writes is not counted twice."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill import Shop
 from ordermill.operators.validation import REASON
 from ordermill.plans import sql as batch_sql
-from ordermill.plans.feeds import ORDER_ITEMS, ORDERS, RETURNS, read_messages, read_raw
+from ordermill.plans.feeds import (
+    ORDER_ITEMS,
+    ORDERS,
+    RETURNS,
+    message_schema,
+    read_messages,
+    read_raw,
+)
 from ordermill.sources.batches import in_order, in_turns
 from ordermill.sources.csv import watch_text
 from ordermill.sources.workspace import materialize
 from ordermill.streaming import sql
 from ordermill.streaming.intake import LineRouter, OrderIntake
 from ordermill.streaming.monitors import LateMessageRouter, RefundAlerts, RejectRateMonitor
-from ordermill.streaming.runner import drain, start
+from ordermill.streaming.runner import backfill, drain, start
 from ordermill.streaming.summaries import LiveCategoryShares, LiveRollingOrders, LiveStatusTotals
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, order, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +102,22 @@ def test_messages_count_once(spark, awkward_tables, feed_with_a_crash, tmp_path,
     assert_matches_sql(stream.read(), awkward_tables, expected)
 
 
+def test_a_corrected_order_leaves_no_trace_in_the_status_totals(spark, tmp_path):
+    def delivery(day: int, totals: dict[str, str]):
+        messages = [
+            (10 * day + number, datetime(2026, 1, day), *order(order_id, total=total))
+            for number, (order_id, total) in enumerate(totals.items())
+        ]
+        return spark.createDataFrame(messages, message_schema(ORDERS))
+
+    first = delivery(2, {"O1": "NaN", "O2": "-Infinity", "O3": "1e300", "O4": "8", "O5": "0.05"})
+    corrections = delivery(3, {"O1": "1", "O2": "2", "O3": "3", "O4": "4"})
+    outdated = delivery(1, {"O1": "NaN", "O5": "500"})
+    totals = LiveStatusTotals(spark, str(tmp_path))
+    backfill(spark, totals.job, [first, corrections, outdated])
+    assert rows_of(totals.read()) == [("paid", 5, 10.05)]
+
+
 def test_each_message_is_either_timely_or_late(spark, awkward_tables, feed_with_a_crash, tmp_path):
     router = LateMessageRouter(spark, str(tmp_path))
     messages = read_messages(spark, awkward_tables, ORDERS)

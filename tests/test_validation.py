@@ -65,6 +65,13 @@ def test_copies_are_found_after_numbers_are_read_and_before_dates_are(spark):
     ]
 
 
+def test_typed_rows_are_cleaned_like_their_text(spark):
+    row = ("O1", "C1", "06/01/2024", "paid", -1e21, None)
+    cleaned = clean(spark.createDataFrame([row, row], ORDERS.typed_schema), ORDERS)
+    assert rows_of(cleaned) == [("O1", "C1", date(2024, 1, 6), "paid", -1e21, 0.0, True)]
+    assert rows_of(clean(cleaned, ORDERS)) == rows_of(cleaned)
+
+
 def test_tiers_are_folded_and_have_no_default(spark):
     customers = [("C1", None, " Aland", tier, None) for tier in (" GOLD ", "gold", "  ", None)]
     cleaned = clean(raw(spark, CUSTOMERS, *customers), CUSTOMERS)
