@@ -38,6 +38,7 @@ from ordermill.plans.feeds import (
     read_delivered,
     read_raw,
 )
+from ordermill.sources.workspace import materialize
 
 
 class Shop:
@@ -80,6 +81,13 @@ class Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
         return Shop(self.raw, self.hot_keys, **(self._given | views))
 
+    def storing(self, *views: str) -> Shop:
+        """A shop with some views computed in turn and stored, for many reports to share."""
+        shop = self
+        for view in views:
+            shop = shop.replacing(**{view: materialize(getattr(shop, view))})
+        return shop
+
     def cleaned_where(self, feed: Feed, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Those cleaned rows of a feed that ``keep`` selects by their ids.
 

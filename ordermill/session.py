@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join by hashing instead of sorting wherever every partition of a side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many jobs and batches begin with the same stages. Let them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

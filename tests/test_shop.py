@@ -148,6 +148,13 @@ def test_a_lost_day_and_a_doubled_day_stand_out(shop_of):
     ]
 
 
+def test_reports_on_stored_views_do_not_read_the_delivery_again(spark, awkward_tables):
+    shop = Shop.from_tables(spark, awkward_tables)
+    counts = summaries.rolling_order_counts(shop.storing("order_items", "published_orders"))
+    assert not any(awkward_tables in file for file in counts.inputFiles())
+    assert_same_rows(counts.collect(), summaries.rolling_order_counts(shop).collect())
+
+
 def test_only_views_can_be_replaced(shop_of):
     shop = shop_of([order("O1")])
     with pytest.raises(TypeError, match="invoices"):
