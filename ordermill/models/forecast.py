@@ -24,11 +24,9 @@ def forecast_revenue(
     The level is the mean of the last twelve months. A month's season is its ratio to the level of
     its own year, blended with the whole shop's so that a new category has one too.
     """
-    grid = _monthly_grid(revenue, first_month, last_month, months_ahead)
-    known = F.when(F.col("step") <= 0, F.greatest("actual_revenue", F.lit(0.0)))
+    grid = _with_history(_monthly_grid(revenue, first_month, last_month, months_ahead))
     years = grid.select(
         "*",
-        known.alias("known"),
         F.floor(-F.col("step") / 12).alias("years_back"),
         F.month("month_start").alias("season"),
     ).withColumn("level", F.avg("known").over(Window.partitionBy("category", "years_back")))
@@ -55,6 +53,22 @@ def forecast_revenue(
     )
 
 
+def _with_history(grid: DataFrame) -> DataFrame:
+    """Add the ``known`` revenue to learn from, which is null for the months to be forecast.
+
+    One mistyped price can outweigh a category's whole month and would be taken for a season. Its
+    share of the shop's month therefore counts only up to its larger share in the adjacent months.
+    """
+    is_past = F.col("step") <= 0
+    sales = grid.withColumn("sold", F.when(is_past, F.greatest("actual_revenue", F.lit(0.0))))
+    shop_months = sales.groupBy("step").agg(F.sum("sold").alias("shop_sold"))
+    share = F.try_divide("sold", "shop_sold")
+    months = Window.partitionBy("category").orderBy("step")
+    ceiling = F.greatest(F.lag(share).over(months), F.lead(share).over(months)) * F.col("shop_sold")
+    known = F.when(is_past, F.least("sold", ceiling))
+    return sales.join(shop_months, "step").withColumn("known", known)
+
+
 def _monthly_grid(
     revenue: DataFrame, first_month: date, last_month: date, months_ahead: int
 ) -> DataFrame:

@@ -178,13 +178,30 @@ def test_forecast_covers_every_category_with_a_history(spark, tables):
     assert all(0 <= row[3] < math.inf for row in rows)
 
 
-def test_forecast_beats_repeating_the_last_month(spark, large_tables):
-    rows = rows_of(queries.category_revenue_forecast(spark, large_tables))
+def test_forecast_beats_repeating_the_last_month(spark, shop_tables):
+    rows = rows_of(queries.category_revenue_forecast(spark, shop_tables))
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-    naive = sum(abs(row[2] - row[3]) for row in run_sql(large_tables, sql.FORECAST_ACTUALS))
+    naive = sum(abs(row[2] - row[3]) for row in run_sql(shop_tables, sql.FORECAST_ACTUALS))
     assert error <= 0.8 * naive
 
 
+def test_forecast_keeps_the_shop_season_and_not_a_mistyped_month(spark):
+    figures = {
+        (year, month, category): 200.0 if month == 12 else 100.0
+        for year in (2023, 2024, 2025)
+        for month in range(1, 13)
+        for category in map(str, range(100))
+    }
+    figures[2024, 10, "0"] = 1000.0
+    revenue = spark.createDataFrame(
+        [(*key, figure) for key, figure in figures.items()],
+        "order_year int, order_month int, category string, category_revenue double",
+    )
+    forecast = forecast_revenue(revenue, date(2023, 1, 1), date(2025, 9, 1)).where("category = '0'")
+    by_month = [figure for _, figure in rows_of(forecast, "month_start", "forecast_revenue")]
+    assert by_month == pytest.approx([100, 100, 200], rel=0.1)
+
+
 def test_forecast_ignores_the_months_it_predicts(spark, sample_tables):
     revenue = category_revenue(Shop.from_tables(spark, sample_tables).lines)
     history = revenue.where("order_year * 100 + order_month <= 202509")
