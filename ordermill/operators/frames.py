@@ -27,7 +27,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return few_rows(spark, [], schema).limit(0)
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether the files behind a frame are within the size that the session would broadcast."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session would broadcast a frame, judging by the size of the files behind it."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

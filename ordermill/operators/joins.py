@@ -4,8 +4,9 @@ There are two lines of defence. Keys that a sample has shown to be hot are salte
 session's settings. Any other heavy partition is left in a shape that adaptive execution can split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ SAMPLE_SETTING = "spark.ordermill.hotKeys.sampleFraction"
 DEFAULT_SAMPLE = "0.01"
 MAX_HOT_KEYS = 100
 MIN_SIGHTINGS = 20
-# Lanes reach partitions by hash, so it takes many of them for each partition to get its share.
+# Lanes reach partitions by hash, so each should carry only a small part of a partition's load.
 LANES_PER_PARTITION = 16
 
 _LANE = "_lane"
@@ -24,11 +25,10 @@ _LANE = "_lane"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``values`` of the column ``key`` whose rows are to be dealt into several ``lanes``."""
+    """The hot values of the column ``key``, each with the number of lanes it is dealt into."""
 
     key: str
-    values: tuple
-    lanes: int
+    lanes: Mapping[str | int, int]
 
 
 def find_hot_keys(stored: DataFrame, key: str) -> HotKeys | None:
@@ -43,11 +43,14 @@ def find_hot_keys(stored: DataFrame, key: str) -> HotKeys | None:
     sample = stored.select(key).dropna().sample(float(conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE)), 0)
     counted = sample.rollup(key).count().orderBy(F.desc("count"), key)
     sightings = dict(counted.take(MAX_HOT_KEYS + 1))
-    needed = max(MIN_SIGHTINGS, sightings.pop(None, 0) / partitions / 4)
-    values = tuple(value for value, count in sightings.items() if count >= needed)
-    if not values:
-        return None
-    return HotKeys(key, values, min(LANES_PER_PARTITION * partitions, max(sightings.values())))
+    partition_load = sightings.pop(None, 0) / partitions
+    lane_load = max(partition_load / LANES_PER_PARTITION, 1)
+    lanes = {
+        value: ceil(count / lane_load)
+        for value, count in sightings.items()
+        if count >= max(MIN_SIGHTINGS, partition_load / 4)
+    }
+    return HotKeys(key, lanes) if lanes else None
 
 
 def skew_join(
@@ -60,7 +63,7 @@ def skew_join(
     """An inner or left equi-join that shares a heavy key of ``left`` among many tasks.
 
     The join is on a lane as well as the key. A left row with a ``hot`` key is dealt into one of
-    many lanes, and the right rows of that key are copied into all of them. The lane follows from
+    that key's lanes, and its few right rows are copied into all of them. The lane follows from
     the row's text and its partition, so copies part ways and a retried task deals as before.
 
     For any other row the lane is a hash of the key, which gives the join a partitioning of its own.
@@ -72,11 +75,13 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     left_lane = right_lane = usual_lane = F.hash(*keys)
-    if hot:
-        is_hot = F.col(hot.key).isin(*hot.values)
+    if hot and not is_small(right):
+        is_hot = F.col(hot.key).isin(*hot.lanes)
+        by_value = F.map_from_arrays(F.lit(list(hot.lanes)), F.lit(list(hot.lanes.values())))
+        lanes = by_value[F.col(hot.key)]
         texts = [name for name, kind in left.dtypes if kind == "string"]
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(hot.lanes))
-        all_lanes = F.sequence(F.lit(0), F.lit(hot.lanes - 1))
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *texts), lanes)
+        all_lanes = F.sequence(F.lit(0), lanes - 1)
         left_lane = F.when(is_hot, dealt).otherwise(usual_lane)
         right_lane = F.explode(F.when(is_hot, all_lanes).otherwise(F.array(usual_lane)))
     left, right = left.withColumn(_LANE, left_lane), right.withColumn(_LANE, right_lane)

@@ -10,6 +10,7 @@ from ordermill.functions.money import sum_cents, to_cents
 from ordermill.operators.joins import skew_join
 from ordermill.operators.picking import most_counted
 from ordermill.operators.quantiles import quantile_scores
+from ordermill.plans.feeds import CUSTOMERS
 from ordermill.plans.shop import Shop
 from ordermill.sources.workspace import materialize
 
@@ -37,7 +38,8 @@ def value_summary(shop: Shop) -> DataFrame:
     )
     zero_without_orders = ["order_count", "net_spend", "returned_orders", "refund_total"]
     return (
-        shop.customers.select("customer_id")
+        shop.valid_text(CUSTOMERS)
+        .select("customer_id")
         .distinct()
         .join(totals, "customer_id", "left")
         .join(favourites, "customer_id", "left")
@@ -48,7 +50,8 @@ def value_summary(shop: Shop) -> DataFrame:
 def cohort_retention(shop: Shop) -> DataFrame:
     """Per signup month, how many of its customers order in each later month, and for how much."""
     cohorts = (
-        shop.customers.where(F.isnotnull("signup_date"))
+        shop.valid(CUSTOMERS)
+        .where(F.isnotnull("signup_date"))
         .groupBy("customer_id")
         .agg(month_start(F.min("signup_date")).alias("cohort_month"))
     )

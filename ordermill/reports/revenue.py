@@ -115,7 +115,7 @@ def market_cube(shop: Shop) -> DataFrame:
         "return_rate": share(F.sum("returned"), F.sum("orders")),
     }
     return (
-        shop.with_profile(yearly)
+        skew_join(yearly, shop.profiles, "customer_id", "left")
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

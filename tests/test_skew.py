@@ -8,7 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill import Shop
-from ordermill.operators.joins import find_hot_keys, having_match, skew_join, without_match
+from ordermill.operators.joins import (
+    LANES_PER_PARTITION,
+    find_hot_keys,
+    having_match,
+    skew_join,
+    without_match,
+)
 from ordermill.operators.picking import top_per_group
 from ordermill.operators.split_window import SLICE, SplitWindow, max_before, sum_before
 from ordermill.operators.trailing import trailing_count, trailing_distinct_count
@@ -88,11 +94,17 @@ def test_the_line_table_splits_a_catch_all_order_that_no_sample_found(
 def test_only_hot_keys_of_large_tables_are_found(spark, hot_rows):
     assert find_hot_keys(hot_rows, "key") is None
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert find_hot_keys(hot_rows, "key").values == (0,)
+        assert list(find_hot_keys(hot_rows, "key").lanes) == [0]
         assert find_hot_keys(hot_rows, "value") is None
         assert find_hot_keys(hot_rows.where("value = 0"), "key") is None
 
 
+def test_a_key_gets_lanes_in_proportion_to_its_rows(spark, small_partitions):
+    rows = spark.range(2**14).selectExpr("if(id < 8192, 0, if(id < 9216, 1, id)) AS key")
+    all_lanes = 32 * LANES_PER_PARTITION
+    assert find_hot_keys(rows, "key").lanes == {0: all_lanes / 2, 1: all_lanes / 16}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("first_key", [0, 1], ids=["hot key matched", "hot key unmatched"])
 def test_a_salted_join_is_whole_and_even(spark, without_adaptive_help, hot_rows, how, first_key):
