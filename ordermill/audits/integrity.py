@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import is_finite, sum_cents, to_cents
 from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
-from ordermill.operators.joins import find_hot_keys, having_match, skew_join, with_match_flag
+from ordermill.operators.joins import (
+    find_hot_keys,
+    having_match,
+    salted_join,
+    skew_join,
+    with_match_flag,
+)
 from ordermill.operators.outliers import clipped_values
 from ordermill.operators.validation import Feed, Screening
 from ordermill.plans.enrichment import NEGATIVE, with_line_amount, with_net_amount
@@ -197,7 +203,7 @@ def price_outliers(items: DataFrame, sigmas: float = 4.0, slack: float = 0.01) -
         )
     )
     removed = clipped_values(priced, "product_id", "unit_price", sigmas, slack)
-    return skew_join(priced, removed, ["product_id", "unit_price"]).select(
+    return salted_join(priced, removed, ["product_id", "unit_price"], deal_by="item_id").select(
         *priced.columns,
         F.col("removed_in_pass").alias("removed_in_round"),
         F.col("final_mean").alias("typical_price"),
@@ -213,7 +219,7 @@ def linked_accounts(profiles: DataFrame) -> DataFrame:
     address = F.when(F.col("email").contains("@"), fold("email")).alias("address")
     used = materialize(profiles.select("customer_id", address).distinct())
     first_users = used.groupBy("address").agg(F.min("customer_id").alias("first_user"))
-    sharers = skew_join(used, first_users, "address", hot=find_hot_keys(used, "address"))
+    sharers = salted_join(used, first_users, "address", deal_by="customer_id")
     links = sharers.select("customer_id", "first_user")
     roots = component_roots(links).toDF("customer_id", "cluster_id")
 
@@ -225,6 +231,6 @@ def linked_accounts(profiles: DataFrame) -> DataFrame:
         .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     )
     giants = find_hot_keys(roots, "cluster_id")
-    return skew_join(clustered, sizes, "cluster_id", "left", giants).select(
+    return skew_join(clustered, sizes, "cluster_id", "left", giants, "customer_id").select(
         "customer_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )

@@ -94,7 +94,7 @@ def backfill_categories(shop: Shop) -> DataFrame:
     )
     gaps = items.where(uncategorised).select("item_id", "order_id", "product_id")
     return (
-        skew_join(gaps, verdicts, "product_id", "left", best_sellers)
+        skew_join(gaps, verdicts, "product_id", "left", best_sellers, "item_id")
         .select(*gaps.columns, "filled_category", "supporting_lines", "evidence_lines")
         .fillna({"filled_category": UNKNOWN, "supporting_lines": 0, "evidence_lines": 0})
     )
@@ -113,6 +113,7 @@ def relink_orphans(shop: Shop) -> DataFrame:
     )
     strays = shop.unmatched(ORDER_ITEMS, parents=shop.raw(ORDERS))
     lines = with_line_amount(strays).withColumn("folded", fold("order_id"))
-    return skew_join(lines, spellings, "folded").select(
+    hot = find_hot_keys(shop.raw(ORDER_ITEMS).withColumn("folded", fold("order_id")), "folded")
+    return skew_join(lines, spellings, "folded", hot=hot, deal_by="item_id").select(
         "item_id", "order_id", "matched_order_id", "line_item_amount"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import is_blank
-from ordermill.operators.joins import find_hot_keys, skew_join
+from ordermill.operators.joins import find_hot_keys, salted_join, skew_join
 from ordermill.operators.picking import most_counted, top_per_group
 from ordermill.operators.split_window import SplitWindow, sum_before
 from ordermill.plans.feeds import ORDER_ITEMS
@@ -35,15 +35,20 @@ def recommend(shop: Shop, before: date, count: int = 10) -> DataFrame:
     buyers = orders.select("order_id", "customer_id").distinct()
     items = shop.valid_text(ORDER_ITEMS).where(~is_blank("product_id"))
     purchases = materialize(
-        skew_join(items, buyers, "order_id", hot=shop.hot_keys(ORDER_ITEMS))
+        skew_join(items, buyers, "order_id", hot=shop.hot_keys(ORDER_ITEMS), deal_by="item_id")
         .select("customer_id", "product_id", "category")
         .distinct()
     )
     owned = purchases.select("customer_id", "product_id").distinct()
     charts = materialize(_charts(purchases, owned))
 
-    held = skew_join(owned, charts, "product_id", hot=find_hot_keys(purchases, "product_id"))
-    offers = skew_join(_open_positions(held, count), charts, ["chart", "position"])
+    best_sellers = find_hot_keys(purchases, "product_id")
+    held = skew_join(owned, charts, "product_id", hot=best_sellers, deal_by="customer_id")
+    # Nearly every buyer asks for the same few positions at the top of the charts.
+    requests = materialize(_open_positions(held, count))
+    place = ["chart", "position"]
+    requested = materialize(charts.join(requests.select(*place).distinct(), place, "left_semi"))
+    offers = salted_join(requests, requested, place, deal_by="customer_id")
     scored = offers.select("customer_id", "product_id", _affinity().alias("score"))
     by_score = [F.desc("score"), "product_id"]
     # A product is on two charts, so twice the number of offers holds enough different ones.
@@ -84,7 +89,8 @@ def _charts(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     totals = sliced.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
     (all_buyers,) = sliced.where(F.col("chart") == _OVERALL).agg(F.sum("buyers")).first()
     ranked = by_buyers.over(sliced, position=sum_before(F.lit(1)))
-    with_totals = skew_join(ranked, totals, "chart", hot=find_hot_keys(sliced, "chart"))
+    longest = find_hot_keys(sliced, "chart")
+    with_totals = skew_join(ranked, totals, "chart", hot=longest, deal_by="product_id")
     return with_totals.withColumn("all_buyers", F.lit(all_buyers or 0))
 
 
@@ -100,8 +106,7 @@ def _open_positions(held: DataFrame, count: int) -> DataFrame:
     )
     chart = Window.partitionBy("customer_id", "chart").orderBy("block")
     whole_chart = chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Bringing a buyer's few blocks together here can spare a shuffle of the many offers later.
-    spans = blocks.repartition("customer_id").select(
+    spans = blocks.select(
         "*",
         F.sum(F.size("held")).over(whole_chart).alias("bought"),
         F.when(F.row_number().over(chart) > 1, F.col("block")).otherwise(0).alias("start"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.models.logistic import fit_probability
-from ordermill.operators.joins import find_hot_keys, skew_join
+from ordermill.operators.joins import find_hot_keys, salted_join, skew_join
 from ordermill.plans.shop import Shop
 from ordermill.session import run_together
 from ordermill.sources.workspace import materialize, scratch_folder
@@ -64,7 +64,7 @@ def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
         categories = skew_join(contents, past, "order_id").groupBy("category").agg(*record)
         category_lift = lift(F.col("seen"), F.col("came_back"), CATEGORY_PRIOR_ORDERS)
         mixes = (
-            skew_join(contents, categories, "category", "left", find_hot_keys(contents, "category"))
+            salted_join(contents, categories, "category", "left", "order_id")
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("categories"),
@@ -79,6 +79,6 @@ def _with_track_records(shop: Shop, is_past: Column) -> DataFrame:
             CUSTOMER_PRIOR_ORDERS,
         )
         buyers = past.groupBy("customer_id").agg(*record)
-        busiest = find_hot_keys(orders, "customer_id")
-        joined = skew_join(orders.join(mixes, "order_id"), buyers, "customer_id", "left", busiest)
+        mixed, busiest = orders.join(mixes, "order_id"), find_hot_keys(orders, "customer_id")
+        joined = skew_join(mixed, buyers, "customer_id", "left", busiest, "order_id")
         return materialize(joined.withColumn("buyer_lift", buyer_lift).drop("seen", "came_back"))

@@ -37,7 +37,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return skew_join(links, onward, "root", "left", hubs).select(
+    return skew_join(links, onward, "root", "left", hubs, "node").select(
         "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
     )
 
@@ -45,7 +45,7 @@ def _large_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
 def _small_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Link each node's smaller neighbours, and the node itself, to the smallest of them."""
     redirected = F.col("root") != F.col("lowest")
-    return skew_join(links, _lowest_neighbours(links), "node", hot=hubs).select(
+    return skew_join(links, _lowest_neighbours(links), "node", hot=hubs, deal_by="root").select(
         F.when(redirected, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("root"),
         (F.col("moved") | redirected).alias("moved"),

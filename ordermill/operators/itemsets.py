@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import find_hot_keys, skew_join
+from ordermill.operators.joins import salted_join, skew_join
 from ordermill.sources.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     candidates = (
-        skew_join(members, frequent_items, "item", "left_semi", find_hot_keys(members, "item"))
+        salted_join(members, frequent_items, "item", "left_semi", "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .where(F.size("later") > 1)

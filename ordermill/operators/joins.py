@@ -4,67 +4,93 @@ There are two lines of defence. Keys that a sample has shown to be hot are salte
 session's settings. Any other heavy partition is left in a shape that adaptive execution can split.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import is_small
 
 SAMPLE_SETTING = "spark.ordermill.hotKeys.sampleFraction"
 DEFAULT_SAMPLE = "0.01"
-MAX_HOT_KEYS = 100
 MIN_SIGHTINGS = 20
+# A key is hot if this many like it would fill a partition, which also bounds their number.
+HOT_KEYS_PER_PARTITION = 4
 # Lanes reach partitions by hash, so each should carry only a small part of a partition's load.
 LANES_PER_PARTITION = 16
 
+Columns = str | Sequence[str]
+
 _LANE = "_lane"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the column ``key``, each with the number of lanes it is dealt into."""
+    """The hot values of some ``columns``, each by its 64-bit hash, with its number of lanes."""
+
+    columns: Sequence[str]
+    lanes: Mapping[int, int]
+
+    @property
+    def is_hot(self) -> Column:
+        return F.expr(self._is_among(self.lanes))
 
-    key: str
-    lanes: Mapping[str | int, int]
+    @property
+    def lane_count(self) -> Column:
+        """A hot row's number of lanes. They are powers of two, so a few set lookups find it."""
+        cases = (
+            f"WHEN {self._is_among(key for key in self.lanes if self.lanes[key] == count)} "
+            f"THEN {count}"
+            for count in sorted(set(self.lanes.values()), reverse=True)
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")
 
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{h}L' for h in hashes)})"
 
-def find_hot_keys(stored: DataFrame, key: str) -> HotKeys | None:
+
+def find_hot_keys(stored: DataFrame, key: Columns) -> HotKeys | None:
     """The values that would each fill a quarter of a shuffle partition or more, if there are any.
 
-    This samples one column of a stored table. The answer affects a join's speed, never its rows.
+    This samples the key columns of a stored table. The answer affects a join's speed, never its
+    rows. There can be at most four such values per partition, and all of them are returned.
     """
     if is_small(stored):
         return None
-    conf = stored.sparkSession.conf
+    conf, columns = stored.sparkSession.conf, _listed(key)
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    sample = stored.select(key).dropna().sample(float(conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE)), 0)
-    counted = sample.rollup(key).count().orderBy(F.desc("count"), key)
-    sightings = dict(counted.take(MAX_HOT_KEYS + 1))
+    fraction = float(conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE))
+    sample = stored.select(*columns).dropna().sample(fraction, 0)
+    counted = sample.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
+    frequent = counted.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"), "key")
+    sightings = dict(frequent.take(HOT_KEYS_PER_PARTITION * partitions + 1))
     partition_load = sightings.pop(None, 0) / partitions
     lane_load = max(partition_load / LANES_PER_PARTITION, 1)
     lanes = {
-        value: ceil(count / lane_load)
+        value: 2 ** ceil(log2(count / lane_load))
         for value, count in sightings.items()
-        if count >= max(MIN_SIGHTINGS, partition_load / 4)
+        if count * HOT_KEYS_PER_PARTITION >= partition_load
     }
-    return HotKeys(key, lanes) if lanes else None
+    return HotKeys(columns, lanes) if lanes else None
 
 
 def skew_join(
     left: DataFrame,
     right: DataFrame,
-    on: str | Sequence[str],
+    on: Columns,
     how: str = "inner",
     hot: HotKeys | None = None,
+    deal_by: Columns = (),
 ) -> DataFrame:
     """An inner or left equi-join that shares a heavy key of ``left`` among many tasks.
 
     The join is on a lane as well as the key. A left row with a ``hot`` key is dealt into one of
-    that key's lanes, and its few right rows are copied into all of them. The lane follows from
-    the row's text and its partition, so copies part ways and a retried task deals as before.
+    that key's lanes, and its few right rows are copied into all of them. The lane is a hash of
+    ``deal_by``: narrow columns that tell a key's rows apart, such as their own id. Filters and
+    column pruning pass through that. Without such columns rows are dealt by the partition they
+    come from, which parts even exact copies; filter ``left`` beforehand in that case.
 
     For any other row the lane is a hash of the key, which gives the join a partitioning of its own.
     Adaptive execution splits a skewed partition only if no step before or after the join relies on
@@ -73,33 +99,38 @@ def skew_join(
     Nothing is hinted: Spark broadcasts a side that it measures to be small and shuffles otherwise.
     Where both sides have one row per key, use a plain join, which reuses their partitioning.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
     left_lane = right_lane = usual_lane = F.hash(*keys)
     if hot and not is_small(right):
-        is_hot = F.col(hot.key).isin(*hot.lanes)
-        by_value = F.map_from_arrays(F.lit(list(hot.lanes)), F.lit(list(hot.lanes.values())))
-        lanes = by_value[F.col(hot.key)]
-        texts = [name for name, kind in left.dtypes if kind == "string"]
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *texts), lanes)
-        all_lanes = F.sequence(F.lit(0), lanes - 1)
-        left_lane = F.when(is_hot, dealt).otherwise(usual_lane)
-        right_lane = F.explode(F.when(is_hot, all_lanes).otherwise(F.array(usual_lane)))
+        dealt = F.pmod(F.hash(*(_listed(deal_by) or [F.spark_partition_id()])), hot.lane_count)
+        all_lanes = F.sequence(F.lit(0), hot.lane_count - 1)
+        # A lane that cannot be null spares the join a filter that would compute it again.
+        left_lane = F.coalesce(F.when(hot.is_hot, dealt), usual_lane)
+        right_lane = F.explode(F.when(hot.is_hot, all_lanes).otherwise(F.array(usual_lane)))
     left, right = left.withColumn(_LANE, left_lane), right.withColumn(_LANE, right_lane)
     return left.join(right, [_LANE, *keys], how).drop(_LANE)
 
 
+def salted_join(
+    stored: DataFrame, right: DataFrame, on: Columns, how: str = "inner", deal_by: Columns = ()
+) -> DataFrame:
+    """``skew_join`` for a left side that is cheap to read twice, and so is sampled on the spot."""
+    hot = None if is_small(right) else find_hot_keys(stored, on)
+    return skew_join(stored, right, on, how, hot, deal_by)
+
+
 def having_match(
-    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None
+    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None, deal_by: Columns = ()
 ) -> DataFrame:
     """The rows whose key occurs in ``others``. The key may be heavy on either side."""
-    return skew_join(rows, others.select(key).distinct(), key, "left_semi", hot)
+    return skew_join(rows, others.select(key).distinct(), key, "left_semi", hot, deal_by)
 
 
 def without_match(
-    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None
+    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None, deal_by: Columns = ()
 ) -> DataFrame:
     """The rows whose key does not occur in ``others``. The key may be heavy on either side."""
-    return skew_join(rows, others.select(key).distinct(), key, "left_anti", hot)
+    return skew_join(rows, others.select(key).distinct(), key, "left_anti", hot, deal_by)
 
 
 def with_match_flag(
@@ -108,3 +139,7 @@ def with_match_flag(
     """Add whether each row's key occurs in ``others``. The key may be heavy on either side."""
     marks = others.select(key).distinct().withColumn(flag, F.lit(True))
     return skew_join(rows, marks, key, "left", hot).withColumn(flag, F.isnotnull(flag))
+
+
+def _listed(columns: Columns) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

@@ -80,7 +80,7 @@ def attach_customers(
 ) -> DataFrame:
     """Every order with its net amount, its month and each row of its customer, or nulls."""
     priced = with_month(with_net_amount(orders))
-    joined = skew_join(priced, customers, "customer_id", "left", hot)
+    joined = skew_join(priced, customers, "customer_id", "left", hot, "order_id")
     return joined.selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
 
 
@@ -88,7 +88,8 @@ def attach_orders(
     items: DataFrame, orders: DataFrame, hot: HotKeys | None = None, keep_orphans: bool = False
 ) -> DataFrame:
     """Pair every line with each ``attach_customers`` row of its order. Repeated ids multiply."""
-    joined = skew_join(items, orders, "order_id", "left" if keep_orphans else "inner", hot)
+    how = "left" if keep_orphans else "inner"
+    joined = skew_join(items, orders, "order_id", how, hot, "item_id")
     return with_line_amount(joined).selectExpr(*orders.columns, *ITEM_TYPES)
 
 

@@ -207,7 +207,7 @@ class Shop:
     def published_returns(self) -> DataFrame:
         """Every return of a published order, with that order's columns."""
         hot = self.hot_keys(RETURNS)
-        return skew_join(self.returns, self.published_orders, "order_id", hot=hot)
+        return skew_join(self.returns, self.published_orders, "order_id", "inner", hot, "return_id")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -217,11 +217,12 @@ class Shop:
     @cached_property
     def order_grain(self) -> DataFrame:
         """The published orders with their customer's details."""
-        return self.with_profile(self.published_orders).selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
+        grain = self.with_profile(self.published_orders, "order_id")
+        return grain.selectExpr(*ORDER_TYPES, *PROFILE_TYPES)
 
-    def with_profile(self, rows: DataFrame) -> DataFrame:
+    def with_profile(self, rows: DataFrame, *deal_by: str) -> DataFrame:
         """Add the details of each row's customer, or nulls. No row is multiplied."""
-        return skew_join(rows, self.profiles, "customer_id", "left", self.hot_keys(ORDERS))
+        return skew_join(rows, self.profiles, "customer_id", "left", self.hot_keys(ORDERS), deal_by)
 
     def with_returned(self, orders: DataFrame) -> DataFrame:
         """Add ``returned`` to one row per order: any return marks the whole order."""

@@ -52,7 +52,8 @@ def revenue_classes(shop: Shop, core: float = 0.8, regular: float = 0.95) -> Dat
     running = by_revenue.over(sliced, ahead=sum_before(cents), rank=sum_before(F.lit(1)))
     share_ahead = F.when(cents > 0, F.col("ahead") / F.col("total"))
     revenue_class = F.when(share_ahead < core, "A").when(share_ahead < regular, "B").otherwise("C")
-    return skew_join(running, totals, "category", hot=find_hot_keys(sliced, "category")).select(
+    hot = find_hot_keys(sliced, "category")
+    return skew_join(running, totals, "category", hot=hot, deal_by="product_id").select(
         "category",
         (F.col("rank") + 1).alias("product_rank"),
         "product_id",
@@ -67,7 +68,8 @@ def baskets(shop: Shop) -> DataFrame:
     named = shop.valid_text(ORDER_ITEMS).where(~is_blank("product_id"))
     products = named.select("order_id", "product_id").distinct()
     hot = shop.hot_keys(ORDER_ITEMS)
-    return having_match(products, shop.publishable_orders, "order_id", hot).toDF("basket", "item")
+    published = having_match(products, shop.publishable_orders, "order_id", hot, "product_id")
+    return published.toDF("basket", "item")
 
 
 def bought_together(shop: Shop, count: int = 5, min_orders: int = 3) -> DataFrame:

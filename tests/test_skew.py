@@ -12,6 +12,7 @@ from ordermill.operators.joins import (
     LANES_PER_PARTITION,
     find_hot_keys,
     having_match,
+    salted_join,
     skew_join,
     without_match,
 )
@@ -19,7 +20,8 @@ from ordermill.operators.picking import top_per_group
 from ordermill.operators.split_window import SLICE, SplitWindow, max_before, sum_before
 from ordermill.operators.trailing import trailing_count, trailing_distinct_count
 from ordermill.plans import summaries
-from ordermill.plans.feeds import read_raw
+from ordermill.plans.enrichment import NEGATIVE
+from ordermill.plans.feeds import ORDER_ITEMS, ORDERS, read_raw
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 # Spark splits partitions of hundreds of megabytes. These settings scale that down to the tests.
@@ -47,6 +49,11 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def lanes_by_key(rows, key: str) -> dict:
+    hot = find_hot_keys(rows, key)
+    return dict(rows.where(hot.is_hot).select(key, hot.lane_count).distinct().collect())
+
+
 @pytest.fixture
 def hot_rows(spark):
     return spark.range(60_000, numPartitions=8).selectExpr(
@@ -94,7 +101,7 @@ def test_the_line_table_splits_a_catch_all_order_that_no_sample_found(
 def test_only_hot_keys_of_large_tables_are_found(spark, hot_rows):
     assert find_hot_keys(hot_rows, "key") is None
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert list(find_hot_keys(hot_rows, "key").lanes) == [0]
+        assert lanes_by_key(hot_rows, "key").keys() == {0}
         assert find_hot_keys(hot_rows, "value") is None
         assert find_hot_keys(hot_rows.where("value = 0"), "key") is None
 
@@ -102,7 +109,39 @@ def test_only_hot_keys_of_large_tables_are_found(spark, hot_rows):
 def test_a_key_gets_lanes_in_proportion_to_its_rows(spark, small_partitions):
     rows = spark.range(2**14).selectExpr("if(id < 8192, 0, if(id < 9216, 1, id)) AS key")
     all_lanes = 32 * LANES_PER_PARTITION
-    assert find_hot_keys(rows, "key").lanes == {0: all_lanes / 2, 1: all_lanes / 16}
+    assert lanes_by_key(rows, "key") == {0: all_lanes / 2, 1: all_lanes / 16}
+
+
+def test_the_number_of_hot_keys_follows_the_number_of_partitions(spark, as_on_a_cluster):
+    rows = spark.range(60_000).selectExpr("id % 600 AS key")
+    assert find_hot_keys(rows, "key") is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(find_hot_keys(rows, "key").lanes) == 600
+
+
+def test_a_hot_pair_of_columns_is_salted(without_adaptive_help, hot_rows):
+    left = hot_rows.selectExpr("id", "string(key % 50) AS chart", "key DIV 50 AS position")
+    key = ["chart", "position"]
+    salted = salted_join(left, left.select(*key).distinct(), key, deal_by="id")
+    assert salted.count() == 60_000
+    assert largest_task_share(salted) < 0.1
+
+
+def test_a_filter_passes_through_the_salt(spark, without_adaptive_help, sample_tables):
+    negative = Shop.from_tables(spark, sample_tables).orders_with_customers.where(NEGATIVE)
+    steps = final_plan(negative).splitlines()
+    assert any("xxhash64(customer_id" in step for step in steps)
+    scan = next(at for at, step in enumerate(steps) if "FileScan" in step and "total_amount" in step)
+    first_shuffle = max(at for at in range(scan) if "Exchange" in steps[at])
+    assert any("Filter" in step and "< 0.0" in step for step in steps[first_shuffle:scan])
+
+
+def test_the_salt_reads_one_narrow_column(spark, without_adaptive_help, sample_tables):
+    shop = Shop.from_tables(spark, sample_tables)
+    items, hot = shop.raw(ORDER_ITEMS), shop.hot_keys(ORDER_ITEMS)
+    salted = having_match(items, shop.raw(ORDERS), "order_id", hot, "item_id")
+    plan = final_plan(salted.select("order_id"))
+    assert "ReadSchema: struct<item_id:string,order_id:string>" in plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -110,7 +149,7 @@ def test_a_key_gets_lanes_in_proportion_to_its_rows(spark, small_partitions):
 def test_a_salted_join_is_whole_and_even(spark, without_adaptive_help, hot_rows, how, first_key):
     left = hot_rows.selectExpr("nullif(key, 7) AS key", "string(value) AS value")
     right = spark.range(first_key, 2500).selectExpr("id AS key", "explode(array(1, 2)) AS version")
-    salted = skew_join(left, right, "key", how, find_hot_keys(left, "key"))
+    salted = skew_join(left, right, "key", how, find_hot_keys(left, "key"), "value")
     assert Counter(salted.collect()) == Counter(left.join(right, "key", how).collect())
     assert largest_task_share(salted) < 0.1
 
