@@ -27,9 +27,8 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias(DOC)
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A column name that the frame does not use."""
-    name = "_key"
+def spare_name(rows: DataFrame, name: str = "_key") -> str:
+    """A column name like the given one that the frame does not use."""
     while name in map(str.lower, rows.columns):
         name += "_"
     return name
@@ -42,6 +41,14 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return docs.drop(*keyed.columns).withColumn(key, doc_key()).join(keyed, key, how).drop(key)
 
 
+def attach_once(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each result row the columns of one row of its document, however often that is repeated."""
+    key = spare_name(docs)
+    keyed = results.withColumnRenamed(DOC, key)
+    single = docs.drop(*keyed.columns).withColumn(key, doc_key()).dropDuplicates([key])
+    return single.join(keyed, key).drop(key)
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc`` and ``text``, once for each ``doc`` that a stored table names.
 

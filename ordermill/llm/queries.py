@@ -7,11 +7,16 @@ token ids, the report has a digest of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.curriculum import measure, plan_curriculum, schedules_in_turn
 from ordermill.llm.documents import DOC, doc_id
+from ordermill.llm.embedding_dedup import embedding_groups
 from ordermill.llm.importance import resample_by_labels
 from ordermill.llm.licenses import scan_licenses
+from ordermill.llm.line_dedup import mark_duplicate_lines
+from ordermill.llm.near_dedup import near_duplicate_groups
 from ordermill.llm.packing import SEQUENCE_LENGTH, pack
 from ordermill.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from ordermill.llm.substring_dedup import remove_repeated_passages
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokens import Encoder, token_pieces
 from ordermill.sources.workspace import new_folder
@@ -23,6 +28,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def fuzzy_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that come earlier in the corpus, exactly or nearly."""
+    marked = mark_duplicate_lines(read_table(spark, tables_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return marked.select(doc_id(), "n_lines", n_removed, "removed_lines", "text")
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The license notices in each document, with their places and any changed wording."""
     scanned = scan_licenses(read_table(spark, tables_dir, "documents"))
@@ -50,6 +62,23 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def curriculum_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document the mix takes, and at which positions in training."""
+    sized = measure(read_table(spark, tables_dir, "documents"))
+    plan = plan_curriculum(sized, schedules_in_turn(sized))
+    report = plan.select(f"{DOC}.doc_id", "size", "source_size", "target", "taken", "positions")
+    return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of earlier ones, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), digest)
+
+
 def arrow_token_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +89,22 @@ def arrow_token_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select(
+        f"{DOC}.doc_id",
+        "n_shingles",
+        F.col("keeper.doc_id").alias("component_id"),
+        F.col("keeper.doc_id").eqNullSafe(F.col(f"{DOC}.doc_id")).alias("kept"),
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of close ones, its group, and whether it is the one that stays."""
+    return embedding_groups(read_table(spark, tables_dir, "embeddings"))
+
+
 def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's likeness to the well-labelled ones, and whether the sample keeps it."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
