@@ -39,7 +39,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     cues: str = CUES,
-    min_saving: float = 0.25,
+    min_saving: float = 0.4,
     max_changed: float = 0.15,
 ) -> DataFrame:
     """For each row: ``doc_id``, its distinct ``licenses`` in order of name, and the ``findings``.
@@ -90,8 +90,12 @@ class _Template:
         self.words = [word.lower() for word in _WORD.findall(text) if word]
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self._plain = zstandard.ZstdCompressor(level=6)
-        self._primed = zstandard.ZstdCompressor(level=6, dict_data=dictionary)
+        # These settings leave literals uncoded, so only matches with the template save anything.
+        matches_only = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4
+        )
+        self._plain = zstandard.ZstdCompressor(compression_params=matches_only)
+        self._primed = zstandard.ZstdCompressor(compression_params=matches_only, dict_data=dictionary)
         self.own_saving = self.saving(self.words)
 
     def block_around(self, cue: int, floor: int) -> slice:
