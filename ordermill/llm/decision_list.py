@@ -56,7 +56,7 @@ def learn_rules(
         grown = _grow(_subset(examples, growing), positive[growing], max_thresholds)
         if not grown:
             break
-        rule = _prune(grown, _subset(examples, ~growing), positive[~growing])
+        rule = _prune(grown, _subset(examples, ~growing), positive[~growing], min_precision)
         hit = _covered(rule, examples)
         if positive[hit].sum() < max(min_support, min_precision * hit.sum()):
             break
@@ -115,11 +115,13 @@ def _short_number_between(low: float, high: float) -> float:
     return next(value for value in shortened if abs(value - middle) <= (high - low) / 8)
 
 
-def _prune(rule: list[Threshold], examples: Examples, positive: np.ndarray) -> list[Threshold]:
-    """The shortest beginning of the rule that is most precise on examples it was not grown on."""
+def _prune(
+    rule: list[Threshold], examples: Examples, positive: np.ndarray, min_precision: float
+) -> list[Threshold]:
+    """Drop last thresholds if, among unseen examples, what they exclude is precise enough itself."""
 
-    def precision(beginning: list[Threshold]) -> float:
+    def worth(beginning: list[Threshold]) -> float:
         hit = _covered(beginning, examples)
-        return (positive[hit].sum() + 1) / (hit.sum() + 2)
+        return positive[hit].sum() - min_precision * hit.sum()
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=precision)
+    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
