@@ -53,10 +53,11 @@ class ImportanceModel:
         """Count every n-gram of both frames' texts into ``2 ** bits`` buckets.
 
         ``prior`` sightings are added both to a bucket's count in the target and to what the raw
-        model expects there, so a bucket with little evidence, or an empty target, is neutral.
+        model expects there, so a bucket with little evidence, or an empty target, is neutral. The
+        raw counts leave out the occurrence being scored, which would make every rare word a fault.
         """
         seen, everywhere = count_features(target, bits), count_features(raw, bits)
-        expected = everywhere * (seen.sum() / max(everywhere.sum(), 1))
+        expected = np.maximum(everywhere - 1, 0) * (seen.sum() / max(everywhere.sum(), 1))
         return cls(np.log((seen + prior) / (expected + prior)))
 
     def score(self, docs: DataFrame, seed: int = 0) -> DataFrame:
