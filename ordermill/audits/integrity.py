@@ -101,9 +101,14 @@ def orders_left_out(shop: Shop) -> DataFrame:
 def daily_volumes(shop: Shop, last_day: date, factor: float = 2, sigmas: float = 4) -> DataFrame:
     """Each day's orders against the median of the same weekday in the seven weeks before.
 
-    A lost export or a wrong default date passes every row-level rule and shows only here. A day is
-    a ``surge`` or a ``drop`` if it is off by ``factor``, and by more than chance explains in a
-    small shop. A day without orders has a row too, if some were expected.
+    A lost export or a wrong default date passes every row-level rule and shows only here. Every day
+    with an order has a row. So has a day without any if some were expected, up to ``last_day``,
+    where the delivery ends. The verdict is the first of these that fits:
+
+    * ``isolated``: the weekday has no order within seven weeks either way, as with a placeholder;
+    * ``no_history``: most earlier weeks have none, as when trading begins, but a near one is alike;
+    * ``surge`` or ``drop``: off by ``factor``, and by more than chance explains in a small shop;
+    * ``usual``.
     """
     weeks = 7
     dated = shop.valid(ORDERS).select("order_id", "order_date").dropna().distinct()
@@ -111,25 +116,31 @@ def daily_volumes(shop: Shop, last_day: date, factor: float = 2, sigmas: float =
     days = (
         dated.groupBy("order_date")
         .count()
-        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
         .groupBy(F.date_add("order_date", 7 * weeks_later).alias("order_date"))
         .agg(
             F.zeroifnull(F.sum(F.when(weeks_later == 0, F.col("count")))).alias("order_count"),
             F.collect_list(F.when(weeks_later > 0, F.col("count"))).alias("earlier"),
+            F.max(F.when(weeks_later != 0, F.col("count"))).alias("busiest_nearby"),
         )
     )
     median = F.zeroifnull(F.get(F.sort_array("earlier", asc=False), weeks // 2))
-    seen, usual = F.col("order_count"), F.col("usual_count")
-    # The square root of a count that varies by chance has a standard deviation of one half.
-    beyond_chance = 2 * F.abs(F.sqrt(seen) - F.sqrt(usual)) > sigmas
+    seen, usual, nearby = F.col("order_count"), F.col("usual_count"), F.col("busiest_nearby")
+
+    def far_above(high: Column, low: Column) -> Column:
+        # The square root of a count that varies by chance has a standard deviation of one half.
+        return (high >= low * factor) & (2 * (F.sqrt(high) - F.sqrt(low)) > sigmas)
+
     verdict = (
-        F.when(beyond_chance & (seen >= usual * factor), "surge")
-        .when(beyond_chance & (seen * factor <= usual), "drop")
+        F.when(nearby.isNull(), "isolated")
+        .when((usual == 0) & ~far_above(seen, nearby), "no_history")
+        .when(far_above(seen, usual), "surge")
+        .when(far_above(usual, seen), "drop")
         .otherwise("usual")
     )
     return (
         days.withColumn("usual_count", median)
-        .where((F.col("order_date") <= last_day) & (seen + usual > 0))
+        .where((seen > 0) | (usual > 0) & (F.col("order_date") <= last_day))
         .select("order_date", seen, usual, verdict.alias("verdict"))
     )
 

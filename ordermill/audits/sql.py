@@ -210,18 +210,23 @@ DAILY_ORDER_VOLUMES = f"""{SHOP},
 counted AS (
     SELECT order_date, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY order_date),
 calendar AS (
-    SELECT unnest(generate_series(
-        min(order_date) - 49, DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS order_date
+    SELECT unnest(generate_series(min(order_date) - 49, max(order_date) + 49, INTERVAL 1 DAY))::DATE
+        AS order_date
     FROM counted),
 days AS (
     SELECT order_date, coalesce(n, 0) AS order_count,
-        median(coalesce(n, 0)) OVER (PARTITION BY weekday(order_date) ORDER BY order_date
-            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)::BIGINT AS usual_count
-    FROM calendar LEFT JOIN counted USING (order_date))
-SELECT *, CASE WHEN abs(sqrt(order_count) - sqrt(usual_count)) <= 2 THEN 'usual'
+        median(coalesce(n, 0)) OVER (weekdays ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)::BIGINT
+            AS usual_count,
+        max(n) OVER (weekdays ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW) AS near
+    FROM calendar LEFT JOIN counted USING (order_date)
+    WINDOW weekdays AS (PARTITION BY weekday(order_date) ORDER BY order_date))
+SELECT * EXCLUDE near, CASE WHEN near IS NULL THEN 'isolated'
+    WHEN usual_count = 0 AND (order_count < 2 * near OR sqrt(order_count) - sqrt(near) <= 2)
+        THEN 'no_history'
+    WHEN abs(sqrt(order_count) - sqrt(usual_count)) <= 2 THEN 'usual'
     WHEN order_count >= 2 * usual_count THEN 'surge'
     WHEN 2 * order_count <= usual_count THEN 'drop' ELSE 'usual' END AS verdict
-FROM days WHERE order_count > 0 OR usual_count > 0
+FROM days WHERE order_count > 0 OR usual_count > 0 AND order_date <= DATE '2025-12-31'
 """
 
 ORPHANED_ITEMS_RELINK = f"""{SHOP},

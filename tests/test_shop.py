@@ -133,19 +133,27 @@ def test_each_refund_is_judged_alone_and_all_are_counted(shop_of):
     assert [tuple(row) for row in top.collect()] == [("C1", 319.51, 6), ("C2", None, 1)]
 
 
-def test_a_lost_day_and_a_doubled_day_stand_out(shop_of):
+def test_lost_doubled_and_placeholder_days_stand_out_and_no_order_is_left_out(shop_of):
     first_day = date(2025, 1, 1).toordinal()
-    volumes = dict.fromkeys(range(70), 30) | {60: 0, 62: 40, 65: 90}
+    volumes = dict.fromkeys(range(70), 30) | {3: 200, 60: 0, 62: 40, 65: 90, 75: 30}
+    placeholders = {date(1970, 1, 1): 1, date(2099, 12, 31): 27}
+    volumes |= {day.toordinal() - first_day: count for day, count in placeholders.items()}
     orders = [
         order(f"O{day}-{n}", day=str(date.fromordinal(first_day + day)))
         for day, count in volumes.items()
         for n in range(count)
     ]
     days = daily_volumes(shop_of(orders), date.fromordinal(first_day + 69))
-    assert rows_of(days.where("order_date >= '2025-02-01' AND verdict <> 'usual'")) == [
+    assert rows_of(days.where("verdict NOT IN ('usual', 'no_history')")) == [
+        (date(1970, 1, 1), 1, 0, "isolated"),
+        (date(2025, 1, 4), 200, 0, "surge"),
         (date(2025, 3, 2), 0, 30, "drop"),
         (date(2025, 3, 7), 90, 30, "surge"),
+        (date(2099, 12, 31), 27, 0, "isolated"),
     ]
+    first_weeks = [(date(2025, 1, day),) for day in range(1, 29) if day != 4]
+    assert rows_of(days.where("verdict = 'no_history'"), "order_date") == first_weeks
+    assert sum(count for (count,) in rows_of(days, "order_count")) == len(orders)
 
 
 def test_reports_on_stored_views_do_not_read_the_delivery_again(spark, awkward_tables):
