@@ -1,20 +1,24 @@
-"""Each item's most frequent companions, counted exactly even when some baskets are enormous.
+"""Each item's most frequent companions, counted exactly even when many baskets are enormous.
 
-A catch-all basket may hold the whole catalogue, and listing its pairs would never finish. The
-largest baskets are therefore not expanded at all. Each item gets a bit mask of those it lies in,
-and two items share as many of them as their masks share bits. Only the other baskets yield pairs,
-in tiles of bounded size.
+Items too rare to have a companion go first. A basket of ordinary size then yields its pairs from
+one array. An oversized one may hold the whole catalogue, so its items are not paired. Instead,
+items that lie in exactly the same oversized baskets form a class, and only classes are compared, by
+bit masks of 64 baskets each and in tiles of bounded size.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import find_hot_keys, salted_join, skew_join
 from ordermill.operators.picking import top_per_group
-from ordermill.sources.workspace import materialize
+from ordermill.operators.split_window import SplitWindow
+from ordermill.sources.workspace import materialize, scratch_folder
 
+# A basket with more items than a tile is oversized.
 TILE_SIZE = 128
-MASK_BITS = 63
+WORD_BITS = 64
 
 
 def top_companions(
@@ -25,107 +29,106 @@ def top_companions(
     Companions share at least ``min_together`` baskets with the item and are ranked by that number,
     then by id. The columns are item, rank, companion, together, confidence and lift.
     """
-    members = materialize(members)
-    census = materialize(_census(members, tile_size))
-    (basket_count,) = census.agg(F.zeroifnull(F.sum("baskets"))).first()
-    masked = census.dropna().orderBy(F.desc("size"), "basket").take(MASK_BITS)
-    bit = _mask_bit([row.basket for row in masked])
-
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-    items = materialize(items.where(F.col("baskets") >= min_together))
-
-    sightings = _pairs(members.where(bit == 0), census, tile_size).withColumn("seen", F.lit(1))
-    if len(masked) >= min_together:
-        unseen = _best_pairs_by_mask(items, count, min_together, tile_size)
-        sightings = sightings.unionByName(unseen.withColumn("seen", F.lit(0)))
-    pairs = sightings.groupBy("a", "b").agg(F.sum("seen").alias("seen"))
-    for side in "ab":
-        pairs = skew_join(pairs, items.toDF(side, f"baskets_{side}", f"mask_{side}"), side)
-
-    both_ways = F.expr("stack(2, a, baskets_a, b, baskets_b, b, baskets_b, a, baskets_a)")
-    directed = (
-        pairs.withColumn("together", F.col("seen") + _shared_bits("mask_a", "mask_b"))
-        .where(F.col("together") >= min_together)
-        .select("together", both_ways.alias("item", "baskets", "companion", "companion_baskets"))
-    )
-    best = top_per_group(directed, ["item"], [F.desc("together"), "companion"], count, "rank")
-    confidence = F.col("together") / F.col("baskets")
-    return best.select(
-        "item",
-        "rank",
-        "companion",
-        "together",
-        confidence.alias("confidence"),
-        (confidence / (F.col("companion_baskets") / basket_count)).alias("lift"),
+    with scratch_folder(members.sparkSession, "companions") as scratch:
+        store = partial(materialize, scratch=scratch)
+        members = store(members)
+        basket_count = members.select("basket").distinct().count()
+        frequent = store(members.groupBy("item").count().where(F.col("count") >= min_together))
+        members = store(salted_join(members, frequent, "item", "left_semi", "basket"))
+
+        sizes = members.groupBy("basket").count().where(F.col("count") > tile_size)
+        by_size = SplitWindow([], [F.desc("count"), "basket"])
+        oversized = store(by_size.row_number(store(sizes), "number", scratch))
+        ordinary = salted_join(members, oversized, "basket", "left_anti", "item")
+        bulk = store(salted_join(members, oversized, "basket", deal_by="item").select("number", "item"))
+        items = store(frequent.toDF("item", "baskets").join(_classes(bulk), "item", "left"))
+        holdings = store(salted_join(bulk, items, "item").select("number", "class").distinct())
+        overlaps = store(_overlaps(store(_masks(holdings)), tile_size))
+
+        unseen = _best_pairs_by_class(items, overlaps.where(F.col("shared") >= min_together), count)
+        sightings = _pairs(ordinary).unionByName(unseen, allowMissingColumns=True)
+        pairs = store(sightings.groupBy("a", "b").agg(F.count("seen").alias("seen")))
+        described = pairs
+        for side, other in ("ab", "ba"):
+            facts = items.toDF(side, f"baskets_{side}", f"class_{side}")
+            described = skew_join(described, facts, side, "inner", find_hot_keys(pairs, side), other)
+        counted = salted_join(store(described), overlaps, ["class_a", "class_b"], "left", ["a", "b"])
+
+        both_ways = F.expr("stack(2, a, baskets_a, b, baskets_b, b, baskets_b, a, baskets_a)")
+        directed = (
+            counted.withColumn("together", F.col("seen") + F.zeroifnull("shared"))
+            .where(F.col("together") >= min_together)
+            .select("together", both_ways.alias("item", "baskets", "companion", "companion_baskets"))
+        )
+        best = top_per_group(directed, ["item"], [F.desc("together"), "companion"], count, "rank")
+        confidence = (F.col("together") / F.col("baskets")).alias("confidence")
+        lift = (confidence / (F.col("companion_baskets") / basket_count)).alias("lift")
+        return materialize(best.select("item", "rank", "companion", "together", confidence, lift))
+
+
+def _pairs(ordinary: DataFrame) -> DataFrame:
+    """One ``seen`` (a, b) row with a < b for each ordinary basket that holds both."""
+    baskets = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    return baskets.select("items", F.posexplode("items").alias("position", "a")).select(
+        "a", F.explode(later).alias("b"), F.lit(True).alias("seen")
     )
 
 
-def _census(members: DataFrame, tile_size: int) -> DataFrame:
-    """The ``size`` of each basket larger than a tile. One more row counts the other ``baskets``."""
-    oversized = F.when(F.col("count") > tile_size, F.col("basket"))
-    return (
-        members.groupBy("basket")
-        .count()
-        .groupBy(oversized.alias("basket"))
-        .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
-    )
-
+def _classes(bulk: DataFrame) -> DataFrame:
+    """Each item's ``class``: a 128-bit digest of the set of oversized baskets that hold it."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "number")).alias(half) for half in ("high", "low"))
+    return bulk.groupBy("item").agg(F.struct(*halves).alias("class"))
 
-def _mask_bit(masked_baskets: list) -> Column:
-    """The bit of a row's basket, or 0 if the basket has none."""
-    if not masked_baskets:
-        return F.lit(0).cast("long")
-    bits = F.array(*(F.lit(1 << position).cast("long") for position in range(len(masked_baskets))))
-    return F.zeroifnull(F.try_element_at(F.map_from_arrays(F.lit(masked_baskets), bits), "basket"))
 
+def _masks(holdings: DataFrame) -> DataFrame:
+    """Each class's ``mask`` in each ``group`` of baskets, with the ``size`` of that group.
 
-def _shared_bits(first: str, second: str) -> Column:
-    return F.bit_count(F.col(first).bitwiseAND(F.col(second)))
+    The 64 baskets of a word are one group if they overlap enough for that to save comparisons.
+    """
+    bit = F.expr(f"shiftleft(1L, int(number % {WORD_BITS}))")
+    in_words = holdings.withColumns({"word": F.expr(f"number DIV {WORD_BITS}"), "bit": bit})
+    baskets = in_words.groupBy("word", "number").count()
+    apart = baskets.groupBy("word").agg(F.sum(F.pow("count", 2)).alias("cost_apart"))
+    words = in_words.groupBy("word").agg(F.count_distinct("class").alias("union")).join(apart, "word")
+    as_one = F.pow("union", 2) < F.col("cost_apart")
+    groups = baskets.join(words, "word").select(
+        "number",
+        F.when(as_one, F.col("word") * WORD_BITS).otherwise(F.col("number")).alias("group"),
+        F.when(as_one, F.col("union")).otherwise(F.col("count")).alias("size"),
+    )
+    grouped = skew_join(in_words, groups, "number", "inner", find_hot_keys(holdings, "number"), "class")
+    return grouped.groupBy("group", "size", "class").agg(F.bit_or("bit").alias("mask"))
 
 
-def _pairs(members: DataFrame, census: DataFrame, tile_size: int) -> DataFrame:
-    """One (a, b) row with a < b for each basket that holds both.
+def _overlaps(masks: DataFrame, tile_size: int) -> DataFrame:
+    """The oversized baskets ``shared`` by two classes, both ways and for a class with itself.
 
-    A basket larger than a tile is cut into several, and each pair of tiles is its own join key.
+    A group larger than a tile is cut into several, and each pair of tiles is its own join key.
     """
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    tiled = skew_join(members, census, "basket", "left").select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), tiles).alias("own"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    first, second = tiled.toDF("basket", "a", "x", "y"), tiled.toDF("basket", "b", "y", "x")
-    return first.join(second.hint("merge"), ["basket", "x", "y"]).where("a < b").select("a", "b")
+    tiles = F.ceil(F.col("size") / tile_size)
+    own, other = F.pmod(F.xxhash64("class"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = masks.select("group", "class", "mask", own, other)
+    first = tiled.toDF("group", "class_a", "mask_a", "x", "y")
+    second = tiled.toDF("group", "class_b", "mask_b", "y", "x")
+    shared = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    met = first.join(second.hint("merge"), ["group", "x", "y"]).where(shared > 0)
+    return met.groupBy("class_a", "class_b").agg(F.sum(shared).alias("shared"))
 
 
-def _best_pairs_by_mask(
-    items: DataFrame, count: int, min_together: int, tile_size: int
-) -> DataFrame:
-    """The pairs that could rank on masked baskets alone: ``count + 1`` per item at most.
+def _best_pairs_by_class(items: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
+    """The pairs that could rank on oversized baskets alone: ``count + 1`` per item at most.
 
-    Items with equal masks tie on those baskets and ties go to the smaller id, so each mask is
+    Items of one class tie on those baskets and ties go to the smaller id, so each class is
     represented by its first few items. The extra one allows for an item meeting itself.
     """
-    eligible = items.where(F.bit_count("mask") >= min_together).select("item", "mask")
-    masks = eligible.select("mask").distinct()
-    mask_members = masks.select(
-        F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))).alias("basket"),
-        F.col("mask").alias("item"),
-    ).where(F.bit_get("item", "basket") == 1)
-    related = (
-        _pairs(mask_members, _census(mask_members, tile_size), tile_size)
-        .where(_shared_bits("a", "b") >= min_together)
-        .distinct()
-        .selectExpr("stack(2, a, b, b, a) AS (mask, other_mask)")
-        .unionByName(masks.withColumn("other_mask", F.col("mask")))
-    )
-    leaders = top_per_group(eligible, ["mask"], ["item"], count + 1, "_rank")
-    offers = skew_join(related, leaders.drop("_rank").toDF("companion", "other_mask"), "other_mask")
-    by_overlap = [_shared_bits("mask", "other_mask").desc(), "companion"]
-    shortlists = top_per_group(offers, ["mask"], by_overlap, count + 1, "_rank")
+    classed = items.select("item", "class").dropna().toDF("item", "class_a")
+    leaders = top_per_group(classed, ["class_a"], ["item"], count + 1, "_rank").drop("_rank")
+    offers = salted_join(overlaps, leaders.toDF("companion", "class_b"), "class_b", deal_by="class_a")
+    by_overlap = [F.desc("shared"), "companion"]
+    shortlists = top_per_group(offers, ["class_a"], by_overlap, count + 1, "_rank")
     return (
-        skew_join(eligible, shortlists, "mask")
+        salted_join(classed, shortlists, "class_a", deal_by="item")
         .where("item <> companion")
         .selectExpr("least(item, companion) AS a", "greatest(item, companion) AS b")
     )

@@ -44,10 +44,10 @@ class SplitWindow:
     groups: Sequence[str]
     order: Sequence[Column | str]
 
-    def row_number(self, rows: DataFrame, name: str) -> DataFrame:
+    def row_number(self, rows: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
         """Number the rows of each group from 1."""
-        counted = self.apply(rows, **{name: sum_before(F.lit(1))})
-        return counted.withColumn(name, F.col(name) + 1)
+        counted = self.over(self.slice(rows, scratch), **{name: sum_before(F.lit(1))})
+        return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
 
     def apply(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure."""
