@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import HotKeys, find_hot_keys, skew_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, successive_tables
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node <> root").distinct())
-    while True:
-        handed_over = _large_star(links, find_hot_keys(links, "root"))
-        stepped = _small_star(handed_over, find_hot_keys(links, "node"))
-        stepped = materialize(stepped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
-        links = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return links
+    with successive_tables(edges.sparkSession, "components") as store:
+        links = store(links.where("node <> root").distinct())
+        while True:
+            handed_over = _large_star(links, find_hot_keys(links, "root"))
+            stepped = _small_star(handed_over, find_hot_keys(links, "node"))
+            stepped = store(stepped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+            links = stepped.drop("moved")
+            if stepped.where("moved").isEmpty():
+                return materialize(links)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import salted_join, skew_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, successive_tables
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -30,13 +30,14 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     )
     surviving = _extended(candidates)
     levels = []
-    while True:
-        candidates = _extended(materialize(_merged(surviving)))
-        counted = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
-        if levels[-1].isEmpty():
-            return union_all(levels)
-        surviving = skew_join(candidates, levels[-1], "items", "left_semi")
+    with successive_tables(members.sparkSession, "item-sets") as store:
+        while True:
+            candidates = _extended(store(_merged(surviving)))
+            counted = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+            levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+            if levels[-1].isEmpty():
+                return union_all(levels)
+            surviving = skew_join(candidates, levels[-1], "items", "left_semi")
 
 
 def _extended(table: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import find_hot_keys, skew_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, scratch_folder
+
+# Values divided by this can be added up by the trillion without overflow.
+_HEADROOM = 2.0**80
 
 
 def clipped_values(
@@ -21,39 +24,49 @@ def clipped_values(
     The passes work on counts per distinct value, and a group leaves as soon as a pass removes
     nothing from it, so later passes are small.
     """
-    remaining = materialize(rows.groupBy(group, value).agg(F.count("*").alias("weight")))
-    passes = []
-    for number in count(1):
-        judged = materialize(_judge(remaining, group, value, sigmas, slack))
-        passes.append(judged.withColumn("removed_in_pass", F.lit(number)))
-        if judged.where("removed").isEmpty():
-            break
-        remaining = judged.where("NOT settled AND NOT removed").select(group, value, "weight")
+    with scratch_folder(rows.sparkSession, "clipping") as scratch:
+        remaining = materialize(rows.groupBy(group, value).agg(F.count("*").alias("weight")), scratch)
+        passes = []
+        for number in count(1):
+            judged = materialize(_judge(remaining, group, value, sigmas, slack), scratch)
+            passes.append(judged.withColumn("removed_in_pass", F.lit(number)))
+            if judged.where("removed").isEmpty():
+                break
+            remaining = judged.where("NOT settled AND NOT removed").select(group, value, "weight")
 
-    history = union_all(passes)
-    final = history.where("settled").groupBy(group).agg(F.min("mean").alias("final_mean"))
-    return skew_join(history.where("removed").select(group, value, "removed_in_pass"), final, group)
+        history = union_all(passes)
+        final = history.where("settled").groupBy(group).agg(F.min("mean").alias("final_mean"))
+        removed = history.where("removed").select(group, value, "removed_in_pass")
+        return materialize(skew_join(removed, final, group))
 
 
 def _judge(counts: DataFrame, group: str, value: str, sigmas: float, slack: float) -> DataFrame:
-    """One pass. The spread is summed around the known mean, which avoids cancellation."""
+    """One pass. The spread is summed around the known mean, which avoids cancellation.
+
+    Distances are in units of a power of two near the group's largest magnitude. That changes no
+    digit, and keeps the square of an absurd value from overflowing and hiding every outlier.
+    """
 
     def weighted_mean(term: Column) -> Column:
         return F.sum(term * F.col("weight")) / F.sum("weight")
 
-    hot = find_hot_keys(counts, group)
-    distance = F.abs(F.col(value) - F.col("mean"))
-    means = counts.groupBy(group).agg(weighted_mean(F.col(value)).alias("mean"))
+    hot, amount, unit = find_hot_keys(counts, group), F.col(value), F.col("unit")
+    largest = F.greatest(F.max(F.abs(amount)), F.lit(2.0))
+    mean = F.when(largest > _HEADROOM, weighted_mean(amount / _HEADROOM) * _HEADROOM)
+    means = counts.groupBy(group).agg(
+        mean.otherwise(weighted_mean(amount)).alias("mean"),
+        F.pow(2.0, F.floor(F.log2(largest)) - 1).alias("unit"),
+    )
+    distance = F.abs(amount / unit - F.col("mean") / unit)
     limits = (
-        skew_join(counts, means, group, hot=hot)
-        .groupBy(group)
+        skew_join(counts, means, group, hot=hot, deal_by=value)
+        .groupBy(group, "mean", "unit")
         .agg(
-            F.min("mean").alias("mean"),
-            (sigmas * F.sqrt(weighted_mean(distance * distance)) + slack).alias("reach"),
+            (sigmas * F.sqrt(weighted_mean(distance * distance)) + slack / unit).alias("reach"),
             F.max(distance).alias("furthest"),
         )
     )
-    return skew_join(counts, limits, group, hot=hot).select(
+    return skew_join(counts, limits, group, hot=hot, deal_by=value).select(
         *counts.columns,
         "mean",
         (distance > F.col("reach")).alias("removed"),

@@ -8,8 +8,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,14 +52,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None, *partition_by: str) -> DataFrame:
     """Compute the rows once and return them as a table, inside ``scratch`` if that is given."""
     spark = rows.sparkSession
     table = f"{scratch or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    rows.write.parquet(table)
+    rows.write.parquet(table, partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[..., DataFrame]]:
+    """A ``materialize`` for the passes of a loop, in which each table replaces the one before."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return materialize(rows, latest.enter_context(scratch_folder(spark, purpose)))
+
+        yield store
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)

@@ -114,6 +114,13 @@ def test_clipping_uncovers_errors_that_larger_ones_hide(spark):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("absurd", [1e6, 1e160, 1.7e308, -1.7e308])
+def test_an_absurd_price_does_not_hide_the_others(spark, absurd):
+    rows = [("P1", price) for price in [10.0] * 50 + [1000.0, absurd, absurd]]
+    found = clipped_values(spark.createDataFrame(rows, "g string, v double"), "g", "v", 4, 0.01)
+    assert_same_rows(found.collect(), [("P1", absurd, 1, 10.0), ("P1", 1000.0, 2, 10.0)])
+
+
 def test_frequent_product_sets(spark, tables):
     holders = defaultdict(set)
     for order, product in run_sql(tables, BASKETS):
@@ -131,12 +138,14 @@ def test_frequent_sets_have_no_size_limit(spark):
     assert {row.baskets for row in found} == {4}
 
 
-@pytest.mark.parametrize("large_baskets", [0, 2, 5, 80])
-def test_companions_are_exact_around_large_baskets(spark, large_baskets):
+@pytest.mark.parametrize(
+    ("large_baskets", "sizes"),
+    [(0, (40, 90)), (2, (40, 90)), (5, (40, 90)), (80, (9, 25)), (200, (9, 11)), (150, (9, 90))],
+)
+def test_companions_are_exact_around_large_baskets(spark, large_baskets, sizes):
     generator = random.Random(large_baskets)
     catalogue = [f"P{n}" for n in range(90)]
     baskets = [set(generator.sample(catalogue[:30], generator.randint(1, 4))) for _ in range(200)]
-    sizes = (40, 90) if large_baskets < 10 else (9, 25)
     baskets += [
         set(generator.sample(catalogue, generator.randint(*sizes))) for _ in range(large_baskets)
     ]
@@ -144,10 +153,10 @@ def test_companions_are_exact_around_large_baskets(spark, large_baskets):
     assert_same_rows(found.collect(), companions_from_all_pairs(baskets, 5, 3))
 
 
-def test_baskets_holding_a_whole_catalogue_are_not_expanded(spark):
-    catalogue = 200_000
-    members = spark.range(3 * catalogue).select(
+@pytest.mark.parametrize(("baskets", "catalogue"), [(3, 200_000), (100, 20_000)])
+def test_baskets_holding_a_whole_catalogue_are_not_expanded(spark, baskets, catalogue):
+    members = spark.range(baskets * catalogue).select(
         F.floor(F.col("id") / catalogue).alias("basket"), (F.col("id") % catalogue).alias("item")
     )
     chosen = top_companions(members, 5, 3).groupBy("companion", "together").count()
-    assert rows_of(chosen) == [*((n, 3, catalogue - 1) for n in range(5)), (5, 3, 5)]
+    assert rows_of(chosen) == [*((n, baskets, catalogue - 1) for n in range(5)), (5, baskets, 5)]
