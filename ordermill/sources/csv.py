@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.validation import Feed
 
+# An export that lost its line ends is one long record. Beyond this many fields the reader fails.
+# It costs each open file four bytes per field.
+MAX_FIELDS = 1_000_000
+
 DELIVERY_OPTIONS = {
+    "maxColumns": MAX_FIELDS,
     "header": True,
     "enforceSchema": True,
     "mode": "PERMISSIVE",
@@ -44,7 +49,10 @@ def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files. Spaces are kept, since they are often why a row is bad."""
+    """Replace a folder of CSV files. Spaces are kept, since they are often why a row is bad.
+
+    Spark empties the folder first, so a write that fails leaves neither the old rows nor the new.
+    """
     writer = rows.write.options(**_WRITTEN_OPTIONS)
     writer.csv(path, "overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

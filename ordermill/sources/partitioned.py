@@ -1,7 +1,8 @@
 """A partitioned Parquet table that can be replaced whole or a few partitions at a time.
 
 Every change is one of Spark's own overwrites, committed only once all tasks have succeeded, so a
-lost executor leaves no partial or doubled rows.
+lost executor leaves no partial or doubled rows. If the whole write fails, ``write_partitions`` has
+changed nothing, but ``write`` has already removed the old rows.
 """
 
 import uuid

@@ -8,14 +8,16 @@ import pytest
 from ordermill.operators.validation import ROW_ID
 from ordermill.plans import sql
 from ordermill.plans.feeds import ORDERS, read_order_archive, read_raw
+from ordermill.plans.queries import csv_raw_scan, csv_typed_scan, csv_validated_ingest
 from ordermill.sources.batches import in_order, in_turns, whole_groups
 from ordermill.sources.bookmark import Bookmark, fingerprint
 from ordermill.sources.csv import read_text, read_typed, read_written, write_csv
 from ordermill.sources.files import DeliveredFiles, restore_files
 from ordermill.sources.partitioned import PartitionedTable
-from ordermill.sources.workspace import materialize, scratch_folder, shared_root
+from ordermill.sources.workspace import materialize, scratch_folder, shared_root, successive_tables
+from ordermill.streaming.queries import stream_order_file_ingest
 from tests.awkward import ODD_TEXT
-from tests.support import assert_matches_sql, assert_same_rows, files_under, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, files_under, rows_of, write_tables
 
 
 @pytest.fixture
@@ -41,6 +43,18 @@ def test_fields_bind_by_position(spark, ragged_file):
     ]
 
 
+@pytest.mark.parametrize(
+    "query", [csv_raw_scan, csv_typed_scan, csv_validated_ingest, stream_order_file_ingest]
+)
+def test_a_record_of_very_many_fields_only_loses_the_extra_ones(spark, tmp_path, query):
+    def result(name: str, record: str) -> list[tuple]:
+        lines = [("a.csv", 1, "header"), ("a.csv", 2, record), ("a.csv", 3, "O2,C1,,paid,6,")]
+        return rows_of(query(spark, write_tables(tmp_path / name, order_file_lines=lines)))
+
+    record = "O1,C1,2024-01-05,paid,5,0"
+    assert result("wide", record + ",x" * 21_000) == result("plain", record) != []
+
+
 def test_a_bad_number_spoils_only_its_own_field(spark, ragged_file):
     typed = rows_of(read_typed(spark, ragged_file, ORDERS))
     assert typed[1] == ("O2", None, "2024-01-05", ' a, "b"', None, 7.0)
@@ -124,3 +138,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_each_table_of_a_loop_replaces_the_one_before(spark):
+    def folders() -> int:
+        return len(list(Path(shared_root(spark)).glob("passes-*")))
+
+    with successive_tables(spark, "passes") as store:
+        rows = store(store(store(spark.range(5)).where("id > 0")).where("id > 2"))
+        assert rows_of(rows) == [(3,), (4,)] and folders() == 1
+    assert folders() == 0
