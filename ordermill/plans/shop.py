@@ -52,19 +52,21 @@ class Shop:
         self,
         open_raw: Callable[[Feed], DataFrame],
         hot_keys: Callable[[Feed], HotKeys | None] | None = None,
+        scratch: str | None = None,
         **given: DataFrame,
     ):
         """``open_raw`` reads a feed as text. ``given`` frames stand in for the views they name.
 
         ``hot_keys`` gives the parent ids that very many of a feed's rows name. By default they are
-        found in a sample, once per feed and only when a join needs them.
+        found in a sample, once per feed and only when a join needs them. A summary that needs a
+        working table keeps it in ``scratch``, if that is given.
         """
         unknown = [name for name in given if not isinstance(vars(Shop).get(name), cached_property)]
         if unknown:
             raise TypeError(f"Shop has no view named {', '.join(unknown)}")
         self.raw = cache(open_raw)
         self.hot_keys = hot_keys or cache(self._sample_hot_keys)
-        self._given = given
+        self.scratch, self._given = scratch, given
         vars(self).update(given)
 
     @classmethod
@@ -79,7 +81,7 @@ class Shop:
 
     def replacing(self, **views: DataFrame) -> Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
-        return Shop(self.raw, self.hot_keys, **(self._given | views))
+        return Shop(self.raw, self.hot_keys, self.scratch, **(self._given | views))
 
     def storing(self, *views: str) -> Shop:
         """A shop with some views computed in turn and stored, for many reports to share."""

@@ -26,16 +26,15 @@ def lifetime_rankings(shop: Shop) -> DataFrame:
         .select("country", "customer_id", "customer_tier", "lifetime_net_spend")
     )
     by_spend = SplitWindow(["country"], [F.desc("lifetime_net_spend"), "customer_id"])
-    ranked = by_spend.row_number(spend, "country_rank")
+    ranked = by_spend.row_number(spend, "country_rank", shop.scratch)
     return ranked.withColumn("country_rank", F.col("country_rank").cast("int"))
 
 
 def rolling_order_counts(shop: Shop) -> DataFrame:
     """For each published order, how many orders its customer placed in the trailing week."""
     orders = shop.published_orders.select("customer_id", "order_id", "order_date")
-    return trailing_count(
-        orders, "customer_id", "order_date", ROLLING_DAYS_BACK, "rolling_7_day_order_count"
-    )
+    name, hot = "rolling_7_day_order_count", shop.hot_keys(ORDERS)
+    return trailing_count(orders, "customer_id", "order_date", ROLLING_DAYS_BACK, name, hot)
 
 
 def category_revenue(lines: DataFrame) -> DataFrame:

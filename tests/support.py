@@ -1,13 +1,17 @@
 """Helpers to write small tables, run SQL on them and compare rows."""
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.validation import ROW_ID
@@ -33,6 +37,7 @@ TABLES = {
     ],
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+PLAIN_EVENT_LOG = {"spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
 
 
 # Raw rows made up for the tests, the email addresses included. Only what matters need be given.
@@ -134,6 +139,39 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Work:
+    """The rows that each stage read from files, and those that it wrote to a shuffle."""
+
+    read: Counter = field(default_factory=Counter)
+    shuffled: Counter = field(default_factory=Counter)
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """The work of a block, filled in when it ends from an event log that is kept in ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    location, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", no_attempt, location, SparkConf().setAll(PLAIN_EVENT_LOG.items())._jconf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield (work := Work())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.read[event["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
+            work.shuffled[event["Stage ID"]] += written
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

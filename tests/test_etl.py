@@ -10,7 +10,8 @@ from ordermill.__main__ import main
 from ordermill.plans import outputs, sql
 from ordermill.plans.etl import Milestone, count_outputs, export_delivery
 from ordermill.plans.feeds import CUSTOMERS, read_raw_tables
-from tests.support import assert_matches_sql, deliver, files_under, rows_of
+from ordermill.sources.workspace import shared_root
+from tests.support import DELIVERY, assert_matches_sql, deliver, files_under, measured, rows_of
 
 EXPECTED = {
     "rejected_orders": sql.REJECTED_ORDERS,
@@ -108,3 +109,21 @@ def test_a_missing_input_is_an_error_before_anything_is_written(spark, tmp_path,
 def test_reports_can_start_from_the_csv_exports(spark, tmp_path):
     shop = Shop.from_delivery(spark, deliver(tmp_path))
     assert rows_of(shop.order_grain, "order_id", "net_amount") == [("O1", 90.0), ("O2", 50.0)]
+
+
+def test_an_export_that_lost_its_line_ends_does_not_stop_the_run(spark, tmp_path):
+    first, *others = DELIVERY["orders"]
+    run_etl(spark, deliver(tmp_path / "in", orders=[first + ",x" * 21_000, *others]), str(tmp_path))
+    assert rows_of(outputs.LINE_TABLE.read(spark, str(tmp_path)), "order_id") == [("O1",), ("O2",)]
+
+
+def test_a_run_shuffles_the_lines_three_times_and_leaves_no_working_table(
+    spark, as_on_a_cluster, tmp_path
+):
+    lines = [f"L{n},O{1 + n % 2},P1,1,5,toys" for n in range(20_000)]
+    folders = set(Path(shared_root(spark)).iterdir())
+    with measured(spark, tmp_path / "events") as work:
+        run_etl(spark, deliver(tmp_path / "in", order_items=lines), str(tmp_path / "out"))
+    # To drop copies, to meet their orders, and to be written by month.
+    assert [rows for rows in work.shuffled.values() if rows > 2_000] == [20_000] * 3
+    assert set(Path(shared_root(spark)).iterdir()) == folders
