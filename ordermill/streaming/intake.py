@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.operators.joins import find_hot_keys, having_match, without_match
+from ordermill.operators.joins import find_hot_keys, without_match
 from ordermill.operators.validation import REASON, Feed, Screening
 from ordermill.plans import outputs
 from ordermill.plans.enrichment import MONTH, NEGATIVE, ORPHAN_COLUMNS, PUBLISHABLE, attach_orders
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.session import run_together
+from ordermill.sources.clustered import rows_named, store_clustered
 from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.runner import Job, checkpoint_path, each_batch
 from ordermill.streaming.state import AppendedTable, first_arrivals
@@ -63,8 +64,8 @@ class OrderIntake:
 class LineRouter:
     """Joins arriving lines to known orders and appends each to one of four tables.
 
-    ``orders`` are the stored orders with their customers. A batch first picks out those that it
-    names, so a small batch scans them once and never shuffles them.
+    ``orders`` are the stored orders with their customers. They are sorted once, and each batch
+    fetches only those that it names.
     """
 
     def __init__(self, orders: DataFrame, output_dir: str):
@@ -73,7 +74,7 @@ class LineRouter:
         def table(output: outputs.Output, *partition_by: str) -> AppendedTable:
             return AppendedTable(spark, output.path(output_dir), output.schema, partition_by)
 
-        self.orders, self.output_dir = orders, output_dir
+        self.orders, self.output_dir = store_clustered(orders, *ORDERS.columns), output_dir
         self.published = table(outputs.LINE_TABLE, *MONTH)
         self.orphans = table(outputs.ORPHANS)
         self.negative = table(outputs.NEGATIVE_LINES)
@@ -89,11 +90,12 @@ class LineRouter:
     def handle(self, items: DataFrame, batch_id: int) -> None:
         spark, hot = items.sparkSession, find_hot_keys(items, "order_id")
         with scratch_folder(spark, "routing") as scratch:
-            orders = materialize(having_match(self.orders, items, "order_id"), scratch)
+            orders = materialize(rows_named(self.orders, items, "order_id"), scratch)
+            orphans = without_match(items, orders, "order_id", hot, "item_id")
             routes = {
                 self.published: attach_orders(items, orders.where(PUBLISHABLE), hot),
                 self.negative: attach_orders(items, orders.where(NEGATIVE), hot),
-                self.orphans: without_match(items, orders, "order_id", hot).select(*ORPHAN_COLUMNS),
+                self.orphans: orphans.select(*ORPHAN_COLUMNS),
             }
             appends = [partial(table.append, rows, batch_id) for table, rows in routes.items()]
             run_together(spark, appends)

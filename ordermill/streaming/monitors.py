@@ -1,18 +1,21 @@
 """Watch the streams for trouble: excessive refunds, a broken source and late messages."""
 
+from collections.abc import Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import HotKeys, find_hot_keys, skew_join
+from ordermill.operators.joins import salted_join
 from ordermill.operators.split_window import SplitWindow, max_before
 from ordermill.operators.validation import Screening, valid_rows
 from ordermill.plans.enrichment import PUBLISHABLE, with_net_amount
 from ordermill.plans.feeds import ORDERS, RETURNS, message_schema
 from ordermill.plans.outputs import ParquetOutput
 from ordermill.session import run_together
+from ordermill.sources.clustered import rows_named
 from ordermill.sources.workspace import scratch_folder
 from ordermill.streaming.runner import Job, each_batch
 from ordermill.streaming.state import AppendedTable, CarriedTotals, first_arrivals
@@ -30,21 +33,29 @@ class RefundAlerts:
     """Appends an alert for each refund above its order's net amount, whichever arrives first.
 
     A stream-stream join would keep all returns of a catch-all order in one task's state. Here the
-    first arrivals of both sides are stored, and each batch joins its new rows to the stored ones
-    with a salted join. A pair is found in the batch of its later half only, and so just once.
+    first arrivals of both sides are stored sorted by order, and each batch fetches the counterparts
+    of its new rows. A pair is found in the batch of its later half only, and so just once.
     """
 
     _ORDER = ("order_id", "customer_id", "net_amount")
-    _REFUND = ("return_id", "order_id", "refund_amount")
-    _SCHEMA = (
-        "return_id string, order_id string, customer_id string, "
-        "refund_amount double, net_amount double"
-    )
+    _REFUND = ("order_id", "return_id", "refund_amount")
+    _TYPES = {
+        "return_id": "string",
+        "order_id": "string",
+        "customer_id": "string",
+        "refund_amount": "double",
+        "net_amount": "double",
+    }
 
     def __init__(self, spark: SparkSession, output_dir: str):
+        def table(folder: str, columns: Iterable[str], **layout) -> AppendedTable:
+            schema = ", ".join(f"{name} {self._TYPES[name]}" for name in columns)
+            return AppendedTable(spark, f"{output_dir}/{folder}", schema, **layout)
+
         self.spark, self.output_dir = spark, output_dir
-        self.seen = AppendedTable(spark, f"{output_dir}/state/orders_and_refunds", self._SCHEMA)
-        self.alerts = AppendedTable(spark, f"{output_dir}/alerts/refunds", self._SCHEMA)
+        self.orders = table("state/alert_orders", self._ORDER, cluster_by=self._ORDER)
+        self.refunds = table("state/alert_refunds", self._REFUND, cluster_by=self._REFUND)
+        self.alerts = table("alerts/refunds", self._TYPES)
 
     def job(self, raw_orders: DataFrame, raw_returns: DataFrame) -> Job:
         orders = with_net_amount(valid_rows(raw_orders, ORDERS))
@@ -55,20 +66,21 @@ class RefundAlerts:
         return [each_batch(first_arrivals(both), self.output_dir, "refund_alerts", self.handle)]
 
     def handle(self, new: DataFrame, batch_id: int) -> None:
-        old, hot = self.seen.read_before(batch_id), find_hot_keys(new, "order_id")
-        of_new_refunds = self._excesses(new, old.unionByName(new), hot)
-        alerts = of_new_refunds.unionByName(self._excesses(old, new, hot))
-        run_together(
-            self.spark,
-            [lambda: self.alerts.append(alerts, batch_id), lambda: self.seen.append(new, batch_id)],
+        orders = new.where(F.isnull("return_id")).select(*self._ORDER)
+        refunds = new.where(F.isnotnull("return_id")).select(*self._REFUND)
+        old_orders = rows_named(self.orders.read_before(batch_id), refunds, "order_id")
+        old_refunds = rows_named(self.refunds.read_before(batch_id), orders, "order_id")
+        # Each join samples its own refunds, so an order that is quiet in this batch is salted too.
+        pairs = union_all(
+            salted_join(left, right, "order_id", deal_by=self._REFUND)
+            for left, right in [(refunds, old_orders.unionByName(orders)), (old_refunds, orders)]
         )
-
-    def _excesses(
-        self, refunds_in: DataFrame, orders_in: DataFrame, hot: HotKeys | None
-    ) -> DataFrame:
-        refunds = refunds_in.where(F.isnotnull("return_id")).select(*self._REFUND)
-        orders = orders_in.where(F.isnull("return_id")).select(*self._ORDER)
-        return skew_join(refunds, orders, "order_id", hot=hot).where("refund_amount > net_amount")
+        appends = {
+            self.alerts: pairs.where("refund_amount > net_amount"),
+            self.orders: orders,
+            self.refunds: refunds,
+        }
+        run_together(self.spark, [partial(to.append, rows, batch_id) for to, rows in appends.items()])
 
 
 class RejectRateMonitor:

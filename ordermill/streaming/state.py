@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import no_rows
+from ordermill.operators.picking import greatest_per_key
+from ordermill.sources.clustered import write_clustered
 from ordermill.sources.partitioned import PartitionedTable
 
 BATCH_ID = "batch_id"
@@ -29,18 +31,25 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A Parquet table in which each batch owns its folders, so that a retry adds nothing."""
+    """A Parquet table in which each batch owns its folders, so that a retry adds nothing.
+
+    It is partitioned for readers, or clustered for later batches to look rows up in, or neither.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/{BATCH_ID}={batch_id}"
         if self.partition_by:
             self._table.write_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        elif self.cluster_by:
+            write_clustered(rows, folder, self.cluster_by)
         else:
-            rows.write.parquet(f"{self.path}/{BATCH_ID}={batch_id}", mode="overwrite")
+            rows.write.parquet(folder, mode="overwrite")
 
     def read(self) -> DataFrame:
         """All rows appended so far; none before the first batch."""
@@ -50,6 +59,10 @@ class AppendedTable:
         """What the earlier batches appended."""
         return self._batches().where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
+    def read_latest(self, *keys: str) -> DataFrame:
+        """One row per key, that of the last batch to write one."""
+        return greatest_per_key(self._batches(), keys, [BATCH_ID]).drop(BATCH_ID)
+
     def _batches(self) -> DataFrame:
         table = self._table
         return table.read() if table.exists() else no_rows(self.spark, table.schema)

@@ -3,36 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_number
 from ordermill.functions.money import sum_cents
 from ordermill.functions.text import label_or_unknown
 from ordermill.incremental.messages import VERSION
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import find_hot_keys, having_match
+from ordermill.operators.joins import find_hot_keys
 from ordermill.operators.trailing import trailing_distinct_count
 from ordermill.operators.validation import valid_rows
-from ordermill.plans.enrichment import (
-    MONTH,
-    PUBLISHABLE,
-    attach_orders,
-    with_month,
-    with_net_amount,
-)
+from ordermill.plans.enrichment import MONTH, PUBLISHABLE, attach_orders, with_net_amount
 from ordermill.plans.feeds import MESSAGE_HEADER, ORDER_ITEMS, ORDERS
-from ordermill.plans.outputs import CATEGORY_SHARES, MonthlyOutput, ParquetOutput
+from ordermill.plans.outputs import CATEGORY_SHARES, ParquetOutput
 from ordermill.plans.summaries import ROLLING_DAYS_BACK, category_revenue, with_monthly_shares
 from ordermill.session import run_together
+from ordermill.sources.clustered import rows_named, store_clustered
 from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.intake import cleaned_arrivals
 from ordermill.streaming.runner import Job, each_batch
 from ordermill.streaming.state import AppendedTable, CarriedTotals
 
-DAILY_ORDER_COUNTS = MonthlyOutput(
-    "daily_order_counts",
-    "summaries/daily_order_counts",
-    "customer_id string, order_date date, orders_that_day bigint, "
-    "rolling_7_day_order_count bigint, order_year int, order_month int",
-)
 STATUS_TOTALS = ParquetOutput(
     "status_totals",
     "summaries/status_totals",
@@ -43,12 +31,14 @@ STATUS_TOTALS = ParquetOutput(
 class LiveCategoryShares:
     """The monthly category shares over all lines so far. No month ever closes.
 
-    ``orders`` are the stored orders with their customers, which every batch scans once.
+    ``orders`` are the stored orders with their customers. They are sorted once, and each batch
+    fetches only those that it names.
     """
 
     def __init__(self, orders: DataFrame, output_dir: str):
         self.spark, self.output_dir = orders.sparkSession, output_dir
-        self.orders = orders.where(PUBLISHABLE)
+        months = orders.where(PUBLISHABLE).select("order_id", *MONTH)
+        self.orders = store_clustered(months, *months.columns)
         self.revenue = CarriedTotals(
             self.spark,
             f"{output_dir}/state/category_revenue",
@@ -60,8 +50,9 @@ class LiveCategoryShares:
         return [each_batch(cleaned, self.output_dir, "category_shares", self.handle)]
 
     def handle(self, items: DataFrame, batch_id: int) -> None:
+        orders = rows_named(self.orders, items, "order_id")
         revenue = (
-            category_revenue(attach_orders(items, self.orders, find_hot_keys(items, "order_id")))
+            category_revenue(attach_orders(items, orders, find_hot_keys(items, "order_id")))
             .unionByName(self.revenue.before(batch_id))
             .groupBy(*MONTH, "category")
             .agg(sum_cents("category_revenue").alias("category_revenue"))
@@ -76,53 +67,57 @@ class LiveCategoryShares:
 class LiveRollingOrders:
     """Each customer's distinct orders per day and in the trailing week.
 
-    A batch recounts only the months that its rows reach, from the orders seen in and just before
-    them. A late order thus corrects the following week, across the end of a month too.
+    A batch recounts only the customers that it names, and only in the week after each of its days,
+    so a late order corrects those days too. The new counts are appended and supersede older ones.
     """
 
+    _DAY = ("customer_id", "order_date")
+    _COUNTS = ("orders_that_day", "rolling_7_day_order_count")
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
-        self.counts = DAILY_ORDER_COUNTS.table(spark, output_dir)
+        self.counts = AppendedTable(
+            spark,
+            f"{output_dir}/summaries/daily_order_counts",
+            "customer_id string, order_date date, "
+            "orders_that_day bigint, rolling_7_day_order_count bigint",
+        )
         self.seen = AppendedTable(
             spark,
             f"{output_dir}/state/dated_orders",
-            "customer_id string, order_id string, order_date date, order_year int, order_month int",
-            MONTH,
+            "customer_id string, order_date date, order_id string",
+            cluster_by=(*self._DAY, "order_id"),
         )
 
     def job(self, raw_orders: DataFrame) -> Job:
-        orders = valid_rows(raw_orders, ORDERS)
-        dated = orders.select("customer_id", "order_id", "order_date").dropna()
-        return [each_batch(with_month(dated), self.output_dir, "rolling_orders", self.handle)]
+        dated = valid_rows(raw_orders, ORDERS).select(*self._DAY, "order_id").dropna()
+        return [each_batch(first_arrivals(dated), self.output_dir, "rolling_orders", self.handle)]
 
     def handle(self, orders: DataFrame, batch_id: int) -> None:
-        reach = (month_number(F.date_add("order_date", days)) for days in (0, ROLLING_DAYS_BACK))
-        months = [row[0] for row in orders.select(F.explode(F.array(*reach))).distinct().collect()]
-        stored_month = month_number(F.make_date(*MONTH, F.lit(1)))
-        earlier = self.seen.read_before(batch_id).where(
-            stored_month.isin(months) | (stored_month + 1).isin(months)
-        )
-        counts = trailing_distinct_count(
-            orders.unionByName(earlier), "customer_id", "order_date", "order_id", ROLLING_DAYS_BACK
-        ).toDF("customer_id", "order_date", "orders_that_day", "rolling_7_day_order_count")
-        recounted = with_month(counts.where(month_number("order_date").isin(months)))
-        run_together(
-            self.spark,
-            [
-                lambda: self.counts.write_partitions(recounted),
-                lambda: self.seen.append(orders, batch_id),
-            ],
-        )
+        def days_around(before: int) -> DataFrame:
+            first, last = F.date_sub("order_date", before), F.date_add("order_date", ROLLING_DAYS_BACK)
+            days = orders.select(*self._DAY).distinct()
+            return days.withColumn("order_date", F.explode(F.sequence(first, last)))
+
+        self.seen.append(orders, batch_id)
+        needed = days_around(ROLLING_DAYS_BACK)
+        # The calendar bounds this list. It lets the scan skip the batches of other weeks.
+        dates = [day for (day,) in needed.select(F.unix_date("order_date")).distinct().collect()]
+        on_dates = F.col("order_date").isin([F.date_from_unix_date(F.lit(day)) for day in dates])
+        nearby = rows_named(self.seen.read().where(on_dates), needed, *self._DAY)
+        counts = trailing_distinct_count(nearby, *self._DAY, "order_id", ROLLING_DAYS_BACK)
+        recounted = counts.join(days_around(0), list(self._DAY), "left_semi")
+        self.counts.append(recounted.toDF(*self._DAY, *self._COUNTS), batch_id)
 
     def read(self) -> DataFrame:
-        return self.counts.read().drop(*MONTH)
+        return self.counts.read_latest(*self._DAY)
 
 
 class LiveStatusTotals:
     """The number and net value of orders per status, by each order's latest valid message.
 
     A batch looks up the last state of the orders it names, takes that out of the totals and adds
-    the new one. Nothing is shuffled or rewritten for the other orders.
+    the new one. The states are sorted by order, so those of the others are not even read.
     """
 
     # Adding NaN, an infinity or an absurd amount to a sum cannot be undone. Orders beyond this
@@ -135,6 +130,7 @@ class LiveStatusTotals:
             spark,
             f"{output_dir}/state/order_states",
             f"order_id string, {MESSAGE_HEADER}, status string, net_amount double",
+            cluster_by=["order_id"],
         )
         self.tallies = CarriedTotals(
             spark,
@@ -164,7 +160,7 @@ class LiveStatusTotals:
 
     def _moves(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The ``old`` and ``new`` state of each order whose latest message is in this batch."""
-        earlier = having_match(self.states.read_before(batch_id), changes, "order_id")
+        earlier = rows_named(self.states.read_before(batch_id), changes, "order_id")
         state = F.struct(*VERSION, "status", "net_amount")
         return (
             union_all([changes, earlier.withColumn("stored", state)])
