@@ -52,10 +52,11 @@ def enriched_orders_refresh(
 ) -> DataFrame:
     """Store the line table, apply the order changes to it, and compare each month's contents."""
     shop = Shop.from_tables(spark, tables_dir)
-    table = LINE_TABLE.table(spark, output_dir or new_folder(spark, "outputs"))
+    output_dir = output_dir or new_folder(spark, "outputs")
+    table = LINE_TABLE.table(spark, output_dir)
     table.write(shop.lines)
     before = materialize(table.read().groupBy(*MONTH).count())
-    refresh.refresh_line_table(table, shop, read_messages(spark, tables_dir, ORDERS))
+    refresh.refresh_line_table(shop, read_messages(spark, tables_dir, ORDERS), output_dir)
     return (
         union_all([before, refresh.month_contents(table.read())])
         .groupBy(*MONTH)

@@ -1,18 +1,26 @@
-"""Refresh published outputs, redoing only the work that the changes concern."""
+"""Refresh published outputs, redoing only the work that the changes concern.
+
+Each refresh first merges its messages into a versioned table of all changes so far. Messages may
+therefore come in any batches, in any order and any number of times.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import sum_cents
-from ordermill.incremental.messages import latest_changes, with_changes
-from ordermill.operators.joins import without_match
+from ordermill.incremental.messages import with_changes
+from ordermill.incremental.upsert import MergedTable
+from ordermill.operators.joins import having_match, without_match
+from ordermill.operators.validation import Feed
 from ordermill.plans.enrichment import MONTH
 from ordermill.plans.feeds import CUSTOMERS, ORDERS
-from ordermill.plans.outputs import RANKINGS, ParquetOutput
+from ordermill.plans.outputs import LINE_TABLE, RANKINGS, ParquetOutput
 from ordermill.plans.shop import Shop
 from ordermill.plans.summaries import lifetime_rankings
 from ordermill.session import run_together
-from ordermill.sources.partitioned import Partition, PartitionedTable
+from ordermill.sources.partitioned import Partition
 from ordermill.sources.workspace import materialize, scratch_folder
 
 _NET_COLUMNS = ("order_id", "customer_id", "net_amount")
@@ -21,16 +29,12 @@ ORDER_NETS = ParquetOutput(
 )
 
 
-def refresh_line_table(
-    table: PartitionedTable, shop: Shop, order_messages: DataFrame
-) -> set[Partition]:
-    """Rebuild the lines of changed orders, and return the months that were rewritten for it.
-
-    The line table holds no versions, so the messages must include the latest one of each order
-    they mention.
-    """
+def refresh_line_table(shop: Shop, order_messages: DataFrame, output_dir: str) -> set[Partition]:
+    """Rebuild the lines of the orders that messages name, and return the months rewritten for it."""
+    table = LINE_TABLE.table(order_messages.sparkSession, output_dir)
+    changes = _changes_so_far(order_messages, ORDERS, f"{output_dir}/state/{LINE_TABLE.name}")
     with scratch_folder(table.spark, "refresh") as scratch:
-        changed = materialize(latest_changes(order_messages, ORDERS), scratch)
+        changed = materialize(having_match(changes, order_messages, "order_id"), scratch)
         lines = materialize(_changed_part(shop, changed).lines, scratch)
         return table.replace_keys("order_id", changed, lines)
 
@@ -55,14 +59,19 @@ def refresh_rankings(
 ) -> DataFrame:
     """Replace the stored rankings, and return each customer's old and new place.
 
-    ``shop`` is the delivery given to ``store_rankings``, and the messages are all those received
-    since. Only the changed orders are priced again, and only their lines are validated.
+    ``shop`` is the delivery given to ``store_rankings``. Only the orders changed since are priced
+    again, and only their lines are validated.
     """
-    spark = order_messages.sparkSession
-    changed = materialize(latest_changes(order_messages, ORDERS))
+    spark, state_dir = order_messages.sparkSession, f"{output_dir}/state/{RANKINGS.name}"
+    changed, profile_changes = run_together(
+        spark,
+        [
+            partial(_changes_so_far, order_messages, ORDERS, state_dir),
+            partial(_changes_so_far, customer_messages, CUSTOMERS, state_dir),
+        ],
+    )
     repriced = _changed_part(shop, changed).published_orders.select(*_NET_COLUMNS)
     untouched = without_match(ORDER_NETS.read(spark, output_dir), changed, "order_id")
-    profile_changes = latest_changes(customer_messages, CUSTOMERS)
     updated = shop.replacing(
         published_orders=untouched.unionByName(repriced),
         customers=with_changes(shop.valid(CUSTOMERS), profile_changes, CUSTOMERS),
@@ -75,6 +84,13 @@ def refresh_rankings(
     return _place(old, "old").join(_place(stored, "new"), "customer_id", "full")
 
 
+def _changes_so_far(messages: DataFrame, feed: Feed, state_dir: str) -> DataFrame:
+    """The latest valid message of each id, among these and all that came before."""
+    merged = MergedTable(messages.sparkSession, feed, state_dir)
+    merged.apply(messages)
+    return merged.read()
+
+
 def _changed_part(shop: Shop, changed_orders: DataFrame) -> Shop:
     return shop.replacing(orders=changed_orders, order_items=shop.items_of(changed_orders))
 
