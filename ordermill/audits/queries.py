@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.audits import delivery, integrity, repairs
+from ordermill.audits import delivery, drift, integrity, repairs
 from ordermill.audits.delivery import by_source_table
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import having_match
-from ordermill.operators.validation import Screening, rejected_rows
+from ordermill.operators.validation import ROW_ID, Screening, clean, rejected_rows
 from ordermill.plans.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -17,10 +17,12 @@ from ordermill.plans.feeds import (
     ORDERS,
     RETURNS,
     read_messages,
+    read_order_archive,
     read_raw,
 )
 from ordermill.plans.outputs import REJECTED
 from ordermill.plans.shop import Shop
+from ordermill.sources.files import restore_files
 from ordermill.sources.workspace import materialize, new_folder
 
 JOIN_KEYS = {
@@ -99,6 +101,13 @@ def unpublished_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.orders_left_out(Shop.from_tables(spark, tables_dir))
 
 
+def order_file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each order file's totals, discounts and statuses lie from the stored orders'."""
+    files = restore_files(read_order_archive(spark, tables_dir), new_folder(spark, "order-files"))
+    delivered = clean(files.records(ORDERS).drop(ROW_ID), ORDERS)
+    return drift.file_drift(files.names(), delivered, Shop.from_tables(spark, tables_dir).orders)
+
+
 def daily_order_volumes(
     spark: SparkSession, tables_dir: str, last_day: date = date(2025, 12, 31)
 ) -> DataFrame:

@@ -237,3 +237,29 @@ SELECT item_id, order_id, matched_order_id, {batch.LINE_AMOUNT} AS line_item_amo
 FROM shop_items ANTI JOIN raw_orders USING (order_id)
 JOIN spellings ON folded = lower({stripped("order_id")})
 """
+
+_COMPARED = f"""unnest(['total_amount', 'discount_pct', 'status']) AS column_name,
+    unnest([total_amount, discount_pct, 0]) AS x,
+    unnest(['', '', coalesce(nullif(lower({stripped("status")}), ''), 'unknown')]) AS label"""
+
+ORDER_FILE_DRIFT = f"""WITH
+files AS (SELECT DISTINCT file_name FROM order_file_lines),
+compared AS (
+    SELECT file_name, true AS own, {_COMPARED}
+    FROM ({batch.cleaned_orders(f"({batch.ORDER_FILE_RECORDS})")})
+    UNION ALL SELECT file_name, false, {_COMPARED} FROM files, ({batch.ORDERS_CLEANED})),
+counted AS (
+    SELECT file_name, column_name, x, count(*) FILTER (own) AS a, count(*) FILTER (NOT own) AS b
+    FROM compared WHERE isfinite(x) GROUP BY file_name, column_name, x, label),
+gaps AS (
+    SELECT file_name, column_name, sum(a) OVER whole AS n, sum(b) OVER whole AS m,
+        abs(a / n - b / m) AS gap,
+        abs(sum(a) OVER (whole ORDER BY x) / n - sum(b) OVER (whole ORDER BY x) / m) AS gap_so_far
+    FROM counted WINDOW whole AS (PARTITION BY file_name, column_name))
+SELECT file_name, column_name,
+    coalesce(n, 0)::BIGINT AS file_values, coalesce(m, 0)::BIGINT AS baseline_values,
+    CASE WHEN n * m > 0 THEN if(column_name = 'status', sum(gap) / 2, max(gap_so_far)) END
+        AS distance
+FROM (SELECT *, unnest(['total_amount', 'discount_pct', 'status']) AS column_name FROM files)
+LEFT JOIN gaps USING (file_name, column_name) GROUP BY file_name, column_name, n, m
+"""

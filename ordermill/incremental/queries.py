@@ -3,20 +3,25 @@
 Without an ``output_dir`` they write to a new folder under ``spark.checkpoint.dir``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.incremental import history, publications, refresh
+from ordermill.functions.money import is_finite
+from ordermill.incremental import history, publications, refresh, upkeep
 from ordermill.incremental.messages import latest_changes, with_changes
 from ordermill.incremental.upsert import MergedTable
+from ordermill.incremental.warehouse import CONTROL_COLUMNS, Warehouse
 from ordermill.operators.frames import union_all
-from ordermill.operators.validation import Feed
+from ordermill.operators.validation import Feed, rejected_rows
 from ordermill.plans.enrichment import MONTH
 from ordermill.plans.feeds import CUSTOMERS, ORDERS, read_messages
-from ordermill.plans.outputs import LINE_TABLE
+from ordermill.plans.outputs import LINE_TABLE, NEGATIVE_LINES, REJECTED, Output
 from ordermill.plans.shop import Shop
+from ordermill.session import run_together
 from ordermill.sources.batches import in_turns
-from ordermill.sources.workspace import materialize, new_folder
+from ordermill.sources.workspace import materialize, new_folder, scratch_folder
 
 
 def orders_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,6 +111,76 @@ def gate_violations(
     )
 
 
+def etl_incremental_run(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Load the raw tables, apply the changes batch by batch, and total each output."""
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "outputs"))
+    warehouse.load(Shop.from_tables(spark, tables_dir))
+    orders, profiles = (read_messages(spark, tables_dir, feed) for feed in (ORDERS, CUSTOMERS))
+    for number, messages in enumerate(zip(in_turns(orders, batches), in_turns(profiles, batches))):
+        warehouse.apply(*messages, f"batch-{number}")
+    return union_all(
+        output.read(spark, warehouse.output_dir).agg(
+            F.lit(output.name).alias("output_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(F.when(is_finite(name), F.col(name)))).alias("control_total"),
+        )
+        for output, name in CONTROL_COLUMNS.items()
+    )
+
+
+def customer_erasure(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the outputs, then erase from them the customers whose latest profile has no email."""
+    output_dir = output_dir or new_folder(spark, "outputs")
+    shop = Shop.from_tables(spark, tables_dir).storing("published_orders")
+    stored = {
+        **{REJECTED[feed]: rejected_rows(shop.raw(feed), feed) for feed in (ORDERS, CUSTOMERS)},
+        NEGATIVE_LINES: shop.negative_lines,
+        LINE_TABLE: shop.lines,
+    }
+
+    def store(output: Output) -> None:
+        output.write(stored[output] if output in stored else output.compute(shop), output_dir)
+
+    run_together(spark, [partial(store, output) for output in upkeep.PERSONAL_OUTPUTS])
+    profiles = latest_changes(read_messages(spark, tables_dir, CUSTOMERS), CUSTOMERS)
+    upkeep.erase_customers(output_dir, profiles.where(F.isnull("email")))
+    return union_all(
+        upkeep.personal_details(output.read(spark, output_dir)).select(
+            F.lit(output.name).alias("output_name"), "*"
+        )
+        for output in upkeep.PERSONAL_OUTPUTS
+    )
+
+
+def line_table_compaction(
+    spark: SparkSession, tables_dir: str, target_bytes: int = upkeep.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Append the lines in one load per weekday, merge the small files, and report on each month."""
+    table = LINE_TABLE.table(spark, new_folder(spark, "outputs"))
+    with scratch_folder(spark, "loads") as scratch:
+        weekday = F.zeroifnull(F.dayofweek("order_date"))
+        lines = Shop.from_tables(spark, tables_dir).lines.withColumn("load", weekday)
+        loads = materialize(lines, scratch, "load")
+        for load in range(8):
+            table.append(loads.where(F.col("load") == load))
+    before = materialize(table.file_sizes().toDF(*MONTH, "files_before", "bytes_before"))
+    upkeep.compact(table, target_bytes)
+    contents = refresh.month_contents(table.read())
+    figures = union_all(
+        [
+            contents.toDF(*MONTH, "line_count", "order_count", "line_revenue"),
+            before,
+            table.file_sizes().select(*MONTH, F.col("files").alias("files_after")),
+        ]
+    )
+    names = figures.drop(*MONTH).columns
+    return figures.groupBy(*MONTH).agg(*(F.max(name).alias(name) for name in names))
+
+
 def _updated(rows: DataFrame, tables_dir: str, feed: Feed) -> DataFrame:
     latest = latest_changes(read_messages(rows.sparkSession, tables_dir, feed), feed)
     return with_changes(rows, latest, feed)

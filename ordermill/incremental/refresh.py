@@ -30,7 +30,7 @@ ORDER_NETS = ParquetOutput(
 
 
 def refresh_line_table(shop: Shop, order_messages: DataFrame, output_dir: str) -> set[Partition]:
-    """Rebuild the lines of the orders that messages name, and return the months rewritten for it."""
+    """Rebuild the lines of the orders that messages name, and return the months rewritten."""
     table = LINE_TABLE.table(order_messages.sparkSession, output_dir)
     changes = _changes_so_far(order_messages, ORDERS, f"{output_dir}/state/{LINE_TABLE.name}")
     with scratch_folder(table.spark, "refresh") as scratch:

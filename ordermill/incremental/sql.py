@@ -93,3 +93,52 @@ SELECT order_id, item_id, customer_id, line_item_amount,
     customer_id IN (SELECT customer_id FROM shop_customers) AS customer_known
 FROM lines WHERE {batch.MISSING_PROFILE}
 """
+
+_MAINTAINED = batch.SET_ASIDE | batch.GATED
+_MAINTAINED["gate_violations"] = f"FROM joined WHERE net_amount >= 0 AND {batch.MISSING_PROFILE}"
+_CONTROL_COLUMNS = {
+    "orphaned_order_items": "unit_price",
+    "customer_lifetime_rankings": "lifetime_net_spend",
+    "customer_7_day_rolling_orders": "rolling_7_day_order_count",
+    "category_monthly_revenue_share": "category_revenue",
+    "return_rate_by_category": "return_rate",
+    "return_rate_by_customer_tier": "return_rate",
+    "top_refund_customers": "total_refund_amount",
+    "refund_anomalies": "net_amount",
+}
+_CONTROL_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS output_name, count(*) AS row_count,
+        coalesce(sum(x) FILTER (isfinite(x)), 0) AS control_total
+    FROM (SELECT {_CONTROL_COLUMNS.get(name, "line_item_amount")}::DOUBLE AS x FROM ({rows}))"""
+    for name, rows in _MAINTAINED.items()
+)
+
+ETL_INCREMENTAL_RUN = (
+    shop(ORDERS_UPSERT, CUSTOMERS_UPSERT, only=f"NOT {batch.MISSING_PROFILE}") + _CONTROL_TOTALS
+)
+
+
+def _after_erasure(name: str, rows: str, has_details: bool) -> str:
+    details = f"""count(*) FILTER (NOT asked AND contains(email, '@')) AS email_rows,
+        count(*) FILTER (NOT asked AND NOT {batch.blank("signup_date::VARCHAR")}) AS signup_rows"""
+    return f"""
+    SELECT '{name}' AS output_name, count(*) AS row_count,
+        count(*) FILTER (id = 'erased') AS erased_rows, count(DISTINCT id) AS customer_count,
+        {details if has_details else "NULL::BIGINT AS email_rows, NULL::BIGINT AS signup_rows"}
+    FROM (SELECT *, if(asked, 'erased', customer_id) AS id
+        FROM (SELECT *, coalesce(customer_id IN (FROM requests), false) AS asked FROM ({rows})))"""
+
+
+_PERSONAL = [
+    ("rejected_orders", batch.REJECTED_ORDERS, False),
+    ("rejected_customers", batch.REJECTED_CUSTOMERS, True),
+    *((name, _MAINTAINED[name], True) for name in ("negative_net_amount", "enriched_orders")),
+    *((name, rows, False) for name, rows in batch.GATED.items() if name.startswith("customer")),
+    *((name, rows, False) for name, rows in batch.GATED.items() if "refund" in name),
+]
+
+CUSTOMER_ERASURE = f"""{SHOP},
+requests AS (
+    SELECT customer_id FROM ({CUSTOMERS_UPSERT}) WHERE update_id IS NOT NULL AND email IS NULL)
+{" UNION ALL ".join(_after_erasure(*output) for output in _PERSONAL)}
+"""

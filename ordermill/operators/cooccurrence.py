@@ -40,7 +40,8 @@ def top_companions(
         by_size = SplitWindow([], [F.desc("count"), "basket"])
         oversized = store(by_size.row_number(store(sizes), "number", scratch))
         ordinary = salted_join(members, oversized, "basket", "left_anti", "item")
-        bulk = store(salted_join(members, oversized, "basket", deal_by="item").select("number", "item"))
+        bulk = salted_join(members, oversized, "basket", deal_by="item")
+        bulk = store(bulk.select("number", "item"))
         items = store(frequent.toDF("item", "baskets").join(_classes(bulk), "item", "left"))
         holdings = store(salted_join(bulk, items, "item").select("number", "class").distinct())
         overlaps = store(_overlaps(store(_masks(holdings)), tile_size))
@@ -51,19 +52,22 @@ def top_companions(
         described = pairs
         for side, other in ("ab", "ba"):
             facts = items.toDF(side, f"baskets_{side}", f"class_{side}")
-            described = skew_join(described, facts, side, "inner", find_hot_keys(pairs, side), other)
-        counted = salted_join(store(described), overlaps, ["class_a", "class_b"], "left", ["a", "b"])
+            best_sellers = find_hot_keys(pairs, side)
+            described = skew_join(described, facts, side, "inner", best_sellers, other)
+        classes = ["class_a", "class_b"]
+        counted = salted_join(store(described), overlaps, classes, "left", ["a", "b"])
+        counted = counted.withColumn("together", F.col("seen") + F.zeroifnull("shared"))
+        companions = counted.where(F.col("together") >= min_together)
+        return materialize(_ranked(companions, count, basket_count))
 
-        both_ways = F.expr("stack(2, a, baskets_a, b, baskets_b, b, baskets_b, a, baskets_a)")
-        directed = (
-            counted.withColumn("together", F.col("seen") + F.zeroifnull("shared"))
-            .where(F.col("together") >= min_together)
-            .select("together", both_ways.alias("item", "baskets", "companion", "companion_baskets"))
-        )
-        best = top_per_group(directed, ["item"], [F.desc("together"), "companion"], count, "rank")
-        confidence = (F.col("together") / F.col("baskets")).alias("confidence")
-        lift = (confidence / (F.col("companion_baskets") / basket_count)).alias("lift")
-        return materialize(best.select("item", "rank", "companion", "together", confidence, lift))
+
+def _ranked(pairs: DataFrame, count: int, basket_count: int) -> DataFrame:
+    both_ways = F.expr("stack(2, a, baskets_a, b, baskets_b, b, baskets_b, a, baskets_a)")
+    directed = pairs.select("together", both_ways.alias("item", "baskets", "companion", "others"))
+    best = top_per_group(directed, ["item"], [F.desc("together"), "companion"], count, "rank")
+    confidence = (F.col("together") / F.col("baskets")).alias("confidence")
+    lift = (confidence / (F.col("others") / basket_count)).alias("lift")
+    return best.select("item", "rank", "companion", "together", confidence, lift)
 
 
 def _pairs(ordinary: DataFrame) -> DataFrame:
@@ -90,14 +94,15 @@ def _masks(holdings: DataFrame) -> DataFrame:
     in_words = holdings.withColumns({"word": F.expr(f"number DIV {WORD_BITS}"), "bit": bit})
     baskets = in_words.groupBy("word", "number").count()
     apart = baskets.groupBy("word").agg(F.sum(F.pow("count", 2)).alias("cost_apart"))
-    words = in_words.groupBy("word").agg(F.count_distinct("class").alias("union")).join(apart, "word")
+    words = in_words.groupBy("word").agg(F.count_distinct("class").alias("union"))
     as_one = F.pow("union", 2) < F.col("cost_apart")
-    groups = baskets.join(words, "word").select(
+    groups = baskets.join(words.join(apart, "word"), "word").select(
         "number",
         F.when(as_one, F.col("word") * WORD_BITS).otherwise(F.col("number")).alias("group"),
         F.when(as_one, F.col("union")).otherwise(F.col("count")).alias("size"),
     )
-    grouped = skew_join(in_words, groups, "number", "inner", find_hot_keys(holdings, "number"), "class")
+    largest = find_hot_keys(holdings, "number")
+    grouped = skew_join(in_words, groups, "number", "inner", largest, "class")
     return grouped.groupBy("group", "size", "class").agg(F.bit_or("bit").alias("mask"))
 
 
@@ -124,7 +129,8 @@ def _best_pairs_by_class(items: DataFrame, overlaps: DataFrame, count: int) -> D
     """
     classed = items.select("item", "class").dropna().toDF("item", "class_a")
     leaders = top_per_group(classed, ["class_a"], ["item"], count + 1, "_rank").drop("_rank")
-    offers = salted_join(overlaps, leaders.toDF("companion", "class_b"), "class_b", deal_by="class_a")
+    leaders = leaders.toDF("companion", "class_b")
+    offers = salted_join(overlaps, leaders, "class_b", deal_by="class_a")
     by_overlap = [F.desc("shared"), "companion"]
     shortlists = top_per_group(offers, ["class_a"], by_overlap, count + 1, "_rank")
     return (

@@ -25,8 +25,8 @@ def clipped_values(
     nothing from it, so later passes are small.
     """
     with scratch_folder(rows.sparkSession, "clipping") as scratch:
-        remaining = materialize(rows.groupBy(group, value).agg(F.count("*").alias("weight")), scratch)
-        passes = []
+        weights = rows.groupBy(group, value).agg(F.count("*").alias("weight"))
+        remaining, passes = materialize(weights, scratch), []
         for number in count(1):
             judged = materialize(_judge(remaining, group, value, sigmas, slack), scratch)
             passes.append(judged.withColumn("removed_in_pass", F.lit(number)))

@@ -26,6 +26,7 @@ from ordermill.plans.enrichment import (
     PUBLISHABLE,
     attach_customers,
     attach_orders,
+    collapse_to_orders,
     with_month,
     with_net_amount,
 )
@@ -79,6 +80,28 @@ class Shop:
         """The delivery held in a folder of raw Parquet tables."""
         return cls(partial(read_raw, spark, tables_dir))
 
+    @classmethod
+    def from_views(cls, scratch: str | None = None, **views: DataFrame) -> Shop:
+        """A shop without raw tables, for what follows from some stored views."""
+
+        def missing(feed: Feed) -> DataFrame:
+            raise LookupError(f"This shop was given no {feed.name}")
+
+        return cls(missing, scratch=scratch, **views)
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, returns: DataFrame, scratch: str) -> Shop:
+        """The views that the summaries read, from a stored line table and the cleaned returns."""
+        grain = materialize(collapse_to_orders(lines), scratch)
+        orders = grain.drop(*PROFILE_TYPES)
+        return cls.from_views(
+            scratch,
+            **dict.fromkeys(("orders", "publishable_orders", "published_orders"), orders),
+            **dict.fromkeys(("lines", "order_items"), lines),
+            customers=grain.select("customer_id", *PROFILE_TYPES),
+            returns=returns,
+        )
+
     def replacing(self, **views: DataFrame) -> Shop:
         """A shop with some views swapped, such as merged orders or a stored line table."""
         return Shop(self.raw, self.hot_keys, self.scratch, **(self._given | views))

@@ -157,7 +157,9 @@ LINE_AMOUNT = rounded("quantity * unit_price")
 RETURNED = "order_id IN (SELECT order_id FROM shop_returns)"
 
 
-def shop(orders: str = ORDERS_CLEANED, customers: str = CUSTOMERS_CLEANED) -> str:
+def shop(
+    orders: str = ORDERS_CLEANED, customers: str = CUSTOMERS_CLEANED, only: str = "true"
+) -> str:
     """A WITH clause that names the cleaned tables, the published lines and the order grain."""
     return f"""WITH
     shop_orders AS ({orders}),
@@ -174,7 +176,7 @@ def shop(orders: str = ORDERS_CLEANED, customers: str = CUSTOMERS_CLEANED) -> st
         SELECT priced.*, item_id, product_id, quantity, unit_price,
             {LINE_AMOUNT} AS line_item_amount, category
         FROM priced JOIN shop_items USING (order_id)),
-    lines AS (SELECT * FROM joined WHERE net_amount >= 0),
+    lines AS (SELECT * FROM joined WHERE net_amount >= 0 AND {only}),
     grain AS (
         SELECT * EXCLUDE (item_id, product_id, quantity, unit_price, line_item_amount, category)
         FROM lines
@@ -282,6 +284,19 @@ SELECT stage, rule_name, checked_rows, violating_rows, violating_rows = 0 AS pas
 FROM counted
 """
 
+# The outputs that follow from a ``shop`` clause, by name.
+SET_ASIDE = {"orphaned_order_items": _ORPHANS, "negative_net_amount": _NEGATIVE_LINES}
+GATED = {
+    "enriched_orders": "SELECT * FROM lines",
+    "customer_lifetime_rankings": RANKED_SPEND,
+    "customer_7_day_rolling_orders": _ROLLING_ORDERS,
+    "category_monthly_revenue_share": _CATEGORY_SHARES,
+    "return_rate_by_category": _CATEGORY_RATES,
+    "return_rate_by_customer_tier": _TIER_RATES,
+    "top_refund_customers": _TOP_REFUNDS,
+    "refund_anomalies": _REFUND_ANOMALIES,
+}
+
 
 def job_outputs(orders: str = "raw_orders", customers: str = "raw_customers") -> str:
     """What one run on these raw orders and customers writes into an empty folder."""
@@ -290,22 +305,11 @@ def job_outputs(orders: str = "raw_orders", customers: str = "raw_customers") ->
         "rejected_order_items": REJECTED_ORDER_ITEMS,
         "rejected_customers": rejected(judged_customers(customers)),
         "rejected_returns": REJECTED_RETURNS,
-        "orphaned_order_items": _ORPHANS,
-        "negative_net_amount": _NEGATIVE_LINES,
-    }
-    gated = {
-        "enriched_orders": "SELECT * FROM lines",
-        "customer_lifetime_rankings": RANKED_SPEND,
-        "customer_7_day_rolling_orders": _ROLLING_ORDERS,
-        "category_monthly_revenue_share": _CATEGORY_SHARES,
-        "return_rate_by_category": _CATEGORY_RATES,
-        "return_rate_by_customer_tier": _TIER_RATES,
-        "top_refund_customers": _TOP_REFUNDS,
-        "refund_anomalies": _REFUND_ANOMALIES,
+        **SET_ASIDE,
     }
     counts = " UNION ALL ".join(
-        f"SELECT '{name}' AS output_name, {name in gated} AS gated, count(*) AS n FROM ({rows})"
-        for name, rows in (always | gated).items()
+        f"SELECT '{name}' AS output_name, {name in GATED} AS gated, count(*) AS n FROM ({rows})"
+        for name, rows in (always | GATED).items()
     )
     return f"""{shop(cleaned_orders(orders), cleaned_customers(customers))}
     SELECT output_name, written, CASE WHEN written THEN n END AS row_count

@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.incremental.history import profile_versions
+from ordermill.plans.enrichment import MONTH
+from ordermill.plans.feeds import CUSTOMERS, ORDERS, read_messages
 from ordermill.plans.outputs import LINE_TABLE
 from ordermill.plans.shop import Shop
-from ordermill.reports import customers, estimates, products, revenue
+from ordermill.reports import customers, estimates, finance, fulfilment, products, revenue, star
 from ordermill.sources.workspace import new_folder
 
 
@@ -33,6 +36,35 @@ def category_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.allocate_to_categories(Shop.from_tables(spark, tables_dir))
 
 
+def category_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explain each category's change against a year earlier by price, volume and product range."""
+    return finance.revenue_bridge(Shop.from_tables(spark, tables_dir).lines)
+
+
+def refund_reserve(
+    spark: SparkSession,
+    tables_dir: str,
+    reporting_day: date = date(2025, 12, 31),
+    mature_age: int = 4,
+) -> DataFrame:
+    """Estimate the refunds still to come for recent months from how those of earlier ones grew."""
+    return finance.refund_reserve(Shop.from_tables(spark, tables_dir), reporting_day, mature_age)
+
+
+def order_fulfilment_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each day's new orders through payment, dispatch and delivery."""
+    return fulfilment.funnel(read_messages(spark, tables_dir, ORDERS))
+
+
+def sales_star_schema(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store order lines as facts with keys into customer versions, products and a calendar."""
+    shop = Shop.from_tables(spark, tables_dir)
+    versions = profile_versions(shop, read_messages(spark, tables_dir, CUSTOMERS))
+    return star.load_star(shop, versions, output_dir or new_folder(spark, "outputs")).drop(*MONTH)
+
+
 def revenue_and_returns_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, buyers and return rate by country, tier and year, with all subtotals."""
     return revenue.market_cube(Shop.from_tables(spark, tables_dir))

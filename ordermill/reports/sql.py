@@ -1,5 +1,7 @@
 """The reports stated in plain DuckDB SQL, which the tests compare them with."""
 
+from ordermill.incremental.sql import CUSTOMER_HISTORY
+from ordermill.plans import sql as batch
 from ordermill.plans.sql import LINE_AMOUNT, RETURN_RATE, RETURNED, SHOP, blank, rounded, stripped
 
 DAILY_REVENUE_FOR_PERIOD = f"""{SHOP}
@@ -181,3 +183,95 @@ SELECT category, product_rank, product_id, revenue,
         WHEN (reached - cents) / total < 0.95 THEN 'B' ELSE 'C' END AS revenue_class
 FROM ranked
 """
+
+_EFFECTS = {
+    "price_effect": "sum(r1 - q1 * r0 / q0) FILTER (comparable)",
+    "volume_effect": "sum((q1 - q0) * r0 / q0) FILTER (comparable)",
+    "new_effect": "sum(r1) FILTER (product <> '' AND r0 IS NULL)",
+    "lost_effect": "sum(-r0) FILTER (product <> '' AND r1 IS NULL)",
+    "other_effect": """sum(coalesce(r1, 0) - coalesce(r0, 0))
+        FILTER (product = '' OR r0 + r1 IS NOT NULL AND NOT comparable)""",
+}
+
+CATEGORY_REVENUE_BRIDGE = f"""{SHOP},
+sales AS (
+    SELECT date_trunc('month', order_date)::DATE AS month_start, category,
+        if({blank("product_id")}, '', product_id) AS product,
+        sum(quantity) AS q1, {rounded("sum(line_item_amount)")} AS r1
+    FROM lines WHERE order_date IS NOT NULL AND isfinite(line_item_amount) GROUP BY 1, 2, 3),
+earlier AS (
+    SELECT (month_start + INTERVAL 1 YEAR)::DATE AS month_start, category, product,
+        q1 AS q0, r1 AS r0
+    FROM sales)
+SELECT month_start, category, {rounded("coalesce(sum(r0), 0)")} AS revenue_before,
+    {rounded("coalesce(sum(r1), 0)")} AS revenue_after,
+    {", ".join(f"{rounded(f'coalesce({sql}, 0)', 6)} AS {name}" for name, sql in _EFFECTS.items())}
+FROM (SELECT *, product <> '' AND q0 > 0 AND q1 > 0 AS comparable
+    FROM sales FULL JOIN earlier USING (month_start, category, product))
+WHERE month_start IN (SELECT month_start FROM sales INTERSECT SELECT month_start FROM earlier)
+GROUP BY month_start, category
+"""
+
+REFUND_RESERVE = f"""{SHOP},
+booked AS (
+    SELECT country, date_trunc('month', order_date)::DATE AS month_start,
+        date_diff('month', order_date, DATE '2025-12-31')::INTEGER AS age_months,
+        date_diff('month', order_date, return_date) AS lag, refund_amount
+    FROM grain LEFT JOIN shop_returns r ON r.order_id = grain.order_id
+        AND isfinite(refund_amount) AND return_date BETWEEN order_date AND '2025-12-31'
+    WHERE order_date <= '2025-12-31'),
+pools AS (
+    SELECT country AS pooled, k, {rounded("sum(refund_amount) FILTER (lag < k)")} AS low,
+        {rounded("sum(refund_amount) FILTER (lag <= k)")} AS high
+    FROM booked JOIN range(1, 5) lags (k) ON age_months >= k GROUP BY country, k),
+months AS (
+    SELECT country, month_start, age_months,
+        {rounded("coalesce(sum(refund_amount), 0)")} AS refunds_to_date
+    FROM booked GROUP BY 1, 2, 3)
+SELECT months.*, coalesce(product(high / low), 1) AS growth_factor,
+    refunds_to_date * (growth_factor - 1) AS reserve
+FROM months LEFT JOIN pools
+    ON pooled IS NOT DISTINCT FROM country AND k > age_months AND low > 0 AND high > 0
+GROUP BY 1, 2, 3, 4
+"""
+
+ORDER_FULFILMENT_FUNNEL = f"""WITH RECURSIVE
+steps (step_no, step_name) AS (
+    VALUES (1, 'placed'), (2, 'paid'), (3, 'dispatched'), (4, 'delivered')),
+changes AS (
+    SELECT order_id, step_no, changed_at FROM ({batch.cleaned_orders("order_updates")})
+    JOIN steps ON step_name = lower({stripped("status")})),
+reached AS (
+    SELECT order_id, step_no, min(changed_at) AS reached_at, reached_at::DATE AS placed_date,
+        NULL::BIGINT AS seconds
+    FROM changes WHERE step_no = 1 GROUP BY order_id, step_no
+    UNION ALL
+    SELECT order_id, c.step_no, min(changed_at), placed_date,
+        min(epoch_us(changed_at) - epoch_us(reached_at)) // 1000000
+    FROM reached r JOIN changes c USING (order_id)
+    WHERE c.step_no = r.step_no + 1 AND changed_at >= reached_at
+    GROUP BY order_id, c.step_no, placed_date),
+days AS (SELECT placed_date, count(*) AS placed FROM reached WHERE step_no = 1 GROUP BY 1)
+SELECT placed_date, step_no, step_name, count(order_id) AS order_count,
+    order_count / placed AS conversion, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM (FROM days, steps) LEFT JOIN reached USING (placed_date, step_no)
+GROUP BY placed_date, step_no, step_name, placed
+"""
+
+SALES_FACTS = f"""{SHOP},
+versions AS (
+    SELECT *, row_number() OVER (ORDER BY customer_id, version_no) AS customer_key
+    FROM ({CUSTOMER_HISTORY})),
+products AS (
+    SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key
+    FROM shop_items WHERE NOT {blank("product_id")} GROUP BY product_id),
+keyed AS (
+    SELECT order_id, order_date, customer_key
+    FROM grain LEFT JOIN versions v ON v.customer_id = grain.customer_id
+        AND if(order_date IS NULL, is_current,
+            coalesce(valid_from <= order_date, true) AND coalesce(valid_to > order_date, true)))
+SELECT order_id, item_id, coalesce(strftime(order_date, '%Y%m%d')::INTEGER, 0) AS date_key,
+    coalesce(customer_key, 0) AS customer_key, coalesce(product_key, 0) AS product_key,
+    category, quantity, {LINE_AMOUNT} AS line_item_amount
+FROM shop_items JOIN keyed USING (order_id) LEFT JOIN products USING (product_id)
+"""

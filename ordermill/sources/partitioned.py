@@ -19,6 +19,8 @@ from ordermill.sources.workspace import exists
 
 Partition = tuple[int | None, ...]
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -40,14 +42,20 @@ class PartitionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that the rows lack disappear."""
-        self._overwrite(rows, "static")
+        self._save(self._balanced(rows), "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in new files beside the old ones."""
+        self._save(self._balanced(rows), "append")
 
-    def write_partitions(self, rows: DataFrame) -> None:
+    def write_partitions(self, rows: DataFrame, balance: bool = True) -> None:
         """Replace the partitions that the rows fall in and leave the others alone.
 
         The rows may be computed from this table: old files stay until the new ones are complete.
+        Without ``balance``, each task writes the rows it has, so the caller decides on the files.
         """
-        self._overwrite(rows, "dynamic")
+        arranged = self._balanced(rows) if balance else rows.select(*self.columns)
+        self._save(arranged, "overwrite", "dynamic")
 
     def replace_keys(self, key: str, keys: DataFrame, rows: DataFrame) -> set[Partition]:
         """Swap all stored rows of the given keys for ``rows``, and return the partitions changed.
@@ -78,6 +86,15 @@ class PartitionedTable:
         """The partitions that rows fall in: one small tuple per folder, however many rows."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
+    def file_sizes(self) -> DataFrame:
+        """Each partition's number of ``files`` and their ``bytes``, from the listing alone."""
+        keys = ", ".join(f"{name} int" for name in self.partition_by)
+        if self.read().isEmpty():
+            return no_rows(self.spark, f"{keys}, files long, bytes long")
+        listing = self.spark.read.load(self.path, "binaryFile", f"{_LISTING}, {keys}")
+        sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return listing.groupBy(*self.partition_by).agg(*sizes)
+
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
@@ -85,11 +102,13 @@ class PartitionedTable:
         reader = self.spark.read.schema(schema).option("partitionOverwriteMode", "static")
         return reader.parquet(self.path)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        writer = balanced.write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows.select(*self.columns).hint("rebalance", *self.partition_by)
+
+    def _save(self, rows: DataFrame, mode: str, overwriting: str = "static") -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwriting)
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
 
     def _overwrite_with_nothing(self, partition: Partition) -> None:
         """A dynamic overwrite cannot name a partition without rows; ``INSERT OVERWRITE`` can.

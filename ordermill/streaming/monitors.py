@@ -75,12 +75,13 @@ class RefundAlerts:
             salted_join(left, right, "order_id", deal_by=self._REFUND)
             for left, right in [(refunds, old_orders.unionByName(orders)), (old_refunds, orders)]
         )
-        appends = {
+        routes = {
             self.alerts: pairs.where("refund_amount > net_amount"),
             self.orders: orders,
             self.refunds: refunds,
         }
-        run_together(self.spark, [partial(to.append, rows, batch_id) for to, rows in appends.items()])
+        appends = [partial(table.append, rows, batch_id) for table, rows in routes.items()]
+        run_together(self.spark, appends)
 
 
 class RejectRateMonitor:

@@ -95,7 +95,7 @@ class LiveRollingOrders:
 
     def handle(self, orders: DataFrame, batch_id: int) -> None:
         def days_around(before: int) -> DataFrame:
-            first, last = F.date_sub("order_date", before), F.date_add("order_date", ROLLING_DAYS_BACK)
+            first, last = (F.date_add("order_date", days) for days in (-before, ROLLING_DAYS_BACK))
             days = orders.select(*self._DAY).distinct()
             return days.withColumn("order_date", F.explode(F.sequence(first, last)))
 

@@ -19,6 +19,7 @@ EXPECTED = {
     queries.category_backfill: sql.CATEGORY_BACKFILL,
     queries.rejected_orders_replay: sql.REJECTED_ORDERS_REPLAY,
     queries.customer_identity_clusters: sql.CUSTOMER_IDENTITY_CLUSTERS,
+    queries.order_file_drift: sql.ORDER_FILE_DRIFT,
 }
 
 

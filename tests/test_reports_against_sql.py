@@ -16,6 +16,10 @@ EXPECTED = {
     queries.product_revenue_classes: sql.PRODUCT_REVENUE_CLASSES,
     queries.products_bought_together: sql.PRODUCTS_BOUGHT_TOGETHER,
     queries.return_lag_by_reason: sql.RETURN_LAG_BY_REASON,
+    queries.category_revenue_bridge: sql.CATEGORY_REVENUE_BRIDGE,
+    queries.refund_reserve: sql.REFUND_RESERVE,
+    queries.order_fulfilment_funnel: sql.ORDER_FULFILMENT_FUNNEL,
+    queries.sales_star_schema: sql.SALES_FACTS,
 }
 
 

@@ -131,7 +131,9 @@ def test_a_filter_passes_through_the_salt(spark, without_adaptive_help, sample_t
     negative = Shop.from_tables(spark, sample_tables).orders_with_customers.where(NEGATIVE)
     steps = final_plan(negative).splitlines()
     assert any("xxhash64(customer_id" in step for step in steps)
-    scan = next(at for at, step in enumerate(steps) if "FileScan" in step and "total_amount" in step)
+    scan = next(
+        at for at, step in enumerate(steps) if "FileScan" in step and "total_amount" in step
+    )
     first_shuffle = max(at for at in range(scan) if "Exchange" in steps[at])
     assert any("Filter" in step and "< 0.0" in step for step in steps[first_shuffle:scan])
 

@@ -47,7 +47,10 @@ def orders_and_lines(spark, history, tmp_path):
     )
     shop = Shop.from_tables(spark, tables)
     pattern = shop.orders_with_customers.drop(*history.columns)
-    values = {field.name: F.lit(v).cast(field.dataType) for field, v in zip(pattern.schema, pattern.first())}
+    values = {
+        field.name: F.lit(value).cast(field.dataType)
+        for field, value in zip(pattern.schema, pattern.first())
+    }
     return history.withColumns(values), shop.order_items
 
 

@@ -28,7 +28,8 @@ def run(spark, tmp_path):
     """Run a query on some raw rows. Unless lines are given, every order has one."""
 
     def run_query(query, orders=(), items=None, customers=(), returns=(), **others) -> list[tuple]:
-        items = [item(order_id) for order_id in {row[0] for row in orders}] if items is None else items
+        if items is None:
+            items = [item(order_id) for order_id in {row[0] for row in orders}]
         raw = {"orders": orders, "order_items": items, "customers": customers, "returns": returns}
         tables = write_tables(tmp_path, **{f"raw_{name}": raw[name] for name in raw}, **others)
         return rows_of(query(spark, tables))
@@ -61,7 +62,8 @@ def test_every_row_is_rejected_a_copy_used_or_unused(run):
 
 def test_the_profile_tells_gaps_padding_and_date_formats_apart(run):
     days = [None, "", "  ", " 2024-01-05", "2024-01-05", "2024-01-05", "06/01/2024", "2024-02-30"]
-    found = {row[:2]: row[2:] for row in run(audits.raw_column_profile, [order("é🙂", day=d) for d in days])}
+    orders = [order("é🙂", day=day) for day in days]
+    found = {row[:2]: row[2:] for row in run(audits.raw_column_profile, orders)}
     assert len(found) == 22
     assert found["raw_orders", "order_date"] == (8, 2, 1, 1, 5, 11, 2, 1)
     assert found["raw_orders", "order_id"] == (8, 0, 0, 0, 1, 2, None, None)
@@ -80,7 +82,8 @@ def test_conflicts_name_the_columns_that_differ(run):
 def test_each_unmatched_id_gets_its_first_cause(run):
     orders = [order("O1"), order("o1", total=None), order("O2", "C9")]
     items = [item("o1"), item(" o2"), item(" o2", price="5"), item("O1")]
-    assert run(audits.unmatched_references, orders, items, [customer("C1")], [refund("O7", "1")]) == [
+    customers, returns = [customer("C1")], [refund("O7", "1")]
+    assert run(audits.unmatched_references, orders, items, customers, returns) == [
         ("item_order", " o2", 2, "spelling"),
         ("item_order", "o1", 1, "parent_rejected"),
         ("order_customer", "C9", 1, "never_delivered"),
@@ -133,8 +136,12 @@ def test_only_strictly_earlier_dates_are_violations(run):
 
 
 def test_a_missing_category_is_the_products_most_frequent_one(run):
-    categories = {"P1": [None, "toys", "Toys ", "books"], "P2": [" ", "toys", "books"], " ": [None, "a"]}
-    items = [line(f"L{n}", "O1", p, category=c) for p in categories for n, c in enumerate(categories[p])]
+    categories = {
+        "P1": [None, "toys", "Toys ", "books"], "P2": [" ", "toys", "books"], " ": [None, "a"]
+    }
+    items = [
+        line(f"L{n}", "O1", p, category=c) for p in categories for n, c in enumerate(categories[p])
+    ]
     assert run(audits.category_backfill, items=items) == [
         ("L0", "O1", " ", "unknown", 0, 0),
         ("L0", "O1", "P1", "toys", 2, 3),
@@ -180,7 +187,9 @@ def test_refunds_are_booked_in_their_own_month(run):
 
 def test_net_revenue_and_refunds_are_spread_by_line_amounts(run):
     orders = [order("O1", discount="20"), order("O2", total="7")]
-    items = [item("O1", price="75"), item("O1", "books", price="25"), item("O1", "games", price="-5")]
+    items = [
+        item("O1", price="75"), item("O1", "books", price="25"), item("O1", "games", price="-5")
+    ]
     items.append(item("O2", price=None))
     assert run(reports.category_net_revenue, orders, items, returns=[refund("O1", "40")]) == [
         (2024, 1, "books", 1, 20.0, 10.0),
@@ -237,7 +246,9 @@ def test_best_sellers_rank_by_revenue_and_then_by_id(run):
 
 
 def test_a_product_is_classed_by_the_share_ahead_of_it(run):
-    items = [line(f"L{n}", "O1", f"P{n}", price) for n, price in enumerate(["50", "30", "15", "5", "-9"])]
+    items = [
+        line(f"L{n}", "O1", f"P{n}", price) for n, price in enumerate(["50", "30", "15", "5", "-9"])
+    ]
     assert run(reports.product_revenue_classes, [order("O1")], items) == [
         ("toys", 1, "P0", 50.0, 0.5, "A"),
         ("toys", 2, "P1", 30.0, 0.8, "A"),
@@ -248,7 +259,9 @@ def test_a_product_is_classed_by_the_share_ahead_of_it(run):
 
 
 def test_return_lags_have_exact_quantiles(run):
-    returns = [returned(f"R{lag}", "O1", f"2024-01-{1 + lag:02}", reason=" Late") for lag in (0, 2, 5, 13)]
+    returns = [
+        returned(f"R{lag}", "O1", f"2024-01-{1 + lag:02}", reason=" Late") for lag in (0, 2, 5, 13)
+    ]
     returns += [returned("Ra", "O1", "2023-12-31"), returned("Rb", "O1", "2024-01-04", reason=None)]
     assert run(reports.return_lag_by_reason, [order("O1")], returns=returns) == [
         ("late", 4, 5.0, 2, 13),
@@ -256,6 +269,78 @@ def test_return_lags_have_exact_quantiles(run):
     ]
 
 
+def test_the_bridge_splits_a_change_into_its_effects(run):
+    orders = [order("old", day="2023-01-09"), order("new"), order("alone", day="2024-02-01")]
+    sold = [("old", "P1", "10", "2"), ("new", "P1", "12", "3"), ("old", "P2", "7", "1")]
+    sold += [("new", "P3", "5", "1"), ("old", "P4", "1", "-1"), ("new", "P4", "1", "1")]
+    items = [line("L", o, p, price, quantity=q) for o, p, price, q in sold]
+    items += [line("L", "new", " ", "0.5"), item("alone")]
+    assert run(reports.category_revenue_bridge, orders, items) == [
+        (JANUARY, "toys", 26.0, 42.5, 6.0, 10.0, 5.0, -7.0, 2.5)
+    ]
+
+
+def test_young_months_grow_as_older_ones_did(run):
+    orders = [order(f"O{month}", day=f"2025-{month:02}-01") for month in (6, 11, 12)]
+    refunds = [("O6", "06", "10"), ("O6", "07", "10"), ("O6", "08", "20"), ("O6", "12", "99")]
+    refunds += [("O11", "11", "30"), ("O11", "12", "10"), ("O12", "12", "8"), ("O12", "11", "50")]
+    returns = [returned("R", o, f"2025-{month}-20", amount) for o, month, amount in refunds]
+    assert run(reports.refund_reserve, orders, returns=returns) == [
+        (None, date(2025, 6, 1), 6, 139.0, 1.0, 0.0),
+        (None, date(2025, 11, 1), 1, 40.0, 2.0, 40.0),
+        (None, date(2025, 12, 1), 0, 8.0, 3.0, 16.0),
+    ]
+
+
+def test_a_missing_step_ends_an_orders_path(run):
+    changes = [
+        ("O1", " Placed", 10), ("O1", "paid", 5), ("O1", "paid", 40), ("O1", "dispatched", 40)
+    ]
+    changes += [("O2", "placed", 0), ("O2", "paid", 10), ("O2", "delivered", 50), ("O3", "paid", 1)]
+    messages = [
+        (n, datetime(2024, 1, 1, 9, 0, second, n), order_id, "C1", None, status, "1", None)
+        for n, (order_id, status, second) in enumerate(changes)
+    ]
+    assert run(reports.order_fulfilment_funnel, order_updates=messages) == [
+        (JANUARY, 1, "placed", 2, 1.0, None, None),
+        (JANUARY, 2, "paid", 2, 1.0, 20.0, 30),
+        (JANUARY, 3, "dispatched", 1, 0.5, 0.0, 0),
+        (JANUARY, 4, "delivered", 0, 0.0, None, None),
+    ]
+
+
+def test_drift_is_the_widest_gap_between_two_distributions(run):
+    baseline = [order(f"O{total}", total=total) for total in "1234"]
+    records = ["header", "A,C1,,PAID,3.5,0", "B,C1,,,9,0", "B,C1,,,9.0,0", "C,C1,,paid,NaN,NaN"]
+    archive = [
+        *(("a", n, text) for n, text in enumerate([*records, "D,C1,,paid,NaN,"])), ("b", 1, "h")
+    ]
+    assert run(audits.order_file_drift, baseline, order_file_lines=archive) == [
+        ("a", "discount_pct", 3, 4, 0.0),
+        ("a", "status", 4, 4, 0.25),
+        ("a", "total_amount", 2, 4, 0.75),
+        *(("b", name, 0, 4, None) for name in ("discount_pct", "status", "total_amount")),
+    ]
+
+
+def test_facts_name_the_version_valid_on_their_day(run):
+    days = {"O1": "2024-01-01", "O2": "2024-01-02", "O3": None}
+    orders = [*(order(name, day=day) for name, day in days.items()), order("O4", "C9")]
+    items = [
+        line("L1", "O1", "b"), line("L2", "O2", "B"), line("L3", "O3", " "), line("L4", "O4", "b")
+    ]
+    change = (1, datetime(2024, 1, 1, 12), *customer("C1", tier="silver"))
+    found = run(
+        reports.sales_star_schema, orders, items, [customer("C1")], customer_updates=[change]
+    )
+    assert [row[1:5] for row in found] == [
+        ("L1", 20240101, 1, 2),
+        ("L2", 20240102, 2, 1),
+        ("L3", 0, 2, 0),
+        ("L4", 20240101, 0, 2),
+    ]
+
+
 def test_only_real_differences_between_publications_are_listed(run):
     noon = datetime(2026, 1, 1, 12)
     orders = [order("O1"), order("O2"), order("O3", "C2")]
