@@ -49,17 +49,21 @@ def attach_once(docs: DataFrame, results: DataFrame) -> DataFrame:
     return single.join(keyed, key).drop(key)
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc`` and ``text``, once for each ``doc`` that a stored table names.
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with a stored table, leave out rows that cannot match, if that is cheap.
 
-    While the wanted documents are few, the others are left out as they are read and never shuffled.
+    It is while the table is small enough to broadcast the hashes of its keys.
     """
-    hashes = wanted.select(F.xxhash64(DOC).alias("wanted")).distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(hashes)
-    texts = docs.select(doc_key(), "text")
-    found = texts.join(hashes, F.xxhash64(DOC) == F.col("wanted"), "left_semi")
-    return found.select(DOC, whole_text()).distinct()
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("wanted"), "left_semi")
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc`` and ``text``, once for each ``doc`` that a stored table names."""
+    texts = narrowed(docs.select(doc_key(), "text"), wanted, DOC).dropDuplicates([DOC])
+    return texts.join(wanted, DOC, "left_semi").select(DOC, whole_text())
 
 
 def verdicts(labels: DataFrame, good: Column) -> DataFrame:

@@ -13,15 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from ordermill.llm.batches import text_batches
-from ordermill.llm.components import least_in_component
 from ordermill.llm.documents import DOC, DOC_TYPE, attach, doc_key, spare_name, texts_of, whole_text
 from ordermill.llm.edit_distance import within_edits
-from ordermill.llm.linking import linked_groups
+from ordermill.llm.linking import with_keepers
 from ordermill.llm.simhash import pigeonhole_masks, simhashes
-from ordermill.operators.joins import salted_join
 from ordermill.sources.workspace import materialize, scratch_folder
 
 # What each byte becomes: digits are all alike, and ASCII other than letters only separates words.
@@ -53,9 +51,9 @@ class FuzzyLines:
     def buckets(self, nodes: DataFrame) -> DataFrame:
         key_bits = log2(1 + 4 * self.line_count / self.tile_size)
         masks = pigeonhole_masks(self.max_distance, key_bits).view(np.int64).tolist()
-        blocks = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
+        blocks = [F.xxhash64(F.lit(mask), F.col("sketch").bitwiseAND(mask)) for mask in masks]
         bucket = F.explode(F.array(*blocks)).alias("bucket")
-        return nodes.select(bucket, "node", "label", F.col("simhash").alias("sketch"))
+        return nodes.select(bucket, "node", "label", "sketch")
 
     def unpack(self, sketches: pa.Array) -> tuple[np.ndarray]:
         return (sketches.to_numpy().view(np.uint64),)
@@ -64,14 +62,17 @@ class FuzzyLines:
         masks = pigeonhole_masks(self.max_distance, log2(rows_per_tile / _RUN_LENGTH), True)
         return (sketches[0] & mask for mask in masks)
 
-    def distances(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    def close(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         differing = np.bitwise_count(left[0] ^ right[0])
-        return np.where(differing <= self.max_distance, differing, np.inf)
+        pairs = np.flatnonzero(differing <= self.max_distance)
+        return pairs, differing[pairs]
 
-    def confirms(self, text: str, other: str) -> bool:
-        text, other = normalise(text).decode(), normalise(other).decode()
-        allowed = (1 - self.min_similarity) * max(len(text), len(other))
-        return within_edits(text, other, int(allowed + 1e-9))
+    def prepare(self, text: str) -> str:
+        return normalise(text).decode()
+
+    def confirms(self, first: str, second: str) -> bool:
+        allowed = (1 - self.min_similarity) * max(len(first), len(second))
+        return within_edits(first, second, int(allowed + 1e-9))
 
 
 def duplicate_lines(
@@ -85,26 +86,21 @@ def duplicate_lines(
     smallest, and a hash of the text decides between rows with one id. Lines without a letter or
     digit always stay.
     """
-    identity, place = ["digest", "simhash"], F.struct(DOC, "line")
 
-    def texts(lines: DataFrame) -> DataFrame:
-        places = lines.select("node", "first.*")
+    def texts(nodes: DataFrame) -> DataFrame:
+        places = nodes.select("node", "first.*")
         numbered = F.posexplode(F.split("text", "\n")).alias("line", "text")
         found = texts_of(docs, places).select(DOC, numbered).join(places, [DOC, "line"])
         return found.select("node", "text")
 
     with scratch_folder(docs.sparkSession, "lines") as scratch:
-        schema = f"{DOC} {DOC_TYPE}, line int, digest long, simhash long"
-        seen = docs.select(doc_key(), whole_text()).mapInArrow(_fingerprint, schema)
-        seen = materialize(seen, scratch)
-        lines = seen.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-        lines = materialize(lines.withColumn("node", F.monotonically_increasing_id()), scratch)
-        method = FuzzyLines(max_distance, min_similarity, lines.count(), tile_size)
-        roots = linked_groups(lines, method, method.buckets, texts, scratch)
-        grouped = least_in_component(lines, roots, "first")
-        repeated = grouped.where("count > 1 OR first <> least").select(*identity, "least")
-        judged = salted_join(seen, repeated, identity, deal_by=[DOC, "line"])
-        removed = judged.where(place != F.col("least")).groupBy(DOC)
+        schema = f"{DOC} {DOC_TYPE}, line int, digest binary, sketch long"
+        lines = docs.select(doc_key(), whole_text()).mapInArrow(_fingerprint, schema)
+        place = F.struct(DOC, "line").alias("place")
+        seen = materialize(lines, scratch).select(place, "digest", "sketch")
+        method = FuzzyLines(max_distance, min_similarity, seen.count(), tile_size)
+        grouped = with_keepers(seen, method, method.buckets, texts, scratch)
+        removed = grouped.where("place <> keeper").select("place.*").groupBy(DOC)
         return materialize(removed.agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
 
@@ -116,7 +112,8 @@ def mark_duplicate_lines(docs: DataFrame, **parameters: float) -> DataFrame:
     result. Other columns are ignored, and an empty table gives no rows.
     """
     marked = attach(docs.select("doc_id", "text"), duplicate_lines(docs, **parameters))
-    n_lines = F.when(F.col("text") != "", F.regexp_count("text", F.lit("\n")) + 1).otherwise(0)
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    n_lines = F.when(F.col("text") != "", line_feeds + 1).otherwise(0)
     return marked.select(
         "doc_id",
         n_lines.cast("long").alias("n_lines"),
@@ -153,12 +150,11 @@ def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         if found:
             rows, numbers, lines = zip(*found)
-            digests = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64)
             yield pa.record_batch(
                 {
                     DOC: batch[DOC].take(np.array(rows)),
                     "line": np.array(numbers, np.int32),
-                    "digest": digests.view(np.int64),
-                    "simhash": simhashes(lines),
+                    "digest": list(map(xxh3_128_digest, lines)),
+                    "sketch": simhashes(lines),
                 }
             )

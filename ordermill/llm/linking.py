@@ -1,15 +1,18 @@
 """Groups of similar texts from buckets of sketches, without listing all pairs of a group.
 
-The result is that of confirming every candidate pair, but it is reached in passes. In the first,
-each node has only its two closest candidates confirmed, which already connects nearly every group.
-A node that may have more candidates stays unsettled. Later passes look at the unsettled nodes only,
-skip all pairs that are connected by then, and allow each node many times more, until none is left.
+Equal texts are merged into one node. The result is that of confirming every pair of nodes that
+shares a bucket and has close sketches, but no step puts out more than a few rows per input row:
+
+1. Each node has its two closest candidates confirmed, which connects nearly every group however
+   large it is. Only a node that may have more candidates stays unsettled.
+2. The unsettled nodes' buckets are searched in full for candidates that are not yet connected.
+   Tasks report only which nodes those tie together, and so form neighbourhoods.
+3. Each neighbourhood gets its texts, and its open pairs are confirmed where they are found.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import count
-from typing import Protocol
+from functools import cache, partial
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +20,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import covered, ranges, run_starts, whole_groups
-from ordermill.llm.components import components
-from ordermill.llm.tiles import SLICE, in_tiles
+from ordermill.llm.components import components, least_in_component, merge_sets
+from ordermill.llm.documents import narrowed
+from ordermill.llm.tiles import SLICE, WHOLE, in_tiles
 from ordermill.llm.words import scramble
-from ordermill.operators.frames import no_rows
-from ordermill.operators.joins import salted_join, skew_join
+from ordermill.operators.joins import find_hot_keys, salted_join, skew_join
 from ordermill.sources.workspace import materialize
 
-FIRST_QUOTA = 2
-QUOTA_GROWTH = 32
+Batches = Iterable[pa.RecordBatch]
+Step = Callable[[DataFrame], DataFrame]
 
-_BATCH_ROWS = 20_000
+QUOTA = 2
+# A tile with texts holds two blocks of about this size. Each row counts some bytes beyond its text.
+TEXT_BLOCK_BYTES = 1 << 20
+_ROW_BYTES = 1_000
+
+_LINKS = "node long, partner long"
+_BATCH_ROWS = 10_000
+# Finishing a run this short costs less than leaving all its rows unsettled.
+_SHORT_RUN = 100
 
 
 class Similarity(Protocol):
@@ -41,89 +52,103 @@ class Similarity(Protocol):
     def keys(self, sketches: tuple[np.ndarray, ...], rows_per_tile: float) -> Iterable[np.ndarray]:
         """Arrays of 64-bit keys. Two nodes of a tile are compared if they agree in one."""
 
-    def distances(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-        """How far apart pairs of sketches are; infinite for those that are no candidates."""
+    def close(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Which of some pairs of sketches are candidates, by number, and how far apart those are."""
+
+    def prepare(self, text: str) -> Any:
+        """A whole text in the form that is compared."""
 
-    def confirms(self, text: str, other: str) -> bool:
-        """Whether two whole texts are similar."""
+    def confirms(self, first: Any, second: Any) -> bool:
+        """Whether two prepared texts are similar."""
 
 
-def linked_groups(
-    nodes: DataFrame,
-    method: Similarity,
-    buckets: Callable[[DataFrame], DataFrame],
-    texts: Callable[[DataFrame], DataFrame],
-    scratch: str,
+def with_keepers(
+    seen: DataFrame, method: Similarity, buckets: Step, texts: Step, scratch: str
 ) -> DataFrame:
-    """From a stored table of nodes, each linked ``node`` with the ``root`` of its group.
+    """Each ``place`` that is not alone in its group, with the group's smallest as ``keeper``.
 
-    Given some rows of that table with a ``label``, ``buckets`` returns ``bucket``, ``node``,
-    ``label`` and ``sketch`` for each bucket they fall in. ``texts`` returns ``node`` and ``text``.
+    ``seen`` is a stored table of places with the ``digest`` and ``sketch`` of their texts. A node
+    has those two and its ``first`` place. Given nodes with a ``label``, ``buckets`` returns
+    ``bucket``, ``node``, ``label`` and ``sketch`` for each bucket that they fall in. Given a stored
+    table of nodes, ``texts`` returns their ``node`` and ``text``.
     """
-    links = no_rows(nodes.sparkSession, "node long, partner long")
-    roots = links.toDF("node", "root")
-    unsettled = nodes.withColumn("label", F.col("node"))
-    for number in count():
-        tiles = in_tiles(buckets(unsettled), method.tile_size, scratch, complete=number > 0)
-        proposed = materialize(_propose(tiles, method, FIRST_QUOTA * QUOTA_GROWTH**number), scratch)
-        chosen, waiting = proposed.where("chosen").drop("chosen"), proposed.where("NOT chosen")
-        if not chosen.isEmpty():
-            wanted = texts(materialize(_ends_of(chosen, nodes), scratch))
-            confirmed = _confirm(chosen, materialize(wanted, scratch), method)
-            links = links.unionByName(materialize(confirmed, scratch))
-            roots = components(links, scratch)
-        if waiting.isEmpty():
-            return roots
-        rooted = _ends_of(waiting, nodes).join(roots, "node", "left")
-        unsettled = rooted.withColumn("label", F.coalesce("root", "node")).drop("root")
-        unsettled = materialize(unsettled, scratch)
-
-
-def _ends_of(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
-    return nodes.join(ends.distinct(), "node", "left_semi")
-
-
-def _propose(tiles: DataFrame, method: Similarity, quota: int) -> DataFrame:
-    """Candidate pairs. Each node's closest are ``chosen``; any other row unsettles both its ends."""
-    schema = "node long, partner long, distance double"
-    found = tiles.mapInArrow(partial(_search_tiles, method, quota), schema)
+    merged = seen.groupBy("digest", "sketch").agg(F.min("place").alias("first"), F.count("*"))
+    numbered = merged.select("*", F.monotonically_increasing_id())
+    nodes = materialize(numbered.toDF("digest", "sketch", "first", "copies", "node"), scratch)
+    roots = _linked_groups(nodes, method, buckets, texts, scratch)
+    involved = nodes.where("copies > 1").union(narrowed(nodes.where("copies = 1"), roots, "node"))
+    grouped = least_in_component(involved, roots, "first")
+    keepers = materialize(grouped.select("digest", F.col("least").alias("keeper")), scratch)
+    places, hot = narrowed(seen.drop("sketch"), keepers, "digest"), find_hot_keys(seen, "digest")
+    return skew_join(places, keepers, "digest", hot=hot, deal_by="place").drop("digest")
+
+
+def _linked_groups(
+    nodes: DataFrame, method: Similarity, buckets: Step, texts: Step, scratch: str
+) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its group."""
+    store = partial(materialize, scratch=scratch)
+
+    def ends_of(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
+        return narrowed(nodes, ends, "node").join(ends.distinct(), "node", "left_semi")
+
+    alone = nodes.withColumn("label", F.col("node"))
+    slices = in_tiles(buckets(alone), method.tile_size, scratch, complete=False)
+    proposed = store(_propose(slices, method))
+    chosen, waiting = proposed.where("chosen").drop("chosen"), proposed.where("NOT chosen")
+    chosen_texts = store(texts(store(ends_of(chosen).select("node", "first"))))
+    links = store(_confirm(chosen, chosen_texts, method))
+    roots = components(links, scratch)
+    if waiting.isEmpty():
+        return roots
+
+    rooted = ends_of(waiting).join(roots, "node", "left")
+    unsettled = store(rooted.withColumn("label", F.coalesce("root", "node")))
+    tiles = in_tiles(buckets(unsettled), method.tile_size, scratch)
+    ties = store(tiles.mapInArrow(partial(_tie_together, method), _LINKS))
+    if ties.isEmpty():
+        return roots
+
+    neighbours = store(unsettled.join(components(ties, scratch).toDF("node", "bucket"), "node"))
+    members = neighbours.select("node", "bucket", "label", "sketch").join(texts(neighbours), "node")
+    members = store(members.withColumn("bytes", F.octet_length("text") + _ROW_BYTES))
+    tiles = in_tiles(members, TEXT_BLOCK_BYTES, scratch, weight=F.col("bytes"))
+    more_links = store(tiles.mapInArrow(partial(_confirm_in_place, method), _LINKS))
+    return components(links.union(more_links), scratch)
+
+
+def _propose(slices: DataFrame, method: Similarity) -> DataFrame:
+    """Candidate pairs. Each node's closest are ``chosen``; any other unsettles both its ends."""
+    found = slices.mapInArrow(partial(_find_closest, method), f"{_LINKS}, distance double")
     rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "partner"))
-    chosen = (rank <= quota) & (F.col("node") != F.col("partner"))
+    chosen = (rank <= QUOTA) & (F.col("node") != F.col("partner"))
     return found.repartition("node").distinct().select("node", "partner", chosen.alias("chosen"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, method: Similarity) -> DataFrame:
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch["text"], batch["other"])
-            similar = [method.confirms(text.as_py(), other.as_py()) for text, other in both]
-            yield batch.select(["node", "partner"]).filter(pa.array(similar, pa.bool_()))
+            sides = ((method.prepare(text.as_py()) for text in batch[n]) for n in ("text", "other"))
+            similar = pa.array(list(map(method.confirms, *sides)), pa.bool_())
+            yield batch.select(["node", "partner"]).filter(similar)
 
     halves = salted_join(pairs, texts.toDF("partner", "other"), "partner", deal_by="node")
-    return skew_join(halves, texts, "node").mapInArrow(compare, "node long, partner long")
+    return skew_join(halves, texts, "node").mapInArrow(compare, _LINKS)
 
 
-def _search_tiles(
-    method: Similarity, quota: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """At most ``quota`` candidates per row, and a pair with itself for a row that may have more."""
+def _find_closest(method: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """At most ``QUOTA`` candidates per row, and a pair with itself for a row that may have more."""
     for rows in whole_groups(batches, "tile", _BATCH_ROWS):
-        rows_per_tile = len(rows) / len(run_starts(rows["tile"].to_numpy()))
-        rows = rows.take(np.argsort(rows["label"].to_numpy()))
-        node, label, tile = (rows[name].to_numpy() for name in ("node", "label", "tile"))
-        sketches, tile = method.unpack(rows["sketch"]), scramble(tile)
-        unsettled = rows["side"].to_numpy() == SLICE
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for key in method.keys(sketches, rows_per_tile):
-            found += _search_runs(scramble(key ^ tile), label, sketches, method, quota, unsettled)
-
-        left, right, distance = map(np.concatenate, zip(*found))
+        search = _Search(rows, method)
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        left, right, distance = map(np.concatenate, zip(nothing, *search.candidates(QUOTA)))
         _, pairs = np.unique(left * len(rows) + right, return_index=True)
         pairs = pairs[np.lexsort((distance[pairs], left[pairs]))]
         per_row = np.bincount(left[pairs])
-        is_best = ranges(np.zeros_like(per_row), per_row) < quota
+        is_best = ranges(np.zeros_like(per_row), per_row) < QUOTA
         best, surplus = pairs[is_best], pairs[~is_best]
+        node, unsettled = search.node, search.unfinished
         unsettled[left[surplus]] = unsettled[right[surplus]] = True
         yield pa.record_batch(
             {
@@ -134,37 +159,79 @@ def _search_tiles(
         )
 
 
-def _search_runs(
-    key: np.ndarray,
-    label: np.ndarray,
-    sketches: tuple[np.ndarray, ...],
-    method: Similarity,
-    quota: int,
-    unsettled: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Compare each row with those of the same key and a greater label, until its quota is full.
-
-    The rows come sorted by label. One that stops early is marked with the rest of its run.
-    """
-    bits = len(key).bit_length()
-    packed = np.sort(key >> bits << bits | np.arange(len(key), dtype=np.uint64))
-    run, row = packed >> bits, (packed & np.uint64((1 << bits) - 1)).view(np.int64)
-    arranged = [part[row] for part in sketches]
-    run_end, other = _run_ends(run), _run_ends(run, label[row])
-    here = np.flatnonzero(other < run_end)
-    other, hits, stopped = other[here], np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-    while len(here):
-        distance = method.distances(*([part[at] for part in arranged] for at in (here, other)))
-        close = np.flatnonzero(distance < np.inf)
-        going = other + 1 < run_end[here]
-        if len(close):
-            yield row[here[close]], row[other[close]], distance[close]
-            hits[here[close]] += 1
-            full = close[hits[here[close]] >= quota]
-            stopped[here[full]], going[full] = going[full], False
-        here, other = here[going], other[going] + 1
-    if stopped.any():
-        unsettled[row[covered(np.flatnonzero(stopped), run_end[stopped], len(key))]] = True
+def _tie_together(method: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """At most one link per row, such that both ends of every candidate pair are connected."""
+    for rows in whole_groups(batches, "tile", _BATCH_ROWS):
+        search, root = _Search(rows, method), np.arange(len(rows))
+        for left, right, _ in search.candidates():
+            merge_sets(root, left, right)
+        node, partner = search.node, search.node[root]
+        yield pa.record_batch({"node": node, "partner": partner}).filter(node != partner)
+
+
+def _confirm_in_place(method: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The confirmed candidate pairs, but for those that earlier ones have already connected."""
+    for rows in whole_groups(batches, "tile", TEXT_BLOCK_BYTES // 4, "bytes"):
+        search, links = _Search(rows, method), []
+        group, texts = search.label.copy(), search.rows["text"].to_pylist()
+        prepare = cache(method.prepare)
+        for left, right, _ in search.candidates():
+            apart = group[left] != group[right]
+            for a, b in zip(left[apart], right[apart]):
+                if group[a] != group[b] and method.confirms(prepare(texts[a]), prepare(texts[b])):
+                    group[group == group[b]] = group[a]
+                    links.append(search.node[[a, b]])
+        if links:
+            yield pa.record_batch(list(np.transpose(links)), ["node", "partner"])
+
+
+class _Search:
+    """The candidate pairs in a batch of whole tiles. Its rows are put in order of their labels."""
+
+    def __init__(self, rows: pa.RecordBatch, method: Similarity):
+        self._rows_per_tile = len(rows) / len(run_starts(rows["tile"].to_numpy()))
+        self.rows = rows.take(np.argsort(rows["label"].to_numpy()))
+        columns = (self.rows[name].to_numpy() for name in ("node", "label", "tile", "side"))
+        self.node, self.label, self._tile, self._side = columns
+        self._method, self._sketches = method, method.unpack(self.rows["sketch"])
+        self.unfinished = self._side == SLICE
+
+    def candidates(self, quota: float = np.inf) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of rows, partners with greater labels, and distances. A pair may come again.
+
+        In a long run of equal keys a row stops at its ``quota``, and that run stays ``unfinished``.
+        """
+        tile = scramble(self._tile)
+        for key in self._method.keys(self._sketches, self._rows_per_tile):
+            for left, right, distance in self._within_runs(scramble(key ^ tile), quota):
+                # Two rows of one block meet in that block's own tile.
+                side = self._side[left]
+                belongs_here = (side == WHOLE) | (side == SLICE) | (side != self._side[right])
+                yield left[belongs_here], right[belongs_here], distance[belongs_here]
+
+    def _within_runs(self, key: np.ndarray, quota: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sort by key, and let all rows step through the later rows of their runs together."""
+        bits = len(key).bit_length()
+        packed = np.sort(key >> bits << bits | np.arange(len(key), dtype=np.uint64))
+        run, row = packed >> bits, (packed & np.uint64((1 << bits) - 1)).view(np.int64)
+        sketches = [part[row] for part in self._sketches]
+        run_end, other = _run_ends(run), _run_ends(run, self.label[row])
+        here = np.flatnonzero(other < run_end)
+        other, hits, stopped = other[here], np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+        while len(here):
+            pairs = ([part[at] for part in sketches] for at in (here, other))
+            close, distance = self._method.close(*pairs)
+            going = other + 1 < run_end[here]
+            if len(close):
+                finders = here[close]
+                yield row[finders], row[other[close]], distance
+                hits[finders] += 1
+                is_full = (hits[finders] >= quota) & (run_end[finders] - other[close] > _SHORT_RUN)
+                stopped[finders[is_full]], going[close[is_full]] = True, False
+            here, other = here[going], other[going] + 1
+        if stopped.any():
+            left_open = covered(np.flatnonzero(stopped), run_end[stopped], len(key))
+            self.unfinished[row[left_open]] = True
 
 
 def _run_ends(*columns: np.ndarray) -> np.ndarray:

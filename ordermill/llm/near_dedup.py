@@ -12,19 +12,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ordermill.llm.batches import binary_rows, run_starts, text_batches
-from ordermill.llm.components import least_in_component
 from ordermill.llm.documents import DOC, DOC_TYPE, attach_once, doc_key, texts_of, whole_text
 from ordermill.llm.hyperminhash import BUCKETS, REGISTER_TYPE, jaccard, sketch
-from ordermill.llm.linking import linked_groups
+from ordermill.llm.linking import with_keepers
 from ordermill.llm.words import Words, as_bytes, gram_hashes
-from ordermill.operators.joins import salted_join
+from ordermill.operators.joins import find_hot_keys, salted_join
 from ordermill.sources.workspace import materialize, scratch_folder
 
+_SKETCHED = f"place {DOC_TYPE}, digest binary, sketch struct<registers: binary, n_shingles: long>"
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -38,7 +39,7 @@ class NearDuplicates:
     threshold: Fraction = Fraction(3, 4)
     recall: float = 0.999
     sigmas: float = 4
-    tile_size: int = 2_000
+    tile_size: int = 1_000
 
     @property
     def band_width(self) -> int:
@@ -55,7 +56,7 @@ class NearDuplicates:
     def keys(self, sketches: tuple[np.ndarray, ...], rows_per_tile: float) -> list[np.ndarray]:
         return [np.zeros(len(sketches[0]), np.uint64)]
 
-    def distances(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    def close(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         threshold, sizes = float(self.threshold), np.stack([left[1], right[1]])
         estimate, used = jaccard(*left, *right)
         # The buckets sample the union without replacement, so small sets are estimated better.
@@ -63,42 +64,42 @@ class NearDuplicates:
         error = np.sqrt(threshold * (1 - threshold) * unsampled / used)
         plausible = estimate + self.sigmas * error + 1 / used >= threshold
         possible = sizes.min(axis=0) + 1 > threshold * sizes.max(axis=0)
-        return np.where(plausible & possible, 1 - estimate, np.inf)
-
-    def confirms(self, text: str, other: str) -> bool:
-        first, second = self.shingles(text), self.shingles(other)
-        shared = len(first & second)
-        return shared >= self.threshold * (len(first) + len(second) - shared)
+        pairs = np.flatnonzero(plausible & possible)
+        return pairs, 1 - estimate[pairs]
 
-    def shingles(self, text: str) -> set[tuple[bytes, ...]]:
+    def prepare(self, text: str) -> set[tuple[bytes, ...]]:
         words = text.encode().lower().split()
         return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))
 
+    def confirms(self, first: set, second: set) -> bool:
+        shared = len(first & second)
+        return shared >= self.threshold * (len(first) + len(second) - shared)
+
 
 def near_duplicate_groups(docs: DataFrame, method: NearDuplicates = NearDuplicates()) -> DataFrame:
     """For each row: ``doc``, ``n_shingles``, and the first document of its group as ``keeper``.
 
     Only A to Z are put in lower case. A text with fewer words than a shingle is one shingle, and a
     long one counts whole. A null text or one without words has none and is linked with nothing.
-    The first document has the smallest id; a null id is the smallest, and a hash of the text decides
-    between rows with one id. Repeated rows get the same result. Other columns are ignored, and an
-    empty table gives no rows.
+    The first document has the smallest id; a null id is the smallest, and a hash of the text
+    decides between rows with one id. Repeated rows get the same result. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
-    def texts(sets: DataFrame) -> DataFrame:
-        return texts_of(docs, sets).join(sets, DOC).select("node", "text")
+    def texts(nodes: DataFrame) -> DataFrame:
+        firsts = nodes.select("node", F.col("first").alias(DOC))
+        return texts_of(docs, firsts).join(firsts, DOC).select("node", "text")
 
     with scratch_folder(docs.sparkSession, "near-duplicates") as scratch:
-        schema = f"{DOC} {DOC_TYPE}, fingerprint binary, n_shingles long, registers binary"
         sketch_all = partial(_sketch_texts, method.shingle_words)
-        rows = materialize(docs.select(doc_key(), whole_text()).mapInArrow(sketch_all, schema), scratch)
-        alike = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "registers")
-        sets = alike.agg(F.min(DOC).alias(DOC)).withColumn("node", F.monotonically_increasing_id())
-        sets = materialize(sets, scratch)
+        sketched = docs.select(doc_key(), whole_text()).mapInArrow(sketch_all, _SKETCHED)
+        rows = materialize(sketched, scratch)
         buckets = partial(_shared_bands, method.band_width, scratch)
-        grouped = least_in_component(sets, linked_groups(sets, method, buckets, texts, scratch), DOC)
-        judged = salted_join(rows, grouped.select("fingerprint", "least"), "fingerprint", "left", DOC)
-        return materialize(judged.select(DOC, "n_shingles", F.coalesce("least", DOC).alias("keeper")))
+        grouped = with_keepers(rows.where("sketch.n_shingles > 0"), method, buckets, texts, scratch)
+        sizes = rows.select("place", "sketch.n_shingles")
+        judged = salted_join(sizes, grouped.distinct(), "place", "left")
+        keeper = F.coalesce("keeper", "place").alias("keeper")
+        return materialize(judged.select(F.col("place").alias(DOC), "n_shingles", keeper))
 
 
 def drop_near_duplicates(docs: DataFrame, method: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -108,21 +109,21 @@ def drop_near_duplicates(docs: DataFrame, method: NearDuplicates = NearDuplicate
 
 
 def _shared_bands(width: int, scratch: str, nodes: DataFrame) -> DataFrame:
-    """Only bands with several labels get sketches, and those with equal members get them once."""
+    """Only bands with several labels become buckets, and those with equal members become one."""
     size = width * REGISTER_TYPE.itemsize
     keys = [
-        F.xxhash64(F.lit(number), F.substring("registers", number * size + 1, size))
+        F.xxhash64(F.lit(number), F.substring("sketch.registers", number * size + 1, size))
         for number in range(BUCKETS // width)
     ]
     bands = nodes.select(F.explode(F.array(*keys)).alias("band"), "node", "label")
-    summed = bands.groupBy("band").agg(
-        F.bit_xor(F.xxhash64("node")).alias("bucket"),
-        (F.min("label") < F.max("label")).alias("mixed"),
-    )
-    shared = materialize(summed.where("mixed").drop("mixed"), scratch)
-    members = salted_join(bands, shared, "band", deal_by="node").select("bucket", "node")
-    sketches = nodes.select("node", "label", F.struct("registers", "n_shingles").alias("sketch"))
-    return materialize(members.distinct(), scratch).join(sketches, "node")
+    # A hot band is never gathered. It is a bucket in any case.
+    hot = find_hot_keys(bands, "band")
+    is_hot = hot.is_hot if hot else F.lit(False)
+    band = Window.partitionBy(F.when(is_hot, F.xxhash64("band", "node")).otherwise(F.col("band")))
+    is_mixed = F.min("label").over(band) < F.max("label").over(band)
+    bucket = F.when(is_hot, F.col("band")).when(is_mixed, F.bit_xor(F.xxhash64("node")).over(band))
+    members = bands.select(bucket.alias("bucket"), "node").dropna().distinct()
+    return materialize(members, scratch).join(nodes.select("node", "label", "sketch"), "node")
 
 
 def _sketch_texts(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,12 +134,12 @@ def _sketch_texts(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         bags = (np.sort(grams[first : first + count]) for first, count in zip(words.bounds, counts))
         sets = [bag[run_starts(bag)] for bag in bags]
         sizes = np.array([len(each) for each in sets], np.int64)
-        registers = sketch(np.concatenate(sets), sizes)
+        registers = sketch(np.concatenate(sets), sizes).ravel()
+        packed = binary_rows(registers, np.arange(len(sets) + 1) * BUCKETS)
         yield pa.record_batch(
             {
-                DOC: batch[DOC],
-                "fingerprint": [xxh3_128_digest(each) for each in sets],
-                "n_shingles": sizes,
-                "registers": binary_rows(registers.ravel(), np.arange(len(sets) + 1) * BUCKETS),
+                "place": batch[DOC],
+                "digest": [xxh3_128_digest(each) for each in sets],
+                "sketch": pa.StructArray.from_arrays([packed, sizes], ["registers", "n_shingles"]),
             }
         )

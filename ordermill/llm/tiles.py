@@ -6,7 +6,7 @@ of its own, so that all members still meet while no task holds the bucket. Membe
 group fills it: the group's blocks meet only those of the outsiders.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import salted_join
@@ -16,38 +16,37 @@ from ordermill.sources.workspace import materialize
 WHOLE, SLICE, FIRST, SECOND = range(4)
 
 
-def in_tiles(members: DataFrame, size: int, scratch: str, complete: bool = True) -> DataFrame:
+def in_tiles(
+    members: DataFrame, size: int, scratch: str, complete: bool = True, weight: Column | int = 1
+) -> DataFrame:
     """Replace the ``bucket`` of (node, label) rows by ``tile`` and ``side``, and sort by tile.
 
-    Blocks hold about ``size`` rows. Unless ``complete``, each block of a crowded bucket is just a
-    slice that meets no other.
+    The rows of a block weigh about ``size``. Unless ``complete``, each block of a crowded bucket is
+    just a slice that meets no other.
     """
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > size), scratch)
+    load = F.sum(F.lit(weight)).alias("load")
+    crowded = materialize(members.groupBy("bucket").agg(load).where(F.col("load") > size), scratch)
     if crowded.isEmpty():
         tiled = members.withColumns({"tile": F.col("bucket"), "side": F.lit(WHOLE)})
     elif complete:
-        tiled = _pairs_of_blocks(members, crowded, size, scratch)
+        in_crowds = salted_join(members, crowded, "bucket", "left_semi", "node")
+        labels = in_crowds.groupBy("bucket", "label").agg(load)
+        tiled = _pairs_of_blocks(members, labels, size, scratch)
     else:
-        block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / size))
-        side = F.when(F.isnull("count"), WHOLE).otherwise(SLICE)
+        block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("load") / size))
+        side = F.when(F.isnull("load"), WHOLE).otherwise(SLICE)
         sized = salted_join(members, crowded, "bucket", "left", "node")
         tiled = sized.withColumns({"tile": F.xxhash64("bucket", block), "side": side})
     rows = tiled.select("tile", "side", *members.drop("bucket").columns)
     return rows.repartition("tile").sortWithinPartitions("tile")
 
 
-def _pairs_of_blocks(members: DataFrame, crowded: DataFrame, size: int, scratch: str) -> DataFrame:
+def _pairs_of_blocks(members: DataFrame, labels: DataFrame, size: int, scratch: str) -> DataFrame:
     """The outsiders take the first blocks of a bucket, and its largest label the rest."""
-    in_crowds = salted_join(members, crowded, "bucket", "left_semi", "node")
-    layouts = (
-        in_crowds.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("label", "count").alias("main_label"),
-            F.ceil(F.max("count") / size).alias("main_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("outer_blocks"),
-        )
+    layouts = labels.groupBy("bucket").agg(
+        F.max_by("label", "load").alias("main_label"),
+        F.ceil(F.max("load") / size).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / size).alias("outer_blocks"),
     )
     laid_out = salted_join(members, materialize(layouts, scratch), "bucket", "left", "node")
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node")

@@ -42,7 +42,7 @@ def test_pairs_at_the_threshold_are_estimated_well_and_become_candidates(size):
     assert jaccard(*left, *right)[0].mean() == pytest.approx(0.75, abs=0.01)
     equal = (left[0] == right[0])[:, : BUCKETS - BUCKETS % method.band_width]
     banded = equal.reshape(500, -1, method.band_width).all(axis=2).any(axis=1)
-    assert (banded & np.isfinite(method.distances(left, right))).mean() >= 0.99
+    assert banded[method.close(left, right)[0]].sum() >= 0.99 * 500
 
 
 def test_accidental_matches_are_as_many_as_expected():
@@ -54,7 +54,8 @@ def test_accidental_matches_are_as_many_as_expected():
 
 
 @pytest.mark.parametrize("tile_size", [2_000, 15], ids=["whole buckets", "crowded buckets"])
-def test_groups_equal_brute_force(spark, as_on_a_cluster, tile_size):
+def test_groups_equal_brute_force(spark, as_on_a_cluster, monkeypatch, tile_size):
+    monkeypatch.setattr(linking, "TEXT_BLOCK_BYTES", 2_000 * tile_size)
     rows = [(n, edited(prose(0, 150), n, n % 7)) for n in range(200)]
     rows += [(300 + n, " ".join(prose(1, 400).split()[8 * n :][:100])) for n in range(30)]
     rows += [(400 + n, f"{prose(2, 60)} {prose(400 + n, 5 + n)}") for n in range(40)]
