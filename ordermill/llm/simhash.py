@@ -4,27 +4,33 @@ If a fingerprint is cut into ``n`` blocks, two that differ in at most ``d`` bits
 ``n - d`` of the blocks (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007).
 """
 
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import batched, combinations
 
 import numpy as np
 
-from ordermill.llm.batches import bounds_of, ranges, run_starts
+from ordermill.llm.batches import run_starts
 from ordermill.llm.words import eight_bytes_at, scramble
 
 BITS = 64
 GRAM_BYTES = 5
 
+# The grams of this many ordinary lines stay in the processor's cache.
+_LINES_AT_ONCE = 100
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
-def simhashes(lines: list[bytes]) -> np.ndarray:
-    """For each line, none of them empty, the majority bits of its distinct five-byte grams' hashes."""
-    lengths = np.array([len(line) for line in lines], np.int64)
-    padded = bytes(GRAM_BYTES - 1).join(lines)
-    places = ranges(bounds_of(lengths + GRAM_BYTES - 1)[:-1], lengths)
-    gram_mask = np.uint64((1 << 8 * GRAM_BYTES) - 1)
+def simhashes(lines: Sequence[bytes]) -> np.ndarray:
+    """For each line, padded at both ends, the majority bits of its distinct grams' hashes."""
+    return np.concatenate([_simhashes(some) for some in batched(lines, _LINES_AT_ONCE)])
+
+
+def _simhashes(lines: Sequence[bytes]) -> np.ndarray:
+    padding, gram_mask = bytes(GRAM_BYTES - 1), np.uint64((1 << 8 * GRAM_BYTES) - 1)
     line_marks = np.arange(len(lines), dtype=np.uint64) << 8 * GRAM_BYTES
-    marked = np.sort(eight_bytes_at(padded)[places] & gram_mask | np.repeat(line_marks, lengths))
+    marked = eight_bytes_at(padding.join([b"", *lines])) & gram_mask
+    marked |= np.repeat(line_marks, [len(padding) + len(line) for line in lines])
+    marked.sort()
     distinct = marked[run_starts(marked)]
     hashes = scramble(distinct & gram_mask)
     line_starts = np.searchsorted(distinct, line_marks)

@@ -62,6 +62,7 @@ def test_fingerprints_differ_where_the_majorities_do():
     lines = [prose(seed, words).encode() for seed in (1, 2) for words in (1, 30, 31, 400)]
 
     def majority(line: bytes) -> np.ndarray:
+        line = bytes(GRAM_BYTES - 1) + line
         grams = {int.from_bytes(line[at : at + GRAM_BYTES], "little") for at in range(len(line))}
         bits = np.unpackbits(scramble(np.array(list(grams))).view(np.uint8)).reshape(-1, 64)
         return bits.mean(axis=0) > 0.5
