@@ -10,6 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -20,8 +21,9 @@ from ordermill.llm.words import as_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
 BATCH_BYTES = 8 << 20
+# A task remembers the ids of this many distinct words before it starts afresh.
+MAX_KNOWN_WORDS = 750_000
 
 _PIECE = "piece int, start long, length long, ids binary"
 
@@ -42,6 +44,7 @@ class Encoder:
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._token_bytes = spark.sparkContext.broadcast(_bytes_per_token(tokenizer))
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
@@ -55,16 +58,31 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same ids several times sooner: each distinct word is encoded only once."""
-        words, text_bounds = _cut_before_spaces(texts)
-        distinct = words.dictionary
-        groups = (distinct[at : at + 256].to_pylist() for at in range(0, len(distinct), 256))
-        known = np.fromiter(chain.from_iterable(map(self._ids, groups)), ID_TYPE)
-        word_offsets = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1)
-        known_bounds = np.searchsorted(bounds_of(self._token_bytes.value[known]), word_offsets)
-        sizes, which = np.diff(known_bounds), words.indices.to_numpy()
-        parts = np.array_split(which, 1 + len(which) // 50_000)
-        ids = np.concatenate([known[ranges(known_bounds[part], sizes[part])] for part in parts])
-        return ids, bounds_of(sizes[which])[text_bounds]
+        words, text_bounds = _cut_into_words(texts)
+        numbers = self._learn_words(words)
+        starts, sizes = self._word_bounds[numbers], np.diff(self._word_bounds)[numbers]
+        parts = (slice(at, at + 20_000) for at in range(0, len(words) + 1, 20_000))
+        ids = np.concatenate([self._word_ids[ranges(starts[part], sizes[part])] for part in parts])
+        return ids, bounds_of(sizes)[text_bounds]
+
+    def _learn_words(self, words: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and return every word's number among the known ones."""
+        if len(self._words) > MAX_KNOWN_WORDS:
+            self._forget_words()
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, new = coded.dictionary, coded.dictionary[known:]
+        groups = (new[at : at + 256].to_pylist() for at in range(0, len(new), 256))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, groups)), ID_TYPE)
+        # A word's ids end where their bytes add up to the end of the word.
+        ends = bounds_of(self._token_bytes.value[ids]).searchsorted(np.cumsum(pc.binary_length(new)))
+        self._word_bounds = np.append(self._word_bounds, np.int32(len(self._word_ids) + ends))
+        self._word_ids = np.append(self._word_ids, ids)
+        return coded.indices.to_numpy()[known:]
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._word_ids, self._word_bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int32)
 
     def _ids(self, text: str | list[str]) -> list[int]:
         (encoding,) = self._tokenizer.value.encode_batch_fast(
@@ -131,10 +149,11 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut where a space or line end follows a visible character; no byte-level token spans that.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut at some of the places that no byte-level token spans.
 
-    Visible here is printable ASCII and U+00C0 to U+07FF, a range without white space.
+    Those are a full stop or comma after a small ASCII letter, and a space or line feed after
+    printable ASCII or after U+00C0 to U+07FF, a range without white space.
     """
     raw = as_bytes(texts)
     text_offsets = bounds_of([len(text) for text in raw])
@@ -143,7 +162,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = binary_rows(data, cuts).view(pa.string()).dictionary_encode()
-    return words, np.searchsorted(cuts, text_offsets)
+    return binary_rows(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
