@@ -27,6 +27,7 @@ from ordermill.llm.batches import binary_rows, text_batches
 from ordermill.llm.documents import doc_id, whole_text
 from ordermill.llm.packing import SEQUENCE_LENGTH
 from ordermill.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder
+from ordermill.sources.workspace import exists
 
 _MANIFEST = "file string, n_documents long, n_sequences long, n_tokens long"
 
@@ -73,6 +74,8 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` (all ids before it), ``n_tokens`` and ``ids``."""
+    if not exists(spark, f"{folder}/manifest/_SUCCESS"):
+        raise FileNotFoundError(f"{folder} holds no finished token files")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -108,7 +111,7 @@ class TokenFile:
 def _locate(location: str) -> tuple[FileSystem, str]:
     if location.startswith("file:") or "://" not in location:
         return LocalFileSystem(), location.removeprefix("file:").replace("///", "/", 1)
-    return FileSystem.from_uri(location)
+    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
 def _write_file(location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> dict:

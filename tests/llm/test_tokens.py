@@ -46,7 +46,9 @@ def test_invalid_bytes_are_replaced(spark, encoder, plain_ids):
     assert token_pieces(broken, encoder, 8).first().ids == as_binary(plain_ids("a�b"))
 
 
-def test_files_give_back_every_document_in_order(spark, as_on_a_cluster, encoder, plain_ids, tmp_path):
+def test_files_give_back_every_document_in_order(
+    spark, as_on_a_cluster, encoder, plain_ids, tmp_path
+):
     rows = [(n * 37 % 101, prose(n, n % 40)) for n in range(101)] + odd_rows()
     write_token_files(frame(spark, rows), tmp_path.as_uri(), encoder, 16, 4)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
@@ -73,6 +75,13 @@ def test_a_finished_folder_is_not_overwritten(spark, encoder, tmp_path):
     assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id") == [(1,)]
 
 
+def test_a_write_that_failed_cannot_be_read(spark, encoder, tmp_path):
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        write_token_files(frame(spark, [(1, "text")]), str(tmp_path), encoder, sequence_length=0)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, str(tmp_path))
+
+
 def test_the_query_equals_the_tokenizer(spark, sample_tables, sample_docs, plain_ids):
     expected, start = [], 0
     for doc_id, text in sorted(sample_docs):
