@@ -41,7 +41,7 @@ def components(
 
 
 def least_in_component(nodes: DataFrame, roots: DataFrame, column: str) -> DataFrame:
-    """Add ``least`` to the nodes: the smallest value of a column among all that each one reaches."""
+    """Add ``least`` to the nodes: a column's smallest value among all that each one reaches."""
     least = roots.join(nodes, "node").groupBy("root").agg(F.min(column).alias("least"))
     linked = salted_join(roots, least, "root", deal_by="node").drop("root")
     return nodes.join(linked, "node", "left").withColumn("least", F.coalesce("least", column))

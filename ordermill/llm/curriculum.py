@@ -35,7 +35,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def schedules_in_turn(
     docs: DataFrame, schedules: tuple[tuple[float, ...], ...] = DRIFTING_APART
 ) -> DataFrame:
-    """``source`` and ``weights``: the sources take the schedules in turn, by code point, null last."""
+    """``source`` and ``weights``: sources take the schedules in turn, by code point, null last."""
     by_name = SplitWindow([], [F.asc_nulls_last("source")])
     numbered = by_name.row_number(docs.select("source").distinct(), "number")
     choices = F.array(*(F.lit([float(weight) for weight in each]) for each in schedules))
@@ -66,11 +66,11 @@ def plan_curriculum(
     shuffled = rows.withColumn("draw", F.xxhash64(DOC, F.lit(seed)))
     queue = SplitWindow(["source"], ["draw", DOC])
     queued = queue.apply(shuffled, ahead=sum_before(F.col("size")))
-    planned = skew_join(queued, sources, "origin", hot=find_hot_keys(rows, "origin"), deal_by="draw")
+    planned = skew_join(queued, sources, "origin", "inner", find_hot_keys(rows, "origin"), "draw")
 
     middle, epoch_size = F.col("ahead") + F.col("size") / 2, F.col("source_size")
     epochs = F.ceil(F.try_divide(F.col("target") - middle, epoch_size))
-    demands = F.transform(F.sequence(F.lit(0), epochs - 1), lambda epoch: epoch * epoch_size + middle)
+    demands = F.transform(F.sequence(F.lit(0), epochs - 1), lambda done: done * epoch_size + middle)
     moments = F.transform(demands, lambda due: _moment_when(F.col("rates"), F.col("areas"), due))
     overall = F.lit(_overall_rates(sources))
     positions = F.transform(moments, lambda moment: F.rint(_due_by(overall, moment)).cast("long"))
@@ -88,13 +88,15 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, schedules: DataFrame | None = None, **parameters) -> DataFrame:
-    """Plan a curriculum, by default with ``schedules_in_turn``, and put the documents in its order."""
+    """Plan a curriculum, by default with ``schedules_in_turn``, and put the documents in order."""
     sized = measure(docs)
     schedules = schedules_in_turn(sized) if schedules is None else schedules
     return in_training_order(docs, plan_curriculum(sized, schedules, **parameters))
 
 
-def _with_targets(rows: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+def _with_targets(
+    rows: DataFrame, schedules: DataFrame, budget: float, max_epochs: int
+) -> DataFrame:
     """Each source's ``target``, its schedule scaled to that as ``rates``, and their ``areas``.
 
     Sources reach their limits in the order of limit over weight. Supposing that any first few do
@@ -146,7 +148,7 @@ def _due_by(rates: Column, moment: Column) -> Column:
 
 
 def _moment_when(rates: Column, areas: Column, due: Column) -> Column:
-    """The inverse of ``_due_by``: find the step by the running integral, then solve its quadratic."""
+    """The inverse of ``_due_by``: find the step by the ``areas``, then solve its quadratic."""
     step = F.least(F.size(F.filter(areas, lambda area: area <= due)) - 1, F.size(rates) - 2)
     rest, rate, slope = due - areas[step], rates[step], rates[step + 1] - rates[step]
     rate_then = F.sqrt(F.greatest(rate * rate + 2 * slope * rest, F.lit(0.0)))

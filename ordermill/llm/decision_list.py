@@ -118,7 +118,7 @@ def _short_number_between(low: float, high: float) -> float:
 def _prune(
     rule: list[Threshold], examples: Examples, positive: np.ndarray, min_precision: float
 ) -> list[Threshold]:
-    """Drop last thresholds if, among unseen examples, what they exclude is precise enough itself."""
+    """Drop last thresholds if, among unseen examples, what they exclude is precise enough."""
 
     def worth(beginning: list[Threshold]) -> float:
         hit = _covered(beginning, examples)

@@ -42,7 +42,7 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
 
 
 def attach_once(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Give each result row the columns of one row of its document, however often that is repeated."""
+    """Give each result row the columns of its document once, however often that is repeated."""
     key = spare_name(docs)
     keyed = results.withColumnRenamed(DOC, key)
     single = docs.drop(*keyed.columns).withColumn(key, doc_key()).dropDuplicates([key])

@@ -35,14 +35,14 @@ def embedding_groups(
 ) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows are linked if the cosine of their ``embedding``, in double precision, reaches ``threshold``.
+    Rows are linked if the double-precision cosine of their ``embedding`` reaches ``threshold``.
     No pair below it is linked, and one right at it is found with probability ``recall``.
     ``component_id`` is the smallest id that links reach, and the row with that id is kept.
 
     A vector that is null, empty or zero, or holds a null or a value that is not finite, is linked
-    with nothing, nor are vectors of different lengths. Every row is a vector of its own, so repeated
-    rows are linked with each other. A null id is the smallest only where no other is reached. Other
-    columns are ignored, and an empty table gives no rows.
+    with nothing, nor are vectors of different lengths. Every row is a vector of its own, so
+    repeated rows are linked with each other. A null id is the smallest only where no other is
+    reached. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     if embeddings.select(vector).dtypes[0][1] != "array<float>":
@@ -96,7 +96,8 @@ def _link(vectors: DataFrame, projections: Projections, tile_size: int, scratch:
     in_cliques = vectors.where("label <> node")
     links = found.where("node <> partner").drop("links").union(in_cliques.select("node", "label"))
     sizes = in_cliques.groupBy("label").agg(F.sum("copies").alias("size"))
-    fellows = salted_join(in_cliques, sizes, "label", deal_by="node").selectExpr("node", "size - copies")
+    sized = salted_join(in_cliques, sizes, "label", deal_by="node")
+    fellows = sized.selectExpr("node", "size - copies")
     counts = found.drop("partner").union(fellows).groupBy("node").agg(F.sum("links").alias("links"))
     grouped = least_in_component(vectors, components(links, scratch), "first_id")
     n_links = F.zeroifnull("links") + F.col("copies") - 1
@@ -140,13 +141,14 @@ def _clique_centres(distinct: DataFrame, threshold: float, min_share: float) ->
 def _place(
     projections: Projections, centres: list[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``cells``, and as ``label`` its node or a negative number for its clique."""
+    """Add each vector's ``cells``, and as ``label`` its node or its clique's negative number."""
     for rows, vectors in _by_length(batches):
         label = rows["node"].to_numpy().copy()
         for number, centre in reversed(list(enumerate(centres, 1))):
             if len(centre) == vectors.shape[1]:
                 label[vectors @ centre >= _clique_cosine(projections.threshold)] = -number
-        cells = pa.FixedSizeListArray.from_arrays(projections.cells(vectors).ravel(), projections.tables)
+        numbers = projections.cells(vectors).ravel()
+        cells = pa.FixedSizeListArray.from_arrays(numbers, projections.tables)
         labelled = rows.append_column("label", pa.array(label))
         yield labelled.append_column("cells", cells.cast(pa.list_(pa.int64())))
 
@@ -157,7 +159,9 @@ def _compare_tiles(
     """For each vector with new links in a tile: their number, and one vector that it reaches."""
     for tile in whole_groups(batches, "tile"):
         tile = tile.sort_by("side")
-        node, label, copies, side = (tile[n].to_numpy() for n in ("node", "label", "copies", "side"))
+        node, label, copies, side = (
+            tile[name].to_numpy() for name in ("node", "label", "copies", "side")
+        )
         split = np.count_nonzero(side == FIRST)
         if side[0] != WHOLE and not 0 < split < len(tile):
             continue
@@ -173,4 +177,5 @@ def _compare_tiles(
             left, right = left[is_close], right[is_close]
             np.add.at(links, np.append(left, right), copies[np.append(right, left)])
             merge_sets(root, left, right)
-        yield pa.record_batch({"node": node, "partner": node[root], "links": links}).filter(links > 0)
+        report = pa.record_batch({"node": node, "partner": node[root], "links": links})
+        yield report.filter(links > 0)

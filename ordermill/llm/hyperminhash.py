@@ -22,7 +22,7 @@ _FRACTION_BITS = 52
 
 
 def sketch(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of registers per set. The sets' hashes come one after the other, each set ascending."""
+    """One row of registers per set. The hashes come set by set, ascending within each."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     bucket = (hashes >> 64 - BUCKET_BITS).view(np.int64)
     smallest = run_starts(owner, bucket)

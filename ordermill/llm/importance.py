@@ -65,7 +65,8 @@ class ImportanceModel:
             sums = np.bincount(text_numbers, shared.value[buckets], len(texts))
             return pa.array(sums, pa.float64())
 
-        weighed = docs.select(doc_key(), map_texts(whole_text(), weigh, "double").alias("log_weight"))
+        log_weight = map_texts(whole_text(), weigh, "double")
+        weighed = docs.select(doc_key(), log_weight.alias("log_weight"))
         uniform = (F.shiftrightunsigned(F.xxhash64(DOC, F.lit(seed)), 12) + 0.5) / 2**52
         gumbel_key = F.col("log_weight") - F.log(-F.log(uniform))
         return materialize(weighed.distinct().withColumn("gumbel_key", gumbel_key))
@@ -111,7 +112,7 @@ def keep_resampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def count_features(docs: DataFrame, bits: int) -> np.ndarray:
-    """How often each of ``2 ** bits`` buckets occurs in all texts. Tasks add up before shuffling."""
+    """How often each of ``2 ** bits`` buckets occurs in all texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int64)

@@ -95,7 +95,9 @@ class _Template:
             strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4
         )
         self._plain = zstandard.ZstdCompressor(compression_params=matches_only)
-        self._primed = zstandard.ZstdCompressor(compression_params=matches_only, dict_data=dictionary)
+        self._primed = zstandard.ZstdCompressor(
+            compression_params=matches_only, dict_data=dictionary
+        )
         self.own_saving = self.saving(self.words)
 
     def block_around(self, cue: int, floor: int) -> slice:
@@ -116,7 +118,8 @@ class _Template:
             back, missing, added = _differences(self.words[:pivot][::-1], before)
             forth, missing_after, added_after = _differences(self.words[pivot + 1 :], after)
             missing, added = missing[::-1] + missing_after, added[::-1] + added_after
-            harmless = not any(word in DECISIVE_WORDS or word[0].isdigit() for word in missing + added)
+            changed = missing + added
+            harmless = not any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed)
             negated = before[back : back + 1] in (["not"], ["never"])
             if harmless and not negated and max(len(missing), len(added)) <= allowed:
                 agreeing = len(self.words) - len(missing)
@@ -159,5 +162,6 @@ def _notices(
         ]
         if confirmed:
             match, saving, name = max(confirmed, key=lambda winner: winner[0].agreeing)
-            start, end, floor = places[match.first].start(), places[match.stop - 1].end(), match.stop
+            start, end = places[match.first].start(), places[match.stop - 1].end()
             yield name, start, end, saving, match.missing, match.added
+            floor = match.stop

@@ -2,7 +2,7 @@
 
 Lines are normalised and equal ones merged. The distinct lines' SimHash fingerprints are joined on
 pigeonhole blocks, pairs within a few bits are confirmed by edit similarity, and each connected
-group keeps its first occurrence. Texts are shuffled only to confirm pairs, and once to be rewritten.
+group keeps its first occurrence. Texts are shuffled only to confirm pairs and to be rewritten.
 """
 
 from collections.abc import Iterable, Iterator

@@ -53,7 +53,7 @@ class Similarity(Protocol):
         """Arrays of 64-bit keys. Two nodes of a tile are compared if they agree in one."""
 
     def close(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Which of some pairs of sketches are candidates, by number, and how far apart those are."""
+        """The numbers of those pairs of sketches that are candidates, and their distances."""
 
     def prepare(self, text: str) -> Any:
         """A whole text in the form that is compared."""

@@ -77,12 +77,13 @@ def pack(
 def sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -42,7 +42,7 @@ class Projections:
 
     @property
     def min_collisions(self) -> int:
-        """The highest count that a pair at the threshold reaches often enough. Counts are binomial."""
+        """The highest count that a pair at the threshold reaches often enough, by the binomial."""
         hit, missed = erf(WINDOW_DISTANCES / sqrt(2)), 0.0
         for hits in range(self.count):
             missed += comb(self.count, hits) * hit**hits * (1 - hit) ** (self.count - hits)
@@ -55,7 +55,7 @@ class Projections:
         sides = self._project(vectors, self.tables * self.cuts, 0).T > 0
         return sides.reshape(len(vectors), self.tables, self.cuts) @ (1 << np.arange(self.cuts))
 
-    def candidates(self, vectors: np.ndarray, split: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(self, vectors: np.ndarray, split: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The pairs of rows with enough collisions, a block of queries at a time, lower row first.
 
         Unless ``split`` is 0, the rows before it are paired only with those from it on.
@@ -73,9 +73,10 @@ class Projections:
         for start in range(0, last_query, _QUERIES_AT_ONCE):
             stop, first = min(start + _QUERIES_AT_ONCE, last_query), split or start
             collisions = np.zeros((stop - start, len(vectors) - first), np.uint8)
-            for rank, low, width in zip(ranks[:, first:], lows[:, start:stop], widths[:, start:stop]):
+            windows = lows[:, start:stop, None], widths[:, start:stop, None]
+            for rank, low, width in zip(ranks[:, first:], *windows):
                 # Unsigned subtraction wraps, so one comparison tests both ends of the window.
-                collisions += (rank - low[:, None] < width[:, None]).view(np.uint8)
+                collisions += (rank - low < width).view(np.uint8)
             left, right = np.nonzero(collisions >= self.min_collisions)
             ordered = left + start < right + first
             yield left[ordered] + start, right[ordered] + first

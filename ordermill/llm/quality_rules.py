@@ -17,7 +17,9 @@ BASE_RULES = ("n_words < 50", "100 * n_repeat_words > 50 * n_words")
 FEATURES = ("n_words", *RATIOS)
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[str]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> list[str]:
     """Ordered SQL conditions over ``FEATURES`` that pick out the documents of ``quality`` 0.
 
     They are fitted on at most ``max_examples`` labelled documents, chosen by a hash of the id, and

@@ -73,7 +73,7 @@ def curriculum_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
-    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    n_removed = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start)")
     single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), digest)

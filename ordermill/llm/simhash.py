@@ -35,7 +35,7 @@ def _simhashes(lines: Sequence[bytes]) -> np.ndarray:
     hashes = scramble(distinct & gram_mask)
     line_starts = np.searchsorted(distinct, line_marks)
 
-    # Eight bits are counted at once in the bytes of one integer, so a stretch has at most 255 grams.
+    # Eight bits are counted at once in the bytes of one integer, for up to 255 grams at a time.
     stretches = np.union1d(line_starts, np.arange(0, len(hashes), 255))
     lanes = [np.add.reduceat(hashes >> bit & _LOW_BIT_OF_EACH_BYTE, stretches) for bit in range(8)]
     by_stretch = np.column_stack(lanes).view(np.uint8).astype(np.int32)

@@ -77,18 +77,19 @@ def remove_repeated_passages(
 
 
 def _routes(texts: DataFrame, steps: "_Steps", shard_words: int) -> DataFrame:
-    """Each document's runs of windows that may repeat, with their owners and those owners' lanes."""
+    """Each document's runs of windows that may repeat, with their owners and numbers of lanes."""
 
     def anchors_of(some: DataFrame) -> DataFrame:
         return some.mapInArrow(steps.find_anchors, f"{_RUNS}, anchor long")
 
-    # An anchor that would fill a shard alone is never gathered: it counts as shared and owns itself.
+    # An anchor that would fill a shard alone is never gathered. It is its own owner.
     fraction = float(texts.sparkSession.conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE))
     sighted = anchors_of(texts.sample(fraction, 0)).groupBy("anchor").count()
     hot = materialize(sighted.where(F.col("count") > fraction * shard_words / steps.window))
     salt = F.when(F.isnotnull("count"), F.spark_partition_id())
     salted = anchors_of(texts).join(hot, "anchor", "left").withColumn("salt", salt).drop("count")
-    first, last = (end("doc_id").over(Window.partitionBy("anchor", "salt")) for end in (F.min, F.max))
+    same_anchor = Window.partitionBy("anchor", "salt")
+    first, last = F.min("doc_id").over(same_anchor), F.max("doc_id").over(same_anchor)
     owner = F.when(F.isnotnull("salt"), F.col("anchor")).when(first < last, first)
     shared = salted.withColumn("owner", owner).where(F.isnotnull("owner")).distinct()
     in_order = shared.drop("anchor", "salt").repartition("doc_id", "text_hash")
@@ -143,7 +144,8 @@ class _Steps:
             alike = (batch[name].to_numpy() for name in ("doc_id", "text_hash", "owner"))
             runs = run_starts(skipped, *alike)
             merged = pa.array(np.add.reduceat(windows, runs), pa.int32())
-            yield batch.take(runs).set_column(batch.column_names.index("windows"), "windows", merged)
+            column = batch.column_names.index("windows")
+            yield batch.take(runs).set_column(column, "windows", merged)
 
     def cut_passages(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The words of each route, cut further wherever its windows take different lanes."""
@@ -171,7 +173,7 @@ class _Steps:
             )
 
     def search(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Each passage's repeated intervals, for its ``first`` document and for any ``later`` one."""
+        """Each passage's repeated intervals, for its ``first`` document and any ``later`` one."""
         for shard in whole_groups(batches, "shard", _INDEX_BYTES, "bytes"):
             words = Words.of(shard["passage"].to_pylist())
             symbols = np.insert(words.symbols() + 1, words.bounds[1:], SEPARATOR)

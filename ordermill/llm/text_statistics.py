@@ -48,7 +48,8 @@ def text_counts(text: Column) -> Column:
 
 def ratios() -> dict[str, Column]:
     """The ``RATIOS`` of a frame with the counts as columns. A ratio of nothing is 0."""
-    return {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    one = F.lit(1)
+    return {name: F.col(part) / F.greatest(whole, one) for name, (part, whole) in RATIOS.items()}
 
 
 def _count(texts: pa.Array) -> pa.Array:
@@ -70,7 +71,9 @@ def _count(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(counts[n], pa.int64()) for n in COUNTS], COUNTS)
 
 
-def _repeated_windows(symbols: np.ndarray, text_numbers: np.ndarray, room: np.ndarray) -> np.ndarray:
+def _repeated_windows(
+    symbols: np.ndarray, text_numbers: np.ndarray, room: np.ndarray
+) -> np.ndarray:
     """Where the windows start that their text has more than once.
 
     Windows are told apart word by word, and one that has become unique drops out.

@@ -75,7 +75,8 @@ class Encoder:
         groups = (new[at : at + 256].to_pylist() for at in range(0, len(new), 256))
         ids = np.fromiter(chain.from_iterable(map(self._ids, groups)), ID_TYPE)
         # A word's ids end where their bytes add up to the end of the word.
-        ends = bounds_of(self._token_bytes.value[ids]).searchsorted(np.cumsum(pc.binary_length(new)))
+        word_ends = np.cumsum(pc.binary_length(new))
+        ends = np.searchsorted(bounds_of(self._token_bytes.value[ids]), word_ends)
         self._word_bounds = np.append(self._word_bounds, np.int32(len(self._word_ids) + ends))
         self._word_ids = np.append(self._word_ids, ids)
         return coded.indices.to_numpy()[known:]

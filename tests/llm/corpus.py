@@ -14,9 +14,9 @@ SCHEMA = "doc_id long, text string"
 SYLLABLES = "ka lo mi ren tu sha vé dor il an es pro qui zu ft ng".split()
 # Names that the operators use in their working tables or results.
 CLASHING = (
-    "doc _key node label bucket count first least keeper line removed_lines position positions piece "
-    "start length ids row item order bin offset sequence_id kept rank good counts n_words size "
-    "target origin draw wanted spans findings digest cells _lane _slice"
+    "doc _key node label bucket count first least keeper line removed_lines position positions "
+    "piece start length ids row item order bin offset sequence_id kept rank good counts "
+    "n_words size target origin draw wanted spans findings digest cells _lane _slice"
 ).split()
 
 

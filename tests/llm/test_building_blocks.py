@@ -44,7 +44,9 @@ def test_slices_are_bounded_and_leave_a_long_text_whole():
 @given(st.lists(st.integers(0, 9)), st.integers(1, 5), st.integers(1, 8))
 def test_regrouping_keeps_each_key_in_one_batch(keys, batch_rows, target):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    groups = [g["key"].to_pylist() for g in whole_groups(table.to_batches(batch_rows), "key", target)]
+    groups = [
+        g["key"].to_pylist() for g in whole_groups(table.to_batches(batch_rows), "key", target)
+    ]
     assert sum(groups, []) == sorted(keys)
     assert sum(len(set(group)) for group in groups) == len(set(keys))
     assert all(len(group) - group.count(group[-1]) < target for group in groups)

@@ -60,10 +60,14 @@ def test_recall_just_above_the_threshold(spark):
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(2 * unusable))
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]
+    rows += [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])
+    ]
     rows += [(23, [-1.0, 0.0]), (23, [-1.0, -0.0]), (None, None)]
     expected = [(number, 0, number, True) for number in (*range(12), 22, None)]
-    expected += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *2 * [(23, 1, 23, True)]]
+    expected += [
+        (20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *2 * [(23, 1, 23, True)]
+    ]
     assert_same_rows(embedding_groups(frame(spark, rows, SCHEMA)).collect(), expected)
 
 

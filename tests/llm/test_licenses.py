@@ -15,7 +15,8 @@ WORDINGS = [(name, wording) for name, wordings in TEMPLATES.items() for wording
 
 
 def scan(spark, texts: list[str], **parameters) -> list:
-    return scan_licenses(frame(spark, list(enumerate(texts))), **parameters).orderBy("doc_id").collect()
+    docs = frame(spark, list(enumerate(texts)))
+    return scan_licenses(docs, **parameters).orderBy("doc_id").collect()
 
 
 @pytest.mark.parametrize(
@@ -25,7 +26,10 @@ def scan(spark, texts: list[str], **parameters) -> list:
 )
 def test_every_template_is_told_from_its_relatives(spark, layout):
     cases = [(name, wording, words) for name, wording in WORDINGS for words in (0, 3, 200)]
-    texts = [f"{prose(n, words)}\n{layout(text)}\n{prose(-n, words)}" for n, (_, text, words) in enumerate(cases)]
+    texts = [
+        f"{prose(n, words)}\n{layout(text)}\n{prose(-n, words)}"
+        for n, (_, text, words) in enumerate(cases)
+    ]
     assert [row.licenses for row in scan(spark, texts)] == [[name] for name, *_ in cases]
 
 
@@ -39,7 +43,7 @@ def test_changed_wording_is_reported_with_its_place(spark):
 
 def test_mentions_denials_and_other_versions_are_not_confirmed(spark):
     texts = [
-        "She lost her driving license under the bridge.",
+        "Someone lost a driving license under the bridge.",
         "This file is not licensed under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
         "Licensed under CC BY-NC 3.0.",
@@ -50,7 +54,7 @@ def test_mentions_denials_and_other_versions_are_not_confirmed(spark):
 
 
 def test_several_notices_in_a_long_text(spark):
-    text = f"All rights reserved. Released under the MIT License. {prose(0, 70_000)} All rights reserved"
+    text = f"All rights reserved. {TEMPLATES['MIT'][1]} {prose(0, 70_000)} All rights reserved"
     (row,) = scan(spark, [text])
     assert [finding.license for finding in row.findings] == [RESERVED, "MIT", RESERVED]
     assert row.licenses == [RESERVED, "MIT"] and row.findings[-1].end == len(text)

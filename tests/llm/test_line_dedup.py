@@ -83,7 +83,9 @@ def test_some_mask_misses_any_six_bits(key_bits, interleaved):
 @pytest.mark.parametrize("tile_size", [250_000, 60], ids=["whole buckets", "crowded buckets"])
 def test_lines_equal_brute_force(spark, as_on_a_cluster, tile_size):
     common = prose(0, 60)
-    rows = [(n, f"{prose(n, 20)}\n{edited(common, n, n % 4)}\n\nPage {n % 9}!") for n in range(1, 240)]
+    rows = [
+        (n, f"{prose(n, 20)}\n{edited(common, n, n % 4)}\n\nPage {n % 9}!") for n in range(1, 240)
+    ]
     rows += odd_rows() + [(9100, edited(prose(9005, 70_000), 1, 1))]
     marked = mark_duplicate_lines(frame(spark, rows), tile_size=tile_size)
     assert_same_rows(rows_of(marked, "doc_id", "text"), brute_force(rows))
@@ -103,7 +105,8 @@ def test_most_paragraphs_with_a_changed_word_are_found(spark):
 def test_close_fingerprints_are_not_enough(spark):
     first, second = prose(1, 300), prose(2, 300)
     swapped = [f"{first} {second}", f"{second} {first}"]
-    assert np.bitwise_count(np.bitwise_xor(*simhashes(list(map(normalise, swapped))).view("u8"))) <= 6
+    prints = simhashes([normalise(line) for line in swapped]).view(np.uint64)
+    assert np.bitwise_count(prints[0] ^ prints[1]) <= 6
     marked = mark_duplicate_lines(frame(spark, list(enumerate(swapped))))
     assert rows_of(marked, "doc_id", "n_lines", "removed_lines") == [(0, 1, []), (1, 1, [])]
 

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ordermill.llm import linking, queries
+from ordermill.llm import documents, linking, queries
 from ordermill.llm.hyperminhash import BUCKETS, expected_collisions, jaccard, sketch
 from ordermill.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import edited, frame, groups_of, null_first, odd_rows, prose, words_of
@@ -22,12 +22,12 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         for shingle in sets[-1]:
             holders[shingle].append(number)
     shared = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
-    groups = groups_of(range(len(rows)), links)
-    return [
-        (doc_id, len(sets[number]), min((rows[other][0] for other in groups[number]), key=null_first))
-        for number, (doc_id, _) in enumerate(rows)
+    links = [
+        (a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)
     ]
+    groups = groups_of(range(len(rows)), links)
+    firsts = [min((rows[other][0] for other in group), key=null_first) for group in groups.values()]
+    return [(row[0], len(shingles), first) for row, shingles, first in zip(rows, sets, firsts)]
 
 
 def sketches(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +56,7 @@ def test_accidental_matches_are_as_many_as_expected():
 @pytest.mark.parametrize("tile_size", [2_000, 15], ids=["whole buckets", "crowded buckets"])
 def test_groups_equal_brute_force(spark, as_on_a_cluster, monkeypatch, tile_size):
     monkeypatch.setattr(linking, "TEXT_BLOCK_BYTES", 2_000 * tile_size)
+    monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", tile_size)
     rows = [(n, edited(prose(0, 150), n, n % 7)) for n in range(200)]
     rows += [(300 + n, " ".join(prose(1, 400).split()[8 * n :][:100])) for n in range(30)]
     rows += [(400 + n, f"{prose(2, 60)} {prose(400 + n, 5 + n)}") for n in range(40)]

@@ -66,9 +66,10 @@ def test_odd_documents_come_back_from_their_sequences(spark, encoder, plain_ids)
     rows += [(1_000 + n, prose(n, n)) for n in range(30)]
     placed = pack(token_pieces(frame(spark, rows), encoder, 64), 64, leaf_items=2_000)
     packed = dict(sequences(placed).select("sequence_id", "ids").collect())
+    columns = "doc_id", "piece", "start", "length", "sequence_id", "offset"
     found = [
         (*row[:4], packed[row.sequence_id][4 * row.offset :][: 4 * row.length])
-        for row in placed.select("doc_id", "piece", "start", "length", "sequence_id", "offset").collect()
+        for row in placed.select(*columns).collect()
     ]
     assert_same_rows(found, plain_pieces(rows, plain_ids, 64))
     assert count_valid_sequences(placed.collect(), 64) == len(packed)

@@ -28,7 +28,9 @@ def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     return (
         doc_id,
         len(words),
@@ -43,7 +45,9 @@ def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
 @pytest.fixture(scope="module")
 def halves(spark, large_tables):
     """All documents, the labels to learn from, and the labels to be judged on."""
-    docs, labels = (queries.read_table(spark, large_tables, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, large_tables, name) for name in ("documents", "labels")
+    )
     return docs, labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
 
 

@@ -64,7 +64,9 @@ def test_matching_statistics_equal_a_plain_search(passages, stream, before):
     )
     earlier = b"\0".join(map(bytes, passages[:before]))
     assert found.tolist() == [
-        max(n for n in range(min(end + 1, 6) + 1) if bytes(stream[end + 1 - n : end + 1]) in earlier)
+        max(
+            n for n in range(min(end + 1, 6) + 1) if bytes(stream[end + 1 - n : end + 1]) in earlier
+        )
         for end in ends
     ]
 
@@ -72,7 +74,9 @@ def test_matching_statistics_equal_a_plain_search(passages, stream, before):
 @pytest.mark.parametrize("shard_words", [1_500_000, 500], ids=["whole shards", "split shards"])
 def test_removal_equals_brute_force(spark, as_on_a_cluster, shard_words):
     passage, rng = prose(0, 70), random.Random(0)
-    rows = [(n, f"{prose(n, n % 20)}\n{edited(passage, n, n % 3)}\t{prose(-n, 9)}") for n in range(150)]
+    rows = [
+        (n, f"{prose(n, n % 20)}\n{edited(passage, n, n % 3)}\t{prose(-n, 9)}") for n in range(150)
+    ]
     rows += [(200 + n, " ".join(rng.choices("ab", k=60))) for n in range(60)]
     rows += odd_rows() + [(None, passage), (9100, edited(prose(9005, 70_000), 1, 500))]
     cleaned = remove_repeated_passages(frame(spark, rows), shard_words=shard_words)
@@ -80,7 +84,9 @@ def test_removal_equals_brute_force(spark, as_on_a_cluster, shard_words):
 
 
 def test_the_query_equals_brute_force(spark, sample_tables, sample_docs):
-    expected = [(*row, sha256(kept.encode()).hexdigest()) for *row, kept in brute_force(sample_docs)]
+    expected = [
+        (*row, sha256(kept.encode()).hexdigest()) for *row, kept in brute_force(sample_docs)
+    ]
     assert_same_rows(queries.substring_dedup(spark, sample_tables).collect(), expected)
 
 
