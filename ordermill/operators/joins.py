@@ -48,7 +48,8 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} END")
 
     def _is_among(self, hashes: Iterable[int]) -> str:
-        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{h}L' for h in hashes)})"
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        return f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in hashes)})"
 
 
 def find_hot_keys(stored: DataFrame, key: Columns) -> HotKeys | None:

@@ -95,8 +95,8 @@ def files_under(folder: Path | str) -> dict[Path, int]:
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+    for table in Path(tables_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
