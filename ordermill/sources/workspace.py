@@ -60,6 +60,17 @@ def materialize(rows: DataFrame, scratch: str | None = None, *partition_by: str)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def materialize_small(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """``materialize`` for a result far smaller than the shuffle it comes from, in fewer files.
+
+    The rows are computed by as many tasks as ever, and then dealt to about one file per core.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = max(spark.sparkContext.defaultParallelism, partitions // 32)
+    return materialize(rows.repartition(files), scratch)
+
+
 @contextmanager
 def successive_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[..., DataFrame]]:
     """A ``materialize`` for the passes of a loop, in which each table replaces the one before."""
