@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ordermill.llm.batches import binary_rows, run_starts, text_batches
-from ordermill.llm.documents import DOC, DOC_TYPE, attach_once, doc_key, texts_of, whole_text
+from ordermill.llm.documents import (
+    DOC,
+    DOC_TYPE,
+    attach_once,
+    doc_key,
+    narrowed,
+    texts_of,
+    whole_text,
+)
 from ordermill.llm.hyperminhash import BUCKETS, REGISTER_TYPE, jaccard, sketch
 from ordermill.llm.linking import with_keepers
 from ordermill.llm.words import Words, as_bytes, gram_hashes
@@ -122,8 +130,8 @@ def _shared_bands(width: int, scratch: str, nodes: DataFrame) -> DataFrame:
     band = Window.partitionBy(F.when(is_hot, F.xxhash64("band", "node")).otherwise(F.col("band")))
     is_mixed = F.min("label").over(band) < F.max("label").over(band)
     bucket = F.when(is_hot, F.col("band")).when(is_mixed, F.bit_xor(F.xxhash64("node")).over(band))
-    members = bands.select(bucket.alias("bucket"), "node").dropna().distinct()
-    return materialize(members, scratch).join(nodes.select("node", "label", "sketch"), "node")
+    members = materialize(bands.select(bucket.alias("bucket"), "node").dropna().distinct(), scratch)
+    return members.join(narrowed(nodes.select("node", "label", "sketch"), members, "node"), "node")
 
 
 def _sketch_texts(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
