@@ -24,7 +24,7 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """A document's name in working tables. It is never null, and it sorts by id."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias(DOC)
+    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).cast(DOC_TYPE).alias(DOC)
 
 
 def spare_name(rows: DataFrame, name: str = "_key") -> str:
