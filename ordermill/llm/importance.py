@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import map_texts, text_batches
-from ordermill.llm.documents import DOC, attach, doc_id, doc_key, narrowed, verdicts, whole_text
+from ordermill.llm.documents import (
+    DOC,
+    MAX_BROADCAST_KEYS,
+    attach,
+    doc_id,
+    doc_key,
+    verdicts,
+    whole_text,
+)
 from ordermill.llm.words import WHITE_SPACE, Words, as_bytes, gram_hashes
 from ordermill.operators.joins import skew_join
 from ordermill.operators.split_window import SplitWindow
@@ -96,8 +104,9 @@ def resample_by_labels(
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed)), HELD_OUT_ONE_IN) == 0
     exemplary = verdicts(labels, (F.col("quality") > 0) & harmless).where(F.col("good") & ~held_out)
     target_ids = materialize(exemplary.select("doc_id"))
-    texts = narrowed(docs.select(doc_id(), "text"), target_ids, "doc_id")
-    target = skew_join(texts, target_ids, "doc_id", "left_semi")
+    if target_ids.count() <= MAX_BROADCAST_KEYS:
+        target_ids = F.broadcast(target_ids)
+    target = docs.select(doc_id(), "text").join(target_ids, "doc_id", "left_semi")
 
     scored = ImportanceModel.fit(target, docs).score(docs, seed)
     keys = scored.select(DOC, f"{DOC}.doc_id", "gumbel_key")
