@@ -22,7 +22,7 @@ from ordermill.llm.components import components, least_in_component, merge_sets
 from ordermill.llm.projections import Projections
 from ordermill.llm.tiles import FIRST, WHOLE, in_tiles
 from ordermill.operators.joins import salted_join
-from ordermill.sources.workspace import materialize, scratch_folder
+from ordermill.sources.workspace import materialize, materialize_small, scratch_folder
 
 # The centres of cliques are looked for in a sample of this many vectors.
 CENTRE_SAMPLE = 1_000
@@ -75,7 +75,7 @@ def embedding_groups(
             component_id.alias("component_id"),
             component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
         )
-        return materialize(judged)
+        return materialize_small(judged)
 
 
 def _link(vectors: DataFrame, projections: Projections, tile_size: int, scratch: str) -> DataFrame:
@@ -90,7 +90,8 @@ def _link(vectors: DataFrame, projections: Projections, tile_size: int, scratch:
     )
     compare = partial(_compare_tiles, projections)
     tiles = in_tiles(members, tile_size, scratch)
-    found = materialize(tiles.mapInArrow(compare, "node long, partner long, links long"), scratch)
+    found = tiles.mapInArrow(compare, "node long, partner long, links long")
+    found = materialize_small(found, scratch)
 
     # A clique's label stands in the graph as one more node, to which all its members are linked.
     in_cliques = vectors.where("label <> node")

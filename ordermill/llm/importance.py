@@ -29,7 +29,7 @@ from ordermill.llm.documents import (
 from ordermill.llm.words import WHITE_SPACE, Words, as_bytes, gram_hashes
 from ordermill.operators.joins import skew_join
 from ordermill.operators.split_window import SplitWindow
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize_small
 
 # One in this many good documents stays out of the target model and helps to choose ``k``.
 HELD_OUT_ONE_IN = 4
@@ -77,7 +77,7 @@ class ImportanceModel:
         weighed = docs.select(doc_key(), log_weight.alias("log_weight"))
         uniform = (F.shiftrightunsigned(F.xxhash64(DOC, F.lit(seed)), 12) + 0.5) / 2**52
         gumbel_key = F.col("log_weight") - F.log(-F.log(uniform))
-        return materialize(weighed.distinct().withColumn("gumbel_key", gumbel_key))
+        return materialize_small(weighed.distinct().withColumn("gumbel_key", gumbel_key))
 
 
 def gumbel_top_k(scored: DataFrame, k: int) -> DataFrame:
@@ -103,7 +103,7 @@ def resample_by_labels(
     harmless = F.coalesce(F.col("toxic") == 0, F.lit(True))
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed)), HELD_OUT_ONE_IN) == 0
     exemplary = verdicts(labels, (F.col("quality") > 0) & harmless).where(F.col("good") & ~held_out)
-    target_ids = materialize(exemplary.select("doc_id"))
+    target_ids = materialize_small(exemplary.select("doc_id"))
     if target_ids.count() <= MAX_BROADCAST_KEYS:
         target_ids = F.broadcast(target_ids)
     target = docs.select(doc_id(), "text").join(target_ids, "doc_id", "left_semi")

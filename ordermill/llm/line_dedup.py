@@ -20,7 +20,7 @@ from ordermill.llm.documents import DOC, DOC_TYPE, attach, doc_key, spare_name,
 from ordermill.llm.edit_distance import within_edits
 from ordermill.llm.linking import with_keepers
 from ordermill.llm.simhash import pigeonhole_masks, simhashes
-from ordermill.sources.workspace import materialize, scratch_folder
+from ordermill.sources.workspace import materialize, materialize_small, scratch_folder
 
 # What each byte becomes: digits are all alike, and ASCII other than letters only separates words.
 _FOLDED = bytes(
@@ -101,7 +101,8 @@ def duplicate_lines(
         method = FuzzyLines(max_distance, min_similarity, seen.count(), tile_size)
         grouped = with_keepers(seen, method, method.buckets, texts, scratch)
         removed = grouped.where("place <> keeper").select("place.*").groupBy(DOC)
-        return materialize(removed.agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
+        numbers = F.sort_array(F.collect_set("line")).alias("removed_lines")
+        return materialize_small(removed.agg(numbers))
 
 
 def mark_duplicate_lines(docs: DataFrame, **parameters: float) -> DataFrame:

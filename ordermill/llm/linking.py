@@ -25,7 +25,7 @@ from ordermill.llm.documents import narrowed
 from ordermill.llm.tiles import SLICE, WHOLE, in_tiles
 from ordermill.llm.words import scramble
 from ordermill.operators.joins import find_hot_keys, salted_join, skew_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, materialize_small
 
 Batches = Iterable[pa.RecordBatch]
 Step = Callable[[DataFrame], DataFrame]
@@ -78,7 +78,7 @@ def with_keepers(
     roots = _linked_groups(nodes, method, buckets, texts, scratch)
     involved = nodes.where("copies > 1").union(narrowed(nodes.where("copies = 1"), roots, "node"))
     grouped = least_in_component(involved, roots, "first")
-    keepers = materialize(grouped.select("digest", F.col("least").alias("keeper")), scratch)
+    keepers = materialize_small(grouped.select("digest", F.col("least").alias("keeper")), scratch)
     places, hot = narrowed(seen.drop("sketch"), keepers, "digest"), find_hot_keys(seen, "digest")
     return skew_join(places, keepers, "digest", hot=hot, deal_by="place").drop("digest")
 
@@ -87,7 +87,7 @@ def _linked_groups(
     nodes: DataFrame, method: Similarity, buckets: Step, texts: Step, scratch: str
 ) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its group."""
-    store = partial(materialize, scratch=scratch)
+    store = partial(materialize_small, scratch=scratch)
 
     def ends_of(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))

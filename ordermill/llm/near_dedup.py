@@ -30,7 +30,7 @@ from ordermill.llm.hyperminhash import BUCKETS, REGISTER_TYPE, jaccard, sketch
 from ordermill.llm.linking import with_keepers
 from ordermill.llm.words import Words, as_bytes, gram_hashes
 from ordermill.operators.joins import find_hot_keys, salted_join
-from ordermill.sources.workspace import materialize, scratch_folder
+from ordermill.sources.workspace import materialize, materialize_small, scratch_folder
 
 _SKETCHED = f"place {DOC_TYPE}, digest binary, sketch struct<registers: binary, n_shingles: long>"
 
@@ -107,7 +107,7 @@ def near_duplicate_groups(docs: DataFrame, method: NearDuplicates = NearDuplicat
         sizes = rows.select("place", "sketch.n_shingles")
         judged = salted_join(sizes, grouped.distinct(), "place", "left")
         keeper = F.coalesce("keeper", "place").alias("keeper")
-        return materialize(judged.select(F.col("place").alias(DOC), "n_shingles", keeper))
+        return materialize_small(judged.select(F.col("place").alias(DOC), "n_shingles", keeper))
 
 
 def drop_near_duplicates(docs: DataFrame, method: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -130,7 +130,8 @@ def _shared_bands(width: int, scratch: str, nodes: DataFrame) -> DataFrame:
     band = Window.partitionBy(F.when(is_hot, F.xxhash64("band", "node")).otherwise(F.col("band")))
     is_mixed = F.min("label").over(band) < F.max("label").over(band)
     bucket = F.when(is_hot, F.col("band")).when(is_mixed, F.bit_xor(F.xxhash64("node")).over(band))
-    members = materialize(bands.select(bucket.alias("bucket"), "node").dropna().distinct(), scratch)
+    members = bands.select(bucket.alias("bucket"), "node").dropna().distinct()
+    members = materialize_small(members, scratch)
     return members.join(narrowed(nodes.select("node", "label", "sketch"), members, "node"), "node")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import whole_groups
 from ordermill.llm.documents import spare_name
 from ordermill.operators.split_window import SplitWindow
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, materialize_small
 
 SEQUENCE_LENGTH = 2048
 # The tree stops growing where a node would get more leftovers than this, which are then final.
@@ -130,7 +130,7 @@ def _pack_nodes(items: DataFrame, span: int, capacity: int) -> DataFrame:
     dealt = items.select("*", _node(span)).repartition("node")
     longest_first = dealt.sortWithinPartitions("node", F.desc("length"), "item")
     schema = ", ".join(f"`{name}` long" for name in [*dealt.columns, "bin", "offset", "fill"])
-    return materialize(longest_first.mapInArrow(pack_each, schema))
+    return materialize_small(longest_first.mapInArrow(pack_each, schema))
 
 
 def _move_into(upper: DataFrame, lower: DataFrame) -> DataFrame:

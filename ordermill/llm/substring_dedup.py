@@ -27,7 +27,7 @@ from ordermill.llm.documents import DOC, DOC_TYPE, doc_key, whole_text
 from ordermill.llm.fm_index import SEPARATOR, FMIndex
 from ordermill.llm.words import Words, as_bytes, gram_hashes, scramble
 from ordermill.operators.joins import DEFAULT_SAMPLE, SAMPLE_SETTING, salted_join, skew_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, materialize_small
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -94,7 +94,7 @@ def _routes(texts: DataFrame, steps: "_Steps", shard_words: int) -> DataFrame:
     shared = salted.withColumn("owner", owner).where(F.isnotnull("owner")).distinct()
     in_order = shared.drop("anchor", "salt").repartition("doc_id", "text_hash")
     in_order = in_order.sortWithinPartitions("doc_id", "text_hash", "start")
-    runs = materialize(in_order.mapInArrow(steps.merge_runs, f"{_RUNS}, owner long"))
+    runs = materialize_small(in_order.mapInArrow(steps.merge_runs, f"{_RUNS}, owner long"))
 
     load = F.sum(F.col("windows") + steps.window - 1)
     lanes = F.when(load > shard_words, F.ceil(load * steps.window / shard_words))
