@@ -93,9 +93,10 @@ def _linked_groups(
         ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
         return narrowed(nodes, ends, "node").join(ends.distinct(), "node", "left_semi")
 
-    alone = nodes.withColumn("label", F.col("node"))
-    slices = in_tiles(buckets(alone), method.tile_size, scratch, complete=False)
-    proposed = store(_propose(slices, method))
+    # At first each node is its own label, which need not be shuffled.
+    members = buckets(nodes.withColumn("label", F.col("node"))).drop("label")
+    slices = in_tiles(members, method.tile_size, scratch, complete=False)
+    proposed = store(_propose(slices.withColumn("label", F.col("node")), method))
     chosen, waiting = proposed.where("chosen").drop("chosen"), proposed.where("NOT chosen")
     chosen_texts = store(texts(store(ends_of(chosen).select("node", "first"))))
     links = store(_confirm(chosen, chosen_texts, method))
@@ -212,28 +213,37 @@ class _Search:
     def _within_runs(self, key: np.ndarray, quota: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Sort by key, and let all rows step through the later rows of their runs together."""
         bits = len(key).bit_length()
-        packed = np.sort(key >> bits << bits | np.arange(len(key), dtype=np.uint64))
-        run, row = packed >> bits, (packed & np.uint64((1 << bits) - 1)).view(np.int64)
+        run, row = _sort_with_rows(key.view(np.int64) >> bits, bits)
         sketches = [part[row] for part in self._sketches]
         run_end, other = _run_ends(run), _run_ends(run, self.label[row])
-        here = np.flatnonzero(other < run_end)
-        other, hits, stopped = other[here], np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-        while len(here):
-            pairs = ([part[at] for part in sketches] for at in (here, other))
-            close, distance = self._method.close(*pairs)
-            going = other + 1 < run_end[here]
+        # Those with the fewest steps come first, so that the rows still going are always a slice.
+        steps, here = _sort_with_rows(run_end - other, bits)
+        walkers = [steps, here, other[here], *(part[here] for part in sketches)]
+        hits, stopped = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+        for step in range(steps[-1]):
+            finished = np.searchsorted(walkers[0], step, "right")
+            steps, here, other, *own = walkers = [each[finished:] for each in walkers]
+            if not len(here):
+                break
+            close, distance = self._method.close(own, [part[step:][other] for part in sketches])
             if len(close):
-                finders = here[close]
-                yield row[finders], row[other[close]], distance
-                hits[finders] += 1
-                is_full = (hits[finders] >= quota) & (run_end[finders] - other[close] > _SHORT_RUN)
-                stopped[finders[is_full]], going[close[is_full]] = True, False
-            here, other = here[going], other[going] + 1
+                yield row[here[close]], row[other[close] + step], distance
+                hits[here[close]] += 1
+                full = close[(hits[here[close]] >= quota) & (steps[close] - step > _SHORT_RUN)]
+                if len(full):
+                    stopped[here[full]] = True
+                    walkers = [np.delete(each, full, axis=0) for each in walkers]
         if stopped.any():
             left_open = covered(np.flatnonzero(stopped), run_end[stopped], len(key))
             self.unfinished[row[left_open]] = True
 
 
+def _sort_with_rows(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted values and the rows they came from. Row numbers ride along in the lowest ``bits``."""
+    packed = np.sort(values << bits | np.arange(len(values)))
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def _run_ends(*columns: np.ndarray) -> np.ndarray:
     """For each row, where the run of rows that equal it in all columns ends."""
     bounds = np.append(run_starts(*columns), len(columns[0]))
