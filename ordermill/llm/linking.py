@@ -3,8 +3,9 @@
 Equal texts are merged into one node. The result is that of confirming every pair of nodes that
 shares a bucket and has close sketches, but no step puts out more than a few rows per input row:
 
-1. Each node has its two closest candidates confirmed, which connects nearly every group however
-   large it is. Only a node that may have more candidates stays unsettled.
+1. Each node has two candidates confirmed: its closest, and an arbitrary one, which bridges the
+   families within a group. That connects nearly every group however large it is. Only a node that
+   may have more candidates stays unsettled.
 2. The unsettled nodes' buckets are searched in full for candidates that are not yet connected.
    Tasks report only which nodes those tie together, and so form neighbourhoods.
 3. Each neighbourhood gets its texts, and its open pairs are confirmed where they are found.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import covered, ranges, run_starts, whole_groups
+from ordermill.llm.batches import covered, run_starts, whole_groups
 from ordermill.llm.components import components, least_in_component, merge_sets
 from ordermill.llm.documents import narrowed
 from ordermill.llm.tiles import SLICE, WHOLE, in_tiles
@@ -30,6 +31,7 @@ from ordermill.sources.workspace import materialize, materialize_small
 Batches = Iterable[pa.RecordBatch]
 Step = Callable[[DataFrame], DataFrame]
 
+# In the first step, a row with this many candidates need not finish a long run.
 QUOTA = 2
 # A tile with texts holds two blocks of about this size. Each row counts some bytes beyond its text.
 TEXT_BLOCK_BYTES = 1 << 20
@@ -120,10 +122,12 @@ def _linked_groups(
 
 
 def _propose(slices: DataFrame, method: Similarity) -> DataFrame:
-    """Candidate pairs. Each node's closest are ``chosen``; any other unsettles both its ends."""
-    found = slices.mapInArrow(partial(_find_closest, method), f"{_LINKS}, distance double")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "partner"))
-    chosen = (rank <= QUOTA) & (F.col("node") != F.col("partner"))
+    """Candidate pairs. Two of each node's are ``chosen``; any other unsettles both its ends."""
+    found = slices.mapInArrow(partial(_pick_candidates, method), f"{_LINKS}, distance double")
+    is_pair, of_node = F.col("node") != F.col("partner"), Window.partitionBy("node")
+    closest = F.min(F.struct("distance", "partner")).over(of_node)["partner"]
+    arbitrary = F.min(F.when(is_pair, F.col("partner"))).over(of_node)
+    chosen = is_pair & F.col("partner").isin(closest, arbitrary)
     return found.repartition("node").distinct().select("node", "partner", chosen.alias("chosen"))
 
 
@@ -138,17 +142,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, method: Similarity) -> DataFram
     return skew_join(halves, texts, "node").mapInArrow(compare, _LINKS)
 
 
-def _find_closest(method: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """At most ``QUOTA`` candidates per row, and a pair with itself for a row that may have more."""
+def _pick_candidates(method: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """At most two candidates per row, and a pair with itself for a row that may have more."""
     for rows in whole_groups(batches, "tile", _BATCH_ROWS):
         search = _Search(rows, method)
         nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         left, right, distance = map(np.concatenate, zip(nothing, *search.candidates(QUOTA)))
         _, pairs = np.unique(left * len(rows) + right, return_index=True)
-        pairs = pairs[np.lexsort((distance[pairs], left[pairs]))]
-        per_row = np.bincount(left[pairs])
-        is_best = ranges(np.zeros_like(per_row), per_row) < QUOTA
-        best, surplus = pairs[is_best], pairs[~is_best]
+        firsts, by_distance = run_starts(left[pairs]), np.lexsort((distance[pairs], left[pairs]))
+        best = np.union1d(pairs[firsts], pairs[by_distance[firsts]])
+        surplus = np.setdiff1d(pairs, best)
         node, unsettled = search.node, search.unfinished
         unsettled[left[surplus]] = unsettled[right[surplus]] = True
         yield pa.record_batch(

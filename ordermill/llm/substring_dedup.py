@@ -66,6 +66,7 @@ def remove_repeated_passages(
         .mapInArrow(steps.search, "digest binary, first long, later boolean, low long, high long")
     )
     span = F.struct(*((F.col("start") + F.col(end)).alias(end) for end in ("low", "high")))
+    # A passage may have any number of holders. Adaptive execution splits this join where it does.
     repeats = (
         skew_join(passages.select(DOC, "start", digest), intervals, "digest")
         .where((holder > F.col("first")) == F.col("later"))
@@ -87,7 +88,8 @@ def _routes(texts: DataFrame, steps: "_Steps", shard_words: int) -> DataFrame:
     sighted = anchors_of(texts.sample(fraction, 0)).groupBy("anchor").count()
     hot = materialize(sighted.where(F.col("count") > fraction * shard_words / steps.window))
     salt = F.when(F.isnotnull("count"), F.spark_partition_id())
-    salted = anchors_of(texts).join(hot, "anchor", "left").withColumn("salt", salt).drop("count")
+    anchors = skew_join(anchors_of(texts), hot, "anchor", "left")
+    salted = anchors.withColumn("salt", salt).drop("count")
     same_anchor = Window.partitionBy("anchor", "salt")
     first, last = F.min("doc_id").over(same_anchor), F.max("doc_id").over(same_anchor)
     owner = F.when(F.isnotnull("salt"), F.col("anchor")).when(first < last, first)

@@ -77,7 +77,8 @@ def test_a_tie_with_the_threshold_links(spark):
     assert rows_of(found, *REPORT) == [(1, 100, 1), (2, 75, 1), (3, 74, 3)]
 
 
-def test_a_large_group_needs_few_confirmations(spark, monkeypatch):
+@pytest.mark.parametrize("families", [1, 2])
+def test_a_large_group_is_connected_by_two_confirmations_each(spark, monkeypatch, families):
     confirm, pairs = linking._confirm, []
 
     def counting(chosen, *others):
@@ -85,10 +86,12 @@ def test_a_large_group_needs_few_confirmations(spark, monkeypatch):
         return confirm(chosen, *others)
 
     monkeypatch.setattr(linking, "_confirm", counting)
-    docs = frame(spark, [(n, edited(prose(0, 200), n, 1)) for n in range(1_500)])
+    monkeypatch.delattr(linking, "_confirm_in_place")
+    parents = [edited(prose(0, 400), -family, 2 * family) for family in range(families)]
+    docs = frame(spark, [(n, edited(parents[n % families], n, 1)) for n in range(1_500)])
     found = near_duplicate_groups(docs, NearDuplicates(tile_size=200))
     assert rows_of(found.select("keeper.doc_id").distinct()) == [(0,)]
-    assert sum(pairs) < 4 * 1_500
+    assert sum(pairs) <= 2 * 1_500
 
 
 def test_dropping_leaves_one_row_per_group_with_its_columns(spark):
