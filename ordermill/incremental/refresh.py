@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import sum_cents
 from ordermill.incremental.messages import with_changes
 from ordermill.incremental.upsert import MergedTable
+from ordermill.operators.frames import no_rows
 from ordermill.operators.joins import having_match, without_match
 from ordermill.operators.validation import Feed
 from ordermill.plans.enrichment import MONTH
 from ordermill.plans.feeds import CUSTOMERS, ORDERS
-from ordermill.plans.outputs import LINE_TABLE, RANKINGS, ParquetOutput
+from ordermill.plans.outputs import LINE_TABLE, RANKINGS, Output, ParquetOutput
 from ordermill.plans.shop import Shop
 from ordermill.plans.summaries import lifetime_rankings
 from ordermill.session import run_together
@@ -32,7 +33,7 @@ ORDER_NETS = ParquetOutput(
 def refresh_line_table(shop: Shop, order_messages: DataFrame, output_dir: str) -> set[Partition]:
     """Rebuild the lines of the orders that messages name, and return the months rewritten."""
     table = LINE_TABLE.table(order_messages.sparkSession, output_dir)
-    changes = _changes_so_far(order_messages, ORDERS, f"{output_dir}/state/{LINE_TABLE.name}")
+    changes = _changes_so_far(order_messages, ORDERS, _state_dir(output_dir, LINE_TABLE))
     with scratch_folder(table.spark, "refresh") as scratch:
         changed = materialize(having_match(changes, order_messages, "order_id"), scratch)
         lines = materialize(_changed_part(shop, changed).lines, scratch)
@@ -49,9 +50,16 @@ def month_contents(lines: DataFrame) -> DataFrame:
 
 
 def store_rankings(shop: Shop, output_dir: str) -> None:
-    """Write the spend rankings, with the net amount of each order so that they can be refreshed."""
+    """Write the spend rankings, with the net amount of each order so that they can be refreshed.
+
+    Changes that earlier refreshes applied are forgotten, since the delivery starts afresh.
+    """
     nets = ORDER_NETS.publish(shop.published_orders.select(*_NET_COLUMNS), output_dir)
     RANKINGS.write(lifetime_rankings(shop.replacing(published_orders=nets)), output_dir)
+    for feed in (ORDERS, CUSTOMERS):
+        changes = MergedTable(nets.sparkSession, feed, _state_dir(output_dir, RANKINGS))
+        if changes.table.exists():
+            changes.load(no_rows(nets.sparkSession, feed.cleaned_schema))
 
 
 def refresh_rankings(
@@ -62,7 +70,7 @@ def refresh_rankings(
     ``shop`` is the delivery given to ``store_rankings``. Only the orders changed since are priced
     again, and only their lines are validated.
     """
-    spark, state_dir = order_messages.sparkSession, f"{output_dir}/state/{RANKINGS.name}"
+    spark, state_dir = order_messages.sparkSession, _state_dir(output_dir, RANKINGS)
     changed, profile_changes = run_together(
         spark,
         [
@@ -84,6 +92,10 @@ def refresh_rankings(
     return _place(old, "old").join(_place(stored, "new"), "customer_id", "full")
 
 
+def _state_dir(output_dir: str, output: Output) -> str:
+    return f"{output_dir}/state/{output.name}"
+
+
 def _changes_so_far(messages: DataFrame, feed: Feed, state_dir: str) -> DataFrame:
     """The latest valid message of each id, among these and all that came before."""
     merged = MergedTable(messages.sparkSession, feed, state_dir)

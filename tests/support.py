@@ -141,10 +141,15 @@ def final_plan(frame: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The rows that each stage read from files, and those that it wrote to a shuffle."""
+    """Per stage: the rows read from files, written to a shuffle, and fetched by each task."""
 
     read: Counter = field(default_factory=Counter)
     shuffled: Counter = field(default_factory=Counter)
+    fetched: dict[int, list[int]] = field(default_factory=dict)
+
+    def largest_task_share(self, min_rows: int) -> float:
+        """The most that one task fetched of a stage's rows, among the stages with enough."""
+        return max(max(rows) / sum(rows) for rows in self.fetched.values() if sum(rows) >= min_rows)
 
 
 @contextmanager
@@ -167,9 +172,10 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         log.stop()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
-            written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            work.read[event["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
-            work.shuffled[event["Stage ID"]] += written
+            stage, fetched = event["Stage ID"], metrics["Shuffle Read Metrics"]
+            work.read[stage] += metrics["Input Metrics"]["Records Read"]
+            work.shuffled[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.fetched.setdefault(stage, []).append(fetched["Total Records Read"])
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """A key with a third of all rows is shared among tasks, and the results stay whole."""
 
 from collections import Counter
+from datetime import date
 from functools import partial
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill import Shop
+from ordermill.models.recommendations import recommend
 from ordermill.operators.joins import (
     LANES_PER_PARTITION,
     find_hot_keys,
@@ -22,7 +24,16 @@ from ordermill.operators.trailing import trailing_count, trailing_distinct_count
 from ordermill.plans import summaries
 from ordermill.plans.enrichment import NEGATIVE
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS, read_raw
-from tests.support import assert_same_rows, final_plan, rows_of, settings
+from ordermill.streaming.monitors import RefundAlerts
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    measured,
+    order,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 # Spark splits partitions of hundreds of megabytes. These settings scale that down to the tests.
 SMALL_PARTITIONS = {
@@ -170,6 +181,32 @@ def test_no_task_gets_the_guest_account_or_the_catch_all_order(
     assert largest_task_share(getattr(Shop.from_tables(spark, large_tables), view)) < 0.05
 
 
+def test_no_task_gets_the_top_of_the_charts(spark, without_adaptive_help, tmp_path):
+    names = [str(number) for number in range(3_000)]
+    tables = write_tables(
+        tmp_path,
+        raw_orders=[order(name, name) for name in names],
+        raw_order_items=[(name, name, f"P{name}", "1", "5", "toys") for name in names],
+    )
+    with measured(spark, tmp_path / "events") as work:
+        assert recommend(Shop.from_tables(spark, tables), date(2025, 1, 1), 1).count() == 3_000
+    assert work.largest_task_share(3_000) < 0.2
+
+
+def test_the_stored_refunds_of_a_catch_all_order_are_salted(spark, without_adaptive_help, tmp_path):
+    def arrivals(count: int, return_id: str):
+        amounts = "9D AS refund_amount", "5D AS net_amount"
+        ids = "'O1' AS order_id", "'C1' AS customer_id", f"string({return_id}) AS return_id"
+        return spark.range(count).selectExpr(*ids, *amounts)
+
+    monitor = RefundAlerts(spark, str(tmp_path))
+    monitor.handle(arrivals(20_000, "id"), 0)
+    with measured(spark, tmp_path / "events") as work:
+        monitor.handle(arrivals(1, "NULL"), 1)
+    assert monitor.alerts.read().count() == 20_000
+    assert work.largest_task_share(20_000) < 0.1
+
+
 def test_a_split_window_equals_a_plain_one_without_its_large_task(as_on_a_cluster, hot_rows):
     rows = hot_rows.withColumn("key", F.nullif(F.col("key") % 7, F.lit(3)))
     split = SplitWindow(["key"], [F.desc("value"), "id"])
