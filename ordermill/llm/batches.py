@@ -5,11 +5,21 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The working arrays of this much text stay in the processor's cache.
 TEXT_BYTES = 1 << 18
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks a few megabytes at a time, unless the session has a limit of its own.
+
+    Its default batches are up to twenty times that, and are held several times over on each core.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "3m")
 
 
 def text_slices(texts: pa.Array, max_bytes: int = TEXT_BYTES) -> Iterator[slice]:

@@ -7,6 +7,7 @@ token ids, the report has a digest of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.batches import prefer_small_batches
 from ordermill.llm.curriculum import measure, plan_curriculum, schedules_in_turn
 from ordermill.llm.documents import DOC, doc_id
 from ordermill.llm.embedding_dedup import embedding_groups
@@ -25,6 +26,8 @@ PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Open a job's table, and set the session up for long rows."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
