@@ -106,7 +106,7 @@ def daily_volumes(shop: Shop, last_day: date, factor: float = 2, sigmas: float =
     where the delivery ends. The verdict is the first of these that fits:
 
     * ``isolated``: the weekday has no order within seven weeks either way, as with a placeholder;
-    * ``no_history``: most earlier weeks have none, as when trading begins, but a near one is alike;
+    * ``no_history``: empty weeks, as before trading began, sink the median but a near one is alike;
     * ``surge`` or ``drop``: off by ``factor``, and by more than chance explains in a small shop;
     * ``usual``.
     """
@@ -131,9 +131,10 @@ def daily_volumes(shop: Shop, last_day: date, factor: float = 2, sigmas: float =
         # The square root of a count that varies by chance has a standard deviation of one half.
         return (high >= low * factor) & (2 * (F.sqrt(high) - F.sqrt(low)) > sigmas)
 
+    gaps_mislead = (usual == 0) | (F.size("earlier") < weeks) & far_above(seen, usual)
     verdict = (
         F.when(nearby.isNull(), "isolated")
-        .when((usual == 0) & ~far_above(seen, nearby), "no_history")
+        .when(gaps_mislead & ~far_above(seen, nearby), "no_history")
         .when(far_above(seen, usual), "surge")
         .when(far_above(usual, seen), "drop")
         .otherwise("usual")

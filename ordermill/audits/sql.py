@@ -217,11 +217,13 @@ days AS (
     SELECT order_date, coalesce(n, 0) AS order_count,
         median(coalesce(n, 0)) OVER (weekdays ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)::BIGINT
             AS usual_count,
+        count(n) OVER (weekdays ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) < 7 AS gaps,
         max(n) OVER (weekdays ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW) AS near
     FROM calendar LEFT JOIN counted USING (order_date)
     WINDOW weekdays AS (PARTITION BY weekday(order_date) ORDER BY order_date))
-SELECT * EXCLUDE near, CASE WHEN near IS NULL THEN 'isolated'
-    WHEN usual_count = 0 AND (order_count < 2 * near OR sqrt(order_count) - sqrt(near) <= 2)
+SELECT * EXCLUDE (near, gaps), CASE WHEN near IS NULL THEN 'isolated'
+    WHEN (order_count < 2 * near OR sqrt(order_count) - sqrt(near) <= 2) AND (usual_count = 0
+        OR gaps AND order_count >= 2 * usual_count AND sqrt(order_count) - sqrt(usual_count) > 2)
         THEN 'no_history'
     WHEN abs(sqrt(order_count) - sqrt(usual_count)) <= 2 THEN 'usual'
     WHEN order_count >= 2 * usual_count THEN 'surge'

@@ -156,6 +156,12 @@ def test_lost_doubled_and_placeholder_days_stand_out_and_no_order_is_left_out(sh
     assert sum(count for (count,) in rows_of(days, "order_count")) == len(orders)
 
 
+def test_one_early_order_makes_no_surge_of_the_first_weeks(spark, large_tables):
+    days = daily_volumes(Shop.from_tables(spark, large_tables), date(2025, 12, 31))
+    flagged = rows_of(days.where("verdict IN ('surge', 'isolated')"), "order_date", "verdict")
+    assert flagged == [(date(1970, 1, 1), "isolated"), (date(2099, 12, 31), "isolated")]
+
+
 def test_reports_on_stored_views_do_not_read_the_delivery_again(spark, awkward_tables):
     shop = Shop.from_tables(spark, awkward_tables)
     counts = summaries.rolling_order_counts(shop.storing("order_items", "published_orders"))
