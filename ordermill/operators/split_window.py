@@ -39,10 +39,14 @@ def max_before(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class SplitWindow:
-    """Groups and an order inside them. The order must tell all rows of a group apart."""
+    """Groups and an order inside them. The order must tell all rows of a group apart.
+
+    ``store`` writes the sliced rows and reopens them. How it lays out the files does not matter.
+    """
 
     groups: Sequence[str]
     order: Sequence[Column | str]
+    store: Callable[[DataFrame, str | None], DataFrame] = materialize
 
     def row_number(self, rows: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
         """Number the rows of each group from 1."""
@@ -60,7 +64,7 @@ class SplitWindow:
         written once and every later step, retried or not, sees the same slices.
         """
         ranged = rows.repartitionByRange(*self.groups, *self.order)
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), scratch)
+        return self.store(ranged.withColumn(SLICE, F.spark_partition_id()), scratch)
 
     def over(self, sliced: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure to sliced rows, or to any subset of them."""
