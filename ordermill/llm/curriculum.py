@@ -16,7 +16,7 @@ from ordermill.llm.documents import DOC, attach_once, doc_key, spare_name, whole
 from ordermill.llm.words import Words, as_bytes
 from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.operators.split_window import SplitWindow, sum_before
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, materialize_small
 
 # All sources start alike and drift apart, so that they weigh 1, 2 and 3 over the whole training.
 DRIFTING_APART = ((2.0, 0.0), (2.0, 2.0), (2.0, 4.0))
@@ -36,7 +36,7 @@ def schedules_in_turn(
     docs: DataFrame, schedules: tuple[tuple[float, ...], ...] = DRIFTING_APART
 ) -> DataFrame:
     """``source`` and ``weights``: sources take the schedules in turn, by code point, null last."""
-    by_name = SplitWindow([], [F.asc_nulls_last("source")])
+    by_name = SplitWindow([], [F.asc_nulls_last("source")], materialize_small)
     numbered = by_name.row_number(docs.select("source").distinct(), "number")
     choices = F.array(*(F.lit([float(weight) for weight in each]) for each in schedules))
     turn = ((F.col("number") - 1) % len(schedules)).cast("int")
@@ -64,7 +64,7 @@ def plan_curriculum(
     rows = sized.withColumn("origin", F.struct("source"))
     sources = _with_targets(rows, schedules, budget, max_epochs)
     shuffled = rows.withColumn("draw", F.xxhash64(DOC, F.lit(seed)))
-    queue = SplitWindow(["source"], ["draw", DOC])
+    queue = SplitWindow(["source"], ["draw", DOC], materialize_small)
     queued = queue.apply(shuffled, ahead=sum_before(F.col("size")))
     planned = skew_join(queued, sources, "origin", "inner", find_hot_keys(rows, "origin"), "draw")
 
@@ -113,7 +113,7 @@ def _with_targets(
     )
     words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     weighted = sources.where("weight > 0").withColumn("room", F.col("most") / F.col("weight"))
-    summed = SplitWindow([], ["room", "origin"]).apply(
+    summed = SplitWindow([], ["room", "origin"], materialize_small).apply(
         weighted, capped=sum_before(F.col("most")), capped_weight=sum_before(F.col("weight"))
     )
     other_weight = F.greatest(F.lit(all_weight) - F.col("capped_weight"), "weight")

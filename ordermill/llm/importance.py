@@ -82,7 +82,8 @@ class ImportanceModel:
 
 def gumbel_top_k(scored: DataFrame, k: int) -> DataFrame:
     """Add each scored document's ``rank``, and ``kept`` for the first ``k``. Ties go by id."""
-    ranked = SplitWindow([], [F.desc("gumbel_key"), DOC]).row_number(scored, "rank")
+    by_key = SplitWindow([], [F.desc("gumbel_key"), DOC], materialize_small)
+    ranked = by_key.row_number(scored, "rank")
     return ranked.withColumn("kept", F.col("rank") <= k)
 
 

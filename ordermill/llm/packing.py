@@ -55,7 +55,8 @@ def pack(
         F.zeroifnull("length").cast("long").alias("length"),
         (F.xxhash64("doc_id", "length") if order is None else order).alias("order"),
     )
-    items = SplitWindow([], ["order", "row"]).row_number(lengths, "item").drop("order")
+    in_order = SplitWindow([], ["order", "row"], materialize_small)
+    items = in_order.row_number(lengths, "item").drop("order")
 
     span = leaf_items
     levels = [_pack_nodes(items, span, capacity)]
