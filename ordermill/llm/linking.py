@@ -95,7 +95,7 @@ def _linked_groups(
         ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
         return narrowed(nodes, ends, "node").join(ends.distinct(), "node", "left_semi")
 
-    # At first each node is its own label, which need not be shuffled.
+    # At first each node is its own label, which need not be shuffled and gives a search one order.
     members = buckets(nodes.withColumn("label", F.col("node"))).drop("label")
     slices = in_tiles(members, method.tile_size, scratch, complete=False)
     proposed = store(_propose(slices.withColumn("label", F.col("node")), method))

@@ -23,6 +23,10 @@ def in_tiles(
 
     The rows of a block weigh about ``size``. Unless ``complete``, each block of a crowded bucket is
     just a slice that meets no other.
+
+    Complete tiles are sorted by node as well. Which links stand for a group depends on the order of
+    its rows, and a retried task must choose the same ones, or they would not fit the output that
+    its first attempt has already passed on.
     """
     load = F.sum(F.lit(weight)).alias("load")
     crowded = materialize(members.groupBy("bucket").agg(load).where(F.col("load") > size), scratch)
@@ -38,7 +42,8 @@ def in_tiles(
         sized = salted_join(members, crowded, "bucket", "left", "node")
         tiled = sized.withColumns({"tile": F.xxhash64("bucket", block), "side": side})
     rows = tiled.select("tile", "side", *members.drop("bucket").columns)
-    return rows.repartition("tile").sortWithinPartitions("tile")
+    order = ["tile", "node"] if complete else ["tile"]
+    return rows.repartition("tile").sortWithinPartitions(*order)
 
 
 def _pairs_of_blocks(members: DataFrame, labels: DataFrame, size: int, scratch: str) -> DataFrame:

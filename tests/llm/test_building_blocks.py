@@ -87,6 +87,11 @@ def test_tiles_bring_each_pair_of_different_labels_together_once(members, scratc
     assert len(rows) < 4 * 330
 
 
+def test_a_tile_has_one_order_however_its_rows_arrive(members, scratch):
+    backwards = members.sparkSession.createDataFrame(members.collect()[::-1], members.schema)
+    assert in_tiles(backwards, 20, scratch).collect() == in_tiles(members, 20, scratch).collect()
+
+
 def test_slices_copy_nothing_and_are_marked(members, scratch):
     rows = in_tiles(members, 20, scratch, complete=False).collect()
     assert Counter(row.side for row in rows) == {SLICE: 430, WHOLE: 2}
