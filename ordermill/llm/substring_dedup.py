@@ -6,9 +6,11 @@ chosen by content, such that equal windows of words always meet in one:
 1. Each window has an anchor, the smallest hash of its shorter n-grams. An anchor that only one
    document has rules its windows out. Any other is owned by the first document that has it.
 2. A document's consecutive windows with one owner form a passage, which goes to the owner's shard.
-   An owner with too many words is split by the hash of each whole window instead.
+   Copies of a text give the same passages, which go there once. An owner with too many words
+   even so has several shards, and its windows are dealt to them by their hashes.
 3. Each shard builds an FM-index of its distinct passages and streams them through it. Stretches
    whose matching statistics against earlier documents reach a window's length are reported.
+4. The reports return to the passage's holders, in several lanes if there may be very many.
 
 Hashes decide only where a window is looked up; whether it repeats is decided on its words.
 """
@@ -26,12 +28,20 @@ from ordermill.llm.batches import bounds_of, covered, ranges, run_starts, text_b
 from ordermill.llm.documents import DOC, DOC_TYPE, doc_key, whole_text
 from ordermill.llm.fm_index import SEPARATOR, FMIndex
 from ordermill.llm.words import Words, as_bytes, gram_hashes, scramble
-from ordermill.operators.joins import DEFAULT_SAMPLE, SAMPLE_SETTING, salted_join, skew_join
+from ordermill.operators.frames import is_small
+from ordermill.operators.joins import (
+    DEFAULT_SAMPLE,
+    SAMPLE_SETTING,
+    find_hot_keys,
+    salted_join,
+    skew_join,
+)
 from ordermill.sources.workspace import materialize, materialize_small
 
 Batches = Iterable[pa.RecordBatch]
 
 _RUNS = "doc_id long, text_hash long, start int, windows int"
+_INTERVALS = "digest binary, lanes array<long>, first long, later boolean, low long, high long"
 # Small shards share an index until it holds this much text.
 _INDEX_BYTES = 1 << 19
 
@@ -54,21 +64,25 @@ def remove_repeated_passages(
     routes = _routes(texts.where(F.isnotnull(f"{DOC}.doc_id")), steps, shard_words)
 
     # From here on all is one plan, so that its joins share a single shuffle of the texts.
-    schema = f"{DOC} {DOC_TYPE}, start long, shard long, passage binary"
+    schema = f"{DOC} {DOC_TYPE}, start long, shard long, lanes long, passage binary"
     passages = texts.join(routes, DOC).mapInArrow(steps.cut_passages, schema)
+    passages = passages.withColumn("lane", F.pmod(F.xxhash64(DOC, "start"), F.col("lanes")))
     holder, digest = F.col(f"{DOC}.doc_id"), F.unhex(F.sha2("passage", 256)).alias("digest")
     intervals = (
-        passages.groupBy("shard", "passage")
+        passages.groupBy("shard", "passage", "lane")
         .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
         .repartition("shard")
+        .groupBy("shard", "passage")
+        .agg(F.min("first"), F.max("last"), F.collect_list("lane"))
+        .toDF("shard", "passage", "first", "last", "lanes")
         .sortWithinPartitions("shard")
         .select("*", digest, F.length("passage").alias("bytes"))
-        .mapInArrow(steps.search, "digest binary, first long, later boolean, low long, high long")
+        .mapInArrow(steps.search, _INTERVALS)
+        .withColumn("lane", F.explode("lanes"))
     )
     span = F.struct(*((F.col("start") + F.col(end)).alias(end) for end in ("low", "high")))
-    # A passage may have any number of holders. Adaptive execution splits this join where it does.
     repeats = (
-        skew_join(passages.select(DOC, "start", digest), intervals, "digest")
+        skew_join(passages.select(DOC, "start", "lane", digest), intervals, ["digest", "lane"])
         .where((holder > F.col("first")) == F.col("later"))
         .groupBy(DOC)
         .agg(F.collect_set(span).alias("repeats"))
@@ -78,37 +92,48 @@ def remove_repeated_passages(
 
 
 def _routes(texts: DataFrame, steps: "_Steps", shard_words: int) -> DataFrame:
-    """Each document's runs of windows that may repeat, with their owners and numbers of lanes."""
+    """Each document's runs of windows that may repeat, with their owners' shards and lanes."""
 
     def anchors_of(some: DataFrame) -> DataFrame:
         return some.mapInArrow(steps.find_anchors, f"{_RUNS}, anchor long")
 
-    # An anchor that would fill a shard alone is never gathered. It is its own owner.
+    # An anchor that would fill a shard alone is never gathered. A sample names its owner.
     fraction = float(texts.sparkSession.conf.get(SAMPLE_SETTING, DEFAULT_SAMPLE))
-    sighted = anchors_of(texts.sample(fraction, 0)).groupBy("anchor").count()
-    hot = materialize(sighted.where(F.col("count") > fraction * shard_words / steps.window))
-    salt = F.when(F.isnotnull("count"), F.spark_partition_id())
-    anchors = skew_join(anchors_of(texts), hot, "anchor", "left")
-    salted = anchors.withColumn("salt", salt).drop("count")
+    sample = anchors_of(texts.sample(fraction, 0))
+    is_hot = F.count("*") > fraction * shard_words / steps.window
+    owners = sample.groupBy("anchor").agg(F.when(is_hot, F.min("doc_id")).alias("owner"))
+    hot = materialize(owners.dropna())
+    hottest = None if is_small(hot) else find_hot_keys(sample, "anchor")
+    anchors = skew_join(anchors_of(texts), hot, "anchor", "left", hottest, "doc_id")
+    salted = anchors.withColumn("salt", F.when(F.isnotnull("owner"), F.spark_partition_id()))
     same_anchor = Window.partitionBy("anchor", "salt")
     first, last = F.min("doc_id").over(same_anchor), F.max("doc_id").over(same_anchor)
-    owner = F.when(F.isnotnull("salt"), F.col("anchor")).when(first < last, first)
+    owner = F.coalesce("owner", F.when(first < last, first))
     shared = salted.withColumn("owner", owner).where(F.isnotnull("owner")).distinct()
     in_order = shared.drop("anchor", "salt").repartition("doc_id", "text_hash")
     in_order = in_order.sortWithinPartitions("doc_id", "text_hash", "start")
     runs = materialize_small(in_order.mapInArrow(steps.merge_runs, f"{_RUNS}, owner long"))
 
-    load = F.sum(F.col("windows") + steps.window - 1)
-    lanes = F.when(load > shard_words, F.ceil(load * steps.window / shard_words))
-    heavy = materialize(runs.groupBy("owner").agg(lanes.alias("lanes")).dropna())
+    heavy = materialize(_heavy_owners(runs, steps.window, shard_words))
+    route = F.struct("start", "windows", "owner", "shards", "lanes")
     return (
         salted_join(runs, heavy, "owner", "left", ["doc_id", "start"])
-        .fillna({"lanes": 1})
+        .fillna(1, ["shards", "lanes"])
         .groupBy(F.struct("doc_id", "text_hash").alias(DOC))
-        .agg(F.collect_list(F.struct("start", "windows", "owner", "lanes")).alias("routes"))
+        .agg(F.collect_list(route).alias("routes"))
     )
 
 
+def _heavy_owners(runs: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """The owners that need several ``shards`` for their words, or ``lanes`` for their holders."""
+    variants = runs.groupBy("owner", "text_hash", "start", "windows").count()
+    words = F.sum(F.col("windows") + window - 1)
+    shards = F.when(words > shard_words, F.ceil(words * window / shard_words)).otherwise(1)
+    lanes = F.ceil(F.sum("count") * window / shard_words)
+    needs = variants.groupBy("owner").agg(shards.alias("shards"), lanes.alias("lanes"))
+    return needs.where("shards > 1 OR lanes > 1")
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do, in the order of the plan."""
@@ -150,17 +175,18 @@ class _Steps:
             yield batch.take(runs).set_column(column, "windows", merged)
 
     def cut_passages(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The words of each route, cut further wherever its windows take different lanes."""
+        """The words of each route, cut further wherever its windows go to different shards."""
         for batch in text_batches(batches):
             words = Words.of(as_bytes(batch["text"]))
             row = np.repeat(np.arange(len(batch)), batch["routes"].value_lengths())
-            start, count, owner, lanes = map(np.asarray, batch["routes"].flatten().flatten())
+            routes = batch["routes"].flatten()
+            start, count, owner, shards, lanes = map(np.asarray, routes.flatten())
             windows = ranges(words.bounds[row] + start, count)
             route = np.repeat(np.arange(len(row)), count)
             shard = scramble(owner).view(np.int64)[route]
-            if (lanes > 1).any():
+            if (shards > 1).any():
                 hashes = gram_hashes(words.hashes(), words.room(), self.window).view(np.int64)
-                shard += hashes[windows] % lanes[route]
+                shard += hashes[windows] % shards[route]
             runs = run_starts(route, shard)
             first, rows = windows[runs], row[route[runs]]
             last = first + np.diff(runs, append=len(windows)) + self.window - 2
@@ -170,6 +196,7 @@ class _Steps:
                     DOC: batch[DOC].take(rows),
                     "start": first - words.bounds[rows],
                     "shard": shard[runs],
+                    "lanes": lanes[route[runs]],
                     "passage": [words.data[begin:end] for begin, end in edges],
                 }
             )
@@ -195,6 +222,7 @@ class _Steps:
             yield pa.record_batch(
                 {
                     "digest": shard["digest"].take(streamed[which]),
+                    "lanes": shard["lanes"].take(streamed[which]),
                     "first": first[streamed[which]],
                     "later": is_later[which],
                     "low": edges[::2] - offsets[which],

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from ordermill.llm import queries
 from ordermill.llm.fm_index import FMIndex, WaveletTree
 from ordermill.llm.substring_dedup import remove_repeated_passages
+from tests import support
 from tests.llm.corpus import edited, frame, odd_rows, prose, words_of
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, measured, rows_of
 
 PASSAGES = st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=30), min_size=1, max_size=5)
 
@@ -106,5 +107,18 @@ def test_the_texts_are_shuffled_once(spark, as_on_a_cluster, sample_tables):
     assert plan.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
 
 
+def test_a_large_group_of_copies_is_neither_cut_up_nor_gathered(spark, as_on_a_cluster, tmp_path):
+    copies, words = 1_500, 150
+    copied = prose(-1, words)
+    rows = [(n, prose(n, 14) if n % 3 else copied) for n in range(3 * copies)]
+    docs = frame(spark, rows)
+    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with measured(spark, tmp_path / "log") as work:
+            found = report(remove_repeated_passages(docs, shard_words=200))
+    assert_same_rows(found, brute_force(rows))
+    assert max(work.shuffled.values()) < copies * words / 3
+    assert work.largest_task_share(min_rows=copies) < 0.3
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeated_passages(no_docs).isEmpty()
