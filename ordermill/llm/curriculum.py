@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import map_texts
-from ordermill.llm.documents import DOC, attach_once, doc_key, spare_name, whole_text
+from ordermill.llm.documents import DOC, DOC_TYPE, attach_once, doc_key, spare_name, whole_text
 from ordermill.llm.words import Words, as_bytes
 from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.operators.split_window import SplitWindow, sum_before
@@ -81,10 +81,18 @@ def plan_curriculum(
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with all their columns, once per position and range-sorted by it."""
+    """The documents with all their columns, once per position and range-sorted by it.
+
+    A document that several sources have comes with the source whose turn it is.
+    """
+
+    def in_source(doc: Column) -> Column:
+        return F.struct(doc, "source").cast(f"struct<{DOC}: {DOC_TYPE}, source: string>")
+
     position = spare_name(docs, "position")
-    turns = plan.select(DOC, F.explode("positions").alias(position))
-    return attach_once(docs, turns).orderBy(position, "doc_id", F.xxhash64("text")).drop(position)
+    turns = plan.select(in_source(F.col(DOC)).alias(DOC), F.explode("positions").alias(position))
+    placed = attach_once(docs, turns, in_source(doc_key()))
+    return placed.orderBy(position, "doc_id", F.xxhash64("text", "source")).drop(position)
 
 
 def mix_sources(docs: DataFrame, schedules: DataFrame | None = None, **parameters) -> DataFrame:

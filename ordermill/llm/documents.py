@@ -4,7 +4,7 @@ Ids need be neither present nor unique. A document is named by its id and a hash
 rows that share only an id stay apart, and rows that agree in both get the same answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOC = "doc"
@@ -41,12 +41,18 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return docs.drop(*keyed.columns).withColumn(key, doc_key()).join(keyed, key, how).drop(key)
 
 
-def attach_once(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Give each result row the columns of its document once, however often that is repeated."""
-    key = spare_name(docs)
+def attach_once(docs: DataFrame, results: DataFrame, name: Column | None = None) -> DataFrame:
+    """Give each result row the columns of its document once, however often that is repeated.
+
+    Of a document's rows, the one whose other columns come first as text is taken. ``name`` is what
+    the results hold as ``doc``, if that is not the usual key.
+    """
+    key, turn = spare_name(docs), spare_name(docs, "_turn")
     keyed = results.withColumnRenamed(DOC, key)
-    single = docs.drop(*keyed.columns).withColumn(key, doc_key()).dropDuplicates([key])
-    return single.join(keyed, key).drop(key)
+    named = docs.drop(*keyed.columns).withColumn(key, doc_key() if name is None else name)
+    others = F.struct("*").dropFields("text").cast("string")
+    numbered = named.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    return numbered.where(F.col(turn) == 1).drop(turn).join(keyed, key).drop(key)
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -111,7 +111,10 @@ def near_duplicate_groups(docs: DataFrame, method: NearDuplicates = NearDuplicat
 
 
 def drop_near_duplicates(docs: DataFrame, method: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One row of each group, that of its first document, with all its columns unchanged."""
+    """One row of each group, that of its first document, with all its columns unchanged.
+
+    Of rows that agree in id and text, the one whose other columns come first as text stays.
+    """
     keepers = near_duplicate_groups(docs, method).select(F.col("keeper").alias(DOC))
     return attach_once(docs, keepers.distinct())
 
