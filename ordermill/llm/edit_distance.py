@@ -9,7 +9,13 @@ def within_edits(first: str, second: str, allowed: int) -> bool:
     """Whether the Levenshtein distance is at most ``allowed``. The shortcuts are exact."""
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second, allowed) <= allowed or levenshtein(first, second) <= allowed
+    if _upper_bound(first, second, allowed) <= allowed:
+        return True
+    # Taking equally much off both ends never raises the distance, so unrelated strings fail early.
+    tail = max(len(first), len(second)) - 3 * allowed // 2 - 4
+    if tail > 0 and levenshtein(first[:-tail], second[:-tail]) > allowed:
+        return False
+    return levenshtein(first, second) <= allowed
 
 
 def levenshtein(first: str, second: str) -> int:

@@ -1,13 +1,10 @@
 """Remove lines that the corpus repeats, exactly or nearly.
 
-Lines are normalised and equal ones merged. The distinct lines' SimHash fingerprints are joined on
-pigeonhole blocks, pairs within a few bits are confirmed by edit similarity, and each connected
-group keeps its first occurrence. Texts are shuffled only to confirm pairs and to be rewritten.
+Lines are normalised and equal ones merged. The distinct lines are linked by edit similarity, and
+each connected group keeps its first occurrence.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +13,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ordermill.llm.batches import text_batches
-from ordermill.llm.documents import DOC, DOC_TYPE, attach, doc_key, spare_name, texts_of, whole_text
-from ordermill.llm.edit_distance import within_edits
-from ordermill.llm.linking import with_keepers
-from ordermill.llm.simhash import pigeonhole_masks, simhashes
+from ordermill.llm.components import components, least_in_component
+from ordermill.llm.documents import DOC, DOC_TYPE, attach, doc_key, narrowed, spare_name, whole_text
+from ordermill.llm.similar_lines import SimilarLines
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.sources.workspace import materialize, materialize_small, scratch_folder
 
 # What each byte becomes: digits are all alike, and ASCII other than letters only separates words.
@@ -27,8 +24,6 @@ _FOLDED = bytes(
     byte if byte > 127 or chr(byte).isalpha() else ord("0" if chr(byte).isdigit() else " ")
     for byte in range(256)
 )
-# Inside a task, blocks are chosen so that about this many fingerprints agree in one by chance.
-_RUN_LENGTH = 16
 
 
 def normalise(line: str) -> bytes:
@@ -36,70 +31,22 @@ def normalise(line: str) -> bytes:
     return b" ".join(line.lower().encode().translate(_FOLDED).split())
 
 
-@dataclass(frozen=True)
-class FuzzyLines:
-    """Lines are similar if their fingerprints and their normalised texts are both close.
-
-    ``line_count`` and ``tile_size`` decide how the join is cut up, never what it finds.
-    """
-
-    max_distance: int
-    min_similarity: float
-    line_count: int
-    tile_size: int
-
-    def buckets(self, nodes: DataFrame) -> DataFrame:
-        key_bits = log2(1 + 4 * self.line_count / self.tile_size)
-        masks = pigeonhole_masks(self.max_distance, key_bits).view(np.int64).tolist()
-        blocks = [F.xxhash64(F.lit(mask), F.col("sketch").bitwiseAND(mask)) for mask in masks]
-        bucket = F.explode(F.array(*blocks)).alias("bucket")
-        return nodes.select(bucket, "node", "label", "sketch")
-
-    def unpack(self, sketches: pa.Array) -> tuple[np.ndarray]:
-        return (sketches.to_numpy().view(np.uint64),)
-
-    def keys(self, sketches: tuple[np.ndarray], rows_per_tile: float) -> Iterator[np.ndarray]:
-        masks = pigeonhole_masks(self.max_distance, log2(rows_per_tile / _RUN_LENGTH), True)
-        return (sketches[0] & mask for mask in masks)
-
-    def close(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        differing = np.bitwise_count(left[0] ^ right[0])
-        pairs = np.flatnonzero(differing <= self.max_distance)
-        return pairs, differing[pairs]
-
-    def prepare(self, text: str) -> str:
-        return normalise(text).decode()
-
-    def confirms(self, first: str, second: str) -> bool:
-        allowed = (1 - self.min_similarity) * max(len(first), len(second))
-        return within_edits(first, second, int(allowed + 1e-9))
-
-
 def duplicate_lines(
-    docs: DataFrame, max_distance: int = 6, min_similarity: float = 0.8, tile_size: int = 250_000
+    docs: DataFrame, *, min_similarity: float = 0.8, recall: float = 0.99, tile_size: int = 250_000
 ) -> DataFrame:
     """``doc`` and ``removed_lines``, numbered from 0, for each document that is to lose some.
 
-    Lines end at line feeds. Two are linked if their fingerprints differ in at most ``max_distance``
-    bits and one minus their edit distance over the longer length reaches ``min_similarity``. Of
-    each connected group the occurrence with the smallest id and line number stays; a null id is the
-    smallest, and a hash of the text decides between rows with one id. Lines without a letter or
-    digit always stay.
+    Lines end at line feeds. Two are linked if one minus their edit distance over the longer length
+    reaches ``min_similarity``; ``SimilarLines`` says how surely they are found. Of each connected
+    group the occurrence with the smallest id and line number stays; a null id is the smallest, and
+    a hash of the text decides between rows with one id. Lines without a letter or digit always
+    stay.
     """
-
-    def texts(nodes: DataFrame) -> DataFrame:
-        places = nodes.select("node", "first.*")
-        numbered = F.posexplode(F.split("text", "\n")).alias("line", "text")
-        found = texts_of(docs, places).select(DOC, numbered).join(places, [DOC, "line"])
-        return found.select("node", "text")
-
     with scratch_folder(docs.sparkSession, "lines") as scratch:
-        schema = f"{DOC} {DOC_TYPE}, line int, digest binary, sketch long"
-        lines = docs.select(doc_key(), whole_text()).mapInArrow(_fingerprint, schema)
-        place = F.struct(DOC, "line").alias("place")
-        seen = materialize(lines, scratch).select(place, "digest", "sketch")
-        method = FuzzyLines(max_distance, min_similarity, seen.count(), tile_size)
-        grouped = with_keepers(seen, method, method.buckets, texts, scratch)
+        schema = f"{DOC} {DOC_TYPE}, line int, digest binary, text string"
+        lines = docs.select(doc_key(), whole_text()).mapInArrow(_split_lines, schema)
+        placed = lines.select(F.struct(DOC, "line").alias("place"), "digest", "text")
+        grouped = _with_keepers(placed, SimilarLines(min_similarity, recall, tile_size), scratch)
         removed = grouped.where("place <> keeper").select("place.*").groupBy(DOC)
         numbers = F.sort_array(F.collect_set("line")).alias("removed_lines")
         return materialize_small(removed.agg(numbers))
@@ -131,6 +78,21 @@ def drop_duplicate_lines(docs: DataFrame, **parameters: float) -> DataFrame:
     return rewritten.where(F.isnull(removed) | F.col("text").rlike(r"\S")).drop(removed)
 
 
+def _with_keepers(lines: DataFrame, method: SimilarLines, scratch: str) -> DataFrame:
+    """Each ``place`` that is not alone in its group, with the group's smallest as ``keeper``."""
+    seen = materialize(lines.drop("text"), scratch)
+    merged = lines.groupBy("digest", "text").agg(F.min("place"), F.count("*"))
+    numbered = merged.select("*", F.monotonically_increasing_id())
+    texts = materialize(numbered.toDF("digest", "text", "first", "copies", "node"), scratch)
+    roots = components(materialize_small(method.links(texts, scratch), scratch), scratch)
+    nodes = texts.drop("text")
+    involved = nodes.where("copies > 1").union(narrowed(nodes.where("copies = 1"), roots, "node"))
+    grouped = least_in_component(involved, roots, "first")
+    keepers = materialize_small(grouped.select("digest", F.col("least").alias("keeper")), scratch)
+    places, hot = narrowed(seen, keepers, "digest"), find_hot_keys(seen, "digest")
+    return skew_join(places, keepers, "digest", hot=hot, deal_by="place").drop("digest")
+
+
 def _without_lines(removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -141,7 +103,7 @@ def _without_lines(removed: Column) -> Column:
     return F.when(removed.isNull(), F.col("text")).otherwise(rewritten)
 
 
-def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         found = [
             (row, number, normalised)
@@ -156,6 +118,6 @@ def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     DOC: batch[DOC].take(np.array(rows)),
                     "line": np.array(numbers, np.int32),
                     "digest": list(map(xxh3_128_digest, lines)),
-                    "sketch": simhashes(lines),
+                    "text": pa.array(lines, pa.string()),
                 }
             )

@@ -1,4 +1,7 @@
 import random
+from array import array
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +27,33 @@ def table_distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def similar_pairs(lines: list[str]) -> list[tuple]:
+    """All pairs at an edit similarity of 0.8. An edit spoils at most n of a line's n-grams."""
+    lines, holders, pairs = sorted(lines, key=len), defaultdict(lambda: array("i")), []
+    for i, line in enumerate(lines):
+        allowed = len(line) // 5
+        first = bisect_left(lines, len(line) - allowed, key=len)
+        possible = np.arange(i) >= first
+        for size in (3, 4):
+            sharing = array("i")
+            grams = Counter(line[at : at + size] for at in range(len(line) - size + 1))
+            for earlier in (holders[gram, copy] for gram in grams for copy in range(grams[gram])):
+                sharing += earlier[bisect_left(earlier, first) :]
+                earlier.append(i)
+            possible &= np.bincount(sharing, minlength=i) >= grams.total() - size * allowed
+        others = (lines[j] for j in np.flatnonzero(possible))
+        pairs += [(line, other) for other in others if within_edits(line, other, allowed)]
+    return pairs
+
+
+def mistyped(line: str, seed: int, edits: int) -> str:
+    """The line with made-up typing errors: characters replaced, dropped or added at random."""
+    rng, characters = random.Random(seed), list(line)
+    for at in rng.sample(range(len(line)), edits):
+        characters[at] = rng.choice(["x", "", characters[at] + "w"])
+    return "".join(characters)
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     """Compare every two distinct lines, and give each row's id and remaining text."""
     places = {}
@@ -31,13 +61,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         for number, line in enumerate((text or "").split("\n")):
             places.setdefault(normalise(line), []).append((null_first(doc_id), number))
     lines = [line for line in places if line]
-    prints = simhashes(lines).view(np.uint64)
-    links = []
-    for i, line in enumerate(lines):
-        for j in np.flatnonzero(np.bitwise_count(prints[:i] ^ prints[i]) <= 6):
-            a, b = line.decode(), lines[j].decode()
-            if 5 * levenshtein(a, b) <= max(len(a), len(b)):
-                links.append((line, lines[j]))
+    links = [(a.encode(), b.encode()) for a, b in similar_pairs([line.decode() for line in lines])]
     groups = groups_of(lines, links)
     first = {line: min(min(places[other]) for other in groups[line]) for line in lines}
 
@@ -102,6 +126,26 @@ def test_most_paragraphs_with_a_changed_word_are_found(spark):
     assert removed.count([1]) > 160 and removed.count([1]) + removed.count([]) == 200
 
 
+@pytest.mark.parametrize("min_similarity", [0.7, 0.8, 0.9])
+def test_lines_of_any_length_are_found_at_the_threshold(spark, min_similarity):
+    def furthest(change, line: str, seed: int, most: int) -> str:
+        for changes in range(most, -1, -1):
+            other = normalise(change(line, seed, changes)).decode()
+            if levenshtein(line, other) <= (1 - min_similarity) * max(len(line), len(other)):
+                return other
+
+    sizes, pairs = (2, 5, 12, 32, 80), []
+    for words in sizes:
+        lines = [(n, prose(1000 * words + n, words)) for n in range(100)]
+        pairs += [(line, furthest(edited, line, n, words // 2)) for n, line in lines[:50]]
+        pairs += [(line, furthest(mistyped, line, n, len(line) // 3)) for n, line in lines[50:]]
+    docs = frame(spark, list(enumerate(map("\n".join, pairs))))
+    marked = mark_duplicate_lines(docs, min_similarity=min_similarity).orderBy("doc_id").collect()
+    found = np.reshape([1 in row.removed_lines for row in marked], (len(sizes), 2, 50))
+    with_other_words, with_typing_errors = found.mean(axis=2).T
+    assert with_other_words.min() == 1 and with_typing_errors.min() >= 0.95
+
+
 def test_close_fingerprints_are_not_enough(spark):
     first, second = prose(1, 300), prose(2, 300)
     swapped = [f"{first} {second}", f"{second} {first}"]
