@@ -88,7 +88,7 @@ TEMPLATES = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
 
-# Every template holds one of these cues, and only the text around a cue is examined.
+# Every template holds one of these cues. The scan adds more from each template's own words.
 CUES = r"licen[cs]|copyright|rights[^a-z0-9]+reserved|public[^a-z0-9]+domain"
 
 # Words that name a license or turn its meaning. Like version numbers, they must not differ.

@@ -5,6 +5,8 @@ The text around each cue word is compressed with every template as a raw Zstanda
 the templates are ranked by the bytes they save. The winners are then compared word by word, which
 tells apart relatives such as two versions of a license and reports any changed wording.
 
+Each template adds cue words of its own, one more than a notice may lack, so every notice keeps one.
+
 The scan is one pass without a shuffle. Texts without a cue cost one regular expression.
 """
 
@@ -55,18 +57,20 @@ def scan_licenses(
     """
     for name, wordings in templates.items():
         if not all(re.search(cues, wording.lower()) for wording in wordings):
-            raise ValueError(f"A template of {name} holds no cue, so it could never be found")
+            raise ValueError(f"A template of {name} holds no cue of those given")
     schema = StructType.fromDDL(_FINDINGS)
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [_Template(name, text) for name in templates for text in templates[name]]
+        own_cues = {word for each in known for word in each.cue_words(cues, max_changed)}
+        all_cues = "|".join([cues, *map(re.escape, sorted(own_cues))])
         for batch in batches:
             findings = [[]] * len(batch)
-            has_cue = pc.match_substring_regex(batch["text"], cues, ignore_case=True)
+            has_cue = pc.match_substring_regex(batch["text"], all_cues, ignore_case=True)
             for row in np.flatnonzero(has_cue):
                 text = batch["text"][row].as_py()
-                findings[row] = list(_notices(text, known, cues, min_saving, max_changed))
+                findings[row] = list(_notices(text, known, all_cues, min_saving, max_changed))
             yield pa.record_batch([batch["doc_id"], findings], schema=arrow_schema)
 
     scanned = docs.select(doc_id(), whole_text()).mapInArrow(scan, schema)
@@ -100,6 +104,11 @@ class _Template:
         )
         self.own_saving = self.saving(self.words)
 
+    def cue_words(self, cues: str, max_changed: float) -> list[str]:
+        """One more word than may be missing: those that are cues anyway, then the longest."""
+        ranked = sorted(self.words, key=lambda word: (not re.search(cues, word), -len(word)))
+        return ranked[: int(max_changed * len(self.words)) + 1]
+
     def block_around(self, cue: int, floor: int) -> slice:
         """The words within which the template must lie if it holds the word ``cue``."""
         reach = len(self.words) + len(self.words) // 4

@@ -41,6 +41,21 @@ def test_changed_wording_is_reported_with_its_place(spark):
     assert finding.bytes_saved > 100
 
 
+def test_a_notice_is_found_when_its_cue_words_are_changed(spark):
+    # The altered wordings are made up for the test.
+    cases = [
+        ("MIT", "sublicense", "sub-license", ["sub", "license"]),
+        ("MIT", "sublicense", "", []),
+        ("MPL-2.0", "License", "Licence", ["licence"]),
+        ("ISC", "copyright", "authorship", ["authorship"]),
+        ("Unlicense", "public", "", []),
+    ]
+    texts = [TEMPLATES[name][-1].replace(old, new) for name, old, new, _ in cases]
+    rows = scan(spark, [f"{prose(1, 50)} {text} {prose(2, 50)}" for text in texts])
+    found = [[(each.license, each.missing, each.added) for each in row.findings] for row in rows]
+    assert found == [[(name, [old.lower()], added)] for name, old, _, added in cases]
+
+
 def test_mentions_denials_and_other_versions_are_not_confirmed(spark):
     texts = [
         "Someone lost a driving license under the bridge.",
