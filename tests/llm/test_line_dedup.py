@@ -5,17 +5,18 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import queries
-from ordermill.llm.edit_distance import levenshtein, within_edits
+from ordermill.llm import queries, similar_lines
+from ordermill.llm.edit_distance import fewest_edits, levenshtein, within_edits
 from ordermill.llm.line_dedup import drop_duplicate_lines, mark_duplicate_lines, normalise
 from ordermill.llm.simhash import GRAM_BYTES, pigeonhole_masks, simhashes
 from ordermill.llm.words import scramble
 from tests.llm.corpus import edited, frame, groups_of, null_first, odd_rows, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, measured, rows_of
 
 
 def table_distance(first: str, second: str) -> int:
@@ -167,3 +168,35 @@ def test_dropping_keeps_other_columns_and_loses_only_emptied_documents(spark):
 
 def test_an_empty_table(no_docs):
     assert mark_duplicate_lines(no_docs).isEmpty()
+
+
+def test_the_search_shuffles_less_than_the_text(spark, tmp_path):
+    rows = [(n, "\n".join(prose(10 * n + line, 80) for line in range(10))) for n in range(300)]
+    docs = frame(spark, rows)
+    with measured(spark, tmp_path / "events") as work:
+        kept = drop_duplicate_lines(docs)
+    assert work.shuffled_bytes < sum(len(text) for _, text in rows)
+    assert rows_of(kept, "doc_id", "text") == rows
+
+
+def test_the_bound_on_edits_is_safe_and_rules_out_unrelated_lines():
+    lines = [prose(n, 1 + n % 40) for n in range(120)]
+    close = [mistyped(line, n, len(line) // 5) for n, line in enumerate(lines)]
+    assert all(fewest_edits(lines, close, 60) <= list(map(levenshtein, lines, close)))
+    line, extra = prose(0, 40), "x" * 30
+    for pair in [(extra + line, line + extra), (line + extra, extra + line)]:
+        assert fewest_edits(*([side] for side in pair), 60) == [len(extra)]
+    first, second = ([prose(seed + n, 30) for n in range(50)] for seed in (0, 50))
+    assert all(fewest_edits(first, second, 60) > [len(line) // 5 for line in first])
+
+
+def test_a_large_group_of_similar_lines_is_not_compared_pair_by_pair(monkeypatch):
+    compared, common = [], prose(0, 50)[:300]
+    monkeypatch.setattr(
+        similar_lines, "within_edits", lambda *pair: compared.append(pair) or within_edits(*pair)
+    )
+    family = list({mistyped(common, n, 4) for n in range(3_000)})
+    lines = pa.array(family + [prose(n, 50)[:300] for n in range(1, 1_000)])
+    tile = similar_lines._Tile(lines, 16, similar_lines.SimilarLines(0.8, 0.99, 250_000))
+    assert [sorted(group) for group in tile.groups()] == [list(range(len(family)))]
+    assert len(compared) < 2 * len(family)

@@ -146,6 +146,8 @@ class Work:
     read: Counter = field(default_factory=Counter)
     shuffled: Counter = field(default_factory=Counter)
     fetched: dict[int, list[int]] = field(default_factory=dict)
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
 
     def largest_task_share(self, min_rows: int) -> float:
         """The most that one task fetched of a stage's rows, among the stages with enough."""
@@ -175,6 +177,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
             stage, fetched = event["Stage ID"], metrics["Shuffle Read Metrics"]
             work.read[stage] += metrics["Input Metrics"]["Records Read"]
             work.shuffled[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.written_bytes += metrics["Output Metrics"]["Bytes Written"]
             work.fetched.setdefault(stage, []).append(fetched["Total Records Read"])
 
 
