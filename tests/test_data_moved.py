@@ -72,6 +72,13 @@ def test_working_tables_are_smaller_than_by_default(spark, measure, tmp_path):
     assert work.written_bytes < 0.7 * next(tmp_path.glob("default/part-*")).stat().st_size
 
 
+def test_an_exported_delivery_is_compressed(spark, shop, tmp_path):
+    lines = shop.raw(ORDER_ITEMS)
+    export_delivery(spark, {ORDER_ITEMS: lines}, str(tmp_path))
+    assert sum(file.stat().st_size for file in Path(tmp_path).rglob("part-*")) < 10 * LINES
+    assert rows_of(read_delivered(spark, str(tmp_path), ORDER_ITEMS, True)) == rows_of(lines)
+
+
 def test_negative_lines_are_picked_out_before_any_shuffle(shop, measure):
     with measure as work:
         assert rows_of(shop.negative_lines, "item_id") == [("N",)]
