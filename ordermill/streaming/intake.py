@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.operators.joins import find_hot_keys, without_match
+from ordermill.operators.joins import Sieve, find_hot_keys, rare_strays
 from ordermill.operators.validation import REASON, Feed, Screening
 from ordermill.plans import outputs
 from ordermill.plans.enrichment import MONTH, NEGATIVE, ORPHAN_COLUMNS, PUBLISHABLE, attach_orders
 from ordermill.plans.feeds import ORDER_ITEMS, ORDERS
 from ordermill.session import run_together
-from ordermill.sources.clustered import rows_named, store_clustered
+from ordermill.sources.clustered import rows_near, store_clustered
 from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.runner import Job, checkpoint_path, each_batch
 from ordermill.streaming.state import AppendedTable, first_arrivals
@@ -90,11 +90,13 @@ class LineRouter:
     def handle(self, items: DataFrame, batch_id: int) -> None:
         spark, hot = items.sparkSession, find_hot_keys(items, "order_id")
         with scratch_folder(spark, "routing") as scratch:
-            orders = materialize(rows_named(self.orders, items, "order_id"), scratch)
-            orphans = without_match(items, orders, "order_id", hot, "item_id")
+            orders = materialize(rows_near(self.orders, items, "order_id"), scratch)
+            orphans = rare_strays(items, orders, "order_id", hot, "item_id")
+            negative = orders.where(NEGATIVE)
+            suspects = Sieve(negative, "order_id").passed(items)
             routes = {
                 self.published: attach_orders(items, orders.where(PUBLISHABLE), hot),
-                self.negative: attach_orders(items, orders.where(NEGATIVE), hot),
+                self.negative: attach_orders(suspects, negative, hot),
                 self.orphans: orphans.select(*ORPHAN_COLUMNS),
             }
             appends = [partial(table.append, rows, batch_id) for table, rows in routes.items()]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.session import run_together
-from ordermill.sources.workspace import scratch_folder
+from ordermill.sources.workspace import parquet_writer, scratch_folder
 
 Job = Sequence[DataStreamWriter]
 
@@ -40,7 +40,7 @@ def each_batch(
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark, "batch") as scratch:
-            batch.write.parquet(f"{scratch}/rows")
+            parquet_writer(batch).parquet(f"{scratch}/rows")
             handle(spark.read.schema(batch.schema).parquet(f"{scratch}/rows"), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(stage)
@@ -88,7 +88,7 @@ def backfill(spark: SparkSession, job: Callable[..., Job], *sources: Sequence[Da
 
 
 def _landing(rows: DataFrame, inbox: str) -> Callable[[], None]:
-    return lambda: rows.write.parquet(inbox, mode="append")
+    return lambda: parquet_writer(rows).parquet(inbox, mode="append")
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from ordermill.operators.frames import no_rows
 from ordermill.operators.picking import greatest_per_key
 from ordermill.sources.clustered import write_clustered
 from ordermill.sources.partitioned import PartitionedTable
+from ordermill.sources.workspace import parquet_writer
 
 BATCH_ID = "batch_id"
 
@@ -49,7 +50,7 @@ class AppendedTable:
         elif self.cluster_by:
             write_clustered(rows, folder, self.cluster_by)
         else:
-            rows.write.parquet(folder, mode="overwrite")
+            parquet_writer(rows).parquet(folder, mode="overwrite")
 
     def read(self) -> DataFrame:
         """All rows appended so far; none before the first batch."""

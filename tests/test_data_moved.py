@@ -83,3 +83,13 @@ def test_negative_lines_are_picked_out_before_any_shuffle(shop, measure):
     with measure as work:
         assert rows_of(shop.negative_lines, "item_id") == [("N",)]
     assert shuffles_of_most_lines(work) == 0
+
+
+def test_streamed_lines_are_shuffled_to_their_orders_and_their_months(shop, measure, tmp_path):
+    router = LineRouter(shop.orders_with_customers, str(tmp_path))
+    lines = materialize(shop.order_items)
+    with measure as work:
+        router.handle(lines, 0)
+    routes = router.published, router.negative, router.orphans
+    assert [table.read().count() for table in routes] == [LINES, 1, 2]
+    assert shuffles_of_most_lines(work) == 2
