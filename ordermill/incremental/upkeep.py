@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import is_blank
-from ordermill.operators.joins import find_hot_keys, with_match_flag
+from ordermill.operators.joins import find_hot_keys, having_rare_match, without_rare_match
 from ordermill.plans import outputs
 from ordermill.session import run_together
 from ordermill.sources.journal import Journal
@@ -61,7 +61,7 @@ def erase_customers(output_dir: str, customers: DataFrame) -> None:
     """
     spark = customers.sparkSession
     with scratch_folder(spark, "erasure") as scratch:
-        ids = materialize(customers.select("customer_id").distinct(), scratch)
+        ids = materialize(customers.select(F.col("customer_id").cast("string")).distinct(), scratch)
         run_together(spark, [partial(_erase, each, output_dir, ids) for each in PERSONAL_OUTPUTS])
 
 
@@ -86,15 +86,15 @@ def _erase(output: outputs.Output, output_dir: str, ids: DataFrame) -> None:
         return
     rows = output.read(spark, output_dir)
     hot = find_hot_keys(rows, "customer_id")
-    concerned = with_match_flag(rows, ids, "customer_id", "asked", hot).where("asked")
+    concerned = having_rare_match(rows, ids, "customer_id", hot)
     if concerned.isEmpty():
         return
     if table:
         rows = table.read(table.partitions_of(concerned))
     blanked = {
-        name: F.when(F.col("asked"), F.lit(blank)).otherwise(F.col(name))
+        name: F.lit(blank).cast(rows.schema[name].dataType)
         for name, blank in ERASURES.items()
         if name in rows.columns
     }
-    flagged = with_match_flag(rows, ids, "customer_id", "asked", hot)
-    journal.replace_with(flagged.withColumns(blanked).select(*rows.columns))
+    erased = having_rare_match(rows, ids, "customer_id", hot).withColumns(blanked)
+    journal.replace_with(without_rare_match(rows, ids, "customer_id", hot).unionByName(erased))

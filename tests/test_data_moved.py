@@ -93,3 +93,12 @@ def test_streamed_lines_are_shuffled_to_their_orders_and_their_months(shop, meas
     routes = router.published, router.negative, router.orphans
     assert [table.read().count() for table in routes] == [LINES, 1, 2]
     assert shuffles_of_most_lines(work) == 2
+
+
+def test_erasing_a_customer_shuffles_the_month_once(spark, shop, measure, tmp_path):
+    LINE_TABLE.write(shop.lines, str(tmp_path))
+    with measure as work:
+        upkeep.erase_customers(str(tmp_path), spark.sql("SELECT 'C3' AS customer_id"))
+    counts = upkeep.personal_details(LINE_TABLE.read(spark, str(tmp_path))).first()
+    assert (counts.row_count, counts.erased_rows) == (LINES, 100)
+    assert shuffles_of_most_lines(work) == 1
