@@ -85,6 +85,12 @@ def test_negative_lines_are_picked_out_before_any_shuffle(shop, measure):
     assert shuffles_of_most_lines(work) == 0
 
 
+def test_dangling_ids_are_found_among_distinct_ids(shop, measure):
+    with measure as work:
+        assert rows_of(dangling_ids(shop, ORDER_ITEMS)) == [("lost", 2, "never_delivered")]
+    assert shuffles_of_most_lines(work) == 0
+
+
 def test_streamed_lines_are_shuffled_to_their_orders_and_their_months(shop, measure, tmp_path):
     router = LineRouter(shop.orders_with_customers, str(tmp_path))
     lines = materialize(shop.order_items)
