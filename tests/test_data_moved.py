@@ -101,6 +101,16 @@ def test_streamed_lines_are_shuffled_to_their_orders_and_their_months(shop, meas
     assert shuffles_of_most_lines(work) == 2
 
 
+def test_replacing_an_order_shuffles_its_month_once(spark, shop, measure, tmp_path):
+    table, lines = LINE_TABLE.table(spark, str(tmp_path)), materialize(shop.lines)
+    table.write(lines)
+    with measure as work:
+        table.replace_keys("order_id", *[lines.where("item_id = 'L0'")] * 2)
+    assert table.read().count() == LINES - 99
+    # The other shuffle carries only ids and months.
+    assert shuffles_of_most_lines(work) == 2
+
+
 def test_erasing_a_customer_shuffles_the_month_once(spark, shop, measure, tmp_path):
     LINE_TABLE.write(shop.lines, str(tmp_path))
     with measure as work:
