@@ -1,6 +1,6 @@
 """Summaries that are brought up to date after every batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import sum_cents
@@ -15,7 +15,7 @@ from ordermill.plans.feeds import MESSAGE_HEADER, ORDER_ITEMS, ORDERS
 from ordermill.plans.outputs import CATEGORY_SHARES, ParquetOutput
 from ordermill.plans.summaries import ROLLING_DAYS_BACK, category_revenue, with_monthly_shares
 from ordermill.session import run_together
-from ordermill.sources.clustered import rows_named, store_clustered
+from ordermill.sources.clustered import rows_named, rows_near, store_clustered
 from ordermill.sources.workspace import materialize, scratch_folder
 from ordermill.streaming.intake import cleaned_arrivals
 from ordermill.streaming.runner import Job, each_batch
@@ -73,6 +73,8 @@ class LiveRollingOrders:
 
     _DAY = ("customer_id", "order_date")
     _COUNTS = ("orders_that_day", "rolling_7_day_order_count")
+    # Days are matched by spans of the calendar, so an order needs a row or two, not one per day.
+    _SPAN_DAYS = 32
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
@@ -94,19 +96,30 @@ class LiveRollingOrders:
         return [each_batch(first_arrivals(dated), self.output_dir, "rolling_orders", self.handle)]
 
     def handle(self, orders: DataFrame, batch_id: int) -> None:
-        def days_around(before: int) -> DataFrame:
-            first, last = (F.date_add("order_date", days) for days in (-before, ROLLING_DAYS_BACK))
-            days = orders.select(*self._DAY).distinct()
-            return days.withColumn("order_date", F.explode(F.sequence(first, last)))
+        def span(day: Column) -> Column:
+            return F.floor(F.unix_date(day) / self._SPAN_DAYS)
+
+        def spans_from(first: Column) -> DataFrame:
+            spans = F.explode(F.sequence(span(first), span(last)))
+            return days.withColumn("span", spans)
 
         self.seen.append(orders, batch_id)
-        needed = days_around(ROLLING_DAYS_BACK)
+        day, ordered = F.col("order_date"), F.col("ordered")
+        days = orders.select("customer_id", day.alias("ordered"))
+        first, last = (F.date_add(ordered, n) for n in (-ROLLING_DAYS_BACK, ROLLING_DAYS_BACK))
         # The calendar bounds this list. It lets the scan skip the batches of other weeks.
-        dates = [day for (day,) in needed.select(F.unix_date("order_date")).distinct().collect()]
-        on_dates = F.col("order_date").isin([F.date_from_unix_date(F.lit(day)) for day in dates])
-        nearby = rows_named(self.seen.read().where(on_dates), needed, *self._DAY)
+        needed = days.select("ordered").distinct().select(F.explode(F.sequence(first, last)))
+        dates = [date for (date,) in needed.select(F.unix_date("col")).distinct().collect()]
+        on_dates = day.isin([F.date_from_unix_date(F.lit(date)) for date in dates])
+        seen = self.seen.read().where(on_dates).withColumn("span", span(day))
+        nearby = rows_near(seen, spans_from(first), "customer_id", "span")
         counts = trailing_distinct_count(nearby, *self._DAY, "order_id", ROLLING_DAYS_BACK)
-        recounted = counts.join(days_around(0), list(self._DAY), "left_semi")
+        changed = spans_from(ordered).groupBy("customer_id", "span")
+        beside = counts.withColumn("span", span(day)).join(
+            changed.agg(F.collect_set(ordered).alias("days")), ["customer_id", "span"]
+        )
+        follows = F.exists("days", lambda each: F.datediff(day, each).between(0, ROLLING_DAYS_BACK))
+        recounted = beside.where(follows).drop("span", "days")
         self.counts.append(recounted.toDF(*self._DAY, *self._COUNTS), batch_id)
 
     def read(self) -> DataFrame:

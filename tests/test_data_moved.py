@@ -118,3 +118,13 @@ def test_erasing_a_customer_shuffles_the_month_once(spark, shop, measure, tmp_pa
     counts = upkeep.personal_details(LINE_TABLE.read(spark, str(tmp_path))).first()
     assert (counts.row_count, counts.erased_rows) == (LINES, 100)
     assert shuffles_of_most_lines(work) == 1
+
+
+def test_rolling_counts_do_not_repeat_an_order_for_each_day_around_it(spark, measure, tmp_path):
+    day = "date_add(DATE '1969-12-01', int(id % 70)) AS order_date"
+    orders = spark.range(LINES).selectExpr("string(id) AS customer_id", day, "'O' AS order_id")
+    counts = LiveRollingOrders(spark, str(tmp_path))
+    with measure as work:
+        counts.handle(orders, 0)
+    assert counts.read().where("rolling_7_day_order_count = 1").count() == LINES
+    assert max(work.shuffled.values()) <= 2 * LINES
