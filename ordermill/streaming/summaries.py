@@ -50,7 +50,7 @@ class LiveCategoryShares:
         return [each_batch(cleaned, self.output_dir, "category_shares", self.handle)]
 
     def handle(self, items: DataFrame, batch_id: int) -> None:
-        orders = rows_named(self.orders, items, "order_id")
+        orders = rows_near(self.orders, items, "order_id")
         revenue = (
             category_revenue(attach_orders(items, orders, find_hot_keys(items, "order_id")))
             .unionByName(self.revenue.before(batch_id))
