@@ -10,7 +10,7 @@ from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
 from ordermill.operators.joins import (
     find_hot_keys,
-    having_match,
+    having_rare_match,
     salted_join,
     skew_join,
     with_match_flag,
@@ -32,7 +32,7 @@ def key_conflicts(shop: Shop, feed: Feed) -> DataFrame:
 
     def of_repeated_ids(rows: DataFrame) -> DataFrame:
         repeated = rows.groupBy(feed.key).count().where("count > 1")
-        return having_match(rows, repeated, feed.key, find_hot_keys(rows, feed.key))
+        return having_rare_match(rows, repeated, feed.key, find_hot_keys(rows, feed.key))
 
     versions = shop.cleaned_where(feed, of_repeated_ids).groupBy(*feed.columns).count()
     return (

@@ -91,6 +91,12 @@ def test_dangling_ids_are_found_among_distinct_ids(shop, measure):
     assert shuffles_of_most_lines(work) == 0
 
 
+def test_conflicts_shuffle_only_the_ids_of_unique_rows(shop, measure):
+    with measure as work:
+        assert rows_of(key_conflicts(shop, ORDER_ITEMS)) == [("X", 2, 2, "unit_price")]
+    assert shuffles_of_most_lines(work) == 1
+
+
 def test_streamed_lines_are_shuffled_to_their_orders_and_their_months(shop, measure, tmp_path):
     router = LineRouter(shop.orders_with_customers, str(tmp_path))
     lines = materialize(shop.order_items)
