@@ -126,6 +126,17 @@ def test_erasing_a_customer_shuffles_the_month_once(spark, shop, measure, tmp_pa
     assert shuffles_of_most_lines(work) == 1
 
 
+def test_only_orders_that_may_differ_get_their_profiles(shop):
+    moved = F.when(F.col("customer_id") == "C3", "Bland").otherwise(F.col("country"))
+    updated = shop.replacing(
+        orders=shop.orders.where("order_id <> 'O5'"),
+        customers=shop.customers.withColumn("country", moved),
+    )
+    old, new = publications.grains_that_may_differ(shop, updated)
+    assert rows_of(old, "order_id", "country") == [("O3", "Aland"), ("O5", "Aland")]
+    assert rows_of(new, "order_id", "country") == [("O3", "Bland")]
+
+
 def test_rolling_counts_do_not_repeat_an_order_for_each_day_around_it(spark, measure, tmp_path):
     day = "date_add(DATE '1969-12-01', int(id % 70)) AS order_date"
     orders = spark.range(LINES).selectExpr("string(id) AS customer_id", day, "'O' AS order_id")
