@@ -9,8 +9,8 @@ from ordermill.functions.money import is_finite, sum_cents, to_cents
 from ordermill.functions.text import fold, is_blank, names_where
 from ordermill.operators.components import component_roots
 from ordermill.operators.joins import (
+    Sieve,
     find_hot_keys,
-    having_rare_match,
     salted_join,
     skew_join,
     with_match_flag,
@@ -31,8 +31,9 @@ def key_conflicts(shop: Shop, feed: Feed) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     def of_repeated_ids(rows: DataFrame) -> DataFrame:
-        repeated = rows.groupBy(feed.key).count().where("count > 1")
-        return having_rare_match(rows, repeated, feed.key, find_hot_keys(rows, feed.key))
+        counted = rows.select(feed.key).dropna().groupBy(feed.key).count()
+        repeated = materialize(counted.where("count > 1").drop("count"), shop.scratch)
+        return salted_join(Sieve(repeated, feed.key).passed(rows), repeated, feed.key, "left_semi")
 
     versions = shop.cleaned_where(feed, of_repeated_ids).groupBy(*feed.columns).count()
     return (
