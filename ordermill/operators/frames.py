@@ -31,3 +31,14 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the session would broadcast a frame, judging by the size of the files behind it."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def reads_much(rows: DataFrame) -> bool:
+    """Whether a table behind a frame is larger than the session likes a task's share to be."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return any(
+        leaf.nodeName() == "LogicalRelation" and leaf.stats().sizeInBytes() > share
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )

@@ -35,9 +35,12 @@ class HotKeys:
     columns: Sequence[str]
     lanes: Mapping[int, int]
 
+    def __bool__(self) -> bool:
+        return bool(self.lanes)
+
     @property
     def is_hot(self) -> Column:
-        return F.expr(self._is_among(self.lanes))
+        return F.expr(self._is_among(self.lanes)) if self else F.lit(False)
 
     @property
     def lane_count(self) -> Column:
@@ -104,15 +107,29 @@ def skew_join(
     Where both sides have one row per key, use a plain join, which reuses their partitioning.
     """
     keys = _listed(on)
-    left_lane = right_lane = usual_lane = (F.hash(*keys) == 0).cast("int")
-    if hot and not is_small(right):
-        dealt = F.pmod(F.hash(*(_listed(deal_by) or [F.spark_partition_id()])), hot.lane_count)
+    dealt = _LANE in left.columns
+    if hot and not dealt and is_small(right):
+        hot = None
+    if not dealt:
+        left = left.withColumn(_LANE, _lane(keys, hot, deal_by))
+    right_lane = _lane(keys)
+    if hot:
         all_lanes = F.sequence(F.lit(0), hot.lane_count - 1)
-        # A lane that cannot be null spares the join a filter that would compute it again.
-        left_lane = F.coalesce(F.when(hot.is_hot, dealt), usual_lane)
-        right_lane = F.explode(F.when(hot.is_hot, all_lanes).otherwise(F.array(usual_lane)))
-    left, right = left.withColumn(_LANE, left_lane), right.withColumn(_LANE, right_lane)
-    return left.join(right, [*keys, _LANE], how).drop(_LANE)
+        right_lane = F.explode(F.when(hot.is_hot, all_lanes).otherwise(F.array(right_lane)))
+    return left.join(right.withColumn(_LANE, right_lane), [*keys, _LANE], how).drop(_LANE)
+
+
+def distinct_in_lanes(rows: DataFrame, hot: HotKeys, deal_by: str) -> DataFrame:
+    """The distinct rows, as the left side of a ``skew_join`` with the same ``hot`` keys.
+
+    Copies share their key and their lane, so they are dropped in the shuffle that the join needs
+    anyway. Adaptive execution cannot split that shuffle, so ``hot`` must name every heavy key.
+    Rows of those keys lose their copies beforehand too, lest one repeated row fill a lane.
+    """
+    if hot:
+        rows = rows.where(~hot.is_hot).unionByName(rows.where(hot.is_hot).distinct())
+    laned = rows.withColumn(_LANE, _lane(hot.columns, hot, deal_by))
+    return laned.repartition(*hot.columns, _LANE).distinct()
 
 
 def salted_join(
@@ -198,5 +215,14 @@ def rare_strays(
     return having_rare_match(rows, named.join(known, key, "left_anti"), key, hot, deal_by)
 
 
+def _lane(keys: Sequence[str], hot: HotKeys | None = None, deal_by: Columns = ()) -> Column:
+    usual = (F.hash(*keys) == 0).cast("int")
+    if not hot:
+        return usual
+    dealt = F.pmod(F.hash(*(_listed(deal_by) or [F.spark_partition_id()])), hot.lane_count)
+    # A lane that cannot be null spares the join a filter that would compute it again.
+    return F.coalesce(F.when(hot.is_hot, dealt), usual)
+
+
 def _listed(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import (
     HotKeys,
+    distinct_in_lanes,
     find_hot_keys,
     having_rare_match,
     rare_strays,
@@ -17,7 +18,7 @@ from ordermill.operators.joins import (
     with_match_flag,
 )
 from ordermill.operators.picking import smallest_per_key
-from ordermill.operators.validation import Feed, clean, valid_rows, valid_text
+from ordermill.operators.validation import Feed, Screening, clean, valid_rows, valid_text
 from ordermill.plans.enrichment import (
     NEGATIVE,
     ORDER_TYPES,
@@ -58,9 +59,9 @@ class Shop:
     ):
         """``open_raw`` reads a feed as text. ``given`` frames stand in for the views they name.
 
-        ``hot_keys`` gives the parent ids that very many of a feed's rows name. By default they are
-        found in a sample, once per feed and only when a join needs them. A summary that needs a
-        working table keeps it in ``scratch``, if that is given.
+        ``hot_keys`` gives the parent ids that very many of a feed's rows name, or ``None`` if they
+        are unknown. By default they are found in a sample, once per feed and only when a join needs
+        them. A summary that needs a working table keeps it in ``scratch``, if that is given.
         """
         unknown = [name for name in given if not isinstance(vars(Shop).get(name), cached_property)]
         if unknown:
@@ -141,9 +142,16 @@ class Shop:
 
         If they are ``few``, it pays to pick out their lines before cleaning any.
         """
-        items = self.items_of(orders) if few else self.order_items
+        items = self.items_of(orders) if few else self.bound_for_parents(ORDER_ITEMS)
         return attach_orders(items, orders, self.hot_keys(ORDER_ITEMS))
 
+    def bound_for_parents(self, feed: Feed) -> DataFrame:
+        """``cleaned`` for the join to a feed's parents, whose shuffle also drops the copies."""
+        if feed.name in self._given or (hot := self.hot_keys(feed)) is None:
+            return self.cleaned(feed)
+        drop_copies = partial(distinct_in_lanes, hot=hot, deal_by=feed.key)
+        return Screening(self.raw(feed), feed).cleaned(drop_copies)
+
     def cleaned(self, feed: Feed) -> DataFrame:
         """The cleaned rows of any of the four feeds."""
         return getattr(self, feed.name)
@@ -178,7 +186,8 @@ class Shop:
 
     @cached_property
     def orders_with_customers(self) -> DataFrame:
-        return attach_customers(self.orders, self.customers, self.hot_keys(ORDERS))
+        orders = self.bound_for_parents(ORDERS)
+        return attach_customers(orders, self.customers, self.hot_keys(ORDERS))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -268,6 +277,7 @@ class Shop:
         joined = orders.join(refunds, "order_id", "left")
         return joined.withColumn("return_count", F.zeroifnull("return_count"))
 
-    def _sample_hot_keys(self, feed: Feed) -> HotKeys | None:
+    def _sample_hot_keys(self, feed: Feed) -> HotKeys:
         rows = self._given[feed.name] if feed.name in self._given else self.raw(feed)
-        return find_hot_keys(rows, PARENTS[feed].key)
+        key = PARENTS[feed].key
+        return find_hot_keys(rows, key) or HotKeys([key], {})
