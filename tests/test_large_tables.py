@@ -81,3 +81,14 @@ def test_a_gathered_partition_has_tasks_of_its_own(spark, rows_per_task, tasks):
     placed = found.groupBy(F.spark_partition_id(), "part").count().collect()
     assert len({row[0] for row in placed}) == len(placed) == 3 * tasks
     assert sum(row[2] for row in placed) == 900
+
+
+def test_a_restart_shuffles_the_orders_only_a_few_times(spark, measure, tmp_path, out):
+    delivery = deliver(tmp_path / "in", **FEEDS)
+    with pytest.raises(InterruptedError):
+        run_etl(spark, delivery, out, on_milestone=stop_at(Milestone.TABLE_WRITTEN))
+    with measure as work:
+        run_etl(spark, delivery, out)
+    assert count_outputs(spark, out)["customer_7_day_rolling_orders"] == len(ORDERS)
+    # To collapse the lines, for the trailing week, and four narrow ones for the categories.
+    assert sum(rows >= len(ORDERS) for rows in work.shuffled.values()) <= 6
