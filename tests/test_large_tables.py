@@ -83,6 +83,19 @@ def test_a_gathered_partition_has_tasks_of_its_own(spark, rows_per_task, tasks):
     assert sum(row[2] for row in placed) == 900
 
 
+def test_a_run_shuffles_ordinary_lines_once(spark, measure, tmp_path, out):
+    with measure as work:
+        run_etl(spark, deliver(tmp_path / "in", **FEEDS), out)
+    assert LINE_TABLE.read(spark, out).count() == len(ITEMS)
+    assert shuffles_of_lines(work) == 1
+
+
+def test_a_run_that_stages_by_month_gives_what_sql_gives(spark, publishable_tables, tmp_path, out):
+    export_delivery(spark, read_raw_tables(spark, publishable_tables), str(tmp_path))
+    run_etl(spark, str(tmp_path), out, multiline=True)
+    assert_outputs_match_sql(spark, out, publishable_tables)
+
+
 def test_a_restart_shuffles_the_orders_only_a_few_times(spark, measure, tmp_path, out):
     delivery = deliver(tmp_path / "in", **FEEDS)
     with pytest.raises(InterruptedError):
