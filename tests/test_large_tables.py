@@ -96,6 +96,13 @@ def test_a_run_that_stages_by_month_gives_what_sql_gives(spark, publishable_tabl
     assert_outputs_match_sql(spark, out, publishable_tables)
 
 
+def test_a_run_that_fails_the_gate_shuffles_the_lines_once(spark, measure, tmp_path, out):
+    delivery = deliver(tmp_path / "in", **FEEDS | {"customers": CUSTOMERS[1:]})
+    with measure as work, pytest.raises(GateError, match="25 row"):
+        run_etl(spark, delivery, out)
+    assert shuffles_of_lines(work) == 1
+
+
 def test_a_restart_shuffles_the_orders_only_a_few_times(spark, measure, tmp_path, out):
     delivery = deliver(tmp_path / "in", **FEEDS)
     with pytest.raises(InterruptedError):
