@@ -103,6 +103,17 @@ def test_a_run_that_fails_the_gate_shuffles_the_lines_once(spark, measure, tmp_p
     assert shuffles_of_lines(work) == 1
 
 
+def test_a_staged_write_leaves_no_stale_month(spark, even_tables, measure, out):
+    table, lines = LINE_TABLE.table(spark, out), Shop.from_tables(spark, even_tables).lines
+    table.write(lines)
+    with measure as work:
+        table.write(lines.where("order_month > 1"))
+    assert table.partitions_of(table.read()) == {(2024, 2), (2024, 3)}
+    assert shuffles_of_lines(work) == 1
+    table.write(lines.where("order_month > 3"))
+    assert table.read().isEmpty() and LINE_TABLE.is_complete(spark, out)
+
+
 def test_a_restart_shuffles_the_orders_only_a_few_times(spark, measure, tmp_path, out):
     delivery = deliver(tmp_path / "in", **FEEDS)
     with pytest.raises(InterruptedError):
