@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.frames import is_small, no_rows, reads_much, union_all
-from ordermill.operators.joins import find_hot_keys, with_match_flag, without_rare_match
+from ordermill.operators.joins import Sieve, find_hot_keys, with_match_flag, without_match
 from ordermill.sources.workspace import exists, materialize, parquet_writer, scratch_folder
 
 Partition = tuple[int | None, ...]
@@ -84,8 +84,15 @@ class PartitionedTable:
             .where("changes")
         )
         keeps_rows = {row[: len(self.partition_by)]: row.stays for row in touched.collect()}
-        staying = without_rare_match(self.read(keeps_rows), keys, key, hot)
-        self.write_partitions(staying.unionByName(rows))
+        old = self.read(keeps_rows)
+        sieve = Sieve(keys.select(F.col(key).cast(old.schema[key].dataType)), key)
+        moving = without_match(sieve.passed(old), keys, key, hot).unionByName(rows)
+        if reads_much(old):
+            # Most rows go from their partition's old files to its new ones without a shuffle.
+            unmoved = sieve.stopped(gathered(old, self.partition_by))
+            self.write_partitions(unmoved.unionByName(self._balanced(moving)), balance=False)
+        else:
+            self.write_partitions(sieve.stopped(old).unionByName(moving))
         for partition, has_rows in keeps_rows.items():
             if not has_rows:
                 self._overwrite_with_nothing(partition)

@@ -123,3 +123,21 @@ def test_a_restart_shuffles_the_orders_only_a_few_times(spark, measure, tmp_path
     assert count_outputs(spark, out)["customer_7_day_rolling_orders"] == len(ORDERS)
     # To collapse the lines, for the trailing week, and four narrow ones for the categories.
     assert sum(rows >= len(ORDERS) for rows in work.shuffled.values()) <= 6
+
+
+def test_replacing_an_order_shuffles_no_whole_line_that_stays(spark, even_tables, measure, out):
+    table = LINE_TABLE.table(spark, out)
+    table.write(Shop.from_tables(spark, even_tables).lines)
+    changed = materialize(table.read().where("item_id IN ('L0', 'L5', 'L10')"))
+    table.replace_keys("order_id", changed, changed)
+    with measure as work:
+        table.replace_keys("order_id", changed, changed)
+    assert table.read().count() == len(ITEMS) - 12
+    assert rows_of(table.file_sizes(), "files") == [(2,)] * 3
+    # That shuffle carries only ids and months.
+    assert shuffles_of_lines(work) == 1
+
+
+def test_a_refresh_of_a_large_table_gives_what_sql_gives(spark, awkward_tables):
+    months = incremental.enriched_orders_refresh(spark, awkward_tables)
+    assert_matches_sql(months, awkward_tables, incremental_sql.ENRICHED_ORDERS_REFRESH)
