@@ -5,7 +5,7 @@ Both are safe to stop and to repeat. After a stop, run the job again before anyt
 
 from functools import partial
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from ordermill.operators.joins import find_hot_keys, having_rare_match, without_
 from ordermill.plans import outputs
 from ordermill.session import run_together
 from ordermill.sources.journal import Journal
-from ordermill.sources.partitioned import Partition, PartitionedTable
+from ordermill.sources.partitioned import Partition, PartitionedTable, gathered
 from ordermill.sources.workspace import exists, materialize, scratch_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -27,12 +27,16 @@ PERSONAL_OUTPUTS = tuple(output for output in outputs.OUTPUTS if "customer_id" i
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> set[Partition]:
     """Rewrite the partitions with more files than their size calls for, and return them."""
 
-    def write(rows: DataFrame) -> None:
+    def deal(rows: DataFrame) -> DataFrame:
         (last_file,) = rows.agg(F.max("file_no")).first()
-        table.write_partitions(rows.repartitionById((last_file or 0) + 1, "file_no"), balance=False)
+        return rows.repartitionById(last_file + 1, "file_no")
+
+    def write(rows: DataFrame) -> None:
+        table.write_partitions(gathered(rows, ["file_no"], inf, deal), balance=False)
 
+    # The journal has a folder for each new file, so that the file's rows need no shuffle to meet.
     schema = f"{table.schema}, file_no int"
-    journal = Journal(table.spark, f"{table.path}.compaction", schema, write)
+    journal = Journal(table.spark, f"{table.path}.compaction", schema, write, ["file_no"])
     journal.finish()
     wanted = {
         tuple(partition): ceil(size / target_bytes)

@@ -141,3 +141,15 @@ def test_replacing_an_order_shuffles_no_whole_line_that_stays(spark, even_tables
 def test_a_refresh_of_a_large_table_gives_what_sql_gives(spark, awkward_tables):
     months = incremental.enriched_orders_refresh(spark, awkward_tables)
     assert_matches_sql(months, awkward_tables, incremental_sql.ENRICHED_ORDERS_REFRESH)
+
+
+def test_compaction_shuffles_no_lines(spark, even_tables, measure, out):
+    table, lines = LINE_TABLE.table(spark, out), Shop.from_tables(spark, even_tables).lines
+    table.write(lines)
+    table.append(lines)
+    before = rows_of(table.read())
+    with measure as work:
+        upkeep.compact(table)
+    assert rows_of(table.read()) == before
+    assert rows_of(table.file_sizes(), "files") == [(1,)] * 3
+    assert shuffles_of_lines(work) == 0
