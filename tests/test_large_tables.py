@@ -153,3 +153,12 @@ def test_compaction_shuffles_no_lines(spark, even_tables, measure, out):
     assert rows_of(table.read()) == before
     assert rows_of(table.file_sizes(), "files") == [(1,)] * 3
     assert shuffles_of_lines(work) == 0
+
+
+def test_publishing_what_passes_shuffles_the_lines_once(spark, even_tables, measure, out):
+    shop = Shop.from_tables(spark, even_tables)
+    shop = shop.replacing(customers=shop.customers.where("customer_id <> 'C0'"))
+    with measure as work:
+        assert publications.publish_what_passes(shop, out).count() == 25
+    assert LINE_TABLE.read(spark, out).count() == len(ITEMS) - 25
+    assert shuffles_of_lines(work) == 1
