@@ -162,3 +162,10 @@ def test_publishing_what_passes_shuffles_the_lines_once(spark, even_tables, meas
         assert publications.publish_what_passes(shop, out).count() == 25
     assert LINE_TABLE.read(spark, out).count() == len(ITEMS) - 25
     assert shuffles_of_lines(work) == 1
+
+
+def test_daily_revenue_shuffles_the_lines_once(spark, even_tables, measure, out):
+    with measure as work:
+        days = daily_revenue_for_period(spark, even_tables, out, date(2024, 1, 1), date(2024, 3, 7))
+        assert sum(day.line_count for day in days.collect()) == len(ITEMS)
+    assert shuffles_of_lines(work) == 1
