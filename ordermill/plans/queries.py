@@ -122,7 +122,9 @@ def enriched_orders(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the line-level table by year and month, without gating it."""
-    return outputs.LINE_TABLE.publish(Shop.from_tables(spark, tables_dir).lines, output_dir)
+    with scratch_folder(spark, "lines") as scratch:
+        shop = Shop.from_tables(spark, tables_dir).working_in(scratch)
+        return outputs.LINE_TABLE.publish(shop.lines, output_dir)
 
 
 def order_grain(spark: SparkSession, tables_dir: str) -> DataFrame:

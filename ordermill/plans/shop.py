@@ -257,7 +257,7 @@ class Shop:
     @cached_property
     def lines(self) -> DataFrame:
         """The published lines: those of orders whose net amount is not negative."""
-        return self.lines_of(self.orders_with_customers.where(PUBLISHABLE))
+        return self.lines_of(self.all_orders_with_customers().where(PUBLISHABLE))
 
     @cached_property
     def lines_with_returned(self) -> DataFrame:

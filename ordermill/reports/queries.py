@@ -10,7 +10,7 @@ from ordermill.plans.feeds import CUSTOMERS, ORDERS, read_messages
 from ordermill.plans.outputs import LINE_TABLE
 from ordermill.plans.shop import Shop
 from ordermill.reports import customers, estimates, finance, fulfilment, products, revenue, star
-from ordermill.sources.workspace import new_folder
+from ordermill.sources.workspace import new_folder, scratch_folder
 
 
 def daily_revenue_for_period(
@@ -22,7 +22,8 @@ def daily_revenue_for_period(
 ) -> DataFrame:
     """Store the line table, then report revenue per day and country from the period's months."""
     table = LINE_TABLE.table(spark, output_dir or new_folder(spark, "outputs"))
-    table.write(Shop.from_tables(spark, tables_dir).lines)
+    with scratch_folder(spark, "lines") as scratch:
+        table.write(Shop.from_tables(spark, tables_dir).working_in(scratch).lines)
     return revenue.daily_revenue(table, first_day, last_day)
 
 
