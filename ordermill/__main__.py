@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = commands.add_parser("etl", parents=[exports], help="run the batch job")
     etl.add_argument("--output", required=True, help="folder whose outputs are replaced")
+    etl.add_argument("--gzip-quarantines", action="store_true", help="compress rows set aside")
     etl.set_defaults(action=_etl)
 
     load = commands.add_parser("load", parents=[exports], help="store exports as raw tables")
@@ -62,7 +63,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _etl(options: argparse.Namespace) -> None:
-    run_etl(build_session(), options.input, options.output, multiline=options.multiline)
+    run_etl(
+        build_session(),
+        options.input,
+        options.output,
+        multiline=options.multiline,
+        gzip_quarantines=options.gzip_quarantines,
+    )
 
 
 def _load(options: argparse.Namespace) -> None:
